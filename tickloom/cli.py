@@ -1,0 +1,314 @@
+"""The command line. Every job is a subcommand, and the exit status is 1 if a data-quality gate fails."""
+
+from __future__ import annotations
+
+import argparse
+import inspect
+import json
+import logging
+import sys
+from collections.abc import Callable, Sequence
+from datetime import UTC, date, datetime
+
+from pyspark.sql import DataFrame
+
+from tickloom import schemas
+from tickloom.functions.indicators import WINDOW_SIZE
+from tickloom.jobs import ingest, load, publish, trends, upkeep, validate
+from tickloom.jobs.daily_run import run_daily
+from tickloom.operators.coverage import coverage_between
+from tickloom.operators.quality.agreement import compare_suites
+from tickloom.operators.quality.findings import FRESHNESS_MINUTES
+from tickloom.operators.quality.recheck import run_recheck
+from tickloom.operators.statements import run_statement
+from tickloom.plans.catalog import ready_made_runs
+from tickloom.session import build_session, settled
+from tickloom.sources import jdbc
+from tickloom.sources.datasets import Dataset
+from tickloom.sources.warehouse import Warehouse
+from tickloom.streaming.ingest import deduplication, ingestion
+from tickloom.streaming.monitors import outage_monitor, tick_monitor
+from tickloom.streaming.prices import latest_prices, sliding_stats
+from tickloom.streaming.runner import POLL_SECONDS
+from tickloom.streaming.trends import trend_alerts, trend_board, trend_refresh
+
+Arguments = argparse.Namespace
+Command = Callable[[Warehouse, Arguments], None]
+
+
+def positive(text: str) -> int:
+    """Read a whole number of at least 1."""
+    if int(text) < 1:
+        raise argparse.ArgumentTypeError("must be at least 1")
+    return int(text)
+
+
+OPTIONS = {
+    "--landing": {"required": True, "help": "folder in which the input files land"},
+    "--exports": {"required": True, "help": "Parquet file or folder of collector exports"},
+    "--output": {"required": True, "help": "folder under which the results are written"},
+    "--assets": {"nargs": "*", "help": "asset names (default: all)"},
+    "--currency": {"help": "currency to take (default: the one that each snapshot asked for)"},
+    "--window": {"type": positive, "default": WINDOW_SIZE, "help": "ticks per window (default: %(default)s)"},
+    "--partial": {"action": "store_true", "help": "also give rows for the first ticks of an asset"},
+    "--run-at": {"type": datetime.fromisoformat, "help": "ISO-8601 time of the run (default: now)"},
+    "--freshness-minutes": {"type": positive, "default": FRESHNESS_MINUTES, "help": "default: %(default)s"},
+    "--first-day": {"type": date.fromisoformat, "required": True, "help": "first UTC date"},
+    "--last-day": {"type": date.fromisoformat, "required": True, "help": "last UTC date"},
+    "--cutoff": {"type": datetime.fromisoformat, "required": True, "help": "ticks before this time are old"},
+    "--load-id": {"help": "name of this load; a load that has finished is not repeated"},
+    "--dataset": {"help": "dataset folder whose ticks, trends and check log are loaded"},
+    "--url": {"required": True, "help": "JDBC URL"},
+    "--table": {"default": "raw_prices", "help": "table name (default: %(default)s)"},
+    "--properties": {"type": json.loads, "default": {}, "help": "connection settings, as a JSON object"},
+    "--connections": {"type": positive, "default": 8, "help": "parallel connections (default: %(default)s)"},
+    "--statement": {"required": True, "help": "SQL query over the warehouse tables"},
+    "--parameters": {"type": json.loads, "default": {}, "help": "named values, as a JSON object"},
+    "--save-to": {"help": "new Parquet folder for the result (default: show its first rows)"},
+    "--poll-seconds": {"type": positive, "default": POLL_SECONDS, "help": "default: %(default)s"},
+    "--files-per-batch": {"type": positive, "help": "most files to take per batch (default: all)"},
+    "--once": {"action": "store_true", "help": "work off the backlog and stop"},
+}
+
+STREAMS = {
+    "ingest": lambda args: ingestion(args.assets, args.currency),
+    "dedup": lambda args: deduplication(),
+    "trends": lambda args: trend_refresh(args.window),
+    "board": lambda args: trend_board(args.window),
+    "alerts": lambda args: trend_alerts(args.window),
+    "latest-prices": lambda args: latest_prices(),
+    "sliding-stats": lambda args: sliding_stats(),
+    "tick-monitor": lambda args: tick_monitor(),
+    "outages": lambda args: outage_monitor(),
+}
+
+
+def _init(warehouse: Warehouse, args: Arguments) -> None:
+    """Create the warehouse tables if they are absent, and optionally load a dataset."""
+    sources = Dataset(warehouse.spark, args.dataset).as_warehouse if args.dataset else {}
+    _report_load(warehouse, load.load_tables(warehouse, sources, args.load_id))
+
+
+def _import_database(warehouse: Warehouse, args: Arguments) -> None:
+    """Load the ticks of a relational table."""
+    ticks = jdbc.read_ticks(warehouse.spark, jdbc.Database(args.url, args.properties, args.connections), args.table)
+    _report_load(warehouse, load.load_tables(warehouse, {"raw_prices": ticks}, args.load_id))
+
+
+def _ingest(warehouse: Warehouse, args: Arguments) -> None:
+    """Turn landed quote snapshots into stored ticks."""
+    written = ingest.ingest_folder(
+        warehouse, args.landing, assets=args.assets, currency=args.currency, load_id=args.load_id
+    )
+    print(f"{written} tick(s) written")
+
+
+def _append_exports(warehouse: Warehouse, args: Arguments) -> None:
+    """Append collector exports, each as a whole or not at all."""
+    verdicts = load.append_exports(warehouse, _exports(warehouse, args), args.load_id)
+    verdicts.groupBy("accepted").sum("offered_rows", "stored_rows").show()
+
+
+def _merge_exports(warehouse: Warehouse, args: Arguments) -> None:
+    """Insert missed ticks from collector exports, and correct changed prices."""
+    upkeep.merge_exports(warehouse, _exports(warehouse, args))
+
+
+def _trends(warehouse: Warehouse, args: Arguments) -> None:
+    """Compute the trends of all ticks and append them."""
+    print(f"{trends.append_trends(warehouse, args.window, partial=args.partial)} trend row(s) written")
+
+
+def _upsert_trends(warehouse: Warehouse, args: Arguments) -> None:
+    """Compute the trends of all ticks and merge them into the stored ones."""
+    print(f"{trends.upsert_trends(warehouse, args.window)} trend row(s) stored")
+
+
+def _rebuild_trends(warehouse: Warehouse, args: Arguments) -> None:
+    """Recompute the trends of a range of dates."""
+    trends.rebuild_trends(warehouse, args.first_day, args.last_day, args.window)
+
+
+def _repair_trends(warehouse: Warehouse, args: Arguments) -> None:
+    """Rewrite just the trend rows that the missed ticks in collector exports change."""
+    print(f"{trends.repair_trends(warehouse, _exports(warehouse, args), args.window).count()} row(s) repaired")
+
+
+def _validate(warehouse: Warehouse, args: Arguments) -> None:
+    """Run and log the five data-quality checks."""
+    validate.require_passed(_shown(validate.run_suite(warehouse, _run_at(args), args.freshness_minutes)))
+
+
+def _recheck(warehouse: Warehouse, args: Arguments) -> None:
+    """Run the independent suite of checks, without logging it."""
+    validate.require_passed(_shown(settled(run_recheck(warehouse.read_all()))))
+
+
+def _compare_suites(warehouse: Warehouse, args: Arguments) -> None:
+    """Check that both suites count the same faults."""
+    validate.require_agreement(_shown(settled(compare_suites(warehouse.read_all()))))
+
+
+def _gate(warehouse: Warehouse, args: Arguments) -> None:
+    """Check that the latest logged run passed."""
+    validate.require_latest_run_passed(warehouse.check_log.read())
+
+
+def _report(warehouse: Warehouse, args: Arguments) -> None:
+    """Publish the dated report."""
+    _shown(publish.publish_report(warehouse.read_all(), args.output, _run_at(args)))
+
+
+def _backfill_reports(warehouse: Warehouse, args: Arguments) -> None:
+    """Publish the reports of past dates."""
+    publish.backfill_reports(warehouse.read_all(), args.output, args.first_day, args.last_day, _run_at(args))
+
+
+def _dashboard(warehouse: Warehouse, args: Arguments) -> None:
+    """Refresh the datasets behind the dashboard."""
+    publish.refresh_dashboard(warehouse.read_all(), args.output, args.assets)
+
+
+def _daily_run(warehouse: Warehouse, args: Arguments) -> None:
+    """Set up, ingest, compute trends, validate and report. Repeat --run-at to resume a stopped run."""
+    run_at = _run_at(args)
+    print(f"run at {run_at.isoformat()}")
+    outcome = run_daily(
+        warehouse, args.landing, args.output, run_at, window_size=args.window, max_age_minutes=args.freshness_minutes
+    )
+    if outcome.failed_checks:
+        raise validate.ChecksFailed(outcome.failed_checks)
+    print("every check passed")
+
+
+def _compact(warehouse: Warehouse, args: Arguments) -> None:
+    """Move invalid rows and older copies out of the tick table."""
+    print(f"{upkeep.compact_ticks(warehouse)} tick(s) kept")
+
+
+def _archive(warehouse: Warehouse, args: Arguments) -> None:
+    """Move old ticks to the archive, keeping those that later trend windows need."""
+    upkeep.archive_ticks(warehouse, args.cutoff, args.window)
+
+
+def _summarise(warehouse: Warehouse, args: Arguments) -> None:
+    """Store the coverage summaries of a range of dates."""
+    upkeep.summarise_coverage(warehouse, (args.first_day, args.last_day))
+
+
+def _coverage(warehouse: Warehouse, args: Arguments) -> None:
+    """Estimate, from the stored summaries alone, what a range of dates covers."""
+    _shown(coverage_between(warehouse.table(upkeep.DAILY_COVERAGE).read(), args.first_day, args.last_day))
+
+
+def _count(warehouse: Warehouse, args: Arguments) -> None:
+    """Count the rows of a table."""
+    _shown(warehouse.count_rows(args.table))
+
+
+def _sql(warehouse: Warehouse, args: Arguments) -> None:
+    """Run a SQL query with named parameters."""
+    _deliver(run_statement(args.statement, warehouse.read_all(), args.parameters), args)
+
+
+def _query(warehouse: Warehouse, args: Arguments) -> None:
+    """Do a ready-made run over a warehouse or a dataset folder, which it does not change."""
+    run = ready_made_runs()[args.name]
+    defaults = inspect.signature(run).parameters
+    settings = {
+        name: type(defaults[name].default).fromisoformat(value) if isinstance(defaults[name].default, date) else value
+        for name, value in args.parameters.items()
+    }
+    _deliver(run(warehouse.spark, warehouse.location, **settings), args)
+
+
+def _stream(warehouse: Warehouse, args: Arguments) -> None:
+    """Run a streaming job, continuously or until it has caught up."""
+    every_seconds = None if args.once else args.poll_seconds
+    job = STREAMS[args.name](args)
+    query = job.start(warehouse, args.landing, every_seconds=every_seconds, files_per_batch=args.files_per_batch)
+    query.awaitTermination()
+
+
+COMMANDS: dict[str, tuple[Command, str]] = {
+    "init": (_init, "--dataset --load-id"),
+    "import-database": (_import_database, "--url --table --properties --connections --load-id"),
+    "ingest": (_ingest, "--landing --assets --currency --load-id"),
+    "append-exports": (_append_exports, "--exports --load-id"),
+    "merge-exports": (_merge_exports, "--exports"),
+    "trends": (_trends, "--window --partial"),
+    "upsert-trends": (_upsert_trends, "--window"),
+    "rebuild-trends": (_rebuild_trends, "--first-day --last-day --window"),
+    "repair-trends": (_repair_trends, "--exports --window"),
+    "validate": (_validate, "--run-at --freshness-minutes"),
+    "recheck": (_recheck, ""),
+    "compare-suites": (_compare_suites, ""),
+    "gate": (_gate, ""),
+    "report": (_report, "--output --run-at"),
+    "backfill-reports": (_backfill_reports, "--output --first-day --last-day --run-at"),
+    "dashboard": (_dashboard, "--output --assets"),
+    "daily-run": (_daily_run, "--landing --output --run-at --window --freshness-minutes"),
+    "compact": (_compact, ""),
+    "archive": (_archive, "--cutoff --window"),
+    "summarise": (_summarise, "--first-day --last-day"),
+    "coverage": (_coverage, "--first-day --last-day"),
+    "count": (_count, "--table"),
+    "sql": (_sql, "--statement --parameters --save-to"),
+    "query": (_query, "--parameters --save-to"),
+    "stream": (_stream, "--landing --once --poll-seconds --files-per-batch --window --assets --currency"),
+}
+
+
+def build_parser() -> argparse.ArgumentParser:
+    """The parser of all subcommands."""
+    parser = argparse.ArgumentParser(prog="tickloom", description=__doc__)
+    subcommands = parser.add_subparsers(required=True, metavar="command")
+    names = {"query": sorted(ready_made_runs()), "stream": list(STREAMS)}
+    for name, (command, options) in COMMANDS.items():
+        subcommand = subcommands.add_parser(name, help=command.__doc__, description=command.__doc__)
+        subcommand.set_defaults(command=command)
+        if name in names:
+            subcommand.add_argument("name", choices=names[name], metavar="name", help="one of: %(choices)s")
+        subcommand.add_argument("--warehouse", required=True, help="location of the warehouse")
+        for option in options.split():
+            subcommand.add_argument(option, **OPTIONS[option])
+    return parser
+
+
+def main(argv: Sequence[str] | None = None) -> int:
+    """Run one subcommand, and return the exit status."""
+    args = build_parser().parse_args(argv)
+    logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
+    logging.getLogger("tickloom").setLevel(logging.INFO)
+    try:
+        args.command(Warehouse(build_session(), args.warehouse), args)
+    except validate.ChecksFailed as failure:
+        print(failure, file=sys.stderr)
+        return 1
+    return 0
+
+
+def _run_at(args: Arguments) -> datetime:
+    return args.run_at or datetime.now(UTC)
+
+
+def _exports(warehouse: Warehouse, args: Arguments) -> DataFrame:
+    return warehouse.spark.read.schema(schemas.EXPORTS).parquet(args.exports)
+
+
+def _shown(rows: DataFrame) -> DataFrame:
+    rows.show(truncate=False)
+    return rows
+
+
+def _deliver(rows: DataFrame, args: Arguments) -> None:
+    if args.save_to:
+        rows.write.parquet(args.save_to)
+    else:
+        _shown(rows)
+
+
+def _report_load(warehouse: Warehouse, rejected: dict[str, int]) -> None:
+    for name in warehouse.main_tables:
+        stored = warehouse.count_rows(name).first()["row_count"]
+        print(f"{name}: {stored} row(s) stored, {rejected.get(name, 0)} set aside")

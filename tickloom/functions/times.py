@@ -12,10 +12,10 @@ MINUTE = timedelta(minutes=1)
 HOUR = timedelta(hours=1)
 DAY = timedelta(days=1)
 
-# ISO-8601 as collectors write it. Group 1 is the local time and group 2 the offset, if any.
+# ISO-8601 as collectors write it: a date, "T" or a space, a time, and optionally a fraction and a zone.
 ISO_TIME = (
-    r"^(?!0000)(\d{4}-\d\d-\d\d[T ](?:[01]\d|2[0-3]):[0-5]\d:[0-5]\d(?:\.\d{1,6})?)"
-    r"(?:Z|([+-](?:[01]\d|2[0-3]):[0-5]\d))?\z"
+    r"^(?!0000)\d{4}-\d\d-\d\d[T ](?:[01]\d|2[0-3]):[0-5]\d:[0-5]\d(?:\.\d{1,6})?"
+    r"(?:Z|[+-](?:[01]\d|2[0-3]):[0-5]\d)?\z"
 )
 
 
@@ -93,11 +93,13 @@ def freshness_cutoff(as_of: Column | str, max_age_minutes: int) -> Column:
 
 def parse_iso(text: Column | str) -> Column:
     """Read ISO-8601 text as an instant. No zone means UTC, and unreadable text gives null."""
-    local = F.concat(F.regexp_extract(text, ISO_TIME, 1), F.lit("Z")).try_cast("timestamp")
-    offset = F.regexp_extract(text, ISO_TIME, 2)
-    minutes = offset.substr(2, 2).try_cast("bigint") * 60 + offset.substr(5, 2).try_cast("bigint")
-    east = F.coalesce(F.when(offset.startswith("-"), -1).otherwise(1) * minutes, F.lit(0))
-    return F.timestamp_micros(F.unix_micros(local) - east * micros(MINUTE))
+    # The offset is applied by hand, because Spark's cast refuses those beyond 18 hours.
+    sign = F.substring(text, -6, 1)
+    minutes = F.substring(text, -5, 2).try_cast("bigint") * 60 + F.substring(text, -2, 2).try_cast("bigint")
+    east = F.when(sign == "+", minutes).when(sign == "-", -minutes).otherwise(0)
+    zone_length = F.when(sign.isin("+", "-"), 6).when(F.substring(text, -1, 1) == "Z", 1).otherwise(0)
+    local = F.concat(F.left(text, F.length(text) - zone_length), F.lit("Z")).try_cast("timestamp")
+    return F.when(F.rlike(text, F.lit(ISO_TIME)), F.timestamp_micros(F.unix_micros(local) - east * micros(MINUTE)))
 
 
 def format_iso(at: Column | str) -> Column:

@@ -8,6 +8,7 @@ Those two parts and the multiples are learned from all assets together.
 from __future__ import annotations
 
 import logging
+import math
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass, replace
 from datetime import datetime
@@ -29,6 +30,7 @@ PRIOR_HOURS = 1  # how many hours of the market's typical move are mixed into an
 SMALLEST_MOVE = 1e-4
 ORDINARY_MOVE = 4  # in typical moves; larger returns are clipped to this when they are carried on
 JUMP = 25  # in typical moves
+PRIOR_JUMP = math.log(2)  # jumps are rare, so the fit starts from one doubling that was taken back
 
 
 @dataclass(frozen=True)
@@ -106,9 +108,10 @@ def fit(training: DataFrame) -> ForecastModel:
     model = ForecastModel(training.agg(market).first()[0])
 
     before = F.when(~model.has_jumped(), model.in_moves("last_return"))
+    jump = F.when(model.has_jumped(), F.col("jump")).otherwise(0.0)
     persistence, reversal = training.agg(
         F.try_divide(F.sum(before * model.in_moves("actual_return")), F.sum(before * before)),
-        F.percentile_approx(F.when(model.has_jumped(), -actual / F.col("jump")), 0.5),
+        (PRIOR_JUMP**2 - F.sum(jump * actual)) / (PRIOR_JUMP**2 + F.sum(jump * jump)),
     ).first()
     model = replace(model, persistence=persistence or 0.0, reversal=min(max(reversal or 0.0, 0.0), 1.0))
 
@@ -135,6 +138,8 @@ def _quantiles(values: Column) -> Column:
 
 
 def _pinball(forecasts: Iterable[Column]) -> Column:
-    misses = (F.col("actual_return") - forecast for forecast in forecasts)
-    losses = [F.greatest(level * miss, (level - 1) * miss) for level, miss in zip(QUANTILES.values(), misses, strict=True)]
+    losses = []
+    for level, forecast in zip(QUANTILES.values(), forecasts, strict=True):
+        miss = F.col("actual_return") - forecast
+        losses.append(F.greatest(level * miss, (level - 1) * miss))
     return F.avg(sum(losses) / len(losses))

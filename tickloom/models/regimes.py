@@ -57,8 +57,8 @@ def hourly_turbulence(ticks: DataFrame) -> DataFrame:
     by_hour = Window.partitionBy("asset").orderBy("hour")
     usual = F.median(size).over(Window.partitionBy("asset"))
     relative = F.least(F.greatest(size / usual, F.lit(SIZE_LIMITS[0])), F.lit(SIZE_LIMITS[1]))
-    around = F.avg("relative").over(by_hour.rangeBetween(-HOURS_AROUND, HOURS_AROUND))
-    return hourly_returns(ticks).withColumn("relative", relative).withColumn("turbulence", F.log(around)).drop("relative")
+    around = F.avg(relative).over(by_hour.rangeBetween(-HOURS_AROUND, HOURS_AROUND))
+    return hourly_returns(ticks).withColumn("turbulence", F.log(around))
 
 
 def fit(hours: DataFrame) -> RegimeModel:

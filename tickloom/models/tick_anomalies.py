@@ -89,7 +89,8 @@ def score(behaviour: DataFrame, norms: DataFrame) -> DataFrame:
     rows = rows.withColumns(surprises).withColumn("score", sum(map(F.col, surprises)))
     is_anomaly = F.col("score") > ANOMALY_SCORE
     reason = F.coalesce(*(F.when(F.col(name) == F.greatest(*surprises), name) for name in surprises))
-    return rows.select(*TICK_COLUMNS, "score", is_anomaly.alias("is_anomaly"), F.when(is_anomaly, reason).alias("reason"))
+    judged = rows.withColumns({"is_anomaly": is_anomaly, "reason": F.when(is_anomaly, reason)})
+    return judged.select(*TICK_COLUMNS, "score", "is_anomaly", "reason")
 
 
 def _tail_surprise(value: Column, quantiles: Column, least_spread: Column) -> Column:

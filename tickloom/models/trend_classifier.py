@@ -63,12 +63,12 @@ def labelled_examples(ticks: DataFrame, window_size: int = WINDOW_SIZE) -> DataF
     def price(ticks_ago: int) -> Column:
         return F.lag("price_usd", ticks_ago).over(series.window)
 
-    step = pct_change(price(1), F.col("price_usd"))
+    step = pct_change(F.col("latest_usd"), F.col("price_usd"))
     recent = series.window.rowsBetween(-RECENT_STEPS, -1)
     rows = series.look_back(
         max(window_size, RECENT_STEPS + 1),
+        {"latest_usd": price(1)},
         at=F.lag("observed_at").over(series.window),
-        latest_usd=price(1),
         previous_usd=price(2),
         next_first_usd=price(window_size - 1),
         first_usd=price(window_size),

@@ -7,28 +7,30 @@ from pyspark.sql import functions as F
 
 from tickloom.functions.times import format_iso, parse_iso, utc_date
 from tickloom.functions.validity import tick_fault
+from tickloom.operators.projection import computed_once, spread
 from tickloom.operators.ticks import clean_ticks
-from tickloom.schemas import TICK_KEY
+from tickloom.schemas import TICK_COLUMNS, TICK_KEY
 
 
 def normalised_times(exports: DataFrame) -> DataFrame:
     """Per line, its time as an instant, as canonical UTC text and as a UTC date; all null if unreadable."""
-    instants = exports.select("line_id", parse_iso("observed_at").alias("observed_at"))
-    return instants.withColumns({"iso_text": format_iso("observed_at"), "observed_date": utc_date("observed_at")})
+    return _with_instants(exports).select(
+        "line_id",
+        "observed_at",
+        format_iso("observed_at").alias("iso_text"),
+        utc_date("observed_at").alias("observed_date"),
+    )
 
 
 def exported_ticks(exports: DataFrame) -> DataFrame:
     """Every line as a tick whose id is the line's. An unreadable time becomes null."""
-    return exports.select(
-        F.col("line_id").alias("id"), "asset", "price_usd", parse_iso("observed_at").alias("observed_at"), "export_id"
-    )
+    return _with_instants(exports).withColumnRenamed("line_id", "id").select(*TICK_COLUMNS, "export_id")
 
 
 def unusable_lines(exports: DataFrame) -> DataFrame:
     """The lines that make no valid tick, as they came, with the ``reason``."""
-    parsed = exports.withColumns({"as_written": F.col("observed_at"), "observed_at": parse_iso("observed_at")})
-    judged = parsed.withColumns({"reason": tick_fault(), "observed_at": F.col("as_written")})
-    return judged.where(F.col("reason").isNotNull()).drop("as_written")
+    judged = _with_instants(exports).withColumn("reason", tick_fault()).where(F.col("reason").isNotNull())
+    return judged.withColumn("observed_at", F.col("as_written")).select(*exports.columns, "reason")
 
 
 def export_verdicts(offered: DataFrame) -> DataFrame:
@@ -61,3 +63,8 @@ def merge_ticks(stored: DataFrame, offered: DataFrame) -> DataFrame:
         "merge_action": action,
     }
     return stored.join(source, list(TICK_KEY), "full").withColumns(merged).select(*stored.columns)
+
+
+def _with_instants(exports: DataFrame) -> DataFrame:
+    lines = spread(exports).withColumnRenamed("observed_at", "as_written")
+    return computed_once(lines, observed_at=parse_iso("as_written"))

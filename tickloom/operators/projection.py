@@ -1,0 +1,24 @@
+"""Adding columns that are costly to compute."""
+
+from __future__ import annotations
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+
+def spread(rows: DataFrame) -> DataFrame:
+    """Share freshly scanned rows among all cores. Only an input of a few file splits is shuffled."""
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    if rows.isStreaming or 2 * rows.rdd.getNumPartitions() > cores:
+        return rows
+    return rows.repartition(cores)
+
+
+def computed_once(rows: DataFrame, **columns: Column) -> DataFrame:
+    """Add or replace columns so that no later filter computes them again.
+
+    Spark pushes a filter below a projection by copying the expressions into it, but not below a generator.
+    """
+    kept = [name for name in rows.columns if name not in columns]
+    computed = F.struct(*(column.alias(name) for name, column in columns.items()))
+    return rows.select(*kept, F.inline(F.array(computed)))

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tickloom.functions.indicators import WINDOW_SIZE
 from tickloom.functions.times import HOUR, MINUTE, as_utc, instant, micros, seconds_between, shifted
+from tickloom.operators.projection import computed_once
 from tickloom.operators.quality.findings import FRESHNESS_MINUTES
 from tickloom.operators.series import MAX, Running, Series
 from tickloom.operators.ticks import clean_series
@@ -47,9 +48,10 @@ def price_spikes(
     series = clean_series(ticks)
     before = F.array(*(F.lag("price_usd", back).over(series.window) for back in range(1, baseline_ticks + 1)))
     rows = series.look_back(baseline_ticks, before=before).rows
-    rows = rows.where(F.col("before")[baseline_ticks - 1].isNotNull()).withColumn("before", F.sort_array("before"))
+    rows = rows.where(F.col("before")[baseline_ticks - 1].isNotNull())
     lower, upper = F.col("before")[(baseline_ticks - 1) // 2], F.col("before")[baseline_ticks // 2]
-    judged = rows.select(*TICK_COLUMNS, (lower + (upper - lower) / 2).alias("baseline_usd"))
+    rows = computed_once(rows.withColumn("before", F.sort_array("before")), baseline_usd=lower + (upper - lower) / 2)
+    judged = rows.select(*TICK_COLUMNS, "baseline_usd")
     judged = judged.withColumn("ratio", F.col("price_usd") / F.col("baseline_usd"))
     return judged.where(~F.col("ratio").between(low_ratio, high_ratio))
 

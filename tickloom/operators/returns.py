@@ -116,10 +116,14 @@ def _weekly_blocks(returns: DataFrame) -> DataFrame:
     slot = F.pmod("hour", F.lit(HOURS_PER_BLOCK))
     blocks = returns.groupBy("asset", (F.col("hour") - slot).alias("week")).agg(
         F.count("*").alias("hours"),
-        F.map_from_entries(F.collect_list(F.struct(slot.cast("int"), "log_return"))).alias("by_slot"),
+        F.sort_array(F.collect_list(F.struct(slot.cast("int").alias("slot"), "log_return"))).alias("known"),
     )
-    dense = F.transform(F.sequence(F.lit(0), F.lit(HOURS_PER_BLOCK - 1)), lambda at: F.col("by_slot")[at])
-    return blocks.select("asset", "week", "hours", dense.alias("returns"))
+
+    def with_gap_before(known: Column, place: Column) -> Column:
+        gap = known["slot"] - F.coalesce(F.get("known", place - 1)["slot"] + 1, F.lit(0))
+        return F.concat(F.array_repeat(F.lit(None).cast("double"), gap), F.array(known["log_return"]))
+
+    return blocks.withColumn("returns", F.flatten(F.transform("known", with_gap_before))).drop("known")
 
 
 def _pairs_named_together(watchlists: DataFrame, eligible: DataFrame) -> DataFrame:

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tickloom.operators.series import Series
 from tickloom.session import materialize
 
-MAX_BROADCAST_HASHES = 2_000_000
+MAX_BROADCAST_HASHES = 1_000_000
 
 
 def distinct_assets(ticks: DataFrame) -> DataFrame:
@@ -38,12 +38,12 @@ def select_assets(rows: DataFrame, selection: Sequence[str] | DataFrame | None =
     return rows.join(chosen, "asset", "left_semi").select(*rows.columns)
 
 
-def narrow_to_assets(rows: DataFrame, wanted: DataFrame) -> DataFrame:
-    """Drop rows of assets that are not ``wanted``, as far as that is possible without a shuffle.
+def narrow_to(rows: DataFrame, wanted: DataFrame) -> DataFrame:
+    """Drop rows that equal no ``wanted`` row in its columns, as far as that is possible without a shuffle.
 
-    This only saves work: rows of other assets may remain, and all do if too many assets are wanted.
+    This only saves work: other rows may remain, and all do if too many are wanted. Nulls match each other.
     """
-    hashes = materialize(wanted.select(F.xxhash64("asset").alias("_hash")).distinct(), "asset-hashes")
-    if hashes.count() > MAX_BROADCAST_HASHES:
+    if wanted.count() > MAX_BROADCAST_HASHES:
         return rows
-    return rows.join(F.broadcast(hashes), F.xxhash64("asset") == F.col("_hash"), "left_semi")
+    key = F.xxhash64(*wanted.columns)
+    return rows.join(F.broadcast(wanted.select(key.alias("_wanted"))), key == F.col("_wanted"), "left_semi")

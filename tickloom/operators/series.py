@@ -18,25 +18,27 @@ from __future__ import annotations
 import math
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
+from enum import Enum, auto
 from typing import NamedTuple
 
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from tickloom.functions.moments import Over
+
 SLICE = "_slice"
 UNCUT = 0  # the only slice of a short series
 LAST = -1  # the slices of a long series count up to this one
 
 SLICES_SETTING = "spark.tickloom.slices"
+SMALL_INPUT_ROWS = 20_000  # with fewer, no series is worth cutting
 MIN_SLICES = 6
 MAX_SLICES = 65_536
 MIN_SLICE_ROWS = 100_000
 SLICES_PER_TASK = 4
 SAMPLES_PER_SLICE = 64
 
-Over = Callable[[Column], Column]
-
 
 class Fold(NamedTuple):
     """An aggregate that can be computed in parts.
@@ -61,15 +63,29 @@ class Fold(NamedTuple):
 
 
 MAX = Fold.simple(F.max, F.greatest)
+MIN = Fold.simple(F.min, F.least)
 SUM = Fold.simple(F.sum, lambda others, own: others + own)
 
 
+class Scope(Enum):
+    """Which rows of its series a row's aggregate covers."""
+
+    SO_FAR = auto()
+    TO_END = auto()
+    WHOLE = auto()
+
+
 class Running(NamedTuple):
-    """A fold of ``value`` from the start of the series to each row, or from each row to the end."""
+    """An aggregate of ``value`` to be taken at every row."""
 
     fold: Fold
     value: Column
-    to_end: bool = False
+    scope: Scope = Scope.SO_FAR
+
+    def over(self, groups: Sequence[str], order: Sequence[str], last_row: int) -> Over:
+        """Apply aggregates to the frame of this scope. A one-sided frame stops at ``last_row``."""
+        window = Window.partitionBy(*groups).orderBy(*map(F.desc if self.scope is Scope.TO_END else F.asc, order))
+        return _so_far(window, Window.unboundedFollowing if self.scope is Scope.WHOLE else last_row)
 
 
 @dataclass(frozen=True)
@@ -103,7 +119,8 @@ class Series:
         if where is not None:
             rows = rows.where(where)
         slice_rows = max(1, math.ceil(total / _slice_count(rows.sparkSession, total)))
-        cuts, most_cuts = _choose_cuts(rows, keys, place, slice_rows)
+        is_small = keys and slice_rows >= total
+        cuts, most_cuts = (None, 0) if is_small else _choose_cuts(rows, keys, place, slice_rows)
         if keys and not most_cuts:
             return cls(rows.withColumn(SLICE, F.lit(UNCUT)), tuple(keys), tuple(order), version, None)
         sliced = _assign_slices(rows, keys, place, cuts, most_cuts, versioned=version is not None)
@@ -123,19 +140,24 @@ class Series:
         """Filter rows or add columns. The step must leave keys, order and slice as they are."""
         return self._holding(step(self.rows))
 
-    def look_back(self, count: int, /, **columns: Column) -> Series:
-        """Add columns over :attr:`window` that reach at most ``count`` rows back."""
+    def look_back(self, count: int, /, *steps: dict[str, Column], **columns: Column) -> Series:
+        """Add columns over :attr:`window` that, all told, reach at most ``count`` rows back.
+
+        ``steps`` are added first, one after the other, so later ones can build on them. Spark computes a
+        window expression as often as it is mentioned, so give one that is needed twice a step of its own.
+        """
         rows = self.sliced.withColumn("_lent", F.lit(False))
         if self.cuts is not None and count > 0:
             rows = rows.unionByName(self._rows_to_lend(count).withColumn("_lent", F.lit(True)))
-        rows = self._newest_versions(rows).withColumns(columns)
+        rows = self._newest_versions(rows)
+        for step in (*steps, columns):
+            rows = rows.withColumns(step)
         return self._holding(rows.where(~F.col("_lent")).drop("_lent"))
 
     def running(self, **totals: Running) -> Series:
         """Add cumulative aggregates, each including its own row."""
-        newest_first = Window.partitionBy(*self.keys, SLICE).orderBy(*map(F.desc, self.order))
         within = {
-            name: total.fold.of_rows(total.value, _so_far(newest_first if total.to_end else self.window, 0))
+            name: total.fold.of_rows(total.value, total.over([*self.keys, SLICE], self.order, 0))
             for name, total in totals.items()
         }
         rows = self.rows.withColumns(within)
@@ -241,15 +263,13 @@ class Series:
             F.size("_cuts").alias("_cut_count"),
             F.explode(F.sequence(LAST - F.size("_cuts"), F.lit(LAST))).alias(SLICE),
         )
-        series = Window.partitionBy(*self.keys, "_cut_count")
-        others = {
-            f"_others_{name}": total.fold.of_parts(
-                F.col(name), _so_far(series.orderBy(F.desc(SLICE) if total.to_end else F.asc(SLICE)), -1)
-            )
-            for name, total in totals.items()
-        }
+        others, merged = {}, {}
+        for name, total in totals.items():
+            other = f"_others_{name}"
+            others[other] = total.fold.of_parts(F.col(name), total.over([*self.keys, "_cut_count"], [SLICE], -1))
+            merge = F.coalesce if total.scope is Scope.WHOLE else total.fold.merge
+            merged[name] = merge(F.col(other), F.col(name))
         carried = every_slice.join(F.broadcast(summaries), slice_key, "left").withColumns(others)
-        merged = {name: t.fold.merge(F.col(f"_others_{name}"), F.col(name)) for name, t in totals.items()}
         joined = within.join(F.broadcast(carried.select(*slice_key, *others)), slice_key, "left")
         return joined.withColumns(merged).drop(*others)
 
@@ -285,6 +305,8 @@ def _slice_count(spark: SparkSession, total_rows: int) -> int:
     configured = spark.conf.get(SLICES_SETTING, None)
     if configured:
         return max(1, min(int(configured), MAX_SLICES))
+    if total_rows < SMALL_INPUT_ROWS:
+        return 1
     tasks = max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
     return max(MIN_SLICES, min(total_rows // MIN_SLICE_ROWS, SLICES_PER_TASK * tasks, MAX_SLICES))
 

@@ -11,7 +11,7 @@ from tickloom.functions.indicators import TREND_LABELS, WINDOW_SIZE, pct_change,
 from tickloom.functions.times import HOUR, floor_time
 from tickloom.functions.validity import is_valid_tick
 from tickloom.operators.asof import asof_join
-from tickloom.operators.series import SUM, Running, Series
+from tickloom.operators.series import SUM, Running, Scope, Series
 from tickloom.operators.ticks import clean_series
 from tickloom.schemas import TICK_COLUMNS
 from tickloom.session import materialize
@@ -98,9 +98,9 @@ def market_breadth(ticks: DataFrame, window_size: int = WINDOW_SIZE) -> DataFram
         .agg(F.max_by("momentum", "observed_at").alias("momentum"))
     )
     ranked = Series.of(materialize(closing, "hourly-momentum"), ["hour_start"], ["momentum", "asset"]).running(
-        from_below=Running(SUM, F.lit(1)), from_above=Running(SUM, F.lit(1), to_end=True)
+        rank=Running(SUM, F.lit(1)), assets=Running(SUM, F.lit(1), Scope.WHOLE)
     )
-    in_the_middle = F.abs(F.col("from_below") - F.col("from_above")) <= 1
+    in_the_middle = F.abs(2 * F.col("rank") - F.col("assets") - 1) <= 1
     return ranked.rows.groupBy("hour_start").agg(
         *(F.count_if(trend_label(F.col("momentum")) == label).alias(f"{label}_assets") for label in TREND_LABELS),
         F.avg(F.when(in_the_middle, F.col("momentum"))).alias("median_momentum"),

@@ -9,13 +9,16 @@ from __future__ import annotations
 
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tickloom.functions import moments
 from tickloom.functions.indicators import pct_change, trend_label
 from tickloom.functions.times import HOUR, interval_number, micros, offset_within
 from tickloom.functions.validity import is_valid_tick
-from tickloom.operators.series import Fold, Over, Running, Series
+from tickloom.operators.series import MAX, MIN, Fold, Running, Scope, Series
+
+MOMENTS = Fold(moments.of_values, moments.of_parts, moments.merge)
 
 
 def trends_over_time(ticks: DataFrame, span: timedelta = HOUR) -> DataFrame:
@@ -32,15 +35,17 @@ def trends_over_time(ticks: DataFrame, span: timedelta = HOUR) -> DataFrame:
         offset_within("observed_at", span).alias("offset"),
     )
     in_head, price = F.col("in_head"), F.col("price_usd")
-    halves = Series.of(placed, ["block", "asset"], ["offset", "in_head"], version="id").running(
-        head=Running(MOMENTS, F.when(in_head, price)),
-        head_start=Running(EARLIEST, F.when(in_head, F.struct("offset", "price_usd"))),
-        tail=Running(MOMENTS, F.when(~in_head, price), to_end=True),
-        tail_start=Running(EARLIEST, F.when(~in_head, F.struct("offset", "price_usd")), to_end=True),
-    )
+    totals = {}
+    for half, is_member, scope in (("head", in_head, Scope.SO_FAR), ("tail", ~in_head, Scope.TO_END)):
+        totals[half] = Running(MOMENTS, F.when(is_member, price), scope)
+        totals[f"{half}_low"] = Running(MIN, F.when(is_member, price), scope)
+        totals[f"{half}_high"] = Running(MAX, F.when(is_member, price), scope)
+        totals[f"{half}_start"] = Running(MIN, F.when(is_member, F.struct("offset", "price_usd")), scope)
+    halves = Series.of(placed, ["block", "asset"], ["offset", "in_head"], version="id").running(**totals)
+    is_constant = F.least("head_low", "tail_low") == F.greatest("head_high", "tail_high")
     windows = halves.rows.where(in_head).withColumns(
         {
-            "whole": _merge_moments(F.col("tail"), F.col("head")),
+            "whole": moments.merge(F.col("tail"), F.col("head")),
             "momentum": pct_change(F.coalesce("tail_start", "head_start")["price_usd"], price),
         }
     )
@@ -49,39 +54,7 @@ def trends_over_time(ticks: DataFrame, span: timedelta = HOUR) -> DataFrame:
         F.timestamp_micros(F.col("block") * micros(span) + F.col("offset")).alias("window_end"),
         F.col("whole.n").alias("ticks"),
         F.col("whole.mean").alias("moving_avg_usd"),
-        F.sqrt(F.col("whole.squares") / F.col("whole.n")).alias("volatility"),
+        F.when(is_constant, 0.0).otherwise(F.sqrt("whole.variance")).alias("volatility"),
         "momentum",
         trend_label(F.col("momentum")).alias("trend_label"),
     )
-
-
-def _moments(n: Column, mean: Column, squares: Column) -> Column:
-    """Count, mean and sum of squared deviations; null for no values."""
-    return F.when(n > 0, F.struct(n.alias("n"), mean.alias("mean"), squares.alias("squares")))
-
-
-def _moments_of_values(value: Column, over: Over) -> Column:
-    n, variance = over(F.count(value)), over(F.var_pop(value))
-    # The mean of equal values must be exactly that value, or merging would find a spread between them.
-    mean = F.when(variance == 0, over(F.max(value))).otherwise(over(F.avg(value)))
-    return _moments(n, mean, variance * n)
-
-
-def _moments_of_parts(part: Column, over: Over) -> Column:
-    origin = over(F.first(part["mean"], ignorenulls=True))
-    shift = part["mean"] - origin
-    n = over(F.sum(part["n"]))
-    mean_shift = over(F.sum(part["n"] * shift)) / n
-    squares = over(F.sum(part["squares"] + part["n"] * shift * shift)) - n * mean_shift * mean_shift
-    return _moments(n, origin + mean_shift, F.greatest(squares, F.lit(0.0)))
-
-
-def _merge_moments(one: Column, other: Column) -> Column:
-    n, gap = one["n"] + other["n"], other["mean"] - one["mean"]
-    share = other["n"] / n
-    squares = one["squares"] + other["squares"] + gap * gap * one["n"] * share
-    return F.coalesce(_moments(n, one["mean"] + gap * share, squares), one, other)
-
-
-MOMENTS = Fold(_moments_of_values, _moments_of_parts, _merge_moments)
-EARLIEST = Fold.simple(F.min, F.least)

@@ -5,13 +5,14 @@ from __future__ import annotations
 from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, WindowSpec
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickloom.functions.indicators import FLAT_THRESHOLD, WINDOW_SIZE, pct_change, trend_label
 from tickloom.functions.times import DAY, instant, midnight
 from tickloom.functions.validity import is_complete_tick, is_valid_tick
-from tickloom.operators.selection import narrow_to_assets
+from tickloom.operators.rolling import window_column, window_steps
+from tickloom.operators.selection import narrow_to
 from tickloom.operators.series import Series
 from tickloom.operators.ticks import complete_series, last_ticks, ticks_between
 from tickloom.schemas import TICK_KEY
@@ -35,12 +36,10 @@ def rolling_windows(
     """
     reach = require_window_size(window_size) - 1
     frame = series.window.rowsBetween(-reach, 0)
-    rows = series.look_back(
-        reach,
-        **_window_prices(series.window, window_size, partial),
-        **{name: aggregate.over(frame) for name, aggregate in extra.items()},
-    ).rows
-    return rows.where(F.col("first_usd").isNotNull()).withColumn("window_size", F.lit(window_size))
+    steps = window_steps(series.window, [window_size], partial=partial)
+    others = {name: aggregate.over(frame) for name, aggregate in extra.items()}
+    rows = series.look_back(reach, *steps, **others).rows.select("*", f"{window_column(window_size)}.*")
+    return rows.where(F.col("first_usd").isNotNull())
 
 
 def as_trend_rows(windows: DataFrame, *extra: str, flat_threshold: float = FLAT_THRESHOLD) -> DataFrame:
@@ -79,14 +78,8 @@ def compute_trends_at_sizes(ticks: DataFrame, window_sizes: Sequence[int]) -> Da
     """The trend rows of several window sizes, from one shuffle and one sort."""
     sizes = sorted({require_window_size(size) for size in window_sizes})
     series = complete_series(ticks)
-    windows = {
-        f"_window_{size}": F.struct(
-            F.lit(size).alias("window_size"),
-            *(column.alias(name) for name, column in _window_prices(series.window, size, False).items()),
-        )
-        for size in sizes
-    }
-    rows = series.look_back(sizes[-1] - 1, **windows).rows.select("*", F.inline(F.array(*windows)))
+    rows = series.look_back(sizes[-1] - 1, *window_steps(series.window, sizes)).rows
+    rows = rows.select("*", F.inline(F.array(*map(window_column, sizes))))
     return as_trend_rows(rows.where(F.col("first_usd").isNotNull()))
 
 
@@ -111,7 +104,7 @@ def trends_with_late_ticks(ticks: DataFrame, offered: DataFrame, window_size: in
         return rows.select(*TICK_KEY, "price_usd", precedence)
 
     backfill = materialize(ranked(offered.where(is_valid_tick()), False), "backfill")
-    stored = ranked(narrow_to_assets(ticks, backfill), True)
+    stored = ranked(narrow_to(ticks, materialize(backfill.select("asset").distinct(), "assets")), True)
     series = Series.of(
         stored.unionByName(backfill), ["asset"], ["observed_at"], where=is_valid_tick(), version="precedence"
     )
@@ -122,15 +115,6 @@ def trends_with_late_ticks(ticks: DataFrame, offered: DataFrame, window_size: in
     return as_trend_rows(changed, "late_ticks")
 
 
-def _window_prices(window: WindowSpec, size: int, partial: bool) -> dict[str, Column]:
-    frame = window.rowsBetween(1 - size, 0)
-    return {
-        "moving_avg_usd": F.avg("price_usd").over(frame),
-        "volatility": F.stddev_pop("price_usd").over(frame),
-        "first_usd": F.first("price_usd").over(frame) if partial else F.lag("price_usd", size - 1).over(window),
-    }
-
-
 def _lead_in(ticks: DataFrame, inside: DataFrame, first_day: date, count: int) -> DataFrame:
     """At least the last ``count`` complete ticks before ``first_day`` of each asset in ``inside``.
 
@@ -144,5 +128,5 @@ def _lead_in(ticks: DataFrame, inside: DataFrame, first_day: date, count: int) -
     wanting = materialize(wanting, "short-lead-in")
     if count == 0 or wanting.isEmpty():
         return recent
-    older = narrow_to_assets(ticks_between(complete, None, eve - DAY), wanting)
+    older = narrow_to(ticks_between(complete, None, eve - DAY), wanting)
     return recent.unionByName(materialize(last_ticks(older, count), "lead-in"))

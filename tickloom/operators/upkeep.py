@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickloom.functions.validity import is_valid_tick
-from tickloom.operators.series import SLICE, SUM, Running, Series
+from tickloom.operators.series import SLICE, SUM, Running, Scope, Series
 from tickloom.schemas import INDICATOR_COLUMNS, TREND_KEY
 
 
@@ -16,12 +16,10 @@ def with_copies(ticks: DataFrame) -> DataFrame:
     For a kept row, ``copies`` is how many rows it stands for, counting those of earlier compactions.
     """
     weight = F.coalesce("copies", F.lit(1)) if "copies" in ticks.columns else F.lit(1)
-    versions = Series.of(ticks, ["observed_at", "asset"], ["id"], where=is_valid_tick())
-    counted = versions.running(
-        _copies=Running(SUM, weight), _from_newest=Running(SUM, F.lit(1), to_end=True)
-    ).rows
-    marked = counted.withColumns({"copies": F.col("_copies"), "is_kept": F.col("_from_newest") == 1})
-    return marked.drop(SLICE, "_copies", "_from_newest")
+    aged = ticks.withColumn("_age", F.bitwise_not("id"))
+    versions = Series.of(aged, ["observed_at", "asset"], ["_age"], where=is_valid_tick())
+    counted = versions.running(copies=Running(SUM, weight, Scope.WHOLE), _place=Running(SUM, F.lit(1))).rows
+    return counted.withColumn("is_kept", F.col("_place") == 1).drop(SLICE, "_age", "_place")
 
 
 def without(rows: DataFrame, removed: DataFrame) -> DataFrame:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from itertools import chain, count
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -32,6 +33,7 @@ def chart_table(
     """One row per time at which any of the assets has a row, and one column of ``value`` per asset.
 
     Of several rows for one cell, the one with the greatest id is shown. With ``strict`` that is an error.
+    Column names ignore case, so of assets that differ only in case the second is headed ``Name (2)``.
     """
     assets = list(dict.fromkeys(assets))
     chosen = select_assets(rows, assets).where(F.col(time).isNotNull())
@@ -41,7 +43,7 @@ def chart_table(
     if strict:
         problem = F.concat(F.lit(f"several rows share one {time} for asset "), F.max("asset"))
         cell = F.when(F.count("asset") > 1, F.raise_error(problem)).otherwise(cell)
-    return chosen.groupBy(time).pivot("asset", assets).agg(cell)
+    return chosen.groupBy(time).pivot("asset", assets).agg(cell).toDF(*_column_names([time, *assets]))
 
 
 def price_chart(ticks: DataFrame, assets: Sequence[str], *, strict: bool = False) -> DataFrame:
@@ -93,5 +95,14 @@ def recent_check_results(log: DataFrame, limit: int = RECENT_RESULTS) -> DataFra
     return numbered.select("seq_no", "id", "check_name", "status", "details", "run_at")
 
 
+def _column_names(headings: Sequence[str]) -> list[str]:
+    names: dict[str, str] = {}
+    for heading in headings:
+        numbered = (f"{heading} ({number})" for number in count(2))
+        name = next(name for name in chain([heading], numbered) if name.lower() not in names)
+        names[name.lower()] = name
+    return list(names.values())
+
+
 def _numbered_by_time(rows: DataFrame, time: str) -> DataFrame:
     return Series.of(rows, [], [time, "id"]).numbered("seq_no").rows.select("seq_no", *rows.columns)

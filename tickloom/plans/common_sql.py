@@ -7,10 +7,15 @@ BAD_PRICE = "(price_usd IS NULL OR isnan(price_usd) OR price_usd <= 0)"
 INVALID = f"({BAD_ASSET} OR {BAD_PRICE} OR observed_at IS NULL)"
 COMPLETE = "(asset IS NOT NULL AND observed_at IS NOT NULL AND isfinite(price_usd))"
 VALID = f"({COMPLETE} AND NOT {INVALID})"
-SHOWN_PRICE = "CASE WHEN NOT isnan(price_usd) THEN price_usd END AS price_usd"
+SHOWN_PRICE = "if(isnan(price_usd), NULL, price_usd) AS price_usd"
 BY_TIME = "(PARTITION BY asset ORDER BY observed_at)"
 
 
+def without_nan(number: str) -> str:
+    """A number, with NaN replaced by null."""
+    return f"if(isnan({number}), NULL, {number})"
+
+
 def floored(time: str, minutes: int) -> str:
     """The start of the UTC interval that holds a time."""
     step = minutes * 60_000_000

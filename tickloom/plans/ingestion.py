@@ -12,21 +12,12 @@ from tickloom.jobs.ingest import ingest_folder
 from tickloom.jobs.load import append_exports, load_tables
 from tickloom.operators import exports, quotes
 from tickloom.operators.ticks import for_display
-from tickloom.plans.settings import new_warehouse
+from tickloom.plans.support import INGESTED_COLUMNS, landed, new_warehouse
 from tickloom.schemas import TICK_COLUMNS, TREND_COLUMNS
-from tickloom.session import materialize, scratch_folder
+from tickloom.session import materialize
 from tickloom.sources import jdbc, landing
 from tickloom.sources.datasets import Dataset
 
-INGESTED_COLUMNS = ("snapshot_id", "asset", "price_usd", "observed_at")
-
-
-def landed_snapshots(spark: SparkSession, sf_dir: str) -> str:
-    """Land the dataset's snapshots as JSON lines, as collectors deliver them, and return the folder."""
-    folder = scratch_folder(spark, "landing")
-    landing.land_snapshots(Dataset(spark, sf_dir).snapshots, folder)
-    return folder
-
 
 def warehouse_init(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Load the three main tables, set up once more, and count the rows stored and set aside."""
@@ -42,7 +33,7 @@ def warehouse_init(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def snapshot_scan(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The snapshots as they are read from landed JSON lines."""
-    return landing.read_snapshots(spark, landed_snapshots(spark, sf_dir))
+    return landing.read_snapshots(spark, landed(Dataset(spark, sf_dir).snapshots))
 
 
 def quote_flatten(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -53,7 +44,7 @@ def quote_flatten(spark: SparkSession, sf_dir: str) -> DataFrame:
 def ingest_batch(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Ingest all snapshots into an empty warehouse, and return the stored ticks."""
     warehouse = new_warehouse(spark)
-    ingest_folder(warehouse, landed_snapshots(spark, sf_dir))
+    ingest_folder(warehouse, landed(Dataset(spark, sf_dir).snapshots))
     return warehouse.ticks.read().select(*INGESTED_COLUMNS)
 
 

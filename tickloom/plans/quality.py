@@ -14,7 +14,8 @@ from tickloom.operators.quality import audit_log, checks, feed_faults, findings,
 from tickloom.operators.quality.agreement import compare_suites
 from tickloom.operators.quality.recheck import run_recheck
 from tickloom.operators.statements import freshness_at_limits
-from tickloom.plans.settings import AS_OF, WEEK, new_warehouse
+from tickloom.plans.settings import AS_OF, WEEK
+from tickloom.plans.support import new_warehouse
 from tickloom.sources.datasets import Dataset
 from tickloom.sources.warehouse import count_rows
 

@@ -13,6 +13,7 @@ from tickloom.plans.common_sql import (
     check_results,
     label,
     utc_date,
+    without_nan,
 )
 
 _RESULTS = check_results("raw_prices", "stored_trends")
@@ -132,8 +133,8 @@ WAREHOUSE_PROFILE = "UNION ALL".join(
 
 TREND_ROW_AUDIT = f"""
 WITH trends AS (
-    SELECT id, asset, window_end, window_size, nullif(moving_avg_usd, 'nan') AS moving_avg_usd,
-        nullif(volatility, 'nan') AS volatility, nullif(momentum, 'nan') AS momentum, trend_label
+    SELECT id, asset, window_end, window_size, {without_nan("moving_avg_usd")} AS moving_avg_usd,
+        {without_nan("volatility")} AS volatility, {without_nan("momentum")} AS momentum, trend_label
     FROM stored_trends)
 SELECT id, 'missing_value' AS fault, asset FROM trends ANTI JOIN (FROM trends WHERE COLUMNS(*) IS NOT NULL) USING (id)
 UNION ALL SELECT id, 'bad_window', asset FROM trends WHERE window_size < 1

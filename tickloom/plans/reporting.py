@@ -16,8 +16,8 @@ from tickloom.jobs.daily_run import run_daily
 from tickloom.operators import selection, views
 from tickloom.operators.reports import CHECK_FIELDS, TREND_FIELDS
 from tickloom.operators.ticks import for_display
-from tickloom.plans.ingestion import landed_snapshots
-from tickloom.plans.settings import AS_OF, CHART_ASSETS, WEEK, new_warehouse
+from tickloom.plans.settings import AS_OF, CHART_ASSETS, WEEK
+from tickloom.plans.support import landed, new_warehouse
 from tickloom.session import scratch_folder
 from tickloom.sources.datasets import Dataset
 
@@ -108,7 +108,7 @@ def dashboard_refresh(spark: SparkSession, sf_dir: str, assets: Sequence[str] =
 
 def quotes_to_report(spark: SparkSession, sf_dir: str, as_of: datetime = AS_OF) -> DataFrame:
     """Run the whole flow on an empty warehouse, and return the trend and check rows of its report."""
-    landing, output = landed_snapshots(spark, sf_dir), scratch_folder(spark, "reports")
+    landing, output = landed(Dataset(spark, sf_dir).snapshots), scratch_folder(spark, "reports")
     outcome = run_daily(new_warehouse(spark), landing, output, as_of)
     log.info("failed checks: %s", ", ".join(outcome.failed_checks) or "none")
     return outcome.report.where(F.col("note").isNull()).select("report_section", *TREND_FIELDS, *CHECK_FIELDS)

@@ -1,6 +1,6 @@
 """What the runs in :mod:`tickloom.plans.reporting` return, in plain DuckDB SQL."""
 
-from tickloom.plans.common_sql import AS_OF, QUOTES, SHOWN_PRICE, check_results, rolling, utc_date
+from tickloom.plans.common_sql import AS_OF, QUOTES, SHOWN_PRICE, check_results, rolling, utc_date, without_nan
 from tickloom.plans.settings import CHART_ASSETS
 
 _TREND_FIELDS = "asset, moving_avg_usd, volatility, momentum, trend_label, window_end"
@@ -11,7 +11,7 @@ _LATEST_RUN = "(SELECT * FROM dq_check_results QUALIFY run_at = max(run_at) OVER
 
 
 def _chart(table: str, time: str, value: str) -> str:
-    cells = (f"nullif(last({value} ORDER BY id) FILTER (asset = '{name}'), 'nan') AS {name}" for name in CHART_ASSETS)
+    cells = (f"last({without_nan(value)} ORDER BY id) FILTER (asset = '{a}') AS {a}" for a in CHART_ASSETS)
     return f"""
     SELECT {time}, {", ".join(cells)} FROM {table}
     WHERE asset IN {CHART_ASSETS} AND {time} IS NOT NULL GROUP BY {time}

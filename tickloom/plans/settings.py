@@ -4,11 +4,7 @@ from __future__ import annotations
 
 from datetime import UTC, datetime
 
-from pyspark.sql import SparkSession
-
 from tickloom.functions.times import DAY
-from tickloom.session import scratch_folder
-from tickloom.sources.warehouse import Warehouse
 
 AS_OF = datetime(2024, 1, 31, tzinfo=UTC)
 WEEK = 7 * DAY
@@ -17,8 +13,3 @@ HOLD_OUT = 2 * DAY
 
 LEADING_ASSET = "zorvane"
 CHART_ASSETS = ("zorvane", "quillith", "marnuxa")
-
-
-def new_warehouse(spark: SparkSession) -> Warehouse:
-    """An empty warehouse in shared scratch space."""
-    return Warehouse(spark, scratch_folder(spark, "warehouse"))

@@ -7,9 +7,8 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from tickloom.jobs.ingest import REJECTED_SNAPSHOTS
-from tickloom.plans.ingestion import INGESTED_COLUMNS
-from tickloom.plans.settings import AS_OF, new_warehouse
-from tickloom.plans.trends import by_tick
+from tickloom.plans.settings import AS_OF
+from tickloom.plans.support import INGESTED_COLUMNS, by_tick, new_warehouse
 from tickloom.schemas import TICK_COLUMNS
 from tickloom.sources.datasets import Dataset
 from tickloom.sources.warehouse import Warehouse

@@ -15,18 +15,13 @@ from tickloom.jobs import trends as jobs
 from tickloom.operators.ticks import complete_series
 from tickloom.operators.timed_trends import trends_over_time
 from tickloom.operators.trends import compute_trends, compute_trends_at_sizes, rolling_windows
-from tickloom.plans.settings import AS_OF, new_warehouse
-from tickloom.schemas import INDICATOR_COLUMNS, TREND_KEY
+from tickloom.plans.settings import AS_OF
+from tickloom.plans.support import by_tick, new_warehouse
 from tickloom.sources.datasets import Dataset
 
 REBUILT_DAY = AS_OF.date() - 2 * DAY
 
 
-def by_tick(trends: DataFrame) -> DataFrame:
-    """Computed trend rows, with their id named after the tick that it comes from."""
-    return trends.select(F.col("id").alias("tick_id"), *TREND_KEY, *INDICATOR_COLUMNS)
-
-
 def trend_metrics(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Run the trend job over full five-tick windows, and return the rows that it stored."""
     warehouse = new_warehouse(spark)

@@ -11,7 +11,8 @@ from tickloom.functions.times import instant
 from tickloom.jobs import upkeep
 from tickloom.operators.coverage import coverage_by_day
 from tickloom.operators.ticks import clean_ticks
-from tickloom.plans.settings import AS_OF, RETENTION, new_warehouse
+from tickloom.plans.settings import AS_OF, RETENTION
+from tickloom.plans.support import new_warehouse
 from tickloom.schemas import TICK_COLUMNS, TICK_KEY
 from tickloom.sources.datasets import Dataset
 

@@ -10,7 +10,7 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tickloom.sources.files import SharedPath
+from tickloom.sources.files import SharedPath, parquet_writer
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
@@ -71,5 +71,5 @@ def settled(rows: DataFrame) -> DataFrame:
 
 
 def _stored_at(rows: DataFrame, path: str) -> DataFrame:
-    rows.write.parquet(path)
+    parquet_writer(rows).parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)

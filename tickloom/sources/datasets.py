@@ -1,12 +1,18 @@
-"""A dataset folder: one Parquet file or directory per input, named ``<table>.parquet``."""
+"""A dataset folder: one Parquet file or directory per input, named ``<table>.parquet``.
+
+A warehouse location serves as a dataset too, for the three inputs that it has.
+"""
 
 from __future__ import annotations
 
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from tickloom import schemas
+from tickloom.sources.tables import Table, TableSpec
+from tickloom.sources.warehouse import DQ_CHECK_RESULTS, RAW_PRICES, TREND_METRICS
 
 
 @dataclass(frozen=True)
@@ -19,17 +25,17 @@ class Dataset:
     @property
     def ticks(self) -> DataFrame:
         """Stored price ticks."""
-        return self._read("raw_prices", schemas.TICKS)
+        return self._read("raw_prices", schemas.TICKS, RAW_PRICES)
 
     @property
     def trends(self) -> DataFrame:
         """Trend rows as earlier runs left them."""
-        return self._read("stored_trends", schemas.TRENDS)
+        return self._read("stored_trends", schemas.TRENDS, TREND_METRICS)
 
     @property
     def check_log(self) -> DataFrame:
         """Results of earlier data-quality runs."""
-        return self._read("dq_check_results", schemas.CHECK_LOG)
+        return self._read("dq_check_results", schemas.CHECK_LOG, DQ_CHECK_RESULTS)
 
     @property
     def snapshots(self) -> DataFrame:
@@ -51,5 +57,7 @@ class Dataset:
         """Ticks, trends and check log under the names that they have in a warehouse."""
         return {"raw_prices": self.ticks, "trend_metrics": self.trends, "dq_check_results": self.check_log}
 
-    def _read(self, name: str, schema: str) -> DataFrame:
+    def _read(self, name: str, schema: str, in_warehouse: TableSpec | None = None) -> DataFrame:
+        if in_warehouse and (table := Table(self.spark, self.folder, in_warehouse)).path.exists():
+            return table.read().select(*StructType.fromDDL(schema).names)
         return self.spark.read.schema(schema).parquet(f"{self.folder}/{name}.parquet")

@@ -2,7 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+
+
+def parquet_writer(rows: DataFrame) -> DataFrameWriter:
+    """A writer that tries no dictionary for ids and measurements, whose values hardly ever repeat."""
+    plain = [name for name, kind in rows.dtypes if kind == "double" or name == "id"]
+    return rows.write.options(**{f"parquet.enable.dictionary#{name}": "false" for name in plain})
 
 
 class SharedPath:

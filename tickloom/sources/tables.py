@@ -16,16 +16,19 @@ from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DateType, StringType, StructField, StructType
+from pyspark.sql.types import DateType, DoubleType, StringType, StructField, StructType
 
 from tickloom.functions.times import utc_date
-from tickloom.functions.validity import is_missing
-from tickloom.sources.files import SharedPath
+from tickloom.sources.files import SharedPath, parquet_writer
 
 DAY_COLUMN = "day"
 LOAD_COLUMN = "load_id"
 NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
+# Each task writes one file per day that it holds. For writes that span very many days, this setting spends a
+# shuffle on gathering each day into files of a good size.
+CLUSTER_SETTING = "spark.tickloom.clusterWritesByDay"
+
 Days = Collection[date | None]
 
 
@@ -132,7 +135,8 @@ class Table:
         load_id = load_id or uuid.uuid4().hex
         stage = self._stages / f"{load_id}@{uuid.uuid4().hex[:8]}"
         try:
-            self._within(self._conformed(change(self.read(days))), days).write.parquet(str(stage / "rows"))
+            changed = self._within(self._conformed(change(self.read(days))), days)
+            parquet_writer(changed).parquet(str(stage / "rows"))
         except Exception:
             stage.discard()
             raise
@@ -177,19 +181,21 @@ class Table:
 
     def _checked(self, rows: DataFrame) -> DataFrame:
         """The declared columns, raising inside the write if a required one is null or NaN."""
-        rows = self._conformed(rows)
-        guards = {
-            name: _refused_if(is_missing(rows, name), name, f"{self.spec.name}.{name} requires a value")
-            for name in self.spec.required
-        }
-        return rows.withColumns(guards) if guards else rows
+
+        def guarded(field: StructField) -> str:
+            value = f"nanvl({field.name}, NULL)" if isinstance(field.dataType, DoubleType) else field.name
+            return f"coalesce({value}, raise_error('{self.spec.name}.{field.name} requires a value')) {field.name}"
+
+        columns = (guarded(field) if field.name in self.spec.required else field.name for field in self.schema)
+        return self._conformed(rows).selectExpr(*columns)
 
     def _within(self, rows: DataFrame, days: Days | None) -> DataFrame:
         """Refuse rows of other days, which would overwrite a partition that was meant to stay."""
         if days is None:
             return rows
-        name, problem = self.spec.dated_by, f"a row of {self.spec.name} lies outside the days being replaced"
-        return rows.withColumn(name, _refused_if(~_is_among(self._day(), days), name, problem))
+        name = self.spec.dated_by
+        refusal = F.raise_error(f"a row of {self.spec.name} lies outside the days being replaced")
+        return rows.withColumn(name, F.when(_is_among(self._day(), days), F.col(name)).otherwise(refusal))
 
     def _write(
         self, rows: DataFrame, mode: str, *, load_id: str | None = None, track_days: bool = False
@@ -198,11 +204,13 @@ class Table:
         rows = rows.withColumn(LOAD_COLUMN, F.lit(load_id).cast("string"))
         if self.spec.dated_by:
             rows = rows.withColumn(DAY_COLUMN, self._day())
+            if self.spark.conf.get(CLUSTER_SETTING, "false") == "true":
+                rows = rows.hint("rebalance", DAY_COLUMN)
         metrics = [F.count("*").alias("rows")]
         if track_days:
             metrics += [F.collect_set(DAY_COLUMN).alias("days"), F.count(DAY_COLUMN).alias("dated_rows")]
         observation = Observation()
-        writer = rows.observe(observation, *metrics).write.mode(mode)
+        writer = parquet_writer(rows.observe(observation, *metrics)).mode(mode)
         if self.spec.dated_by:
             writer = writer.partitionBy(DAY_COLUMN).option("partitionOverwriteMode", "dynamic")
         writer.parquet(str(self.path))
@@ -247,10 +255,6 @@ def _cast_to(rows: DataFrame, fields: Sequence[StructField]) -> DataFrame:
     )
 
 
-def _refused_if(condition: Column, name: str, problem: str) -> Column:
-    return F.when(condition, F.raise_error(problem)).otherwise(F.col(name))
-
-
 def _is_among(day: Column, days: Days) -> Column:
     listed = day.isNotNull() & day.isin([value for value in days if value is not None])
     return listed | day.isNull() if None in days else listed

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from tickloom.functions.times import HOUR, floor_time, shifted, utc_date
 from tickloom.functions.validity import has_bad_asset, has_bad_price
 from tickloom.operators.quality.outages import OUTAGE_GAP, failed_requests, feed_outages
+from tickloom.operators.selection import narrow_to
 from tickloom.schemas import TICK_KEY
 from tickloom.session import working_copy
 from tickloom.sources.tables import DAY_COLUMN, TableSpec
@@ -24,7 +25,7 @@ HOURLY_FAULTS = TableSpec(
     "hour_start timestamp, ticks bigint, bad_assets bigint, bad_prices bigint, duplicate_keys bigint, "
     "passed boolean",
 )
-SEEN_KEYS = TableSpec("seen_tick_keys", "asset string, observed_at timestamp, ticks bigint", dated_by="observed_at")
+SEEN_KEYS = TableSpec("seen_tick_keys", "asset string, observed_at timestamp", dated_by="observed_at")
 
 FAILED_REQUESTS = TableSpec(
     "failed_requests",
@@ -50,22 +51,20 @@ def outage_monitor(gap: timedelta = OUTAGE_GAP) -> StreamingJob:
 
 def _count_faults(warehouse: Warehouse, batch: DataFrame, load_id: str) -> None:
     seen_keys = warehouse.table(SEEN_KEYS)
-    keys = batch.groupBy(*TICK_KEY).agg(
-        F.count("*").alias("ticks"),
-        F.count_if(has_bad_asset()).alias("bad_assets"),
-        F.count_if(has_bad_price()).alias("bad_prices"),
-    )
-    seen_keys.append(keys, load_id)
+    earlier = narrow_to(seen_keys.read_before(load_id, seen_keys.days_of(batch)), batch.select(*TICK_KEY))
+    seen_keys.append(batch, load_id)
 
-    # Matching on a hash treats null keys like any other. A false match adds a key that counts for nothing.
-    hashed = F.xxhash64(*TICK_KEY)
-    earlier = seen_keys.read_before(load_id, seen_keys.days_of(batch)).withColumnRenamed("ticks", "earlier")
-    earlier = earlier.join(batch.select(hashed.alias("key_hash")), hashed == F.col("key_hash"), "left_semi")
+    is_new = F.col("is_new")
     totals = (
-        keys.unionByName(earlier, allowMissingColumns=True)
+        batch.withColumn("is_new", F.lit(True))
+        .unionByName(earlier.withColumn("is_new", F.lit(False)), allowMissingColumns=True)
         .groupBy(*TICK_KEY)
-        .agg(*(F.sum(name).alias(name) for name in ("ticks", "bad_assets", "bad_prices", "earlier")))
-        .fillna(0)
+        .agg(
+            F.count_if(is_new).alias("ticks"),
+            F.count_if(~is_new).alias("earlier"),
+            F.count_if(is_new & has_bad_asset()).alias("bad_assets"),
+            F.count_if(is_new & has_bad_price()).alias("bad_prices"),
+        )
     )
     newly_repeated = (F.col("earlier") < 2) & (F.col("earlier") + F.col("ticks") >= 2)
     additions = totals.withColumns(

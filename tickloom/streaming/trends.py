@@ -5,7 +5,7 @@ from __future__ import annotations
 from datetime import date
 from functools import partial
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickloom import schemas
@@ -119,33 +119,26 @@ def _raise_alerts(warehouse: Warehouse, batch: DataFrame, load_id: str, window_s
     windows.recover()
     if windows.has_finished(load_id):
         return
-    with working_copy(_advancing_ticks(windows.read(), batch), "alert-ticks") as ticks:
-        warehouse.table(TREND_ALERTS).append(_label_changes(ticks, window_size), load_id)
-        windows.rewrite(lambda _: last_ticks(ticks, window_size), load_id=load_id)
+    series = _advancing_ticks(windows.read(), batch)
+    labels = series.look_back(
+        window_size,
+        {"first_usd": F.lag("price_usd", window_size - 1).over(series.window)},
+        {"momentum": pct_change(F.col("first_usd"), F.col("price_usd"))},
+        {"trend_label": trend_label(F.col("momentum"))},
+        previous_label=F.lag("trend_label").over(series.window),
+        ends_slice=F.lead("id", window_size).over(series.window).isNull(),
+    ).rows
+    is_change = F.col("trend_label") != F.col("previous_label")
+    with working_copy(labels.where(is_change | F.col("ends_slice")), "alert-ticks") as ticks:
+        warehouse.table(TREND_ALERTS).append(ticks.where(is_change), load_id)
+        windows.rewrite(lambda _: last_ticks(ticks.where(F.col("ends_slice")), window_size), load_id=load_id)
 
 
-def _advancing_ticks(earlier: DataFrame, batch: DataFrame) -> DataFrame:
+def _advancing_ticks(earlier: DataFrame, batch: DataFrame) -> Series:
     """The valid rows that are strictly newer than every valid row of their asset that arrived before them."""
     rows = earlier.withColumn("is_new", F.lit(False)).unionByName(batch.withColumn("is_new", F.lit(True)))
     # Of equal times, the one that arrived first is the greatest.
     claim = F.struct("observed_at", (~F.col("is_new")).alias("is_old"), F.bitwise_not("id").alias("earliness"))
-    arrivals = Series.of(rows, ["asset"], ["is_new", "id"], where=is_valid_tick(), version="price_usd")
-    leading = arrivals.running(leader=Running(MAX, claim)).rows.where(F.col("leader") == claim)
-    return leading.select(*TICK_COLUMNS)
-
-
-def _label_changes(ticks: DataFrame, window_size: int) -> DataFrame:
-    series = Series.of(ticks, ["asset"], ["observed_at"])
-
-    def price(ticks_ago: int) -> Column:
-        return F.lag("price_usd", ticks_ago).over(series.window)
-
-    moves = series.look_back(
-        window_size,
-        momentum=pct_change(price(window_size - 1), F.col("price_usd")),
-        previous_momentum=pct_change(price(window_size), price(1)),
-    ).rows
-    labelled = moves.withColumns(
-        {"trend_label": trend_label(F.col("momentum")), "previous_label": trend_label(F.col("previous_momentum"))}
-    )
-    return labelled.where(F.col("trend_label") != F.col("previous_label"))
+    arrivals = Series.of(rows, ["asset"], ["is_new", "id"], where=is_valid_tick())
+    led = arrivals.running(leader=Running(MAX, claim))
+    return led.transform(lambda rows: rows.where(F.col("leader") == claim).drop("leader"))
