@@ -32,7 +32,7 @@ POLL_MINUTES = {
 FOLLOWERS = ["follower-a", "follower-b", "follower-c"]
 ASSETS = [*POLL_MINUTES, *FOLLOWERS]
 ODD_ASSETS = [None, "", "  ", "zorvane "]
-ODD_PRICES = [None, math.nan, math.inf, -math.inf, 0.0, -3.5]
+ODD_PRICES = [None, math.nan, math.inf, -math.inf, 0.0, -0.0, -3.5]
 
 # Made-up bodies, most of them deliberately corrupted.
 ODD_PAYLOADS = [

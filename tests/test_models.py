@@ -19,7 +19,7 @@ from tickloom.sources.datasets import Dataset
 SPLIT = at(5 * 24 * 60)
 
 
-@pytest.fixture(params=["odd_dataset", "medium_dataset"])
+@pytest.fixture(params=["odd_dataset", "small_dataset", "medium_dataset"])
 def folder(request):
     return request.getfixturevalue(request.param)
 

@@ -98,6 +98,8 @@ def test_a_stopped_rewrite_loses_nothing_and_applies_once(warehouse, two_days, m
         table.rewrite(doubled, [FIRST_DAY], "doubling")
     # The worst moment for a stop: the old partition has gone, and the new one has not taken its place.
     two_days.limit(0).write.parquet(f"{table.path}/day={FIRST_DAY}", mode="overwrite")
+    with pytest.raises(RuntimeError, match="half rewritten"):
+        table.read()
     for _ in range(2):
         table.rewrite(doubled, [FIRST_DAY], "doubling")
         assert values_of(table.read(), "price_usd") == [2.0, 10.0]

@@ -20,6 +20,11 @@ def log_return(first: Column, last: Column) -> Column:
     return F.log(last / first)
 
 
+def clipped(value: Column, low: float, high: float) -> Column:
+    """A value moved to the nearer limit if it lies beyond one. Null gives ``high``."""
+    return F.greatest(F.least(value, F.lit(high)), F.lit(low))
+
+
 def trend_label(momentum: Column, flat_threshold: Column | float = FLAT_THRESHOLD) -> Column:
     """``up`` strictly above the threshold, ``down`` strictly below its negative, otherwise ``flat``.
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import numpy as np
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
@@ -29,7 +30,10 @@ def label_shares(ticks: DataFrame, min_ticks: int = MIN_LABELLED_TICKS) -> DataF
 
 
 def cluster_assets(ticks: DataFrame, centres_path: str, clusters: int = 4) -> DataFrame:
-    """Give each asset's label shares a ``cluster_no`` by k-means, and save the centres of the clusters."""
+    """Give each asset's label shares a ``cluster_no`` by k-means, and save the centres of the clusters.
+
+    Clusters are numbered from the one that is flat least often.
+    """
     clustered = _k_means(materialize(label_shares(ticks), "label-shares"), clusters)
     centres = clustered.groupBy("cluster_no").agg(
         F.count("*").alias("assets"), *(F.avg(name).alias(name) for name in SHARES)
@@ -46,7 +50,10 @@ def _k_means(shares: DataFrame, clusters: int) -> DataFrame:
     points = shares.withColumn("features", array_to_vector(F.array(*SHARES)))
     models = []
     for seed in range(MAX_STARTS):
-        models.append(KMeans(k=clusters, seed=seed, maxIter=200, tol=1e-5, predictionCol="cluster_no").fit(points))
+        models.append(KMeans(k=clusters, seed=seed, maxIter=200, tol=1e-5).fit(points))
         if models[-1].summary.trainingCost <= TIGHT * spread:
             break
-    return min(models, key=lambda model: model.summary.trainingCost).transform(points).drop("features")
+    best = min(models, key=lambda model: model.summary.trainingCost)
+    numbers = np.argsort(np.argsort([centre[SHARES.index("flat_share")] for centre in best.clusterCenters()]))
+    number = F.lit(numbers.tolist())[F.col("prediction")]
+    return best.transform(points).select(*shares.columns, number.alias("cluster_no"))

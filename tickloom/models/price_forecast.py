@@ -16,7 +16,7 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tickloom.functions.indicators import log_return
+from tickloom.functions.indicators import clipped, log_return
 from tickloom.functions.times import HOUR, instant, interval_start, shifted
 from tickloom.models.storage import load_model, save_model
 from tickloom.operators.returns import hourly_closes
@@ -30,6 +30,7 @@ PRIOR_HOURS = 1  # how many hours of the market's typical move are mixed into an
 SMALLEST_MOVE = 1e-4
 ORDINARY_MOVE = 4  # in typical moves; larger returns are clipped to this when they are carried on
 JUMP = 25  # in typical moves
+GRID = 0.01  # in typical moves
 PRIOR_JUMP = math.log(2)  # jumps are rare, so the fit starts from one doubling that was taken back
 
 
@@ -53,7 +54,7 @@ class ForecastModel:
 
     def in_moves(self, name: str) -> Column:
         """A return in typical moves, clipped to the ordinary ones."""
-        return F.greatest(F.least(F.col(name) / self.typical_move(), F.lit(ORDINARY_MOVE)), F.lit(-ORDINARY_MOVE))
+        return clipped(F.col(name) / self.typical_move(), -ORDINARY_MOVE, ORDINARY_MOVE)
 
     def centre(self) -> Column:
         """The return around which the range is placed."""
@@ -77,7 +78,8 @@ def train_and_score(ticks: DataFrame, split_at: datetime, model_path: str) -> Ev
     save_model(ticks.sparkSession, fit(training), model_path)
 
     forecasts = score(examples.where(F.col("hour_start") >= instant(split_at)), model_path)
-    pooled = training.agg(_quantiles(F.col("actual_return"))).first()[0] or [0.0] * len(QUANTILES)
+    quantiles = F.percentile_approx("actual_return", list(QUANTILES.values()))
+    pooled = training.agg(quantiles).first()[0] or [0.0] * len(QUANTILES)
     loss, baseline = forecasts.agg(_pinball(map(F.col, QUANTILES)), _pinball(map(F.lit, pooled))).first()
     log.info("pinball loss %s, against %s for the baseline", loss, baseline)
     return Evaluation(forecasts, loss, baseline)
@@ -115,7 +117,9 @@ def fit(training: DataFrame) -> ForecastModel:
     ).first()
     model = replace(model, persistence=persistence or 0.0, reversal=min(max(reversal or 0.0, 0.0), 1.0))
 
-    multiples = training.agg(_quantiles((actual - model.centre()) / model.typical_move())).first()[0]
+    # On a grid, exact quantiles need only a bounded table of counts, and every run learns the same ones.
+    miss = F.rint(clipped((actual - model.centre()) / model.typical_move(), -JUMP, JUMP) / GRID) * GRID
+    multiples = training.agg(F.percentile(miss, list(QUANTILES.values()))).first()[0]
     return replace(model, multiples=multiples or model.multiples)
 
 
@@ -133,10 +137,6 @@ def _log_size(name: str) -> Column:
     return F.log(F.abs(name) + SMALLEST_MOVE)
 
 
-def _quantiles(values: Column) -> Column:
-    return F.percentile_approx(values, list(QUANTILES.values()))
-
-
 def _pinball(forecasts: Iterable[Column]) -> Column:
     losses = []
     for level, forecast in zip(QUANTILES.values(), forecasts, strict=True):

@@ -14,6 +14,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tickloom.functions.indicators import clipped
 from tickloom.functions.times import HOUR, interval_start
 from tickloom.models.storage import load_model, save_model
 from tickloom.operators.returns import hourly_returns
@@ -56,7 +57,7 @@ def hourly_turbulence(ticks: DataFrame) -> DataFrame:
     size = F.abs("log_return") + SMALLEST_MOVE
     by_hour = Window.partitionBy("asset").orderBy("hour")
     usual = F.median(size).over(Window.partitionBy("asset"))
-    relative = F.least(F.greatest(size / usual, F.lit(SIZE_LIMITS[0])), F.lit(SIZE_LIMITS[1]))
+    relative = clipped(size / usual, *SIZE_LIMITS)
     around = F.avg(relative).over(by_hour.rangeBetween(-HOURS_AROUND, HOURS_AROUND))
     return hourly_returns(ticks).withColumn("turbulence", F.log(around))
 

@@ -29,6 +29,7 @@ MIN_HISTORY = 30  # an asset with fewer ticks is judged by the norms of all asse
 LONGEST_FREEZE = 12  # longer runs of equal prices score like one of this length
 MIDDLE, UPPER = 0.5, 0.95
 SMALLEST_MOVE = 1e-7
+GRID = 0.1
 ANOMALY_SCORE = -math.log(1e-6)
 
 
@@ -69,10 +70,7 @@ def learn_norms(behaviour: DataFrame) -> DataFrame:
     """The norms of each asset with enough history and, under a null asset, of all assets together."""
     # Counted per chance to begin a run, so that one long freeze does not make freezing look normal.
     repeat_rate = (F.count_if(F.col("repeats") == 1) + 1) / (F.count_if(F.col("repeats") == 0) + 1)
-    norms = F.struct(
-        *(F.percentile_approx(name, [MIDDLE, UPPER], 1_000).alias(name) for name in ("move", "pause")),
-        repeat_rate.alias("repeat_rate"),
-    )
+    norms = F.struct(_quantiles("move"), _quantiles("pause"), repeat_rate.alias("repeat_rate"))
     groups = behaviour.rollup("asset").agg(F.count("*").alias("ticks"), norms.alias("norms"))
     return groups.where(F.col("asset").isNull() | (F.col("ticks") >= MIN_HISTORY)).select("asset", "norms")
 
@@ -93,6 +91,12 @@ def score(behaviour: DataFrame, norms: DataFrame) -> DataFrame:
     return judged.select(*TICK_COLUMNS, "score", "is_anomaly", "reason")
 
 
+def _quantiles(name: str) -> Column:
+    """Aggregate: two quantiles on a logarithmic grid, which need only a few hundred counts per asset."""
+    on_grid = F.when(F.col(name) == 0, 0.0).otherwise(F.exp(F.rint(F.log(name) / GRID) * GRID))
+    return F.percentile(on_grid, [MIDDLE, UPPER]).alias(name)
+
+
 def _tail_surprise(value: Column, quantiles: Column, least_spread: Column) -> Column:
     """How improbable a value above the median is, under an exponential tail through the two quantiles."""
     excess = (value - quantiles[0]) / F.greatest(quantiles[1] - quantiles[0], least_spread)

@@ -17,7 +17,7 @@ from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tickloom.functions.indicators import FLAT_THRESHOLD, WINDOW_SIZE, pct_change, trend_label
+from tickloom.functions.indicators import FLAT_THRESHOLD, WINDOW_SIZE, clipped, pct_change, trend_label
 from tickloom.functions.times import instant
 from tickloom.operators.ticks import clean_series
 from tickloom.session import materialize
@@ -123,7 +123,7 @@ def _label_number(name: str) -> Column:
 
 
 def _on_grid(value: Column) -> Column:
-    return F.rint(F.greatest(F.least(value, F.lit(FEATURE_LIMIT)), F.lit(-FEATURE_LIMIT)) / GRID) * GRID
+    return F.rint(clipped(value, -FEATURE_LIMIT, FEATURE_LIMIT) / GRID) * GRID
 
 
 def _with_vector(rows: DataFrame) -> DataFrame:

@@ -4,13 +4,14 @@ from __future__ import annotations
 
 import re
 import tempfile
-import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
-from tickloom.sources.files import SharedPath, parquet_writer
+from tickloom.sources.files import SharedPath, WorkFolder, parquet_writer
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
@@ -22,6 +23,8 @@ def build_session(app_name: str = "tickloom") -> SparkSession:
         .config("spark.sql.session.timeZone", "UTC")
         # Unlike the default INT96, this type has min/max statistics, so time filters skip row groups.
         .config("spark.sql.parquet.outputTimestampType", "TIMESTAMP_MICROS")
+        # Recording the Python line behind every column expression makes building a plan several times slower.
+        .config("spark.python.sql.dataFrameDebugging.enabled", "false")
         .getOrCreate()
     )
 
@@ -36,14 +39,7 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
 
     A local session without that setting gets a temporary folder. On a cluster it must be set.
     """
-    context = spark.sparkContext
-    root = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
-    if root is None:
-        if not is_local(spark):
-            raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that all executors share")
-        context.setCheckpointDir(tempfile.mkdtemp(prefix="tickloom-"))
-        root = context.getCheckpointDir()
-    return f"{root.rstrip('/')}/tickloom-{context.applicationId}/{purpose}-{uuid.uuid4().hex[:12]}"
+    return str(WorkFolder(_scratch_root(spark), purpose))
 
 
 def materialize(rows: DataFrame, purpose: str) -> DataFrame:
@@ -58,11 +54,11 @@ def materialize(rows: DataFrame, purpose: str) -> DataFrame:
 @contextmanager
 def working_copy(rows: DataFrame, purpose: str) -> Iterator[DataFrame]:
     """Like :func:`materialize`, but the copy is removed after use, so an endless job does not fill the disk."""
-    path = scratch_folder(rows.sparkSession, purpose)
+    folder = WorkFolder(_scratch_root(rows.sparkSession), purpose)
     try:
-        yield _stored_at(rows, path)
+        yield _stored_at(rows, str(folder))
     finally:
-        SharedPath(rows.sparkSession, path).discard()
+        folder.discard()
 
 
 def settled(rows: DataFrame) -> DataFrame:
@@ -70,6 +66,27 @@ def settled(rows: DataFrame) -> DataFrame:
     return rows.sparkSession.createDataFrame(rows.toArrow(), rows.schema).coalesce(1)
 
 
+def side_by_side(spark: SparkSession, *actions: Callable[[], object]) -> list:
+    """Run independent Spark actions at the same time, so that small ones do not leave the cluster idle.
+
+    Returns their results in order. If one fails, the others still finish before its error is raised.
+    """
+    with ThreadPoolExecutor(max(1, len(actions))) as pool:
+        running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+        return [action.result() for action in running]
+
+
+def _scratch_root(spark: SparkSession) -> SharedPath:
+    context = spark.sparkContext
+    root = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
+    if root is None:
+        if not is_local(spark):
+            raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that all executors share")
+        context.setCheckpointDir(tempfile.mkdtemp(prefix="tickloom-"))
+        root = context.getCheckpointDir()
+    return SharedPath(spark, root) / f"tickloom-{context.applicationId}"
+
+
 def _stored_at(rows: DataFrame, path: str) -> DataFrame:
     parquet_writer(rows).parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
 
@@ -41,12 +43,24 @@ class SharedPath:
         system, path = self._resolve()
         system.createNewFile(path)
 
-    def discard(self) -> None:
-        """Remove a working folder. Only for one that the caller has just made."""
-        system, path = self._resolve()
-        system.delete(path, True)
-
     def _resolve(self):
         context = self._spark.sparkContext
         path = getattr(context._jvm, "org.apache.hadoop.fs.Path")(self._location)
         return path.getFileSystem(context._jsc.hadoopConfiguration()), path
+
+
+class WorkFolder(SharedPath):
+    """A new folder, ``<label>@<random>``. Nothing else can be in it, so it is the only path ever removed."""
+
+    def __init__(self, parent: SharedPath, label: str) -> None:
+        super().__init__(parent._spark, f"{parent}/{label}@{uuid.uuid4().hex}")
+
+    @staticmethod
+    def label_of(name: str) -> str:
+        """The label in the name of such a folder."""
+        return name.rpartition("@")[0]
+
+    def discard(self) -> None:
+        """Remove the folder with all that was written to it."""
+        system, path = self._resolve()
+        system.delete(path, True)

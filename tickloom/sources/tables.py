@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, DoubleType, StringType, StructField, StructType
 
 from tickloom.functions.times import utc_date
-from tickloom.sources.files import SharedPath, parquet_writer
+from tickloom.sources.files import SharedPath, WorkFolder, parquet_writer
 
 DAY_COLUMN = "day"
 LOAD_COLUMN = "load_id"
@@ -81,12 +81,12 @@ class Table:
         return [row[0] for row in rows.select(self._day()).distinct().collect()]
 
     def has_finished(self, load_id: str | None) -> bool:
-        """Tell whether a write with this id has been completed."""
+        """Tell whether a write with this id has been completed, after finishing any stopped rewrite."""
+        self.recover()
         return load_id is not None and self._marker(load_id, "done").exists()
 
     def append(self, rows: DataFrame, load_id: str | None = None) -> int:
         """Add rows and return how many were written. A missing required value fails the whole write."""
-        self.recover()
         if self.has_finished(load_id):
             return 0
         rows = self._checked(rows)
@@ -114,7 +114,6 @@ class Table:
 
     def replace(self, rows: DataFrame, days: Days | None = None, load_id: str | None = None) -> int:
         """Replace the table, or only some days, with rows that are not read from it. Returns their number."""
-        self.recover()
         if self.has_finished(load_id):
             return 0
         count = self._overwrite(self._within(self._checked(rows), days), days)
@@ -129,11 +128,10 @@ class Table:
         The new rows are staged in full before any old row goes. If the job stops while they are being
         published, the next write finishes that first, so no row is lost and no change is made twice.
         """
-        self.recover()
         if self.has_finished(load_id) or (days is not None and not days):
             return 0
         load_id = load_id or uuid.uuid4().hex
-        stage = self._stages / f"{load_id}@{uuid.uuid4().hex[:8]}"
+        stage = WorkFolder(self._stages, load_id)
         try:
             changed = self._within(self._conformed(change(self.read(days))), days)
             parquet_writer(changed).parquet(str(stage / "rows"))
@@ -158,12 +156,20 @@ class Table:
 
     def recover(self) -> None:
         """Finish a rewrite that was fully staged when its job stopped."""
-        for name in self._stages.names():
-            load_id = name.partition("@")[0]
-            if (self._stages / name / "ready").exists() and not self.has_finished(load_id):
-                self._publish(self._stages / name, load_id)
+        for stage, load_id in self._unpublished():
+            self._publish(stage, load_id)
+
+    def _unpublished(self) -> list[tuple[SharedPath, str]]:
+        stages = ((self._stages / name, WorkFolder.label_of(name)) for name in self._stages.names())
+        return [
+            (stage, load_id)
+            for stage, load_id in stages
+            if (stage / "ready").exists() and not self._marker(load_id, "done").exists()
+        ]
 
     def _scan(self, days: Days | None) -> DataFrame:
+        if self._unpublished():
+            raise RuntimeError(f"{self.path} is half rewritten; if the job that changes it has stopped, run it again")
         fields = [*self.schema, StructField(LOAD_COLUMN, StringType())]
         if self.spec.dated_by:
             fields.append(StructField(DAY_COLUMN, DateType()))

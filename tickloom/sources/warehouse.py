@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickloom import schemas
+from tickloom.session import side_by_side
 from tickloom.sources.tables import Table, TableSpec
 
 # Beyond the tick itself: the snapshot or export that delivered it, how many stored rows it stood for
@@ -63,8 +64,7 @@ class Warehouse:
 
     def set_up(self) -> None:
         """Create whichever main tables are absent. Existing tables keep their rows."""
-        for table in self.main_tables.values():
-            table.create()
+        side_by_side(self.spark, *(table.create for table in self.main_tables.values()))
 
     def read_all(self) -> dict[str, DataFrame]:
         """The rows of the main tables, by table name."""

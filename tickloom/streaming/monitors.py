@@ -82,7 +82,6 @@ def _count_faults(warehouse: Warehouse, batch: DataFrame, load_id: str) -> None:
 def _update_outages(warehouse: Warehouse, batch: DataFrame, load_id: str, gap: timedelta) -> None:
     """Regroup the failures of each affected collector, from the first outage that the batch can touch."""
     failures, outages = warehouse.table(FAILED_REQUESTS), warehouse.table(FEED_OUTAGES)
-    outages.recover()
     if outages.has_finished(load_id):
         return
     arrived = failed_requests(batch)

@@ -18,7 +18,7 @@ from tickloom.operators.series import MAX, Running, Series
 from tickloom.operators.ticks import last_ticks
 from tickloom.operators.trends import compute_trends, require_window_size
 from tickloom.schemas import TICK_COLUMNS, TICK_KEY
-from tickloom.session import working_copy
+from tickloom.session import side_by_side, working_copy
 from tickloom.sources.tables import DAY_COLUMN, TableSpec
 from tickloom.sources.warehouse import Warehouse
 from tickloom.streaming.runner import SNAPSHOT_FEED, TICK_FEED, StreamingJob
@@ -67,11 +67,14 @@ def _refresh_trends(warehouse: Warehouse, batch: DataFrame, load_id: str, window
     touched = warehouse.ticks.days_of(arrived)
     if not touched or warehouse.trends.has_finished(load_id):
         return
-    warehouse.ticks.append(arrived, load_id)
 
     reach, day_ends = window_size - 1, warehouse.table(DAY_END_TICKS)
     per_day = [utc_date("observed_at"), "asset"]
-    day_ends.rewrite(lambda ends: last_ticks(ends.unionByName(arrived), reach, per_day), touched, load_id)
+    side_by_side(
+        warehouse.spark,
+        lambda: warehouse.ticks.append(arrived, load_id),
+        lambda: day_ends.rewrite(lambda ends: last_ticks(ends.unionByName(arrived), reach, per_day), touched, load_id),
+    )
 
     ends = day_ends.read_dated()
     days = sorted({*touched, *_days_in_reach(arrived, ends, reach)})
@@ -116,7 +119,6 @@ def _update_board(warehouse: Warehouse, batch: DataFrame, load_id: str, window_s
 def _raise_alerts(warehouse: Warehouse, batch: DataFrame, load_id: str, window_size: int) -> None:
     """Continue each asset's last window with the batch. The windows move on last, so a replay sees the old ones."""
     windows = warehouse.table(ALERT_WINDOWS)
-    windows.recover()
     if windows.has_finished(load_id):
         return
     series = _advancing_ticks(windows.read(), batch)
