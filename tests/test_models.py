@@ -140,6 +140,15 @@ def test_a_planted_storm_is_found_in_quiet_and_wild_assets_alike(spark, model_pa
     assert all(np.mean(found == is_storm[1:]) > 0.9 for found in hours.values())
 
 
+def test_spells_cover_every_hour_and_turbulent_ones_are_more_volatile(spark, medium_dataset, model_path):
+    spells = regimes.volatility_regimes(Dataset(spark, medium_dataset).ticks, model_path).toArrow().to_pandas()
+    hours = brute_force.hourly_returns(medium_dataset).groupby("asset").size()
+    assert spells.groupby("asset").hours.sum().equals(hours)
+    assert 0.05 < spells.hours[spells.regime == regimes.TURBULENT].sum() / spells.hours.sum() < 0.5
+    by_regime = spells.pivot_table("hourly_vol", "asset", "regime").dropna()
+    assert (by_regime[regimes.TURBULENT] > by_regime[regimes.CALM]).all()
+
+
 def test_planted_faults_get_the_highest_scores(spark, model_path):
     prices, minutes = random_walk(np.full(400, 1e-3), seed=5), np.arange(400.0)
     prices[100] *= 1.05

@@ -1,107 +1,160 @@
-"""Calm and turbulent spells in each asset's history.
+"""Calm and turbulent spells in each asset's history, from a two-state hidden Markov model.
 
-An asset's *turbulence* in an hour is the size of its returns in the hours around it, relative to its own
-usual size, on a log scale. That makes quiet and wild assets comparable. A mixture of two Gaussians over all
-assets' hours learns what calm and turbulent look like. An asset changes regime only when the mixture is
-confident of the other one, so borderline hours do not chop its history into short spells.
+Hourly returns are measured in their asset's median move, so that quiet and wild assets share one model. In
+each regime they are normal around zero, with that regime's variance. The variances and the chances of staying
+in a regime are learned by the Baum-Welch method: tasks infer the regimes of their own assets, and Spark adds
+up the expected counts. An asset has one value an hour, whatever its tick rate.
 """
 
 from __future__ import annotations
 
+import logging
+import math
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
-from pyspark.sql import Column, DataFrame, Window
+import pyarrow as pa
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tickloom.functions.indicators import clipped
 from tickloom.functions.times import HOUR, interval_start
 from tickloom.models.storage import load_model, save_model
 from tickloom.operators.returns import hourly_returns
 from tickloom.session import materialize
 
+log = logging.getLogger(__name__)
+
 CALM, TURBULENT = "calm", "turbulent"
-HOURS_AROUND = 3
-SMALLEST_MOVE = 1e-6
-SIZE_LIMITS = (0.25, 8.0)  # in usual moves; keeps frozen prices and bad quotes from being regimes of their own
-GRID = 0.01
-CONFIDENCE = 0.8
-MAX_ITERATIONS = 1_000
+LARGEST_MOVE = 6.0  # in median moves; keeps one bad quote from becoming a regime of its own
+LEAST_VARIANCE = 0.01
+ASSETS_PER_CHUNK = 512
+MAX_PASSES = 30
+TOLERANCE = 1e-3  # the gain in log likelihood per hour below which learning stops
+
+INFERRED_SCHEMA = (
+    "chances array<double>, log_likelihood double, hours_in array<double>, squares_in array<double>, "
+    "stays array<double>, switches array<double>"
+)
 
 
 @dataclass(frozen=True)
 class RegimeModel:
-    """The mean turbulence of each regime, their common variance, and the share of turbulent hours."""
-
-    calm_mean: float = 0.0
-    turbulent_mean: float = 0.0
-    variance: float = 1.0
-    turbulent_share: float = 0.5
+    """For the calm and the turbulent regime: the variance of a move, and the chance of lasting another hour."""
 
-    def turbulent_probability(self, turbulence: Column) -> Column:
-        """How likely an hour is to belong to the turbulent regime."""
-        slope = (self.turbulent_mean - self.calm_mean) / self.variance
-        midpoint = (self.turbulent_mean + self.calm_mean) / 2
-        return 1 / (1 + (1 / self.turbulent_share - 1) * F.exp(-slope * (turbulence - midpoint)))
+    variances: Sequence[float] = (1.5, 6.0)
+    persistence: Sequence[float] = (0.97, 0.94)
 
 
 def volatility_regimes(ticks: DataFrame, model_path: str) -> DataFrame:
     """Learn the regimes, save the model, and split every asset's hours into :func:`spells` with it."""
-    hours = materialize(hourly_turbulence(ticks), "turbulence")
-    save_model(ticks.sparkSession, fit(hours), model_path)
-    return spells(hours, load_model(ticks.sparkSession, RegimeModel, model_path))
-
-
-def hourly_turbulence(ticks: DataFrame) -> DataFrame:
-    """Each hourly return with its ``turbulence``. The windows hold one row per hour, whatever the tick rate."""
-    size = F.abs("log_return") + SMALLEST_MOVE
-    by_hour = Window.partitionBy("asset").orderBy("hour")
-    usual = F.median(size).over(Window.partitionBy("asset"))
-    relative = clipped(size / usual, *SIZE_LIMITS)
-    around = F.avg(relative).over(by_hour.rangeBetween(-HOURS_AROUND, HOURS_AROUND))
-    return hourly_returns(ticks).withColumn("turbulence", F.log(around))
-
-
-def fit(hours: DataFrame) -> RegimeModel:
-    """Fit the mixture by expectation-maximisation on a histogram, which has a few hundred bins at most."""
-    histogram = hours.groupBy((F.rint(F.col("turbulence") / GRID) * GRID).alias("value")).count().toArrow()
-    if len(histogram) < 2:
-        return RegimeModel()
-    values, counts = histogram["value"].to_numpy(), histogram["count"].to_numpy()
-    is_high = values > np.average(values, weights=counts)
-    members = np.stack([~is_high, is_high]) * counts
-    for _ in range(MAX_ITERATIONS):
-        shares, means = members.sum(axis=1) / counts.sum(), members @ values / members.sum(axis=1)
-        squares = (values - means[:, None]) ** 2
-        variance = (members * squares).sum() / counts.sum() + GRID**2
-        likelihood = shares[:, None] * np.exp((squares.min(axis=0) - squares) / (2 * variance))
-        members, before = likelihood / likelihood.sum(axis=0) * counts, members
-        if np.abs(members - before).sum() < 1e-4 * counts.sum():
+    sequences = materialize(move_sequences(ticks), "move-sequences")
+    save_model(ticks.sparkSession, fit(sequences), model_path)
+    return spells(sequences, load_model(ticks.sparkSession, RegimeModel, model_path))
+
+
+def move_sequences(ticks: DataFrame) -> DataFrame:
+    """Per asset, its hourly ``returns`` in order, and their ``sizes`` in median moves."""
+    assets = hourly_returns(ticks).groupBy("asset").agg(
+        F.median(F.nullif(F.abs("log_return"), F.lit(0.0))).alias("usual"),
+        F.sort_array(F.collect_list(F.struct("hour", "log_return"))).alias("returns"),
+    )
+    usual = F.coalesce("usual", F.lit(1.0))
+    sizes = F.transform("returns.log_return", lambda move: F.least(F.abs(move) / usual, F.lit(LARGEST_MOVE)))
+    return assets.select("asset", "returns", sizes.alias("sizes"))
+
+
+def fit(sequences: DataFrame) -> RegimeModel:
+    """Improve the model, one pass over the assets at a time, until its likelihood hardly rises."""
+    model, likelihood = RegimeModel(), -math.inf
+    names = ("hours_in", "squares_in", "stays", "switches")
+    sums = [F.array(F.sum(F.col(name)[0]), F.sum(F.col(name)[1])) for name in names]
+    for _ in range(MAX_PASSES):
+        total, *counts = _infer(sequences.select("sizes"), model).agg(F.sum("log_likelihood"), *sums).first()
+        if total is None:
+            break
+        hours, squares, stays, switches = np.array(counts)
+        # The current parameters count as one more case, so a regime that nothing visits keeps them.
+        variances = np.maximum((squares + model.variances) / (hours + 1), LEAST_VARIANCE)
+        persistence = (stays + model.persistence) / (stays + switches + 1)
+        calm_first = np.argsort(variances)
+        model = RegimeModel(variances[calm_first].tolist(), persistence[calm_first].tolist())
+        if total - likelihood <= TOLERANCE * (hours.sum() + 1):
             break
-    return RegimeModel(float(means[0]), float(means[1]), float(variance), float(shares[1]))
+        likelihood = total
+    log.info("learned %s", model)
+    return model
 
 
-def spells(hours: DataFrame, model: RegimeModel) -> DataFrame:
-    """One row per asset and longest possible stretch of one ``regime``.
+def spells(sequences: DataFrame, model: RegimeModel) -> DataFrame:
+    """One row per asset and longest possible stretch in which one ``regime`` is the more likely.
 
     A spell runs from ``started_at`` up to ``ended_at`` and has returns in so many ``hours``. It comes with
     their root mean square, ``hourly_vol``, and their mean probability of being turbulent, ``p_turbulent``.
     """
-    by_hour = Window.partitionBy("asset").orderBy("hour")
-    chance, is_first = F.col("chance"), F.lag("hour").over(by_hour).isNull()
-    verdict = F.when(is_first | ~chance.between(1 - CONFIDENCE, CONFIDENCE), chance > 0.5)
-    changes = F.col("is_turbulent") != F.lag("is_turbulent").over(by_hour)
+    hours = _infer(sequences, model).select("asset", F.inline(F.arrays_zip("returns", "chances")))
+    by_hour = Window.partitionBy("asset").orderBy("returns.hour")
+    changes = F.col("regime") != F.lag("regime").over(by_hour)
     return (
-        hours.withColumn("chance", model.turbulent_probability(F.col("turbulence")))
-        .withColumn("is_turbulent", F.last(verdict, ignorenulls=True).over(by_hour))
+        hours.withColumn("regime", F.when(F.col("chances") > 0.5, TURBULENT).otherwise(CALM))
         .withColumn("spell", F.count_if(changes).over(by_hour))
-        .groupBy("asset", "spell", F.when(F.col("is_turbulent"), TURBULENT).otherwise(CALM).alias("regime"))
+        .groupBy("asset", "spell", "regime")
         .agg(
-            interval_start(F.min("hour"), HOUR).alias("started_at"),
-            interval_start(F.max("hour") + 1, HOUR).alias("ended_at"),
+            interval_start(F.min("returns.hour"), HOUR).alias("started_at"),
+            interval_start(F.max("returns.hour") + 1, HOUR).alias("ended_at"),
             F.count("*").alias("hours"),
-            F.sqrt(F.avg(F.pow("log_return", 2))).alias("hourly_vol"),
-            F.avg("chance").alias("p_turbulent"),
+            F.sqrt(F.avg(F.pow("returns.log_return", 2))).alias("hourly_vol"),
+            F.avg("chances").alias("p_turbulent"),
         )
         .drop("spell")
     )
+
+
+def _infer(sequences: DataFrame, model: RegimeModel) -> DataFrame:
+    """Add each hour's chance of being turbulent, and the asset's expected counts for each regime."""
+
+    def infer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for start in range(0, len(batch), ASSETS_PER_CHUNK):
+                chunk = batch.slice(start, ASSETS_PER_CHUNK)
+                for name, values in _forward_backward(chunk["sizes"], model).items():
+                    chunk = chunk.append_column(name, pa.array(list(values)))
+                yield chunk
+
+    return sequences.mapInArrow(infer, f"{sequences.schema.toDDL()}, {INFERRED_SCHEMA}")
+
+
+def _forward_backward(sizes: pa.ListArray, model: RegimeModel) -> dict[str, Sequence]:
+    """The forward-backward algorithm for several assets at once. Arrays are asset by hour by regime."""
+    lengths = sizes.value_lengths().to_numpy()
+    is_real = np.arange(lengths.max()) < lengths[:, None]
+    squares = np.zeros((*is_real.shape, 1))
+    squares[is_real, 0] = sizes.flatten().to_numpy() ** 2
+    # An unchanged price may be a frozen feed, so like the padding it speaks for neither regime.
+    has_moved = squares > 0
+    variances, stay = np.array(model.variances), np.array(model.persistence)
+    fits = np.where(has_moved, np.exp(-squares / (2 * variances)) / np.sqrt(variances), 1.0)
+
+    forward, backward = np.empty_like(fits), np.ones_like(fits)
+    expected, log_likelihood = (1 - stay[::-1]) / (1 - stay).sum(), 0.0
+    for hour in range(is_real.shape[1]):
+        evidence = (expected * fits[:, hour]).sum(axis=1)
+        log_likelihood += np.log(evidence)
+        fits[:, hour] /= evidence[:, None]
+        forward[:, hour] = expected * fits[:, hour]
+        expected = stay * forward[:, hour] + ((1 - stay) * forward[:, hour])[:, ::-1]
+    for hour in range(is_real.shape[1] - 1, 0, -1):
+        ahead = fits[:, hour] * backward[:, hour]
+        backward[:, hour - 1] = stay * ahead + (1 - stay) * ahead[:, ::-1]
+
+    chances = forward * backward
+    ahead = (fits * backward * is_real[..., None])[:, 1:]
+    turbulent = chances[..., 1] * has_moved.any(axis=1)
+    return {
+        "chances": np.split(turbulent[is_real], np.cumsum(lengths)[:-1]),
+        "log_likelihood": log_likelihood,
+        "hours_in": (chances * has_moved).sum(axis=1),
+        "squares_in": (chances * squares).sum(axis=1),
+        "stays": (forward[:, :-1] * stay * ahead).sum(axis=1),
+        "switches": (forward[:, :-1] * (1 - stay) * ahead[..., ::-1]).sum(axis=1),
+    }

@@ -15,18 +15,18 @@ from tickloom.sources.files import SharedPath, WorkFolder, parquet_writer
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+SESSION_SETTINGS = {
+    "spark.sql.session.timeZone": "UTC",
+    # Unlike the default INT96, this type has min/max statistics, so time filters skip row groups.
+    "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    # Recording the Python line behind every column expression makes building a plan several times slower.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+
 
 def build_session(app_name: str = "tickloom") -> SparkSession:
     """Return the session that the command line uses. Master and sizing are left to ``spark-submit``."""
-    return (
-        SparkSession.builder.appName(app_name)
-        .config("spark.sql.session.timeZone", "UTC")
-        # Unlike the default INT96, this type has min/max statistics, so time filters skip row groups.
-        .config("spark.sql.parquet.outputTimestampType", "TIMESTAMP_MICROS")
-        # Recording the Python line behind every column expression makes building a plan several times slower.
-        .config("spark.python.sql.dataFrameDebugging.enabled", "false")
-        .getOrCreate()
-    )
+    return SparkSession.builder.appName(app_name).config(map=SESSION_SETTINGS).getOrCreate()
 
 
 def is_local(spark: SparkSession) -> bool:
