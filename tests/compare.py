@@ -44,13 +44,9 @@ def _types(rows: pa.Table) -> list[tuple[str, str]]:
 
 
 def _sorted(rows: pa.Table) -> pa.Table:
-    """Sort by the exact columns first, and by floats only at a precision that both sides share."""
-    exact, floats = {}, {}
-    for name, column in zip(rows.column_names, rows.columns, strict=True):
-        if pa.types.is_floating(column.type):
-            floats[name] = column.cast(pa.float32(), safe=False)
-        elif not pa.types.is_nested(column.type):
-            exact[name] = column
-    keys = pa.table({**exact, **floats})
-    keys = keys.rename_columns([f"key{number}" for number in range(keys.num_columns)])
-    return rows.take(pc.sort_indices(keys, [(name, "ascending") for name in keys.column_names]))
+    """Sort by the exact columns, then by floats at a precision that both sides share, then by their last digits."""
+    floats = [column for column in rows.columns if pa.types.is_floating(column.type)]
+    exact = [c for c in rows.columns if not pa.types.is_floating(c.type) and not pa.types.is_nested(c.type)]
+    keys = [*exact, *(column.cast(pa.float32(), safe=False) for column in floats), *floats]
+    table = pa.table({f"key{number}": key for number, key in enumerate(keys)})
+    return rows.take(pc.sort_indices(table, [(name, "ascending") for name in table.column_names]))

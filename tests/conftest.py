@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import SparkSession
 
 from tests.odd_data import write_odd_dataset
-from tickloom.operators.series import SLICES_SETTING
+from tickloom.operators.slicing import SLICES_SETTING
 from tickloom.sources.warehouse import Warehouse
 
 # Test inputs are too small to be cut of their own accord, and cutting is where mistakes would hide.

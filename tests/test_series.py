@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 
 from tests.builders import frame, rows_of
 from tests.compare import assert_same_rows
-from tickloom.operators.series import MAX, SLICE, SUM, UNCUT, Running, Scope, Series
+from tickloom.operators.series import MAX, SUM, Running, Scope, Series
+from tickloom.operators.slicing import SLICE, UNCUT
 
 
 def plain():

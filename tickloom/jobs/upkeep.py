@@ -13,7 +13,7 @@ from tickloom.functions.times import days_between, instant
 from tickloom.functions.validity import is_complete_tick, is_valid_tick, tick_fault
 from tickloom.operators.coverage import daily_summaries
 from tickloom.operators.exports import exported_ticks, merge_ticks, unusable_lines
-from tickloom.operators.ticks import last_ticks, ticks_between
+from tickloom.operators.ticks import clean_ticks, last_ticks, ticks_between
 from tickloom.operators.upkeep import with_copies, without
 from tickloom.session import materialize
 from tickloom.sources.tables import TableSpec
@@ -77,7 +77,7 @@ def merge_exports(warehouse: Warehouse, exports: DataFrame) -> None:
     Lines that make no valid tick go to ``unusable_export_lines``.
     """
     warehouse.table(UNUSABLE_EXPORT_LINES).append_missing(unusable_lines(exports))
-    offered = materialize(exported_ticks(exports), "exported-ticks").where(is_valid_tick())
+    offered = materialize(clean_ticks(exported_ticks(exports)), "exported-ticks")
     warehouse.ticks.rewrite(lambda stored: merge_ticks(stored, offered), warehouse.ticks.days_of(offered))
 
 

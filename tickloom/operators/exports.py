@@ -7,8 +7,7 @@ from pyspark.sql import functions as F
 
 from tickloom.functions.times import format_iso, parse_iso, utc_date
 from tickloom.functions.validity import tick_fault
-from tickloom.operators.projection import computed_once, spread
-from tickloom.operators.ticks import clean_ticks
+from tickloom.operators.tuning import computed_once
 from tickloom.schemas import TICK_COLUMNS, TICK_KEY
 
 
@@ -44,27 +43,26 @@ def export_verdicts(offered: DataFrame) -> DataFrame:
 
 
 def merge_ticks(stored: DataFrame, offered: DataFrame) -> DataFrame:
-    """The stored ticks with the clean ones among ``offered`` merged in by asset and time.
+    """The stored ticks with ``offered`` ones, at most one per asset and time, merged in.
 
     An offered tick is ``inserted``, or it has ``updated`` or ``confirmed`` the stored price; ``merge_action``
-    says which. Other stored rows are unchanged.
+    says which. Other stored rows are unchanged. Unlike a full outer join, this lets Spark broadcast a small
+    backfill, and split a key of which many copies are stored.
     """
-    source = clean_ticks(offered).select(*TICK_KEY, F.struct("id", "price_usd", "export_id").alias("offer"))
-    action = (
-        F.when(F.col("offer").isNull(), F.col("merge_action"))
-        .when(F.col("id").isNull(), "inserted")
-        .when(F.col("offer.price_usd") == F.col("price_usd"), "confirmed")
-        .otherwise("updated")
-    )
-    merged = {
-        "id": F.coalesce("id", "offer.id"),
+    key = list(TICK_KEY)
+    offers = offered.select(*key, F.struct("price_usd", "export_id").alias("offer"))
+    action = F.when(F.col("offer.price_usd") == F.col("price_usd"), "confirmed").otherwise("updated")
+    corrections = {
         "price_usd": F.coalesce("offer.price_usd", "price_usd"),
         "export_id": F.coalesce("offer.export_id", "export_id"),
-        "merge_action": action,
+        "merge_action": F.when(F.col("offer").isNull(), F.col("merge_action")).otherwise(action),
     }
-    return stored.join(source, list(TICK_KEY), "full").withColumns(merged).select(*stored.columns)
+    corrected = stored.join(offers, key, "left").withColumns(corrections).select(*stored.columns)
+    known = stored.select(*key).join(offered, key, "left_semi").distinct()
+    inserted = offered.join(known, key, "left_anti").withColumn("merge_action", F.lit("inserted"))
+    return corrected.unionByName(inserted, allowMissingColumns=True)
 
 
 def _with_instants(exports: DataFrame) -> DataFrame:
-    lines = spread(exports).withColumnRenamed("observed_at", "as_written")
+    lines = exports.withColumnRenamed("observed_at", "as_written")
     return computed_once(lines, observed_at=parse_iso("as_written"))

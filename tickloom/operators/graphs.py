@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tickloom.operators.tuning import skew_joinable
 from tickloom.session import materialize
 
 
@@ -25,7 +26,7 @@ def connected_components(links: DataFrame) -> DataFrame:
 def _large_star(edges: DataFrame) -> DataFrame:
     """Link each node's greater neighbours to the least node among it and its neighbours."""
     least = edges.groupBy(F.col("high").alias("node")).agg(F.min("low").alias("least"))
-    moved = edges.join(least.withColumnRenamed("node", "low"), "low", "left")
+    moved = edges.join(skew_joinable(least).withColumnRenamed("node", "low"), "low", "left")
     return moved.select("high", F.coalesce("least", "low").alias("low")).distinct()
 
 
@@ -33,7 +34,8 @@ def _small_star(edges: DataFrame) -> DataFrame:
     """Link each node and its lesser neighbours to the least of those neighbours."""
     least = edges.groupBy("high").agg(F.min("low").alias("least"))
     node = F.when(F.col("low") == F.col("least"), F.col("high")).otherwise(F.col("low"))
-    return edges.join(least, "high").select(node.alias("high"), F.col("least").alias("low")).distinct()
+    joined = edges.join(skew_joinable(least), "high")
+    return joined.select(node.alias("high"), F.col("least").alias("low")).distinct()
 
 
 def _forms_stars(edges: DataFrame) -> bool:

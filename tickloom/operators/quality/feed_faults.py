@@ -9,10 +9,10 @@ from pyspark.sql import functions as F
 
 from tickloom.functions.indicators import WINDOW_SIZE
 from tickloom.functions.times import HOUR, MINUTE, as_utc, instant, micros, seconds_between, shifted
-from tickloom.operators.projection import computed_once
 from tickloom.operators.quality.findings import FRESHNESS_MINUTES
 from tickloom.operators.series import MAX, Running, Series
 from tickloom.operators.ticks import clean_series
+from tickloom.operators.tuning import computed_once
 from tickloom.schemas import TICK_COLUMNS, TICK_KEY
 
 FRESHNESS = FRESHNESS_MINUTES * MINUTE

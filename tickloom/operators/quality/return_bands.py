@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickloom.operators.returns import tick_returns
-from tickloom.operators.series import SLICE, UNCUT
+from tickloom.operators.slicing import SLICE, UNCUT
 from tickloom.operators.ticks import clean_series
 from tickloom.session import materialize
 
@@ -31,7 +31,7 @@ def return_bands(ticks: DataFrame, deviations: float = 4.0) -> DataFrame:
     series = clean_series(ticks)
     returns = tick_returns(series).select("asset", SLICE, "log_return")
     bands = _clip_in_memory(returns.where(F.col(SLICE) >= UNCUT), deviations)
-    if series.cuts is None:
+    if not series.is_cut:
         return bands
     long_series = materialize(returns.where(F.col(SLICE) < UNCUT).drop(SLICE), "returns")
     return bands.unionByName(_clip_by_aggregation(long_series, deviations))

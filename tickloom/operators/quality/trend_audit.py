@@ -11,7 +11,9 @@ from pyspark.sql import functions as F
 from tickloom.functions.indicators import WINDOW_SIZE, trend_label
 from tickloom.functions.validity import is_missing, nan_to_null
 from tickloom.operators.quality.findings import has_unknown_label
+from tickloom.operators.series import MAX, Running, Scope, Series
 from tickloom.operators.trends import compute_trends
+from tickloom.operators.upkeep import has_trend_key
 from tickloom.schemas import TREND_COLUMNS, TREND_KEY
 
 AVERAGE_TOLERANCE = 0.001
@@ -31,12 +33,8 @@ def faulty_trend_rows(trends: DataFrame) -> DataFrame:
     broken = F.explode(F.array(*(F.when(applies, fault) for fault, applies in rules.items())))
     on_their_own = trends.select("id", broken.alias("fault"), "asset").dropna(subset=["fault"])
 
-    rerun_keys = (
-        trends.groupBy(*TREND_KEY)
-        .agg(F.max("id").alias("newest_id"), F.count("*").alias("versions"))
-        .where(F.col("versions") > 1)
-    )
-    superseded = trends.join(rerun_keys, list(TREND_KEY)).where(F.col("id") < F.col("newest_id"))
+    reruns = Series.of(trends.select("id", *TREND_KEY), TREND_KEY, ["id"], where=has_trend_key())
+    superseded = reruns.running(newest_id=Running(MAX, F.col("id"), Scope.WHOLE)).rows.where("id < newest_id")
     return on_their_own.unionByName(superseded.select("id", F.lit("superseded").alias("fault"), "asset"))
 
 

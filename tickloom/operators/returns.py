@@ -11,6 +11,7 @@ from tickloom.functions.validity import is_valid_tick
 from tickloom.operators.graphs import connected_components
 from tickloom.operators.series import Series
 from tickloom.operators.ticks import clean_series, closing_tick
+from tickloom.operators.tuning import skew_joinable
 from tickloom.session import materialize
 
 MIN_SHARED_HOURS = 24
@@ -88,7 +89,7 @@ def watchlist_correlations(
     """
     weeks = materialize(_weekly_blocks(hourly_returns(ticks)), "weekly-returns")
     eligible = weeks.groupBy("asset").agg(F.sum("hours").alias("hours")).where(F.col("hours") >= min_hours)
-    pairs = _pairs_named_together(watchlists, eligible)
+    pairs = _pairs_named_together(watchlists, skew_joinable(eligible))
 
     def side(name: str) -> DataFrame:
         return weeks.select(F.col("asset").alias(f"asset_{name}"), "week", F.col("returns").alias(name))
@@ -108,7 +109,7 @@ def comovement_groups(
     links = watchlist_correlations(ticks, watchlists).where(F.col("correlation") >= min_correlation)
     members = connected_components(links.select("asset_a", "asset_b")).toDF("asset", "group_asset")
     sizes = members.groupBy("group_asset").agg(F.count("*").alias("group_size"))
-    return members.join(sizes, "group_asset").select("asset", "group_asset", "group_size")
+    return members.join(skew_joinable(sizes), "group_asset").select("asset", "group_asset", "group_size")
 
 
 def _weekly_blocks(returns: DataFrame) -> DataFrame:

@@ -8,36 +8,22 @@ windows run per slice, and the little that a slice must know about the others is
 * :meth:`Series.running` and :meth:`Series.fill_forward` give it one summary row of the other slices.
 * :meth:`Series.runs` joins up the runs that touch the edge of a slice.
 
-Cuts are quantiles of a sample, so they follow bursts, and there are about ``MAX_SLICES`` of them at most,
-however large the input is. That bounds everything that is collected or broadcast here. The sample decides
-only where the work is divided, never the result. Short series are not cut and cost a plain window.
+All of that is bounded by the number of slices, which :mod:`tickloom.operators.slicing` caps. Short series are
+not cut, and cost a plain window.
 """
 
 from __future__ import annotations
 
-import math
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
 from enum import Enum, auto
 from typing import NamedTuple
 
-import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tickloom.functions.moments import Over
-
-SLICE = "_slice"
-UNCUT = 0  # the only slice of a short series
-LAST = -1  # the slices of a long series count up to this one
-
-SLICES_SETTING = "spark.tickloom.slices"
-SMALL_INPUT_ROWS = 20_000  # with fewer, no series is worth cutting
-MIN_SLICES = 6
-MAX_SLICES = 65_536
-MIN_SLICE_ROWS = 100_000
-SLICES_PER_TASK = 4
-SAMPLES_PER_SLICE = 64
+from tickloom.operators.slicing import LAST, SLICE, UNCUT, cut_into_slices
 
 
 class Fold(NamedTuple):
@@ -96,7 +82,7 @@ class Series:
     keys: tuple[str, ...]
     order: tuple[str, ...]
     version: str | None
-    cuts: DataFrame | None
+    slices: DataFrame | None
 
     @classmethod
     def of(
@@ -115,16 +101,13 @@ class Series:
         greatest version counts among rows that are equal in keys and order.
         """
         place = (*order, version) if version else tuple(order)
-        total = rows.count()
-        if where is not None:
-            rows = rows.where(where)
-        slice_rows = max(1, math.ceil(total / _slice_count(rows.sparkSession, total)))
-        is_small = keys and slice_rows >= total
-        cuts, most_cuts = (None, 0) if is_small else _choose_cuts(rows, keys, place, slice_rows)
-        if keys and not most_cuts:
-            return cls(rows.withColumn(SLICE, F.lit(UNCUT)), tuple(keys), tuple(order), version, None)
-        sliced = _assign_slices(rows, keys, place, cuts, most_cuts, versioned=version is not None)
-        return cls(sliced, tuple(keys), tuple(order), version, cuts)
+        sliced, slices = cut_into_slices(rows, keys, place, where=where, versioned=version is not None)
+        return cls(sliced, tuple(keys), tuple(order), version, slices)
+
+    @property
+    def is_cut(self) -> bool:
+        """Whether any series was cut."""
+        return self.slices is not None
 
     @property
     def rows(self) -> DataFrame:
@@ -147,7 +130,7 @@ class Series:
         window expression as often as it is mentioned, so give one that is needed twice a step of its own.
         """
         rows = self.sliced.withColumn("_lent", F.lit(False))
-        if self.cuts is not None and count > 0:
+        if self.is_cut and count > 0:
             rows = rows.unionByName(self._rows_to_lend(count).withColumn("_lent", F.lit(True)))
         rows = self._newest_versions(rows)
         for step in (*steps, columns):
@@ -161,7 +144,7 @@ class Series:
             for name, total in totals.items()
         }
         rows = self.rows.withColumns(within)
-        if self.cuts is None:
+        if not self.is_cut:
             return self._holding(rows)
         return self._holding(self._merge_other_slices(rows, self.rows, totals))
 
@@ -176,7 +159,7 @@ class Series:
         """
         latest = _so_far(self.window, 0)(F.last(name, ignorenulls=True))
         rows = self.rows.withColumn(name, latest)
-        if self.cuts is None:
+        if not self.is_cut:
             return self._holding(rows)
         fold = Fold(
             of_rows=lambda value, over: over(F.max_by(value, F.struct(*self._place))),
@@ -195,7 +178,7 @@ class Series:
         """
         pieces = self._runs_within_slices(value, F.struct(*self.order, value, *describe))
         columns = (*self.keys, value, "length", "first", "last", "next")
-        if self.cuts is None:
+        if not self.is_cut:
             return pieces.select(*columns)
 
         # At most two pieces of a slice touch its edges, so these windows stay small.
@@ -258,18 +241,13 @@ class Series:
             .groupBy(*slice_key)
             .agg(*(t.fold.of_rows(t.value, lambda agg: agg).alias(name) for name, t in totals.items()))
         )
-        every_slice = self.cuts.select(
-            *self.keys,
-            F.size("_cuts").alias("_cut_count"),
-            F.explode(F.sequence(LAST - F.size("_cuts"), F.lit(LAST))).alias(SLICE),
-        )
         others, merged = {}, {}
         for name, total in totals.items():
             other = f"_others_{name}"
-            others[other] = total.fold.of_parts(F.col(name), total.over([*self.keys, "_cut_count"], [SLICE], -1))
+            others[other] = total.fold.of_parts(F.col(name), total.over([*self.keys, "_slice_count"], [SLICE], -1))
             merge = F.coalesce if total.scope is Scope.WHOLE else total.fold.merge
             merged[name] = merge(F.col(other), F.col(name))
-        carried = every_slice.join(F.broadcast(summaries), slice_key, "left").withColumns(others)
+        carried = self.slices.join(F.broadcast(summaries), slice_key, "left").withColumns(others)
         joined = within.join(F.broadcast(carried.select(*slice_key, *others)), slice_key, "left")
         return joined.withColumns(merged).drop(*others)
 
@@ -298,68 +276,3 @@ class Series:
 def _so_far(window: WindowSpec, last_row: int) -> Over:
     frame = window.rowsBetween(Window.unboundedPreceding, last_row)
     return lambda aggregate: aggregate.over(frame)
-
-
-def _slice_count(spark: SparkSession, total_rows: int) -> int:
-    """Into how many slices the input would be cut if it were all one series."""
-    configured = spark.conf.get(SLICES_SETTING, None)
-    if configured:
-        return max(1, min(int(configured), MAX_SLICES))
-    if total_rows < SMALL_INPUT_ROWS:
-        return 1
-    tasks = max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
-    return max(MIN_SLICES, min(total_rows // MIN_SLICE_ROWS, SLICES_PER_TASK * tasks, MAX_SLICES))
-
-
-def _choose_cuts(
-    rows: DataFrame, keys: Sequence[str], place: Sequence[str], slice_rows: int
-) -> tuple[DataFrame, int]:
-    """Per long series, the sorted rows that open a new slice; and the most cuts that any series has.
-
-    The cuts are fetched once, so every branch of the plan and every retried task sees the same ones.
-    """
-    sample_one_in = max(1, slice_rows // SAMPLES_PER_SLICE)
-    samples_per_slice = slice_rows // sample_one_in
-    sample = rows.select(*keys, *place).sample(1 / sample_one_in, seed=0)
-    sampled = sample.groupBy(*keys).agg(F.sort_array(F.collect_list(F.struct(*place))).alias("_sample"))
-    openers = F.filter("_sample", lambda _, index: (index > 0) & (index % samples_per_slice == 0))
-    if keys:
-        sampled = sampled.where(F.size("_sample") > samples_per_slice)
-    cuts = sampled.select(*keys, openers.alias("_cuts"))
-    fetched = cuts.toArrow()
-    most_cuts = pc.max(pc.list_value_length(fetched["_cuts"])).as_py() or 0
-    return rows.sparkSession.createDataFrame(fetched, cuts.schema), most_cuts
-
-
-def _assign_slices(
-    rows: DataFrame,
-    keys: Sequence[str],
-    place: Sequence[str],
-    cuts: DataFrame,
-    most_cuts: int,
-    *,
-    versioned: bool,
-) -> DataFrame:
-    """Label each row with its slice, by a binary search in the cuts of its series. Needs no shuffle."""
-    if keys:
-        found = rows.join(F.broadcast(cuts), list(keys), "left")
-    else:
-        found = rows.withColumn("_cuts", cuts.scalar())
-    passed = F.lit(0)
-    for bit in reversed(range(most_cuts.bit_length())):
-        further = passed + 2**bit
-        is_past = F.get("_cuts", further - 1) <= F.struct(*place)
-        found = found.withColumn("_passed", F.when(is_past, further).otherwise(passed))
-        passed = F.col("_passed")
-
-    slices = F.array(F.coalesce(LAST - F.array_size("_cuts") + passed, F.lit(UNCUT)))
-    if versioned:
-        # The row that opens the next slice may be a newer version of this one. Dropping this one here keeps
-        # all versions of a row in one slice, and stops a flood of copies before the shuffle.
-        opener = F.get("_cuts", passed)
-        superseded = opener.isNotNull()
-        for name in place[:-1]:
-            superseded &= opener[name].eqNullSafe(F.col(name))
-        slices = F.when(~superseded, slices)
-    # Exploding also stops filters on the slice from being pushed down, which would copy the whole search.
-    return found.select(*rows.columns, F.explode(slices).alias(SLICE))

@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tickloom.operators.series import SLICE, UNCUT
+from tickloom.operators.slicing import SLICE, UNCUT
 from tickloom.operators.ticks import clean_series
 
 EMA_SPANS = {"ema_fast_usd": 5, "ema_slow_usd": 120}
@@ -26,7 +26,7 @@ def exponential_averages(ticks: DataFrame, spans: Mapping[str, int] = EMA_SPANS)
     weights = {name: 2 / (span + 1) for name, span in spans.items()}
     series = clean_series(ticks)
     smoothed = _smooth_slices(series.rows, weights)
-    if series.cuts is not None:
+    if series.is_cut:
         errors = _starting_errors(_smooth_slices(series.rows.where(F.col(SLICE) != UNCUT), weights), weights)
         corrected = {
             name: F.col(name) + F.coalesce(F.pow(1 - weight, "step") * F.col(f"error_{name}"), F.lit(0.0))

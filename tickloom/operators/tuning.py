@@ -1,4 +1,4 @@
-"""Adding columns that are costly to compute."""
+"""Steps that change how Spark runs a plan, never what it returns."""
 
 from __future__ import annotations
 
@@ -7,9 +7,9 @@ from pyspark.sql import functions as F
 
 
 def spread(rows: DataFrame) -> DataFrame:
-    """Share freshly scanned rows among all cores. Only an input of a few file splits is shuffled."""
+    """Share freshly scanned rows among all cores, before costly work on each. Large inputs are left as they are."""
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    if rows.isStreaming or 2 * rows.rdd.getNumPartitions() > cores:
+    if 2 * rows.rdd.getNumPartitions() > cores:
         return rows
     return rows.repartition(cores)
 
@@ -22,3 +22,12 @@ def computed_once(rows: DataFrame, **columns: Column) -> DataFrame:
     kept = [name for name in rows.columns if name not in columns]
     computed = F.struct(*(column.alias(name) for name, column in columns.items()))
     return rows.select(*kept, F.inline(F.array(computed)))
+
+
+def skew_joinable(per_key: DataFrame) -> DataFrame:
+    """Prepare an aggregate for being joined back, on its own key, to rows among which that key may be hot.
+
+    Adaptive execution splits a hot partition of a join only if both sides are shuffled for that join, and an
+    aggregate that is already partitioned by the key would not be.
+    """
+    return per_key.hint("rebalance")

@@ -6,7 +6,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickloom.functions.validity import is_valid_tick
-from tickloom.operators.series import SLICE, SUM, Running, Scope, Series
+from tickloom.operators.series import SUM, Running, Scope, Series
+from tickloom.operators.slicing import SLICE
 from tickloom.schemas import INDICATOR_COLUMNS, TREND_KEY
 
 

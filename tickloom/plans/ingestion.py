@@ -61,7 +61,7 @@ def feed_health(spark: SparkSession, sf_dir: str) -> DataFrame:
 def tick_scan(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Asset, price and time of every stored tick, sorted by asset and time."""
     ticks = for_display(Dataset(spark, sf_dir).ticks)
-    return ticks.select("asset", "price_usd", "observed_at").orderBy("asset", "observed_at")
+    return ticks.orderBy("asset", "observed_at", "id").drop("id")
 
 
 def tick_append(spark: SparkSession, sf_dir: str) -> DataFrame:

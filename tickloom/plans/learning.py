@@ -14,26 +14,30 @@ from tickloom.session import scratch_folder
 from tickloom.sources.datasets import Dataset
 
 
-def next_trend_classifier(spark: SparkSession, sf_dir: str, split_at: datetime = AS_OF - HOLD_OUT) -> DataFrame:
+def next_trend_classifier(
+    spark: SparkSession, sf_dir: str, split_at: datetime = AS_OF - HOLD_OUT, model_path: str | None = None
+) -> DataFrame:
     """The chances of each next trend label, for the held-out ticks."""
     ticks = Dataset(spark, sf_dir).ticks
-    return trend_classifier.train_and_score(ticks, split_at, scratch_folder(spark, "model")).predictions
+    return trend_classifier.train_and_score(ticks, split_at, _or_scratch(spark, model_path)).predictions
 
 
-def hourly_price_forecast(spark: SparkSession, sf_dir: str, split_at: datetime = AS_OF - HOLD_OUT) -> DataFrame:
+def hourly_price_forecast(
+    spark: SparkSession, sf_dir: str, split_at: datetime = AS_OF - HOLD_OUT, model_path: str | None = None
+) -> DataFrame:
     """The forecast range of each held-out hourly return."""
     ticks = Dataset(spark, sf_dir).ticks
-    return price_forecast.train_and_score(ticks, split_at, scratch_folder(spark, "model")).forecasts
+    return price_forecast.train_and_score(ticks, split_at, _or_scratch(spark, model_path)).forecasts
 
 
-def asset_clusters(spark: SparkSession, sf_dir: str) -> DataFrame:
+def asset_clusters(spark: SparkSession, sf_dir: str, model_path: str | None = None) -> DataFrame:
     """Four kinds of asset, by how often they trend up, down and flat."""
-    return cluster_assets(Dataset(spark, sf_dir).ticks, scratch_folder(spark, "model"))
+    return cluster_assets(Dataset(spark, sf_dir).ticks, _or_scratch(spark, model_path))
 
 
-def market_factors(spark: SparkSession, sf_dir: str) -> DataFrame:
+def market_factors(spark: SparkSession, sf_dir: str, model_path: str | None = None) -> DataFrame:
     """How much of each asset's movement three common factors explain."""
-    return explain_assets(Dataset(spark, sf_dir).ticks, scratch_folder(spark, "model"))
+    return explain_assets(Dataset(spark, sf_dir).ticks, _or_scratch(spark, model_path))
 
 
 def similar_assets(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -41,11 +45,15 @@ def similar_assets(spark: SparkSession, sf_dir: str) -> DataFrame:
     return similarity.similar_assets(Dataset(spark, sf_dir).ticks)
 
 
-def volatility_regimes(spark: SparkSession, sf_dir: str) -> DataFrame:
+def volatility_regimes(spark: SparkSession, sf_dir: str, model_path: str | None = None) -> DataFrame:
     """Each asset's history as calm and turbulent spells."""
-    return regimes.volatility_regimes(Dataset(spark, sf_dir).ticks, scratch_folder(spark, "model"))
+    return regimes.volatility_regimes(Dataset(spark, sf_dir).ticks, _or_scratch(spark, model_path))
 
 
-def tick_anomaly_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
+def tick_anomaly_scores(spark: SparkSession, sf_dir: str, model_path: str | None = None) -> DataFrame:
     """How unusual each tick's price and timing are for its asset."""
-    return tick_anomalies.tick_anomaly_scores(Dataset(spark, sf_dir).ticks, scratch_folder(spark, "model"))
+    return tick_anomalies.tick_anomaly_scores(Dataset(spark, sf_dir).ticks, _or_scratch(spark, model_path))
+
+
+def _or_scratch(spark: SparkSession, model_path: str | None) -> str:
+    return model_path or scratch_folder(spark, "model")

@@ -62,7 +62,7 @@ def latest_trend_single(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def latest_trend_with_ties(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every trend row at its asset's newest window end, sorted by asset."""
-    return views.latest_trends(Dataset(spark, sf_dir).trends).select(*TREND_FIELDS).orderBy("asset")
+    return views.latest_trends(Dataset(spark, sf_dir).trends).orderBy("asset", "id").select(*TREND_FIELDS)
 
 
 def latest_dq_run(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from tickloom import schemas
+from tickloom.operators.tuning import spread
 from tickloom.sources.tables import Table, TableSpec
 from tickloom.sources.warehouse import DQ_CHECK_RESULTS, RAW_PRICES, TREND_METRICS
 
@@ -40,12 +41,12 @@ class Dataset:
     @property
     def snapshots(self) -> DataFrame:
         """Quote responses that have not been ingested."""
-        return self._read("quote_snapshots", schemas.SNAPSHOTS)
+        return spread(self._read("quote_snapshots", schemas.SNAPSHOTS))
 
     @property
     def exports(self) -> DataFrame:
         """Dumps of collectors' own databases."""
-        return self._read("tick_exports", schemas.EXPORTS)
+        return spread(self._read("tick_exports", schemas.EXPORTS))
 
     @property
     def watchlists(self) -> DataFrame:

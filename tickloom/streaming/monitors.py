@@ -5,13 +5,14 @@ from __future__ import annotations
 from datetime import timedelta
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickloom.functions.times import HOUR, floor_time, shifted, utc_date
 from tickloom.functions.validity import has_bad_asset, has_bad_price
 from tickloom.operators.quality.outages import OUTAGE_GAP, failed_requests, feed_outages
 from tickloom.operators.selection import narrow_to
+from tickloom.operators.tuning import skew_joinable
 from tickloom.schemas import TICK_KEY
 from tickloom.session import working_copy
 from tickloom.sources.tables import DAY_COLUMN, TableSpec
@@ -85,24 +86,29 @@ def _update_outages(warehouse: Warehouse, batch: DataFrame, load_id: str, gap: t
     if outages.has_finished(load_id):
         return
     arrived = failed_requests(batch)
+    if arrived.isEmpty():
+        return
     failures.append(arrived, load_id)
 
-    earliest = arrived.groupBy("feed_id").agg(F.min("observed_at").alias("since"))
-    touched = outages.read().join(earliest, "feed_id").where(shifted("ended_at", gap) >= F.col("since"))
-    starts = earliest.unionByName(touched.select("feed_id", F.col("started_at").alias("since")))
-    with working_copy(starts.groupBy("feed_id").agg(F.min("since").alias("since")), "outage-feeds") as feeds:
+    with working_copy(_reopened_since(outages.read(), arrived, gap), "outage-feeds") as feeds:
         first_day = feeds.agg(utc_date(F.min("since"))).first()[0]
-        if first_day is None:
-            return
 
-        def reopened(rows: DataFrame, time: str, how: str) -> DataFrame:
-            return rows.join(feeds, (rows["feed_id"] == feeds["feed_id"]) & (rows[time] >= feeds["since"]), how)
+        def is_reopened(time: str) -> Column:
+            return (F.col("feed_id") == F.col("reopened_feed")) & (F.col(time) >= F.col("since"))
 
         recent = failures.read_dated().where(F.col(DAY_COLUMN) >= first_day)
-        recent = reopened(recent, "observed_at", "left_semi")
+        recent = recent.join(feeds, is_reopened("observed_at"), "left_semi")
         regrouped = feed_outages(recent, gap)
         outages.rewrite(
-            lambda stored: reopened(stored, "started_at", "left_anti").unionByName(regrouped),
+            lambda stored: stored.join(feeds, is_reopened("started_at"), "left_anti").unionByName(regrouped),
             failures.days_of(recent),
             load_id,
         )
+
+
+def _reopened_since(outages: DataFrame, arrived: DataFrame, gap: timedelta) -> DataFrame:
+    """Per ``reopened_feed``, its earliest new failure, or the start of a stored outage that this extends."""
+    earliest = arrived.groupBy("feed_id").agg(F.min("observed_at").alias("since"))
+    touched = outages.join(skew_joinable(earliest), "feed_id").where(shifted("ended_at", gap) >= F.col("since"))
+    starts = earliest.unionByName(touched.select("feed_id", F.col("started_at").alias("since")))
+    return starts.groupBy(F.col("feed_id").alias("reopened_feed")).agg(F.min("since").alias("since"))
