@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import json
+import re
+
 import numpy as np
 import pandas as pd
 
@@ -46,3 +49,23 @@ def exponential_average(prices: pd.Series, weight: float) -> list[float]:
 def clipped(moves: np.ndarray) -> np.ndarray:
     kept = moves[np.abs(moves - moves.mean()) <= 4 * moves.std() + 1e-12]
     return moves if len(kept) == len(moves) else clipped(kept)
+
+
+def read_body(body: str | None, assets: list[str]) -> str | list[float | None]:
+    """The reason for rejecting a response body, or else each asset's price in dollars."""
+
+    def refuse(constant: str):
+        raise ValueError(constant)
+
+    try:
+        entries = json.loads(body, parse_float=str, parse_int=str, parse_constant=refuse)
+    except (TypeError, ValueError):
+        return "bad_payload"
+    if not isinstance(entries, dict) or not all(isinstance(entry, dict | None) for entry in entries.values()):
+        return "bad_payload"
+    written = {asset: entries[asset]["usd"] for asset in assets if "usd" in (entries.get(asset) or {})}
+    for text in written.values():
+        is_decimal = isinstance(text, str) and re.fullmatch(r"[+-]?(\d+\.?\d*|\.\d+)(e[+-]?\d+)?", text, re.I | re.A)
+        if not is_decimal or not np.isfinite(float(text)):
+            return "bad_price"
+    return [float(written[asset]) if asset in written else None for asset in assets]

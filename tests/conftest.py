@@ -11,6 +11,7 @@ from pyspark.sql import SparkSession
 
 from tests.odd_data import write_odd_dataset
 from tickloom.operators.slicing import SLICES_SETTING
+from tickloom.session import SESSION_SETTINGS
 from tickloom.sources.warehouse import Warehouse
 
 # Test inputs are too small to be cut of their own accord, and cutting is where mistakes would hide.
@@ -22,10 +23,10 @@ def spark() -> Iterator[SparkSession]:
     """A local session. Its time zone is not UTC, so that any dependence on it shows."""
     session = (
         SparkSession.builder.master("local[*]")
+        .config(map=SESSION_SETTINGS)
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.sql.session.timeZone", "Asia/Kolkata")
         .config("spark.driver.memory", "4g")
-        .config("spark.python.sql.dataFrameDebugging.enabled", "false")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .getOrCreate()

@@ -45,7 +45,11 @@ ODD_PAYLOADS = [
     "<html>busy</html>",
     '{"zorvane":{"usd":1}',
     '{"zorvane":{"usd":1}} trailing',
-    '{"zorvane":{"usd":1}},{"end":"0"}]',
+    '{"zorvane":{"usd":1}},{"0":null}]}',
+    '{"zorvane":{"usd":1}},{}',
+    '{}],"pair":[{"zorvane":{"usd":1}}',
+    '{"zorvane":[],"quillith":{"usd":1}}',
+    '{"other":[1,{"a":2}],"zorvane":{"usd":1},"other":{}}',
     "{'zorvane':{'usd':1}}",
     '{"zorvane":7}',
     '{"zorvane":{"usd":2},"other":""}',

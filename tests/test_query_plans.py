@@ -50,7 +50,7 @@ def test_no_plan_pairs_every_row_with_every_other(plan_of, name):
 
 
 def test_a_body_is_parsed_in_one_place_only(plan_of):
-    assert plan_of("quote_flatten").count("from_json(ArrayType") == 1
+    assert sum("from_json" in operator for operator in plan_of("quote_flatten").splitlines()) == 1
 
 
 def test_filters_and_columns_reach_the_scan(plan_of):

@@ -21,6 +21,8 @@ SESSION_SETTINGS = {
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # Recording the Python line behind every column expression makes building a plan several times slower.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # A streaming job repeats its plans every batch, and the default cache is too small to keep their code.
+    "spark.sql.codegen.cache.maxEntries": "2000",
 }
 
 
