@@ -43,6 +43,14 @@ def test_ticks_are_shuffled_once_at_most_and_stay_in_the_jvm(plan_of, name, shuf
     assert "Python" not in plan and "Arrow" not in plan
 
 
+@pytest.mark.parametrize("name", ["trend_projection", "trend_multi_window", "price_spikes", "tick_gaps"])
+def test_looking_back_across_slices_takes_one_scan_and_one_shuffle(plan_of, set_slices, name):
+    set_slices(64)
+    plan = plan_of(name)
+    assert "BroadcastHashJoin" in plan
+    assert plan.count("FileScan") == plan.count("Exchange hashpartitioning") == 1
+
+
 @pytest.mark.parametrize("name", ["cross_rates", "price_history", "freshness_history", "dq_gate", "benchmark_beta"])
 def test_no_plan_pairs_every_row_with_every_other(plan_of, name):
     plan = plan_of(name)

@@ -9,10 +9,12 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from tests.builders import frame, rows_of
+from tests.builders import frame, rows_of, values_of
 from tests.compare import assert_same_rows
 from tickloom.operators.series import MAX, SUM, Running, Scope, Series
 from tickloom.operators.slicing import SLICE, UNCUT
+from tickloom.operators.ticks import complete_series
+from tickloom.operators.trends import compute_trends
 
 
 def plain():
@@ -38,7 +40,7 @@ def newest(rows):
 @pytest.fixture(params=[1, 7, 1000], ids=["uncut", "some slices", "a slice per row"])
 def series(request, set_slices, rows):
     set_slices(request.param)
-    return Series.of(rows, ["key"], ["time"], version="version")
+    return Series(rows, ["key"], ["time"], version="version")
 
 
 def test_look_back_reaches_across_any_number_of_slices(series, newest):
@@ -73,13 +75,13 @@ def test_runs_are_joined_across_slices(series, newest):
 @pytest.mark.usefixtures("many_slices")
 def test_fill_forward_crosses_slices_that_have_no_value(rows, newest):
     sparse = F.when(F.col("time") % 35 == 0, F.col("version"))
-    actual = Series.of(rows.withColumn("mark", sparse), ["key"], ["time"], version="version").fill_forward("mark")
+    actual = Series(rows.withColumn("mark", sparse), ["key"], ["time"], version="version").fill_forward("mark")
     expected = newest.withColumn("mark", F.last(sparse, ignorenulls=True).over(plain()))
     assert_same_rows(actual.rows.drop(SLICE), expected)
 
 
 def test_numbering_without_keys_follows_the_order_of_the_whole_table(rows):
-    numbered = Series.of(rows, [], ["time", "version"]).numbered("place").rows
+    numbered = Series(rows, [], ["time", "version"]).numbered("place").rows
     assert [place for *_, place in rows_of(numbered, "time", "version", "place")] == list(range(1, rows.count() + 1))
 
 
@@ -89,7 +91,34 @@ def test_a_key_with_a_third_of_the_rows_is_cut_and_short_ones_are_not(spark, set
     total = 1_800_000
     keyed = spark.range(total).selectExpr("id", "if(id % 3 = 0, -1, id % 997) AS key")
     rows = keyed.selectExpr("*", f"if(key = -1, {hot_time}, id) AS time")
-    sizes = Series.of(rows, ["key"], ["time", "id"]).rows.groupBy("key", SLICE).count().collect()
+    sizes = Series(rows, ["key"], ["time", "id"]).rows.groupBy("key", SLICE).count().collect()
     assert sum(size["count"] for size in sizes) == total
     assert max(size["count"] for size in sizes) < total / 10
     assert {size["key"] for size in sizes if size[SLICE] != UNCUT} == {-1}
+
+
+@pytest.mark.parametrize("reach", [4, 119])
+def test_a_sparse_sample_still_lends_every_row_that_is_needed(spark, set_slices, reach):
+    set_slices(8)
+    # Times have one, two or three versions, and those before 5,000 all fall on one instant.
+    time = "greatest(id - id % 5 % 3, 5000) AS time"
+    rows = spark.range(80_000).selectExpr("if(id % 7 = 0, id % 100, -1) AS key", time, "id AS version")
+    series = Series(rows, ["key"], ["time"], version="version")
+    looked_back = series.look_back(reach, before=F.lag("version", reach).over(series.window))
+    newest = rows.groupBy("key", "time").agg(F.max("version").alias("version"))
+    assert looked_back.is_cut
+    assert_same_rows(looked_back.rows.drop(SLICE), newest.withColumn("before", F.lag("version", reach).over(plain())))
+
+
+def test_looking_back_after_a_filter_skips_the_dropped_rows(series, newest):
+    rare = series.transform(lambda rows: rows.where("value = 9"))
+    actual = rare.look_back(2, before=F.lag("time", 2).over(rare.window)).rows.drop(SLICE)
+    assert_same_rows(actual, newest.where("value = 9").withColumn("before", F.lag("time", 2).over(plain())))
+
+
+def test_identical_stored_ticks_are_divided_among_slices(spark, warehouse):
+    copies = spark.range(6_000).selectExpr("7L id", "'alpha' asset", "1e0 price_usd", "timestamp_micros(0) observed_at")
+    warehouse.ticks.append(copies)
+    stored = warehouse.ticks.read_addressed()
+    assert max(values_of(complete_series(stored).rows.groupBy(SLICE).count(), "count")) < 2_000
+    assert compute_trends(stored).count() == 6_000 - 4

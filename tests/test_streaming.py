@@ -7,7 +7,7 @@ from dataclasses import replace
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from tests.builders import DAY_MINUTES, at, frame, rows_of, snapshots_of, ticks_of, values_of
+from tests.builders import DAY_MINUTES, at, frame, rows_of, series_of, snapshots_of, ticks_of, values_of
 from tests.compare import assert_same_rows
 from tickloom import schemas
 from tickloom.operators.trends import compute_trends
@@ -23,7 +23,7 @@ JOBS = [
     (trends.trend_board(2), trends.TREND_BOARD),
     (trends.trend_alerts(2), trends.TREND_ALERTS),
     (prices.latest_prices(), prices.LATEST_PRICES),
-    (prices.sliding_stats(), prices.SLIDING_STATS),
+    (prices.sliding_stats(batches_per_fold=2), prices.SLIDING_STATS),
     (monitors.tick_monitor(), monitors.HOURLY_FAULTS),
     (monitors.outage_monitor(), monitors.FEED_OUTAGES),
 ]
@@ -85,6 +85,25 @@ def test_a_late_tick_corrects_windows_several_days_later(spark, warehouse):
     assert_same_rows(warehouse.trends.read().drop("merge_action"), compute_trends(warehouse.ticks.read()))
 
 
+def test_sliding_windows_are_current_after_every_batch_and_a_fold_leaves_one_row_each(spark, warehouse):
+    job, stored = prices.sliding_stats(batches_per_fold=3), []
+    twice = replace(job, apply=lambda *arguments: [job.apply(*arguments) for _ in range(2)])
+    for price, expected in ((1.0, (1, 1.0, 1.0, 1.0)), (5.0, (2, 3.0, 1.0, 5.0)), (6.0, (3, 4.0, 1.0, 6.0))):
+        deliver(twice, warehouse, ticks_of(spark, [("alpha", price, 1), ("alpha", -1.0, 1)]))
+        stats = prices.read_sliding_stats(warehouse)
+        assert rows_of(stats) == [("alpha", at(minute), *expected) for minute in (-45, -30, -15, 0)]
+        stored.append(warehouse.table(prices.SLIDING_STATS).read().count())
+    assert stored == [4, 8, 4]
+
+
+@pytest.mark.usefixtures("many_slices")
+def test_alerts_follow_a_series_across_slices_of_one_tick(spark, warehouse):
+    rising_then_falling = [1.0, 2.0, 3.0, 4.0, 3.0, 2.0, 2.0, 2.0]
+    deliver(trends.trend_alerts(3), warehouse, series_of(spark, rising_then_falling))
+    alerts = rows_of(warehouse.table(trends.TREND_ALERTS).read(), "id", "previous_label", "trend_label")
+    assert alerts == [(5, "up", "flat"), (6, "flat", "down"), (8, "down", "flat")]
+
+
 def test_a_late_failure_joins_two_outages_across_midnight(spark, warehouse):
     job, outages = monitors.outage_monitor(), warehouse.table(monitors.FEED_OUTAGES)
     deliver(job, warehouse, requests_of(spark, [-60, -9, -5, 5], 503))

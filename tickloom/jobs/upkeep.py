@@ -15,7 +15,7 @@ from tickloom.operators.coverage import daily_summaries
 from tickloom.operators.exports import exported_ticks, merge_ticks, unusable_lines
 from tickloom.operators.ticks import clean_ticks, last_ticks, ticks_between
 from tickloom.operators.upkeep import with_copies, without
-from tickloom.session import materialize
+from tickloom.session import materialize, side_by_side
 from tickloom.sources.tables import TableSpec
 from tickloom.sources.warehouse import RAW_PRICES, Warehouse
 
@@ -39,8 +39,11 @@ def compact_ticks(warehouse: Warehouse, *, ticks: DataFrame | None = None) -> in
 
     def compact(rows: DataFrame) -> DataFrame:
         invalid = rows.where(~is_valid_tick()).withColumn("reason", tick_fault())
-        valid = materialize(with_copies(rows), "compaction")
-        warehouse.table(QUARANTINED_TICKS).append_missing(invalid)
+        valid, _ = side_by_side(
+            warehouse.spark,
+            lambda: materialize(with_copies(rows), "compaction"),
+            lambda: warehouse.table(QUARANTINED_TICKS).append_missing(invalid),
+        )
         warehouse.table(SUPERSEDED_TICKS).append_missing(valid.where(~F.col("is_kept")))
         return valid.where(F.col("is_kept"))
 
@@ -76,8 +79,11 @@ def merge_exports(warehouse: Warehouse, exports: DataFrame) -> None:
 
     Lines that make no valid tick go to ``unusable_export_lines``.
     """
-    warehouse.table(UNUSABLE_EXPORT_LINES).append_missing(unusable_lines(exports))
-    offered = materialize(clean_ticks(exported_ticks(exports)), "exported-ticks")
+    offered, _ = side_by_side(
+        warehouse.spark,
+        lambda: materialize(clean_ticks(exported_ticks(exports)), "exported-ticks"),
+        lambda: warehouse.table(UNUSABLE_EXPORT_LINES).append_missing(unusable_lines(exports)),
+    )
     warehouse.ticks.rewrite(lambda stored: merge_ticks(stored, offered), warehouse.ticks.days_of(offered))
 
 

@@ -78,7 +78,7 @@ def _in_blocks(vectors: DataFrame, axis: np.ndarray, orders: range, assets: int,
     schema = "asset string, hours array<bigint>, values array<double>, order bigint, signature bigint"
     signed = materialize(vectors.mapInArrow(sign, schema), "signatures")
     shuffled = signed.withColumn("lot", F.xxhash64("order", "asset"))
-    ranked = Series.of(shuffled, ["order"], ["signature", "lot"]).numbered("rank").rows
+    ranked = Series(shuffled, ["order"], ["signature", "lot"]).numbered("rank").rows
     block = F.call_function("div", (F.col("rank") - 1) * blocks, F.lit(max(assets, 1)))
     return ranked.select(*vectors.columns, "order", block.alias("block"))
 

@@ -49,7 +49,7 @@ def tick_anomaly_scores(ticks: DataFrame, model_path: str) -> DataFrame:
 
 def tick_behaviour(ticks: DataFrame) -> DataFrame:
     """Each valid tick with its ``move`` per root second, the ``pause`` before it and its price's ``repeats``."""
-    series = Series.of(ticks.select(*TICK_COLUMNS), ["asset"], ["observed_at", "id"], where=is_valid_tick())
+    series = Series(ticks.select(*TICK_COLUMNS), ["asset"], ["observed_at", "id"], where=is_valid_tick())
     window, price = series.window, F.col("price_usd")
     before = [F.lag("price_usd", back).over(window) for back in (1, 2, 3)]
     number = F.row_number().over(window)

@@ -11,24 +11,21 @@ from tickloom.operators.series import Series
 
 
 def asof_join(
-    left: DataFrame,
-    right: DataFrame,
-    *,
-    by: Sequence[str],
-    time: str,
-    match: Column,
-    distinct_by: Sequence[str] = (),
+    left: DataFrame, right: DataFrame, *, by: Sequence[str], time: str, match: Column, where: Column
 ) -> DataFrame:
-    """Add to each left row a column ``match``, taken from the latest right row at or before its time.
+    """Add to each left row that passes ``where`` a ``match``, from the latest right row at or before its time.
 
-    Both sides have the columns ``by``, ``time`` and ``id``. On each side, only the greatest id counts among
-    rows that are equal in ``by``, ``time`` and, on the left, ``distinct_by``. Without an earlier right row,
-    ``match`` is null.
+    Both sides have the columns ``by``, ``time`` and ``id``, and rows that lack one of the first two take no
+    part. On each side, only the greatest id counts among rows that are equal in ``by`` and ``time``. Without
+    an earlier right row, ``match`` is null.
 
     The sides are merged into one timeline per key, along which matches are carried forward. So no pairs are
     formed, and even a join without keys is spread over many tasks.
     """
     offers = right.select(*by, time, "id", F.lit(False).alias("_asks"), match.alias("match"))
     timeline = left.withColumn("_asks", F.lit(True)).unionByName(offers, allowMissingColumns=True)
-    series = Series.of(timeline, by, [time, "_asks", *distinct_by], where=F.col(time).isNotNull(), version="id")
+    takes_part = ~F.col("_asks") | where
+    for name in (*by, time):
+        takes_part &= F.col(name).isNotNull()
+    series = Series(timeline, by, [time, "_asks"], where=takes_part, version="id")
     return series.fill_forward("match").rows.where(F.col("_asks")).select(*left.columns, "match")

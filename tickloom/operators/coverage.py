@@ -32,7 +32,7 @@ def coverage_by_day(summaries: DataFrame) -> DataFrame:
     """Per date, its distinct assets and keys, and the distinct assets of all dates so far."""
     days = summaries.withColumn("day_keys", F.hll_sketch_estimate("key_sketch")).drop("key_sketch")
     union = Fold(_union, _union, lambda others, own: F.coalesce(F.hll_union(others, own), own))
-    so_far = Series.of(days, [], ["observed_date"]).running(seen=Running(union, F.col("asset_sketch")))
+    so_far = Series(days, [], ["observed_date"]).running(seen=Running(union, F.col("asset_sketch")))
     return so_far.rows.select(
         "observed_date",
         "ticks",

@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 from datetime import timedelta
-from functools import reduce
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -12,11 +11,9 @@ from pyspark.sql import functions as F
 from tickloom.functions.indicators import pct_change
 from tickloom.functions.times import DAY, HOUR, MINUTE, ceil_time, floor_time, micros, shifted, utc_date
 from tickloom.functions.validity import is_valid_tick
-from tickloom.operators.asof import asof_join
-from tickloom.operators.series import MAX, Running
+from tickloom.operators.series import MAX, Running, Series
 from tickloom.operators.ticks import clean_series, clean_ticks, closing_tick, opening_tick
 from tickloom.schemas import TICK_COLUMNS
-from tickloom.session import materialize
 
 BAR_GRAINS = {"5min": 5 * MINUTE, "hour": HOUR, "day": DAY}
 
@@ -24,25 +21,21 @@ BAR_GRAINS = {"5min": 5 * MINUTE, "hour": HOUR, "day": DAY}
 def ohlc_bars(ticks: DataFrame, grains: Mapping[str, timedelta] = BAR_GRAINS) -> DataFrame:
     """Open, high, low, close, mean and count of the clean ticks per ``grain``, asset and UTC interval.
 
-    Only the finest grain is computed from ticks. The others, which must be multiples of it, roll it up.
+    Dropping copies leaves neighbouring ticks in one task, so bars are all but finished before they are shuffled.
     """
-    finest = min(grains.values())
-    if any(length % finest for length in grains.values()):
-        raise ValueError("every grain must be a multiple of the finest one")
-    price = F.col("price_usd")
-    singles = clean_ticks(ticks).select(
-        "asset",
-        F.col("observed_at").alias("bar_start"),
-        *(price.alias(name) for name in ("open_usd", "high_usd", "low_usd", "close_usd", "total_usd")),
-        F.lit(1).alias("ticks"),
+    lengths = F.array(*(F.lit(micros(length)).cast("bigint") for length in grains.values()))
+    placed = clean_series(ticks).rows.select("*", F.posexplode(lengths).alias("grain_no", "length"))
+    time = F.unix_micros("observed_at")
+    bar_start = F.timestamp_micros(time - F.pmod(time, "length")).alias("bar_start")
+    bars = placed.groupBy("grain_no", "asset", bar_start).agg(
+        F.min_by("price_usd", "observed_at").alias("open_usd"),
+        F.max("price_usd").alias("high_usd"),
+        F.min("price_usd").alias("low_usd"),
+        F.max_by("price_usd", "observed_at").alias("close_usd"),
+        F.avg("price_usd").alias("mean_usd"),
+        F.count("*").alias("ticks"),
     )
-    base = materialize(_roll_up(singles, finest), "bars")
-    layers = (
-        (base if length == finest else _roll_up(base, length)).select(F.lit(grain).alias("grain"), "*")
-        for grain, length in grains.items()
-    )
-    bars = reduce(DataFrame.unionByName, layers).withColumn("total_usd", F.col("total_usd") / F.col("ticks"))
-    return bars.withColumnRenamed("total_usd", "mean_usd")
+    return bars.select(F.lit(list(grains))[F.col("grain_no")].alias("grain"), "*").drop("grain_no")
 
 
 def price_grid(ticks: DataFrame, step: timedelta = 15 * MINUTE, max_age: timedelta = HOUR) -> DataFrame:
@@ -92,29 +85,16 @@ def max_drawdown(ticks: DataFrame) -> DataFrame:
 
 
 def cross_rates(ticks: DataFrame, base_asset: str, max_age: timedelta = HOUR) -> DataFrame:
-    """Every other clean price in units of the base asset; null where the base has no fresh quote."""
-    valid = ticks.select(*TICK_COLUMNS).where(is_valid_tick())
-    joined = asof_join(
-        valid.where(F.col("asset") != base_asset),
-        valid.where(F.col("asset") == base_asset),
-        by=[],
-        time="observed_at",
-        match=F.struct(F.col("observed_at").alias("base_at"), F.col("price_usd").alias("base_usd")),
-        distinct_by=["asset"],
-    )
-    is_fresh = F.col("observed_at") <= shifted("match.base_at", max_age)
+    """Every other clean price in units of the base asset; null where the base has no fresh quote.
+
+    All ticks form one timeline, along which the base's quotes are carried forward. Nothing is paired or broadcast.
+    """
+    is_other = F.col("asset") != base_asset
+    quote = F.struct(F.col("observed_at").alias("base_at"), F.col("price_usd").alias("base_usd"))
+    timeline = ticks.select(*TICK_COLUMNS, is_other.alias("is_other"), F.when(~is_other, quote).alias("base"))
+    series = Series(timeline, [], ["observed_at", "is_other", "asset"], where=is_valid_tick(), version="id")
+    others = series.fill_forward("base").rows.where(F.col("is_other"))
+    is_fresh = F.col("observed_at") <= shifted("base.base_at", max_age)
     rate = F.col("price_usd") / F.col("base.base_usd")
-    quoted = joined.withColumn("base", F.when(is_fresh, F.col("match")))
+    quoted = others.withColumn("base", F.when(is_fresh, F.col("base")))
     return quoted.select("id", "asset", "observed_at", "base.*", rate.alias("rate"))
-
-
-def _roll_up(bars: DataFrame, length: timedelta) -> DataFrame:
-    coarser = bars.groupBy("asset", floor_time("bar_start", length).alias("start")).agg(
-        F.min_by("open_usd", "bar_start").alias("open_usd"),
-        F.max("high_usd").alias("high_usd"),
-        F.min("low_usd").alias("low_usd"),
-        F.max_by("close_usd", "bar_start").alias("close_usd"),
-        F.sum("total_usd").alias("total_usd"),
-        F.sum("ticks").alias("ticks"),
-    )
-    return coarser.withColumnRenamed("start", "bar_start")

@@ -34,7 +34,7 @@ def tick_gaps(ticks: DataFrame, longer_than: timedelta = FRESHNESS) -> DataFrame
 def late_ticks(ticks: DataFrame, later_than: timedelta = POLL_INTERVAL) -> DataFrame:
     """Ticks that arrived, going by id, after a tick of their asset that is newer by more than the limit."""
     is_placed = F.col("asset").isNotNull() & F.col("observed_at").isNotNull()
-    arrivals = Series.of(ticks.select("id", *TICK_KEY), ["asset"], ["id"], where=is_placed)
+    arrivals = Series(ticks.select("id", *TICK_KEY), ["asset"], ["id"], where=is_placed)
     rows = arrivals.running(newest_before=Running(MAX, F.col("observed_at"))).rows
     return rows.where(shifted("observed_at", later_than) < F.col("newest_before")).select(
         "id", *TICK_KEY, "newest_before", seconds_between("observed_at", "newest_before").alias("late_seconds")

@@ -26,7 +26,7 @@ def feed_outages(failures: DataFrame, gap: timedelta = OUTAGE_GAP) -> DataFrame:
 
     A request that was delivered several times counts once.
     """
-    series = Series.of(failures, ["feed_id"], ["observed_at", "snapshot_id"], version="poll_id")
+    series = Series(failures, ["feed_id"], ["observed_at", "snapshot_id"], version="poll_id")
     steps = series.look_back(1, previous_at=F.lag("observed_at").over(series.window))
     opens = F.col("previous_at").isNull() | (shifted("previous_at", gap) < F.col("observed_at"))
     grouped = steps.running(started_at=Running(MAX, F.when(opens, F.col("observed_at")))).rows

@@ -33,7 +33,7 @@ def faulty_trend_rows(trends: DataFrame) -> DataFrame:
     broken = F.explode(F.array(*(F.when(applies, fault) for fault, applies in rules.items())))
     on_their_own = trends.select("id", broken.alias("fault"), "asset").dropna(subset=["fault"])
 
-    reruns = Series.of(trends.select("id", *TREND_KEY), TREND_KEY, ["id"], where=has_trend_key())
+    reruns = Series(trends.select("id", *TREND_KEY), TREND_KEY, ["id"], where=has_trend_key())
     superseded = reruns.running(newest_id=Running(MAX, F.col("id"), Scope.WHOLE)).rows.where("id < newest_id")
     return on_their_own.unionByName(superseded.select("id", F.lit("superseded").alias("fault"), "asset"))
 

@@ -1,25 +1,32 @@
 """Mean, volatility and first price over the last N ticks of a series.
 
-Spark aggregates a sliding frame afresh at every row, so a window of 120 ticks costs 24 times one of five.
-Long windows are therefore pooled from a few shorter ones that end at earlier rows, and those from shorter
-ones still. The cost grows with the logarithm of N.
+Spark aggregates a sliding frame afresh at every row, outside generated code. So a short window is plain
+arithmetic on the prices before the row. A long one is pooled from a few shorter windows that end at earlier
+rows, and those from shorter ones still, so the cost grows with the logarithm of N.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterable
+from typing import NamedTuple
 
 from pyspark.sql import Column, WindowSpec
 from pyspark.sql import functions as F
 
 from tickloom.functions import moments
 
-LONGEST_FRAME = 9
+LONGEST_SHORT_WINDOW = 9
 SHORTEST_PART, PART_RATIO = 5, 4
 
 Step = dict[str, Column]
 
 
+class _Summary(NamedTuple):
+    mean: Column
+    variance: Column
+    first: Column
+
+
 def window_column(size: int) -> str:
     """The name of the struct that :func:`window_steps` adds for a size."""
     return f"_window_{size}"
@@ -34,41 +41,75 @@ def window_steps(window: WindowSpec, sizes: Iterable[int], *, partial: bool = Fa
     steps: list[Step] = []
     structs: Step = {}
     for size in sizes:
-        frame = window.rowsBetween(1 - size, 0)
-        if partial or size <= LONGEST_FRAME:
-            mean, variance = F.avg("price_usd").over(frame), F.var_pop("price_usd").over(frame)
+        if size <= LONGEST_SHORT_WINDOW:
+            summary = _from_prices(window, size, steps, partial=partial)
+        elif partial:
+            frame = window.rowsBetween(1 - size, 0)
+            summary = _Summary(*(aggregate("price_usd").over(frame) for aggregate in (F.avg, F.var_pop, F.first)))
         else:
-            pooled = _moments(window, size, steps)
-            mean, variance = pooled["mean"], pooled["variance"]
-        first = F.first("price_usd").over(frame) if partial else F.lag("price_usd", size - 1).over(window)
+            summary = _from_parts(window, size, steps)
         structs[window_column(size)] = F.struct(
             F.lit(size).alias("window_size"),
-            mean.alias("moving_avg_usd"),
-            F.sqrt(variance).alias("volatility"),
-            first.alias("first_usd"),
+            summary.mean.alias("moving_avg_usd"),
+            F.sqrt(summary.variance).alias("volatility"),
+            summary.first.alias("first_usd"),
         )
     return [*steps, structs]
 
 
-def _moments(window: WindowSpec, size: int, steps: list[Step]) -> Column:
-    """The moments of the last ``size`` prices. Adds the steps that they need, unless they are there."""
-    name, price = f"_moments_{size}", F.col("price_usd")
-    own = F.col(name)
-    if size == 1:
-        return moments.as_struct(F.lit(1), price, F.lit(0.0))
-    if any(name in step for step in steps):
-        return own
-    if size <= LONGEST_FRAME:
-        frame = window.rowsBetween(1 - size, 0)
-        steps.append({name: F.array(F.avg(price).over(frame), F.var_pop(price).over(frame))})
-        # The mean of equal prices must be exactly that price, or pooling would find a spread between them.
-        steps.append({name: moments.as_struct(F.lit(size), F.when(own[1] == 0, price).otherwise(own[0]), own[1])})
-        return own
+def _from_prices(window: WindowSpec, size: int, steps: list[Step], *, partial: bool = False) -> _Summary:
+    """Summarise a short window. The variance uses distances from the last price, so equal prices give exactly 0."""
+    last = F.col("price_usd")
+    lags = {f"_price_{back}": F.lag(last, back).over(window) for back in range(size - 1, 0, -1)}
+    before = _named(steps, lags)
+
+    def total(values: Iterable[Column]) -> Column:
+        return sum((F.coalesce(value, F.lit(0.0)) if partial else value for value in values), F.lit(0.0))
+
+    count = total(price.isNotNull().cast("double") for price in before) + 1 if partial else size
+    shifts = [price - last for price in before]
+    mean_shift, mean_square = total(shifts) / count, total(shift * shift for shift in shifts) / count
+    first = F.coalesce(*before, last) if partial else [*before, last][0]
+    return _Summary((total(before) + last) / count, F.abs(mean_square - mean_shift * mean_shift), first)
+
+
+def _from_parts(window: WindowSpec, size: int, steps: list[Step]) -> _Summary:
+    """Summarise a long window by pooling the shorter ones that tile it."""
     sizes = _part_sizes(size)
-    parts = [F.lag(_moments(window, part, steps), sum(sizes[:at])).over(window) for at, part in enumerate(sizes)]
-    steps.append({name: F.struct(*(part.alias(f"part_{at}") for at, part in enumerate(parts)))})
-    steps.append({name: moments.pool([own[f"part_{at}"] for at in range(len(parts))], sizes)})
-    return own
+    means: Step = {}
+    variances: Step = {}
+    for at, part in enumerate(sizes):
+        back = sum(sizes[:at])
+        mean, variance = _part(window, part, steps)
+        means[f"_mean_{part}_{back}"] = F.lag(mean, back).over(window)
+        variances[f"_variance_{part}_{back}"] = F.lag(variance, back).over(window)
+    first = {f"_price_{size - 1}": F.lag("price_usd", size - 1).over(window)}
+    *_, first_price = _named(steps, means | variances | first)
+    parts = [
+        moments.as_struct(F.lit(part), F.col(mean), F.col(variance))
+        for part, mean, variance in zip(sizes, means, variances, strict=True)
+    ]
+    pooled = moments.pool(parts, sizes)
+    return _Summary(pooled["mean"], pooled["variance"], first_price)
+
+
+def _part(window: WindowSpec, size: int, steps: list[Step]) -> list[Column]:
+    """Columns with the mean and the variance of the last ``size`` prices."""
+    mean, variance = f"_mean_{size}", f"_variance_{size}"
+    if not any(mean in step for step in steps):
+        summary = (_from_prices if size <= LONGEST_SHORT_WINDOW else _from_parts)(window, size, steps)
+        steps.append({mean: summary.mean, variance: summary.variance})
+        # The mean of equal prices must be exactly that price, or pooling would find a spread between parts.
+        steps.append({mean: F.when(F.col(variance) == 0, F.col("price_usd")).otherwise(F.col(mean))})
+    return [F.col(mean), F.col(variance)]
+
+
+def _named(steps: list[Step], columns: Step) -> list[Column]:
+    """Refer to columns by name, adding a step for those that no earlier step computes."""
+    known = {name for step in steps for name in step}
+    if missing := {name: column for name, column in columns.items() if name not in known}:
+        steps.append(missing)
+    return [F.col(name) for name in columns]
 
 
 def _part_sizes(size: int) -> list[int]:

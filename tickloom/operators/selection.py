@@ -10,13 +10,13 @@ from pyspark.sql import functions as F
 from tickloom.operators.series import Series
 from tickloom.session import materialize
 
-MAX_BROADCAST_HASHES = 1_000_000
+MAX_BROADCAST_HASHES = 100_000
 
 
 def distinct_assets(ticks: DataFrame) -> DataFrame:
     """Every named asset once, numbered by ``seq_no`` in code point order."""
     assets = materialize(ticks.select("asset").dropna().distinct(), "assets")
-    return Series.of(assets, [], ["asset"]).numbered("seq_no").rows.select("asset", "seq_no")
+    return Series(assets, [], ["asset"]).numbered("seq_no").rows.select("asset", "seq_no")
 
 
 def watched_assets(watchlists: DataFrame) -> DataFrame:

@@ -15,15 +15,15 @@ not cut, and cost a plain window.
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass, replace
 from enum import Enum, auto
+from functools import cached_property
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tickloom.functions.moments import Over
-from tickloom.operators.slicing import LAST, SLICE, UNCUT, cut_into_slices
+from tickloom.operators.slicing import LENT, SLICE, UNCUT, Ordering, Sliced, cut_into_slices
 
 
 class Fold(NamedTuple):
@@ -74,45 +74,36 @@ class Running(NamedTuple):
         return _so_far(window, Window.unboundedFollowing if self.scope is Scope.WHOLE else last_row)
 
 
-@dataclass(frozen=True)
 class Series:
-    """Rows grouped by ``keys``, ordered by ``order`` and divided into slices. Build one with :meth:`of`."""
+    """Rows grouped by ``keys``, ordered by ``order`` and divided into slices. Without keys, all form one series.
 
-    sliced: DataFrame
-    keys: tuple[str, ...]
-    order: tuple[str, ...]
-    version: str | None
-    slices: DataFrame | None
+    The first operation counts and samples the rows, so they should be cheap to read again. Pass a filter as
+    ``where`` and the count comes from file footers alone. With ``version``, only the row with the greatest
+    version counts among rows that are equal in keys and order.
+    """
 
-    @classmethod
-    def of(
-        cls,
+    def __init__(
+        self,
         rows: DataFrame,
         keys: Sequence[str],
         order: Sequence[str],
         *,
         where: Column | None = None,
         version: str | None = None,
-    ) -> Series:
-        """Measure the rows and cut the long series. Without keys, all rows form one series.
-
-        This counts and samples ``rows`` at once, so they should be cheap to read again. Pass a filter as
-        ``where`` and the count comes from file footers alone. With ``version``, only the row with the
-        greatest version counts among rows that are equal in keys and order.
-        """
-        place = (*order, version) if version else tuple(order)
-        sliced, slices = cut_into_slices(rows, keys, place, where=where, versioned=version is not None)
-        return cls(sliced, tuple(keys), tuple(order), version, slices)
+    ) -> None:
+        self.keys, self.order = tuple(keys), tuple(order)
+        self._ordering = Ordering(self.keys, self.order, version)
+        self._source, self._where = rows, where
 
     @property
     def is_cut(self) -> bool:
         """Whether any series was cut."""
-        return self.slices is not None
+        return self._sliced.slices is not None
 
     @property
     def rows(self) -> DataFrame:
         """The rows that count, each with its slice."""
-        return self._newest_versions(self.sliced)
+        return self._newest_versions(self._sliced.rows)
 
     @property
     def window(self) -> WindowSpec:
@@ -128,14 +119,13 @@ class Series:
 
         ``steps`` are added first, one after the other, so later ones can build on them. Spark computes a
         window expression as often as it is mentioned, so give one that is needed twice a step of its own.
+        This cuts the series afresh, so it is cheapest as the first operation.
         """
-        rows = self.sliced.withColumn("_lent", F.lit(False))
-        if self.is_cut and count > 0:
-            rows = rows.unionByName(self._rows_to_lend(count).withColumn("_lent", F.lit(True)))
+        rows, slices = self._cut(count)
         rows = self._newest_versions(rows)
-        for step in (*steps, columns):
+        for step in filter(None, (*steps, columns)):
             rows = rows.withColumns(step)
-        return self._holding(rows.where(~F.col("_lent")).drop("_lent"))
+        return self._derived(Sliced(rows.where(~F.col(LENT)).drop(LENT), slices))
 
     def running(self, **totals: Running) -> Series:
         """Add cumulative aggregates, each including its own row."""
@@ -162,11 +152,11 @@ class Series:
         if not self.is_cut:
             return self._holding(rows)
         fold = Fold(
-            of_rows=lambda value, over: over(F.max_by(value, F.struct(*self._place))),
+            of_rows=lambda value, over: over(F.max_by(value, F.struct(*self._ordering.place))),
             of_parts=lambda part, over: over(F.last(part, ignorenulls=True)),
             merge=lambda others, own: F.coalesce(own, others),
         )
-        filled = self.sliced.where(F.col(name).isNotNull())
+        filled = self._sliced.rows.where(F.col(name).isNotNull())
         return self._holding(self._merge_other_slices(rows, filled, {name: Running(fold, F.col(name))}))
 
     def runs(self, value: str, *, describe: Sequence[str] = ()) -> DataFrame:
@@ -200,37 +190,34 @@ class Series:
         )
         return pieces.where(~at_edge).select(*columns).unionByName(joined.select(*columns))
 
-    @property
-    def _place(self) -> tuple[str, ...]:
-        return (*self.order, self.version) if self.version else self.order
+    @cached_property
+    def _sliced(self) -> Sliced:
+        rows, slices = self._cut(0)
+        return Sliced(rows.drop(LENT), slices)
+
+    def _cut(self, reach: int) -> Sliced:
+        return cut_into_slices(self._source.drop(SLICE), self._ordering, where=self._where, reach=reach)
+
+    def _derived(self, sliced: Sliced) -> Series:
+        """A series of rows that have their slices already, and no superseded versions."""
+        series = Series(sliced.rows, self.keys, self.order)
+        series._sliced = sliced
+        return series
 
     def _holding(self, rows: DataFrame) -> Series:
-        return replace(self, sliced=rows, version=None)
+        return self._derived(Sliced(rows, self._sliced.slices))
 
     def _newest_versions(self, rows: DataFrame) -> DataFrame:
         """Drop superseded rows, with the same shuffle and sort that :attr:`window` needs anyway."""
-        if self.version is None:
+        version = self._ordering.version
+        if version is None:
             return rows
-        window = Window.partitionBy(*self.keys, SLICE).orderBy(*self._place)
-        superseded = F.lead(self.version).over(window).isNotNull()
+        window = Window.partitionBy(*self.keys, SLICE).orderBy(*self._ordering.place)
+        superseded = F.lead(version).over(window).isNotNull()
         for name in self.order:
             superseded &= F.lead(name).over(window).eqNullSafe(F.col(name))
         return rows.withColumn("_superseded", superseded).where(~F.col("_superseded")).drop("_superseded")
 
-    def _rows_to_lend(self, count: int) -> DataFrame:
-        """Copies of the ``count`` rows before each slice, labelled with that slice.
-
-        A slice can hold fewer rows than that, so a row goes to every slice up to that of its
-        ``count``-th successor.
-        """
-        newest_first = Window.partitionBy(*self.keys, SLICE).orderBy(*map(F.desc, self.order))
-        rank = F.dense_rank() if self.version else F.row_number()
-        tails = self.sliced.where(F.col(SLICE) < LAST).withColumn("_age", rank.over(newest_first))
-        tails = self._newest_versions(tails.where(F.col("_age") <= count).drop("_age"))
-        reach = F.lead(SLICE, count, LAST).over(Window.partitionBy(*self.keys).orderBy(*self.order))
-        borrowers = F.explode(F.sequence(F.col(SLICE) + 1, F.col("_reach")))
-        return tails.withColumn("_reach", reach).withColumn(SLICE, borrowers).drop("_reach")
-
     def _merge_other_slices(
         self, within: DataFrame, source: DataFrame, totals: dict[str, Running]
     ) -> DataFrame:
@@ -247,7 +234,7 @@ class Series:
             others[other] = total.fold.of_parts(F.col(name), total.over([*self.keys, "_slice_count"], [SLICE], -1))
             merge = F.coalesce if total.scope is Scope.WHOLE else total.fold.merge
             merged[name] = merge(F.col(other), F.col(name))
-        carried = self.slices.join(F.broadcast(summaries), slice_key, "left").withColumns(others)
+        carried = self._sliced.slices.join(F.broadcast(summaries), slice_key, "left").withColumns(others)
         joined = within.join(F.broadcast(carried.select(*slice_key, *others)), slice_key, "left")
         return joined.withColumns(merged).drop(*others)
 

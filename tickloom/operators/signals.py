@@ -11,8 +11,10 @@ from tickloom.functions.indicators import TREND_LABELS, WINDOW_SIZE, pct_change,
 from tickloom.functions.times import HOUR, floor_time
 from tickloom.functions.validity import is_valid_tick
 from tickloom.operators.asof import asof_join
+from tickloom.operators.rolling import window_column, window_steps
 from tickloom.operators.series import SUM, Running, Scope, Series
 from tickloom.operators.ticks import clean_series
+from tickloom.operators.tuning import computed_once
 from tickloom.schemas import TICK_COLUMNS
 from tickloom.session import materialize
 
@@ -75,15 +77,17 @@ def moving_average_crossovers(ticks: DataFrame, fast_ticks: int = 5, slow_ticks:
     series = clean_series(ticks)
     averages = series.look_back(
         slow_ticks - 1,
-        fast_usd=F.avg("price_usd").over(series.window.rowsBetween(1 - fast_ticks, 0)),
-        slow_usd=F.avg("price_usd").over(series.window.rowsBetween(1 - slow_ticks, 0)),
-        is_full=F.row_number().over(series.window) >= slow_ticks,
+        *window_steps(series.window, [fast_ticks, slow_ticks]),
+        fast_usd=F.col(window_column(fast_ticks))["moving_avg_usd"],
+        slow_usd=F.col(window_column(slow_ticks))["moving_avg_usd"],
     )
     side = trend_label(F.col("fast_usd") / F.col("slow_usd") - 1, CROSSING_TOLERANCE)
-    sided = averages.transform(
-        lambda rows: rows.withColumn("direction", side).where(F.col("is_full") & (F.col("direction") != "flat"))
-    )
-    spells = sided.runs("direction", describe=["fast_usd", "slow_usd"])
+
+    def with_side(rows: DataFrame) -> DataFrame:
+        means = computed_once(rows, fast_usd=F.col("fast_usd"), slow_usd=F.col("slow_usd"))
+        return means.withColumn("direction", side).where(F.col("direction") != "flat")
+
+    spells = averages.transform(with_side).runs("direction", describe=["fast_usd", "slow_usd"])
     return spells.where(F.col("next").isNotNull()).select("asset", "next.*")
 
 
@@ -97,7 +101,7 @@ def market_breadth(ticks: DataFrame, window_size: int = WINDOW_SIZE) -> DataFram
         .rows.groupBy("asset", floor_time("observed_at", HOUR).alias("hour_start"))
         .agg(F.max_by("momentum", "observed_at").alias("momentum"))
     )
-    ranked = Series.of(materialize(closing, "hourly-momentum"), ["hour_start"], ["momentum", "asset"]).running(
+    ranked = Series(materialize(closing, "hourly-momentum"), ["hour_start"], ["momentum", "asset"]).running(
         rank=Running(SUM, F.lit(1)), assets=Running(SUM, F.lit(1), Scope.WHOLE)
     )
     in_the_middle = F.abs(2 * F.col("rank") - F.col("assets") - 1) <= 1
@@ -123,10 +127,11 @@ def momentum_quantiles(ticks: DataFrame, percents: Sequence[int], window_size: i
 def ticks_with_current_trend(ticks: DataFrame, trends: DataFrame) -> DataFrame:
     """Each clean tick with the stored trend that was its asset's latest at that time."""
     joined = asof_join(
-        ticks.select(*TICK_COLUMNS).where(is_valid_tick()),
-        trends.dropna(subset=["asset"]).withColumn("observed_at", F.col("window_end")),
+        ticks.select(*TICK_COLUMNS),
+        trends.withColumn("observed_at", F.col("window_end")),
         by=["asset"],
         time="observed_at",
         match=F.struct(F.col("id").alias("trend_id"), "window_end", "moving_avg_usd", "trend_label"),
+        where=is_valid_tick(),
     )
     return joined.select(*TICK_COLUMNS, "match.*")

@@ -1,112 +1,171 @@
 """Cutting long series into slices of similar size, so that no task has to sort a whole one.
 
-Cuts are quantiles of a sample, so they follow bursts, and even many rows at one instant can be divided. There
-are about ``MAX_SLICES`` of them at most, however large the input is; that bounds the sample and all that is
-fetched or broadcast per slice. The sample decides only where work is divided, never a result.
+Cuts are quantiles of a sample, so they follow bursts, and even many rows at one instant can be divided.
+
+A computation that looks N rows back needs the N rows before each cut too. Sampled rows are real rows, so the
+stretch from the N-th sample before a cut up to the cut is sure to hold them. That *margin* is lent to the next
+slice in the same scan that labels the rows.
+
+The sample has about ``MAX_SAMPLES`` rows at most, however large the input is, and that bounds all that is
+fetched or broadcast per slice. It decides only where work is divided, never a result.
 """
 
 from __future__ import annotations
 
 import math
 from collections.abc import Sequence
+from dataclasses import dataclass
+from typing import NamedTuple
 
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 SLICE = "_slice"
+LENT = "_lent"
 UNCUT = 0  # the only slice of a short series
 LAST = -1  # the slices of a long series count up to this one
 
 SLICES_SETTING = "spark.tickloom.slices"
 SMALL_INPUT_ROWS = 20_000  # with fewer, no series is worth cutting
 MIN_SLICES = 6
-MAX_SLICES = 65_536
 MIN_SLICE_ROWS = 100_000
 SLICES_PER_TASK = 4
-SAMPLES_PER_SLICE = 64
+MAX_SAMPLES = 2**22
+MIN_SAMPLES_PER_SLICE = 64
+MARGINS_PER_SLICE = 8  # the sample is dense enough for a margin to be at most this fraction of a slice
+
+
+@dataclass(frozen=True)
+class Ordering:
+    """Rows equal in ``keys`` form a series, sorted by ``order``.
+
+    With a ``version``, only the row with the greatest one counts among those that are equal in keys and order.
+    """
 
+    keys: tuple[str, ...]
+    order: tuple[str, ...]
+    version: str | None = None
 
-def cut_into_slices(
-    rows: DataFrame, keys: Sequence[str], place: Sequence[str], *, where: Column | None, versioned: bool
-) -> tuple[DataFrame, DataFrame | None]:
-    """Return the rows that pass ``where``, each with its slice, and a list of the slices of all cut series.
+    @property
+    def place(self) -> tuple[str, ...]:
+        """The columns that sort a series before its superseded rows are dropped."""
+        return (*self.order, self.version) if self.version else self.order
 
-    Slices follow the order of the ``place`` columns, the last of which is a version if ``versioned`` is set.
-    The list holds the keys, the slice and the series' ``_slice_count``. It is None if nothing was cut.
+
+class Sliced(NamedTuple):
+    """Rows with their slice, and the keys, slice and ``_slice_count`` of every slice of a cut series, if any."""
+
+    rows: DataFrame
+    slices: DataFrame | None
+
+
+def cut_into_slices(rows: DataFrame, ordering: Ordering, *, where: Column | None = None, reach: int = 0) -> Sliced:
+    """Label the rows that pass ``where`` with their slice. This counts and samples ``rows`` at once.
+
+    Each slice also gets copies, marked as lent, of at least the ``reach`` rows that count before it.
     """
-    total = rows.count()
+    keys, total = ordering.keys, rows.count()
     if where is not None:
         rows = rows.where(where)
-    slice_rows = max(1, math.ceil(total / _slice_count(rows.sparkSession, total)))
-    cuts, most_cuts = (None, 0) if keys and slice_rows >= total else _choose_cuts(rows, keys, place, slice_rows)
+    samples_per_slice = max(MIN_SAMPLES_PER_SLICE, MARGINS_PER_SLICE * reach)
+    slice_count = max(1, min(_wanted_slices(rows.sparkSession, total), MAX_SAMPLES // samples_per_slice))
+    cuts, most_cuts = None, 0
+    if slice_count > 1 or not keys:
+        slice_rows = max(1, math.ceil(total / slice_count))
+        sample_one_in = max(1, slice_rows // samples_per_slice)
+        sample = rows.select(*keys, *ordering.place).sample(1 / sample_one_in, seed=0)
+        cuts, most_cuts = _fetched(_cuts_in_sample(sample, ordering, slice_rows // sample_one_in, reach))
     if keys and not most_cuts:
-        return rows.withColumn(SLICE, F.lit(UNCUT)), None
-    numbers = F.sequence(LAST - F.size("_cuts"), F.lit(LAST))
-    slices = cuts.select(*keys, (F.size("_cuts") + 1).alias("_slice_count"), F.explode(numbers).alias(SLICE))
-    return _assign_slices(rows, keys, place, cuts, most_cuts, versioned=versioned), slices
+        return Sliced(rows.withColumns({SLICE: F.lit(UNCUT), LENT: F.lit(False)}), None)
+    numbers = F.sequence(LAST - F.size("_openers"), F.lit(LAST))
+    slices = cuts.select(*keys, (F.size("_openers") + 1).alias("_slice_count"), F.explode(numbers).alias(SLICE))
+    return Sliced(_assign_slices(rows, ordering, cuts, most_cuts, reach), slices)
 
 
-def _slice_count(spark: SparkSession, total_rows: int) -> int:
+def _wanted_slices(spark: SparkSession, total_rows: int) -> int:
     """Into how many slices the input would be cut if it were all one series."""
     configured = spark.conf.get(SLICES_SETTING, None)
     if configured:
-        return max(1, min(int(configured), MAX_SLICES))
+        return int(configured)
     if total_rows < SMALL_INPUT_ROWS:
         return 1
     tasks = max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
-    return max(MIN_SLICES, min(total_rows // MIN_SLICE_ROWS, SLICES_PER_TASK * tasks, MAX_SLICES))
+    return max(MIN_SLICES, min(total_rows // MIN_SLICE_ROWS, SLICES_PER_TASK * tasks))
 
 
-def _choose_cuts(
-    rows: DataFrame, keys: Sequence[str], place: Sequence[str], slice_rows: int
-) -> tuple[DataFrame, int]:
-    """Per long series, the sorted rows that open a new slice; and the most cuts that any series has.
+def _cuts_in_sample(sample: DataFrame, ordering: Ordering, samples_per_slice: int, reach: int) -> DataFrame:
+    """Per long series, the sampled rows that open a new slice, and those at which their margins begin.
 
-    The cuts are fetched once, so every branch of the plan and every retried task sees the same ones.
+    The first cuts may have too few samples before them. Their margins begin with the series, and are not listed.
     """
-    sample_one_in = max(1, slice_rows // SAMPLES_PER_SLICE)
-    samples_per_slice = slice_rows // sample_one_in
-    sample = rows.select(*keys, *place).sample(1 / sample_one_in, seed=0)
-    sampled = sample.groupBy(*keys).agg(F.sort_array(F.collect_list(F.struct(*place))).alias("_sample"))
-    openers = F.filter("_sample", lambda _, index: (index > 0) & (index % samples_per_slice == 0))
-    if keys:
+
+    def if_newest(row: Column, rank: Column) -> Column:
+        is_newest = ~_same_order(F.get("_sample", rank + 1), row, ordering.order)
+        return F.when(is_newest, F.struct(row.alias("row"), F.floor(rank / samples_per_slice).alias("share")))
+
+    def if_opener(newest: Column, rank: Column) -> Column:
+        opens = newest["share"] > F.coalesce(F.get("_newest", rank - 1)["share"], F.lit(0))
+        margin = F.get("_newest", rank - reach)["row"]
+        return F.when(opens, F.struct(newest["row"].alias("opener"), margin.alias("margin")))
+
+    in_order = F.sort_array(F.collect_list(F.struct(*ordering.place)))
+    sampled = sample.groupBy(*ordering.keys).agg(in_order.alias("_sample"))
+    if ordering.keys:
         sampled = sampled.where(F.size("_sample") > samples_per_slice)
-    cuts = sampled.select(*keys, openers.alias("_cuts"))
+    newest = sampled.withColumn("_newest", F.array_compact(F.transform("_sample", if_newest)))
+    cuts = newest.withColumn("_cuts", F.array_compact(F.transform("_newest", if_opener)))
+    margins = F.array_compact("_cuts.margin")
+    return cuts.select(*ordering.keys, F.col("_cuts.opener").alias("_openers"), margins.alias("_margins"))
+
+
+def _fetched(cuts: DataFrame) -> tuple[DataFrame, int]:
+    """Fix the cuts, so that every branch of the plan and every retried task sees the same ones.
+
+    Also returns the most cuts that any series has.
+    """
     fetched = cuts.toArrow()
-    most_cuts = pc.max(pc.list_value_length(fetched["_cuts"])).as_py() or 0
-    return rows.sparkSession.createDataFrame(fetched, cuts.schema), most_cuts
-
-
-def _assign_slices(
-    rows: DataFrame,
-    keys: Sequence[str],
-    place: Sequence[str],
-    cuts: DataFrame,
-    most_cuts: int,
-    *,
-    versioned: bool,
-) -> DataFrame:
-    """Label each row with its slice, by a binary search in the cuts of its series. Needs no shuffle."""
-    if keys:
-        found = rows.join(F.broadcast(cuts), list(keys), "left")
+    most_cuts = pc.max(pc.list_value_length(fetched["_openers"])).as_py() or 0
+    return cuts.sparkSession.createDataFrame(fetched, cuts.schema), most_cuts
+
+
+def _assign_slices(rows: DataFrame, ordering: Ordering, cuts: DataFrame, most_cuts: int, reach: int) -> DataFrame:
+    """Give each row its own slice, and a copy for every later slice in whose margin it lies. Needs no shuffle."""
+    if ordering.keys:
+        found = rows.join(F.broadcast(cuts), list(ordering.keys), "left")
     else:
-        found = rows.withColumn("_cuts", cuts.scalar())
-    found, passed = found.withColumn("_sought", F.struct(*place)), F.lit(0)
-    for bit in reversed(range(most_cuts.bit_length())):
-        further = passed + 2**bit
-        is_past = F.get("_cuts", further - 1) <= F.col("_sought")
-        found = found.withColumn("_passed", F.when(is_past, further).otherwise(passed))
-        passed = F.col("_passed")
-
-    slices = F.array(F.coalesce(LAST - F.array_size("_cuts") + passed, F.lit(UNCUT)))
-    if versioned:
+        found = rows.withColumns({name: cuts.select(name).scalar() for name in cuts.columns})
+    found = found.withColumn("_sought", F.struct(*ordering.place))
+    found = _count_passed(found, "_own", "_openers", F.lit(0), most_cuts)
+    found = _count_passed(found, "_furthest", "_margins", F.col("_own"), min(reach, most_cuts))
+
+    first_slice = F.coalesce(LAST - F.array_size("_openers"), F.lit(UNCUT))
+    slices = F.sequence(first_slice + F.col("_own"), first_slice + F.col("_furthest"))
+    if ordering.version:
         # The row that opens the next slice may be a newer version of this one. Dropping this one here keeps
         # all versions of a row in one slice, and stops a flood of copies before the shuffle.
-        opener = F.get("_cuts", passed)
-        superseded = opener.isNotNull()
-        for name in place[:-1]:
-            superseded &= opener[name].eqNullSafe(F.col(name))
-        slices = F.when(~superseded, slices)
-    # Exploding also stops filters on the slice from being pushed down, which would copy the whole search.
-    return found.select(*rows.columns, F.explode(slices).alias(SLICE))
+        slices = F.when(~_same_order(F.get("_openers", "_own"), F.col("_sought"), ordering.order), slices)
+    copies = found.select(*rows.columns, F.posexplode(slices).alias("_copy", SLICE))
+    return copies.select(*rows.columns, SLICE, (F.col("_copy") > 0).alias(LENT))
+
+
+def _count_passed(rows: DataFrame, name: str, bounds: str, at_least: Column, at_most_more: int) -> DataFrame:
+    """Add a column that counts, by binary search, the cuts whose bound lies at or before ``_sought``.
+
+    ``bounds`` lists those of the last cuts. A cut without one is always passed.
+    """
+    rows = rows.withColumn(name, at_least)
+    for bit in reversed(range(at_most_more.bit_length())):
+        further = f"{name} + {2**bit}"
+        bound = f"get({bounds}, {further} - 1 - array_size(_openers) + array_size({bounds}))"
+        is_past = f"{further} <= array_size(_openers) AND coalesce({bound} <= _sought, true)"
+        rows = rows.withColumn(name, F.expr(f"if({is_past}, {further}, {name})"))
+    return rows
+
+
+def _same_order(other: Column, row: Column, order: Sequence[str]) -> Column:
+    """Whether there is an ``other`` struct, and it equals ``row`` in the order columns."""
+    same = other.isNotNull()
+    for name in order:
+        same &= other[name].eqNullSafe(row[name])
+    return same

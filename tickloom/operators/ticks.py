@@ -16,24 +16,26 @@ from pyspark.sql import functions as F
 from tickloom.functions.times import DAY, instant, midnight
 from tickloom.functions.validity import is_complete_tick, is_valid_tick, nan_to_null
 from tickloom.operators.series import Series
-from tickloom.schemas import TICK_COLUMNS, TICK_KEY
+from tickloom.schemas import ROW_ADDRESS, TICK_COLUMNS, TICK_KEY
 
 
 def tick_order(ticks: DataFrame) -> list[str]:
-    """Ticks are ordered by time, then by the snapshot that they came in if that is known, then by id."""
-    return [name for name in ("observed_at", "snapshot_id", "id") if name in ticks.columns]
+    """Ticks are ordered by time, then by the snapshot that they came in if that is known, then by id.
+
+    A snapshot that is delivered again repeats its ids. Where the copies are stored then tells them apart, so
+    that even a flood of them can be divided among tasks.
+    """
+    return [name for name in ("observed_at", "snapshot_id", "id", ROW_ADDRESS) if name in ticks.columns]
 
 
 def complete_series(ticks: DataFrame) -> Series:
     """Each asset's complete ticks, in order."""
-    return Series.of(ticks, ["asset"], tick_order(ticks), where=is_complete_tick())
+    return Series(ticks, ["asset"], tick_order(ticks), where=is_complete_tick())
 
 
 def clean_series(ticks: DataFrame) -> Series:
     """Each asset's clean ticks, in time order."""
-    return Series.of(
-        ticks.select(*TICK_COLUMNS), ["asset"], ["observed_at"], where=is_valid_tick(), version="id"
-    )
+    return Series(ticks.select(*TICK_COLUMNS), ["asset"], ["observed_at"], where=is_valid_tick(), version="id")
 
 
 def clean_ticks(ticks: DataFrame) -> DataFrame:

@@ -21,6 +21,15 @@ from tickloom.operators.series import MAX, MIN, Fold, Running, Scope, Series
 MOMENTS = Fold(moments.of_values, moments.of_parts, moments.merge)
 
 
+def _earliest_of_rows(tick: Column, over: moments.Over) -> Column:
+    """Like the minimum of the struct, from aggregates of plain numbers, which are several times faster."""
+    price = over(F.min_by(tick["price_usd"], tick["offset"]))
+    return F.when(price.isNotNull(), F.struct(over(F.min(tick["offset"])).alias("offset"), price.alias("price_usd")))
+
+
+EARLIEST = MIN._replace(of_rows=_earliest_of_rows)
+
+
 def trends_over_time(ticks: DataFrame, span: timedelta = HOUR) -> DataFrame:
     """One row per clean tick, over the asset's clean ticks that are less than ``span`` older than it."""
     # A tick is in the head of its own block and in the tail of the next. At equal offsets the tail sorts
@@ -40,8 +49,9 @@ def trends_over_time(ticks: DataFrame, span: timedelta = HOUR) -> DataFrame:
         totals[half] = Running(MOMENTS, F.when(is_member, price), scope)
         totals[f"{half}_low"] = Running(MIN, F.when(is_member, price), scope)
         totals[f"{half}_high"] = Running(MAX, F.when(is_member, price), scope)
-        totals[f"{half}_start"] = Running(MIN, F.when(is_member, F.struct("offset", "price_usd")), scope)
-    halves = Series.of(placed, ["block", "asset"], ["offset", "in_head"], version="id").running(**totals)
+        member_tick = F.struct(F.when(is_member, F.col("offset")).alias("offset"), "price_usd")
+        totals[f"{half}_start"] = Running(EARLIEST, member_tick, scope)
+    halves = Series(placed, ["block", "asset"], ["offset", "in_head"], version="id").running(**totals)
     is_constant = F.least("head_low", "tail_low") == F.greatest("head_high", "tail_high")
     windows = halves.rows.where(in_head).withColumns(
         {

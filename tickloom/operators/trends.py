@@ -105,7 +105,7 @@ def trends_with_late_ticks(ticks: DataFrame, offered: DataFrame, window_size: in
 
     backfill = materialize(ranked(offered.where(is_valid_tick()), False), "backfill")
     stored = ranked(narrow_to(ticks, materialize(backfill.select("asset").distinct(), "assets")), True)
-    series = Series.of(
+    series = Series(
         stored.unionByName(backfill), ["asset"], ["observed_at"], where=is_valid_tick(), version="precedence"
     )
     windows = rolling_windows(series, window_size, late_ticks=F.count_if(~F.col("precedence.is_stored")))

@@ -18,7 +18,7 @@ def with_copies(ticks: DataFrame) -> DataFrame:
     """
     weight = F.coalesce("copies", F.lit(1)) if "copies" in ticks.columns else F.lit(1)
     aged = ticks.withColumn("_age", F.bitwise_not("id"))
-    versions = Series.of(aged, ["observed_at", "asset"], ["_age"], where=is_valid_tick())
+    versions = Series(aged, ["observed_at", "asset"], ["_age"], where=is_valid_tick())
     counted = versions.running(copies=Running(SUM, weight, Scope.WHOLE), _place=Running(SUM, F.lit(1))).rows
     return counted.withColumn("is_kept", F.col("_place") == 1).drop(SLICE, "_age", "_place")
 

@@ -105,4 +105,4 @@ def _column_names(headings: Sequence[str]) -> list[str]:
 
 
 def _numbered_by_time(rows: DataFrame, time: str) -> DataFrame:
-    return Series.of(rows, [], [time, "id"]).numbered("seq_no").rows.select("seq_no", *rows.columns)
+    return Series(rows, [], [time, "id"]).numbered("seq_no").rows.select("seq_no", *rows.columns)

@@ -26,3 +26,6 @@ TICK_KEY = ("asset", "observed_at")
 INDICATOR_COLUMNS = ("moving_avg_usd", "volatility", "momentum", "trend_label")
 TREND_KEY = ("asset", "window_end", "window_size")
 TREND_COLUMNS = ("id", *TREND_KEY, *INDICATOR_COLUMNS)
+
+# Not stored, but added on reading: a number that tells otherwise equal rows of a table apart.
+ROW_ADDRESS = "row_address"

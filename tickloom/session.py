@@ -41,7 +41,12 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
 
     A local session without that setting gets a temporary folder. On a cluster it must be set.
     """
-    return str(WorkFolder(_scratch_root(spark), purpose))
+    return str(work_folder(spark, purpose))
+
+
+def work_folder(spark: SparkSession, purpose: str) -> WorkFolder:
+    """Like :func:`scratch_folder`, for a folder that will be moved or removed."""
+    return WorkFolder(_scratch_root(spark), purpose)
 
 
 def materialize(rows: DataFrame, purpose: str) -> DataFrame:
@@ -56,7 +61,7 @@ def materialize(rows: DataFrame, purpose: str) -> DataFrame:
 @contextmanager
 def working_copy(rows: DataFrame, purpose: str) -> Iterator[DataFrame]:
     """Like :func:`materialize`, but the copy is removed after use, so an endless job does not fill the disk."""
-    folder = WorkFolder(_scratch_root(rows.sparkSession), purpose)
+    folder = work_folder(rows.sparkSession, purpose)
     try:
         yield _stored_at(rows, str(folder))
     finally:

@@ -60,6 +60,13 @@ class WorkFolder(SharedPath):
         """The label in the name of such a folder."""
         return name.rpartition("@")[0]
 
+    def move_into(self, parent: SharedPath) -> None:
+        """Move the folder under another one, where all of its files appear at once."""
+        system, path = self._resolve()
+        _, target = parent._resolve()
+        if not (system.mkdirs(target) and system.rename(path, target)):
+            raise OSError(f"could not move {self} into {parent}")
+
     def discard(self) -> None:
         """Remove the folder with all that was written to it."""
         system, path = self._resolve()

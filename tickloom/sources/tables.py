@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, DoubleType, StringType, StructField, StructType
 
 from tickloom.functions.times import utc_date
+from tickloom.schemas import ROW_ADDRESS
 from tickloom.sources.files import SharedPath, WorkFolder, parquet_writer
 
 DAY_COLUMN = "day"
@@ -70,10 +71,19 @@ class Table:
         """The stored rows with their ``day``, on which filters skip whole partitions."""
         return self._scan(None).drop(LOAD_COLUMN)
 
+    def read_addressed(self) -> DataFrame:
+        """Like :meth:`read_dated`, with a ``row_address`` that follows from each row's file and place in it."""
+        address = F.xxhash64("_metadata.file_name", "_metadata.row_index") if self.path.exists() else F.lit(0)
+        return self._scan(None).withColumn(ROW_ADDRESS, address).drop(LOAD_COLUMN)
+
     def read_before(self, load_id: str, days: Days | None = None) -> DataFrame:
         """The stored rows without those that an earlier attempt at this load appended."""
         return self._scan(days).where(~F.col(LOAD_COLUMN).eqNullSafe(load_id)).drop(LOAD_COLUMN, DAY_COLUMN)
 
+    def days(self) -> set[date | None]:
+        """The partitions that exist, found without reading any."""
+        return _days_in(self.path)
+
     def days_of(self, rows: DataFrame) -> list[date | None] | None:
         """The partitions that rows belong in, or None if the table is not partitioned."""
         if self.spec.dated_by is None:
@@ -227,7 +237,7 @@ class Table:
 
     def _overwrite(self, rows: DataFrame, days: Days | None) -> int:
         """Overwrite partitions, also emptying those for which there is no new row."""
-        outdated = {day for day in _days_in(self.path) if days is None or day in days}
+        outdated = {day for day in self.days() if days is None or day in days}
         count, written = self._write(rows, "overwrite", track_days=bool(outdated))
         for day in outdated - written:
             self._write_nothing(self.path / _folder_of(day), "overwrite")

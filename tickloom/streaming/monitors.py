@@ -11,12 +11,12 @@ from pyspark.sql import functions as F
 from tickloom.functions.times import HOUR, floor_time, shifted, utc_date
 from tickloom.functions.validity import has_bad_asset, has_bad_price
 from tickloom.operators.quality.outages import OUTAGE_GAP, failed_requests, feed_outages
-from tickloom.operators.selection import narrow_to
 from tickloom.operators.tuning import skew_joinable
 from tickloom.schemas import TICK_KEY
-from tickloom.session import working_copy
-from tickloom.sources.tables import DAY_COLUMN, TableSpec
+from tickloom.session import side_by_side, working_copy
+from tickloom.sources.tables import TableSpec
 from tickloom.sources.warehouse import Warehouse
+from tickloom.streaming.ingest import keys_seen_before
 from tickloom.streaming.runner import SNAPSHOT_FEED, TICK_FEED, StreamingJob
 
 FAULT_COUNTS = ("bad_assets", "bad_prices", "duplicate_keys")
@@ -52,9 +52,22 @@ def outage_monitor(gap: timedelta = OUTAGE_GAP) -> StreamingJob:
 
 def _count_faults(warehouse: Warehouse, batch: DataFrame, load_id: str) -> None:
     seen_keys = warehouse.table(SEEN_KEYS)
-    earlier = narrow_to(seen_keys.read_before(load_id, seen_keys.days_of(batch)), batch.select(*TICK_KEY))
-    seen_keys.append(batch, load_id)
+    additions = _fault_counts(batch, keys_seen_before(seen_keys, batch, load_id))
 
+    def merge(stored: DataFrame) -> DataFrame:
+        hours = stored.unionByName(additions, allowMissingColumns=True).groupBy("hour_start")
+        counts = hours.agg(*(F.sum(name).alias(name) for name in ("ticks", *FAULT_COUNTS)))
+        return counts.withColumn("passed", (F.greatest(*FAULT_COUNTS) == 0) & F.col("hour_start").isNotNull())
+
+    side_by_side(
+        warehouse.spark,
+        lambda: seen_keys.append(batch, load_id),
+        lambda: warehouse.table(HOURLY_FAULTS).rewrite(merge, load_id=load_id),
+    )
+
+
+def _fault_counts(batch: DataFrame, earlier: DataFrame) -> DataFrame:
+    """What each key of the batch adds to the counts of its hour. A key becomes a duplicate only once."""
     is_new = F.col("is_new")
     totals = (
         batch.withColumn("is_new", F.lit(True))
@@ -68,40 +81,31 @@ def _count_faults(warehouse: Warehouse, batch: DataFrame, load_id: str) -> None:
         )
     )
     newly_repeated = (F.col("earlier") < 2) & (F.col("earlier") + F.col("ticks") >= 2)
-    additions = totals.withColumns(
+    return totals.withColumns(
         {"hour_start": floor_time("observed_at", HOUR), "duplicate_keys": newly_repeated.cast("bigint")}
     )
 
-    def merge(stored: DataFrame) -> DataFrame:
-        hours = stored.unionByName(additions, allowMissingColumns=True).groupBy("hour_start")
-        counts = hours.agg(*(F.sum(name).alias(name) for name in ("ticks", *FAULT_COUNTS)))
-        return counts.withColumn("passed", (F.greatest(*FAULT_COUNTS) == 0) & F.col("hour_start").isNotNull())
-
-    warehouse.table(HOURLY_FAULTS).rewrite(merge, load_id=load_id)
-
 
 def _update_outages(warehouse: Warehouse, batch: DataFrame, load_id: str, gap: timedelta) -> None:
     """Regroup the failures of each affected collector, from the first outage that the batch can touch."""
     failures, outages = warehouse.table(FAILED_REQUESTS), warehouse.table(FEED_OUTAGES)
     if outages.has_finished(load_id):
         return
-    arrived = failed_requests(batch)
-    if arrived.isEmpty():
-        return
-    failures.append(arrived, load_id)
 
+    def is_reopened(time: str) -> Column:
+        return (F.col("feed_id") == F.col("reopened_feed")) & (F.col(time) >= F.col("since"))
+
+    arrived = failed_requests(batch)
+    failures.append(arrived.distinct(), load_id)
     with working_copy(_reopened_since(outages.read(), arrived, gap), "outage-feeds") as feeds:
         first_day = feeds.agg(utc_date(F.min("since"))).first()[0]
-
-        def is_reopened(time: str) -> Column:
-            return (F.col("feed_id") == F.col("reopened_feed")) & (F.col(time) >= F.col("since"))
-
-        recent = failures.read_dated().where(F.col(DAY_COLUMN) >= first_day)
-        recent = recent.join(feeds, is_reopened("observed_at"), "left_semi")
-        regrouped = feed_outages(recent, gap)
+        if first_day is None:
+            return
+        days = [day for day in failures.days() if day >= first_day]
+        regrouped = feed_outages(failures.read(days).join(feeds, is_reopened("observed_at"), "left_semi"), gap)
         outages.rewrite(
             lambda stored: stored.join(feeds, is_reopened("started_at"), "left_anti").unionByName(regrouped),
-            failures.days_of(recent),
+            days,
             load_id,
         )
 

@@ -9,17 +9,20 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickloom import schemas
-from tickloom.functions.times import HOUR, MINUTE, floor_time, micros
+from tickloom.functions.times import HOUR, MINUTE, micros
 from tickloom.functions.validity import is_valid_tick
 from tickloom.operators.quality.findings import FRESHNESS_MINUTES, is_stale
 from tickloom.operators.ticks import closing_tick
 from tickloom.session import working_copy
 from tickloom.sources.tables import TableSpec
 from tickloom.sources.warehouse import Warehouse
-from tickloom.streaming.runner import TICK_FEED, StreamingJob
+from tickloom.streaming.runner import TICK_FEED, StreamingJob, batch_number_of
 
 LATEST_PRICES = TableSpec("latest_prices", f"{schemas.TICKS}, ticks_seen bigint")
 
+BATCHES_PER_FOLD = 120  # an hour, at the usual poll interval
+
+# A window has one row from each batch that changed it since the last fold, and the rows add up.
 SLIDING_STATS = TableSpec(
     "sliding_stats",
     "asset string, window_start timestamp, ticks bigint, total_usd double, low_usd double, high_usd double",
@@ -32,11 +35,18 @@ def latest_prices() -> StreamingJob:
     return StreamingJob("latest-prices", TICK_FEED, _store_latest, prepare=_newest_by_asset)
 
 
-def sliding_stats(length: timedelta = HOUR, slide: timedelta = 15 * MINUTE) -> StreamingJob:
-    """Keep the count, mean, low and high of each asset's prices in overlapping windows."""
+def sliding_stats(
+    length: timedelta = HOUR, slide: timedelta = 15 * MINUTE, batches_per_fold: int = BATCHES_PER_FOLD
+) -> StreamingJob:
+    """Keep the count, mean, low and high of each asset's prices in overlapping windows.
+
+    A batch stores what it adds to each window, so it costs the same however late its ticks are. Every
+    ``batches_per_fold`` batches, the days that the batch touches are folded back into one row per window.
+    """
     if length % slide:
         raise ValueError("the length of a window must be a multiple of its slide")
-    return StreamingJob("sliding-stats", TICK_FEED, partial(_add_to_windows, length=length, slide=slide))
+    update = partial(_update_windows, length=length, slide=slide, batches_per_fold=batches_per_fold)
+    return StreamingJob("sliding-stats", TICK_FEED, update)
 
 
 def read_latest_prices(warehouse: Warehouse, as_of: datetime, max_age_minutes: int = FRESHNESS_MINUTES) -> DataFrame:
@@ -48,7 +58,7 @@ def read_latest_prices(warehouse: Warehouse, as_of: datetime, max_age_minutes: i
 def read_sliding_stats(warehouse: Warehouse) -> DataFrame:
     """The statistics of every window, open or closed."""
     mean = (F.col("total_usd") / F.col("ticks")).alias("mean_usd")
-    stats = warehouse.table(SLIDING_STATS).read()
+    stats = _add_up_windows(warehouse.table(SLIDING_STATS).read())
     return stats.select("asset", "window_start", "ticks", mean, "low_usd", "high_usd")
 
 
@@ -64,28 +74,28 @@ def _store_latest(warehouse: Warehouse, changed: DataFrame, load_id: str) -> Non
         warehouse.table(LATEST_PRICES).upsert(rows, ["asset"], load_id)
 
 
-def _add_to_windows(
-    warehouse: Warehouse, batch: DataFrame, load_id: str, length: timedelta, slide: timedelta
+def _update_windows(
+    warehouse: Warehouse, batch: DataFrame, load_id: str, length: timedelta, slide: timedelta, batches_per_fold: int
 ) -> None:
-    """Sum the batch up per slide, and only then copy it into the overlapping windows."""
-    table, price = warehouse.table(SLIDING_STATS), F.col("price_usd")
-    valid = batch.where(is_valid_tick()).withColumn("step", floor_time("observed_at", slide))
-    window = F.window("step", f"{micros(length)} microseconds", f"{micros(slide)} microseconds")
-    steps = valid.groupBy("asset", "step").agg(
-        F.count("*").alias("ticks"),
-        F.sum(price).alias("total_usd"),
-        F.min(price).alias("low_usd"),
-        F.max(price).alias("high_usd"),
+    table, additions = warehouse.table(SLIDING_STATS), _additions_to_windows(batch, length, slide)
+    if (batch_number_of(load_id) + 1) % batches_per_fold:
+        table.append(_add_up_windows(additions), load_id)
+    else:
+        table.rewrite(lambda stored: _add_up_windows(stored.unionByName(additions)), table.days_of(additions), load_id)
+
+
+def _additions_to_windows(ticks: DataFrame, length: timedelta, slide: timedelta) -> DataFrame:
+    """Each valid tick as a summary of itself, once for every window that holds it."""
+    window = F.window("observed_at", f"{micros(length)} microseconds", f"{micros(slide)} microseconds")
+    prices = (F.col("price_usd").alias(name) for name in ("total_usd", "low_usd", "high_usd"))
+    valid = ticks.where(is_valid_tick())
+    return valid.select("asset", window["start"].alias("window_start"), F.lit(1).alias("ticks"), *prices)
+
+
+def _add_up_windows(summaries: DataFrame) -> DataFrame:
+    return summaries.groupBy("asset", "window_start").agg(
+        F.sum("ticks").alias("ticks"),
+        F.sum("total_usd").alias("total_usd"),
+        F.min("low_usd").alias("low_usd"),
+        F.max("high_usd").alias("high_usd"),
     )
-    additions = steps.withColumn("window_start", window["start"]).drop("step")
-
-    def merge(stored: DataFrame) -> DataFrame:
-        windows = stored.unionByName(additions).groupBy("asset", "window_start")
-        return windows.agg(
-            F.sum("ticks").alias("ticks"),
-            F.sum("total_usd").alias("total_usd"),
-            F.min("low_usd").alias("low_usd"),
-            F.max("high_usd").alias("high_usd"),
-        )
-
-    table.rewrite(merge, table.days_of(valid.select(window["start"].alias("window_start"))), load_id)

@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
+from functools import partial
 from itertools import pairwise
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickloom.session import scratch_folder
+from tickloom.session import side_by_side, work_folder
 from tickloom.sources.warehouse import Warehouse
 from tickloom.streaming.runner import StreamingJob
 
@@ -16,12 +17,17 @@ DELIVERIES = 3
 
 def replay(job: StreamingJob, warehouse: Warehouse, history: DataFrame, deliveries: int = DELIVERIES) -> None:
     """Land all rows in order of arrival, in several deliveries. The job stops and restarts between them."""
-    arrival = F.col(job.feed.arrival)
+    spark, arrival = warehouse.spark, F.col(job.feed.arrival)
     first, last = history.agg(F.min(arrival), F.max(arrival)).first()
     if first is None:
         return
-    folder = scratch_folder(warehouse.spark, "landing")
     starts = sorted({first + (last + 1 - first) * part // deliveries for part in range(deliveries + 1)})
-    for start, next_start in pairwise(starts):
-        job.feed.land(history.where(arrival.between(start, next_start - 1)), folder)
-        job.drain(warehouse, folder)
+    parts = {
+        work_folder(spark, "delivery"): history.where(arrival.between(start, next_start - 1))
+        for start, next_start in pairwise(starts)
+    }
+    side_by_side(spark, *(partial(job.feed.land, rows, str(delivery)) for delivery, rows in parts.items()))
+    landing = work_folder(spark, "landing")
+    for delivery in parts:
+        delivery.move_into(landing)
+        job.drain(warehouse, str(landing))

@@ -5,7 +5,7 @@ from __future__ import annotations
 from datetime import date
 from functools import partial
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tickloom import schemas
@@ -76,8 +76,9 @@ def _refresh_trends(warehouse: Warehouse, batch: DataFrame, load_id: str, window
         lambda: day_ends.rewrite(lambda ends: last_ticks(ends.unionByName(arrived), reach, per_day), touched, load_id),
     )
 
-    ends = day_ends.read_dated()
-    days = sorted({*touched, *_days_in_reach(arrived, ends, reach)})
+    ends, days = day_ends.read_dated(), sorted(touched)
+    if any(day > days[0] for day in day_ends.days() - {*touched}):
+        days = sorted({*touched, *_days_in_reach(arrived, ends, reach)})
     lead_in = ends.where((F.col(DAY_COLUMN) < days[-1]) & ~F.col(DAY_COLUMN).isin(days)).select(*TICK_COLUMNS)
     trends = compute_trends(warehouse.ticks.read(days).select(*TICK_COLUMNS).unionByName(lead_in), window_size)
     replace_trends(warehouse, trends.where(utc_date("window_end").isin(days)), window_size, days, load_id)
@@ -122,25 +123,38 @@ def _raise_alerts(warehouse: Warehouse, batch: DataFrame, load_id: str, window_s
     if windows.has_finished(load_id):
         return
     series = _advancing_ticks(windows.read(), batch)
-    labels = series.look_back(
-        window_size,
-        {"first_usd": F.lag("price_usd", window_size - 1).over(series.window)},
-        {"momentum": pct_change(F.col("first_usd"), F.col("price_usd"))},
-        {"trend_label": trend_label(F.col("momentum"))},
-        previous_label=F.lag("trend_label").over(series.window),
-        ends_slice=F.lead("id", window_size).over(series.window).isNull(),
-    ).rows
-    is_change = F.col("trend_label") != F.col("previous_label")
-    with working_copy(labels.where(is_change | F.col("ends_slice")), "alert-ticks") as ticks:
-        warehouse.table(TREND_ALERTS).append(ticks.where(is_change), load_id)
+    edges = {
+        "opens_slice": F.lag("id", window_size).over(series.window).isNull(),
+        "ends_slice": F.lead("id", window_size).over(series.window).isNull(),
+    }
+    labelled = _with_label_changes(series.rows.withColumns(edges), series.window, window_size)
+    is_change, at_edge = F.col("trend_label") != F.col("previous_label"), F.col("opens_slice") | F.col("ends_slice")
+    with working_copy(labelled.where(is_change | at_edge), "alert-ticks") as ticks:
+        alerts = ticks.where(is_change)
+        if series.is_cut:
+            # The first ticks of a slice follow the last ones of earlier slices, and only those few are sorted.
+            by_asset = Window.partitionBy("asset").orderBy("observed_at")
+            joined_up = _with_label_changes(ticks.where(at_edge), by_asset, window_size)
+            alerts = alerts.unionByName(joined_up.where(F.col("opens_slice") & is_change))
+        warehouse.table(TREND_ALERTS).append(alerts, load_id)
         windows.rewrite(lambda _: last_ticks(ticks.where(F.col("ends_slice")), window_size), load_id=load_id)
 
 
+def _with_label_changes(ticks: DataFrame, window: WindowSpec, window_size: int) -> DataFrame:
+    """Add ``momentum``, ``trend_label`` and ``previous_label``, each null where the window has too few ticks."""
+    return (
+        ticks.withColumn("first_usd", F.lag("price_usd", window_size - 1).over(window))
+        .withColumn("momentum", pct_change(F.col("first_usd"), F.col("price_usd")))
+        .withColumn("trend_label", trend_label(F.col("momentum")))
+        .withColumn("previous_label", F.lag("trend_label").over(window))
+    )
+
+
 def _advancing_ticks(earlier: DataFrame, batch: DataFrame) -> Series:
     """The valid rows that are strictly newer than every valid row of their asset that arrived before them."""
     rows = earlier.withColumn("is_new", F.lit(False)).unionByName(batch.withColumn("is_new", F.lit(True)))
     # Of equal times, the one that arrived first is the greatest.
     claim = F.struct("observed_at", (~F.col("is_new")).alias("is_old"), F.bitwise_not("id").alias("earliness"))
-    arrivals = Series.of(rows, ["asset"], ["is_new", "id"], where=is_valid_tick())
+    arrivals = Series(rows, ["asset"], ["is_new", "id"], where=is_valid_tick())
     led = arrivals.running(leader=Running(MAX, claim))
     return led.transform(lambda rows: rows.where(F.col("leader") == claim).drop("leader"))
