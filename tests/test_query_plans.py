@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+import re
+
 import pytest
 
 from tests.builders import DAY_MINUTES, at, ticks_of
 from tickloom.operators import selection
+from tickloom.operators.slicing import Ordering, cut_into_slices
 from tickloom.operators.ticks import ticks_between
 from tickloom.plans.catalog import ready_made_runs
 
@@ -51,6 +54,15 @@ def test_looking_back_across_slices_takes_one_scan_and_one_shuffle(plan_of, set_
     assert plan.count("FileScan") == plan.count("Exchange hashpartitioning") == 1
 
 
+def test_the_search_among_very_many_slices_is_small_enough_for_the_jvm_to_compile(spark, set_slices, capsys):
+    set_slices(65_536)
+    ticks = spark.range(60_000).selectExpr("id", "string(id div 50000) asset", "timestamp_micros(id) observed_at")
+    labelled = cut_into_slices(ticks, Ordering(("asset",), ("observed_at",), "id"), reach=1).rows
+    assert len(labelled.toArrow()) == 2 * 60_000 - 2
+    labelled.explain("codegen")
+    assert 0 < max(map(int, re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out))) < 8_000
+
+
 @pytest.mark.parametrize("name", ["cross_rates", "price_history", "freshness_history", "dq_gate", "benchmark_beta"])
 def test_no_plan_pairs_every_row_with_every_other(plan_of, name):
     plan = plan_of(name)

@@ -7,24 +7,24 @@ rows, and those from shorter ones still, so the cost grows with the logarithm of
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import Column, WindowSpec
 from pyspark.sql import functions as F
 
-from tickloom.functions import moments
-
-LONGEST_SHORT_WINDOW = 9
 SHORTEST_PART, PART_RATIO = 5, 4
+LONGEST_SHORT_WINDOW = 2 * SHORTEST_PART - 1
 
 Step = dict[str, Column]
 
 
-class _Summary(NamedTuple):
-    mean: Column
-    variance: Column
-    first: Column
+class _Stretch(NamedTuple):
+    """Consecutive prices, described by three SQL expressions."""
+
+    count: str
+    mean: str
+    variance: str
 
 
 def window_column(size: int) -> str:
@@ -35,88 +35,94 @@ def window_column(size: int) -> str:
 def window_steps(window: WindowSpec, sizes: Iterable[int], *, partial: bool = False) -> list[Step]:
     """Steps for ``Series.look_back`` that add one struct per size.
 
-    It holds ``window_size``, ``moving_avg_usd``, ``volatility`` and ``first_usd``. The first price is null
+    It holds ``window_size``, ``moving_avg_usd``, ``volatility`` and ``first_usd``. The last three are null
     where the window is not full, unless ``partial`` is set.
     """
-    steps: list[Step] = []
+    windows = _Windows(window)
     structs: Step = {}
     for size in sizes:
-        if size <= LONGEST_SHORT_WINDOW:
-            summary = _from_prices(window, size, steps, partial=partial)
-        elif partial:
-            frame = window.rowsBetween(1 - size, 0)
-            summary = _Summary(*(aggregate("price_usd").over(frame) for aggregate in (F.avg, F.var_pop, F.first)))
-        else:
-            summary = _from_parts(window, size, steps)
-        structs[window_column(size)] = F.struct(
-            F.lit(size).alias("window_size"),
-            summary.mean.alias("moving_avg_usd"),
-            F.sqrt(summary.variance).alias("volatility"),
-            summary.first.alias("first_usd"),
+        stretch, first = windows.up_to(size) if partial else windows.full(size)
+        structs[window_column(size)] = F.expr(
+            f"struct({size} AS window_size, {stretch.mean} AS moving_avg_usd, "
+            f"sqrt({stretch.variance}) AS volatility, {first} AS first_usd)"
         )
-    return [*steps, structs]
-
-
-def _from_prices(window: WindowSpec, size: int, steps: list[Step], *, partial: bool = False) -> _Summary:
-    """Summarise a short window. The variance uses distances from the last price, so equal prices give exactly 0."""
-    last = F.col("price_usd")
-    lags = {f"_price_{back}": F.lag(last, back).over(window) for back in range(size - 1, 0, -1)}
-    before = _named(steps, lags)
-
-    def total(values: Iterable[Column]) -> Column:
-        return sum((F.coalesce(value, F.lit(0.0)) if partial else value for value in values), F.lit(0.0))
-
-    count = total(price.isNotNull().cast("double") for price in before) + 1 if partial else size
-    shifts = [price - last for price in before]
-    mean_shift, mean_square = total(shifts) / count, total(shift * shift for shift in shifts) / count
-    first = F.coalesce(*before, last) if partial else [*before, last][0]
-    return _Summary((total(before) + last) / count, F.abs(mean_square - mean_shift * mean_shift), first)
-
-
-def _from_parts(window: WindowSpec, size: int, steps: list[Step]) -> _Summary:
-    """Summarise a long window by pooling the shorter ones that tile it."""
-    sizes = _part_sizes(size)
-    means: Step = {}
-    variances: Step = {}
-    for at, part in enumerate(sizes):
-        back = sum(sizes[:at])
-        mean, variance = _part(window, part, steps)
-        means[f"_mean_{part}_{back}"] = F.lag(mean, back).over(window)
-        variances[f"_variance_{part}_{back}"] = F.lag(variance, back).over(window)
-    first = {f"_price_{size - 1}": F.lag("price_usd", size - 1).over(window)}
-    *_, first_price = _named(steps, means | variances | first)
-    parts = [
-        moments.as_struct(F.lit(part), F.col(mean), F.col(variance))
-        for part, mean, variance in zip(sizes, means, variances, strict=True)
-    ]
-    pooled = moments.pool(parts, sizes)
-    return _Summary(pooled["mean"], pooled["variance"], first_price)
-
-
-def _part(window: WindowSpec, size: int, steps: list[Step]) -> list[Column]:
-    """Columns with the mean and the variance of the last ``size`` prices."""
-    mean, variance = f"_mean_{size}", f"_variance_{size}"
-    if not any(mean in step for step in steps):
-        summary = (_from_prices if size <= LONGEST_SHORT_WINDOW else _from_parts)(window, size, steps)
-        steps.append({mean: summary.mean, variance: summary.variance})
-        # The mean of equal prices must be exactly that price, or pooling would find a spread between parts.
-        steps.append({mean: F.when(F.col(variance) == 0, F.col("price_usd")).otherwise(F.col(mean))})
-    return [F.col(mean), F.col(variance)]
-
-
-def _named(steps: list[Step], columns: Step) -> list[Column]:
-    """Refer to columns by name, adding a step for those that no earlier step computes."""
-    known = {name for step in steps for name in step}
-    if missing := {name: column for name, column in columns.items() if name not in known}:
-        steps.append(missing)
-    return [F.col(name) for name in columns]
+    return [*windows.steps, structs]
+
+
+class _Windows:
+    """Describes windows that end at the current row, and gathers the ``steps`` that those descriptions refer to."""
+
+    def __init__(self, window: WindowSpec) -> None:
+        self.window = window
+        self.steps: list[Step] = []
+
+    def full(self, size: int) -> tuple[_Stretch, str]:
+        """The last ``size`` prices, and the first of them."""
+        sizes = _part_sizes(size)
+        wanted = [("price_usd", size - 1)]
+        for at, part in enumerate(sizes):
+            wanted += [(name, sum(sizes[:at])) for name in self._stored(part)]
+        first, *found = self._earlier(wanted)
+        parts = map(_Stretch, map(str, sizes), found[::2], found[1::2])
+        return _pooled([*parts][::-1]), first
+
+    def up_to(self, size: int) -> tuple[_Stretch, str]:
+        """As many of the last ``size`` prices as there are, and the first of them."""
+        if size <= LONGEST_SHORT_WINDOW:
+            prices = self._earlier([("price_usd", back) for back in reversed(range(size))])
+            parts = [_Stretch(f"nvl2({price}, 1, 0)", f"nvl({price}, price_usd)", "0") for price in prices]
+            return _pooled(parts), f"coalesce({', '.join(prices)})"
+        frame = self.window.rowsBetween(1 - size, 0)
+        aggregates = {f"_avg_{size}": F.avg, f"_var_pop_{size}": F.var_pop, f"_first_{size}": F.first}
+        self.steps.append({name: aggregate("price_usd").over(frame) for name, aggregate in aggregates.items()})
+        mean, variance, first = aggregates
+        return _Stretch(str(size), mean, variance), first
+
+    def _stored(self, size: int) -> tuple[str, str | None]:
+        """The columns that hold the mean and the variance of the last ``size`` prices. One price has no variance."""
+        if size == 1:
+            return "price_usd", None
+        mean, variance = f"_mean_{size}", f"_variance_{size}"
+        if not self._has(mean):
+            stretch, _ = self.full(size)
+            self.steps.append({variance: F.expr(stretch.variance)})
+            # The mean of equal prices must be exactly that price, or pooling would find a spread between parts.
+            self.steps.append({mean: F.expr(f"if({variance} = 0, price_usd, {stretch.mean})")})
+        return mean, variance
+
+    def _earlier(self, wanted: Sequence[tuple[str | None, int]]) -> list[str]:
+        """The values that columns had so many rows back, all fetched in one step. No column stands for 0."""
+        names, step = [], {}
+        for column, back in wanted:
+            names.append(f"_{column}_back_{back}" if column and back else column or "0")
+            if column and back and not self._has(names[-1]):
+                step[names[-1]] = F.lag(column, back).over(self.window)
+        self.steps.append(step)
+        return names
+
+    def _has(self, column: str) -> bool:
+        return any(column in step for step in self.steps)
+
+
+def _pooled(parts: Sequence[_Stretch]) -> _Stretch:
+    """Join stretches. The variance uses distances from the row's own price, so equal prices give exactly 0."""
+    count = " + ".join(part.count for part in parts)
+
+    def average(term: str) -> str:
+        weighted = (f"{part.count} * ({term.format(**part._asdict())})" for part in parts)
+        return f"(({' + '.join(weighted)}) / ({count}))"
+
+    shift = average("{mean} - price_usd")
+    square = average("{variance} + ({mean} - price_usd) * ({mean} - price_usd)")
+    return _Stretch(count, average("{mean}"), f"abs({square} - {shift} * {shift})")
 
 
 def _part_sizes(size: int) -> list[int]:
     """Split a size into at least two parts of 1, 5, 20, 80 and so on ticks, the longest first."""
-    ladder = [1, SHORTEST_PART]
-    while 2 * PART_RATIO * ladder[-1] <= size:
-        ladder.append(PART_RATIO * ladder[-1])
+    ladder, rung = [1], SHORTEST_PART
+    while 2 * rung <= size:
+        ladder.append(rung)
+        rung *= PART_RATIO
     parts = []
     for part in reversed(ladder):
         parts += [part] * ((size - sum(parts)) // part)

@@ -60,6 +60,14 @@ class Sliced(NamedTuple):
     slices: DataFrame | None
 
 
+class _Cuts(NamedTuple):
+    """One row per cut series, the most cuts that any has, and the most slices that any row can be lent to."""
+
+    rows: DataFrame
+    most: int
+    most_borrowers: int
+
+
 def cut_into_slices(rows: DataFrame, ordering: Ordering, *, where: Column | None = None, reach: int = 0) -> Sliced:
     """Label the rows that pass ``where`` with their slice. This counts and samples ``rows`` at once.
 
@@ -70,17 +78,25 @@ def cut_into_slices(rows: DataFrame, ordering: Ordering, *, where: Column | None
         rows = rows.where(where)
     samples_per_slice = max(MIN_SAMPLES_PER_SLICE, MARGINS_PER_SLICE * reach)
     slice_count = max(1, min(_wanted_slices(rows.sparkSession, total), MAX_SAMPLES // samples_per_slice))
-    cuts, most_cuts = None, 0
-    if slice_count > 1 or not keys:
-        slice_rows = max(1, math.ceil(total / slice_count))
-        sample_one_in = max(1, slice_rows // samples_per_slice)
-        sample = rows.select(*keys, *ordering.place).sample(1 / sample_one_in, seed=0)
-        cuts, most_cuts = _fetched(_cuts_in_sample(sample, ordering, slice_rows // sample_one_in, reach))
-    if keys and not most_cuts:
-        return Sliced(rows.withColumns({SLICE: F.lit(UNCUT), LENT: F.lit(False)}), None)
-    numbers = F.sequence(LAST - F.size("_openers"), F.lit(LAST))
-    slices = cuts.select(*keys, (F.size("_openers") + 1).alias("_slice_count"), F.explode(numbers).alias(SLICE))
-    return Sliced(_assign_slices(rows, ordering, cuts, most_cuts, reach), slices)
+    if keys and slice_count == 1:
+        return _uncut(rows)
+
+    slice_rows = max(1, math.ceil(total / slice_count))
+    sample_one_in = max(1, slice_rows // samples_per_slice)
+    sample = rows.select(*keys, *ordering.place).sample(1 / sample_one_in, seed=0)
+    cuts = _fetched(_cuts_in_sample(sample, ordering, slice_rows // sample_one_in, reach), reach)
+    if keys and not cuts.most:
+        return _uncut(rows)
+    slices = cuts.rows.select(
+        *keys,
+        F.expr("size(_openers) + 1 AS _slice_count"),
+        F.expr(f"explode(sequence({LAST} - size(_openers), {LAST})) AS {SLICE}"),
+    )
+    return Sliced(_assign_slices(rows, ordering, cuts), slices)
+
+
+def _uncut(rows: DataFrame) -> Sliced:
+    return Sliced(rows.selectExpr("*", f"{UNCUT} AS {SLICE}", f"false AS {LENT}"), None)
 
 
 def _wanted_slices(spark: SparkSession, total_rows: int) -> int:
@@ -98,74 +114,72 @@ def _cuts_in_sample(sample: DataFrame, ordering: Ordering, samples_per_slice: in
     """Per long series, the sampled rows that open a new slice, and those at which their margins begin.
 
     The first cuts may have too few samples before them. Their margins begin with the series, and are not listed.
+    ``_closest`` is the least number of samples, not counting superseded ones, from one cut to the next.
     """
-
-    def if_newest(row: Column, rank: Column) -> Column:
-        is_newest = ~_same_order(F.get("_sample", rank + 1), row, ordering.order)
-        return F.when(is_newest, F.struct(row.alias("row"), F.floor(rank / samples_per_slice).alias("share")))
-
-    def if_opener(newest: Column, rank: Column) -> Column:
-        opens = newest["share"] > F.coalesce(F.get("_newest", rank - 1)["share"], F.lit(0))
-        margin = F.get("_newest", rank - reach)["row"]
-        return F.when(opens, F.struct(newest["row"].alias("opener"), margin.alias("margin")))
+    is_superseded = _same_order("get(_sample, n + 1)", "sampled", ordering.order)
+    newest = f"""array_compact(transform(_sample, (sampled, n) ->
+        if({is_superseded}, NULL, named_struct('row', sampled, 'share', n div {samples_per_slice}))))"""
+    cuts = f"""array_compact(transform(_newest, (newest, n) ->
+        if(newest.share = nvl(get(_newest, n - 1).share, 0), NULL,
+            named_struct('opener', newest.row, 'margin', get(_newest, n - {reach}).row, 'rank', n))))"""
 
     in_order = F.sort_array(F.collect_list(F.struct(*ordering.place)))
     sampled = sample.groupBy(*ordering.keys).agg(in_order.alias("_sample"))
     if ordering.keys:
-        sampled = sampled.where(F.size("_sample") > samples_per_slice)
-    newest = sampled.withColumn("_newest", F.array_compact(F.transform("_sample", if_newest)))
-    cuts = newest.withColumn("_cuts", F.array_compact(F.transform("_newest", if_opener)))
-    margins = F.array_compact("_cuts.margin")
-    return cuts.select(*ordering.keys, F.col("_cuts.opener").alias("_openers"), margins.alias("_margins"))
-
-
-def _fetched(cuts: DataFrame) -> tuple[DataFrame, int]:
-    """Fix the cuts, so that every branch of the plan and every retried task sees the same ones.
-
-    Also returns the most cuts that any series has.
-    """
+        sampled = sampled.where(f"size(_sample) > {samples_per_slice}")
+    return (
+        sampled.withColumn("_newest", F.expr(newest))
+        .withColumn("_cuts", F.expr(cuts))
+        .select(
+            *ordering.keys,
+            F.expr("_cuts.opener AS _openers"),
+            F.expr("array_compact(_cuts.margin) AS _margins"),
+            F.expr("array_min(transform(_cuts, (cut, n) -> cut.rank - get(_cuts, n - 1).rank)) AS _closest"),
+        )
+    )
+
+
+def _fetched(cuts: DataFrame, reach: int) -> _Cuts:
+    """Fix the cuts, so that every branch of the plan and every retried task sees the same ones."""
     fetched = cuts.toArrow()
-    most_cuts = pc.max(pc.list_value_length(fetched["_openers"])).as_py() or 0
-    return cuts.sparkSession.createDataFrame(fetched, cuts.schema), most_cuts
+    most = pc.max(pc.list_value_length(fetched["_openers"])).as_py() or 0
+    most_borrowers = min(most, math.ceil(reach / (pc.min(fetched["_closest"]).as_py() or 1)))
+    fixed = cuts.sparkSession.createDataFrame(fetched, cuts.schema) if len(fetched) else cuts.limit(0)
+    return _Cuts(fixed, most, most_borrowers)
 
 
-def _assign_slices(rows: DataFrame, ordering: Ordering, cuts: DataFrame, most_cuts: int, reach: int) -> DataFrame:
+def _assign_slices(rows: DataFrame, ordering: Ordering, cuts: _Cuts) -> DataFrame:
     """Give each row its own slice, and a copy for every later slice in whose margin it lies. Needs no shuffle."""
     if ordering.keys:
-        found = rows.join(F.broadcast(cuts), list(ordering.keys), "left")
+        found = rows.join(F.broadcast(cuts.rows), list(ordering.keys), "left")
     else:
-        found = rows.withColumns({name: cuts.select(name).scalar() for name in cuts.columns})
+        found = rows.withColumn("_cuts", cuts.rows.select(F.struct("*")).scalar()).select("*", "_cuts.*")
+    unlisted = "nvl(array_size(_openers) - array_size(_margins), 0)"
     found = found.withColumn("_sought", F.struct(*ordering.place))
-    found = _count_passed(found, "_own", "_openers", F.lit(0), most_cuts)
-    found = _count_passed(found, "_furthest", "_margins", F.col("_own"), min(reach, most_cuts))
+    found = _count_passed(found, "_own", "_openers", "0", cuts.most)
+    found = _count_passed(found, "_entered", "_margins", f"greatest(_own - {unlisted}, 0)", cuts.most_borrowers)
 
-    first_slice = F.coalesce(LAST - F.array_size("_openers"), F.lit(UNCUT))
-    slices = F.sequence(first_slice + F.col("_own"), first_slice + F.col("_furthest"))
+    copies = f"1 + {unlisted} + _entered - _own" if cuts.most_borrowers else "1"
     if ordering.version:
         # The row that opens the next slice may be a newer version of this one. Dropping this one here keeps
         # all versions of a row in one slice, and stops a flood of copies before the shuffle.
-        slices = F.when(~_same_order(F.get("_openers", "_own"), F.col("_sought"), ordering.order), slices)
-    copies = found.select(*rows.columns, F.posexplode(slices).alias("_copy", SLICE))
-    return copies.select(*rows.columns, SLICE, (F.col("_copy") > 0).alias(LENT))
+        copies = f"if({_same_order('get(_openers, _own)', '_sought', ordering.order)}, 0, {copies})"
+    own_slice = f"nvl({LAST} - array_size(_openers) + _own, {UNCUT})"
+    copied = found.select(*rows.columns, F.expr(f"posexplode(array_repeat({own_slice}, {copies})) AS (_copy, _own)"))
+    return copied.select(*rows.columns, F.expr(f"_own + _copy AS {SLICE}"), F.expr(f"_copy > 0 AS {LENT}"))
 
 
-def _count_passed(rows: DataFrame, name: str, bounds: str, at_least: Column, at_most_more: int) -> DataFrame:
-    """Add a column that counts, by binary search, the cuts whose bound lies at or before ``_sought``.
+def _count_passed(rows: DataFrame, name: str, bounds: str, at_least: str, at_most_more: int) -> DataFrame:
+    """Add a column that counts, by binary search, the sorted ``bounds`` that lie at or before ``_sought``.
 
-    ``bounds`` lists those of the last cuts. A cut without one is always passed.
+    Keep each step small: all of them end up in one generated method, and the JVM does not compile huge ones.
     """
-    rows = rows.withColumn(name, at_least)
-    for bit in reversed(range(at_most_more.bit_length())):
-        further = f"{name} + {2**bit}"
-        bound = f"get({bounds}, {further} - 1 - array_size(_openers) + array_size({bounds}))"
-        is_past = f"{further} <= array_size(_openers) AND coalesce({bound} <= _sought, true)"
-        rows = rows.withColumn(name, F.expr(f"if({is_past}, {further}, {name})"))
+    rows = rows.withColumn(name, F.expr(at_least))
+    for step in (2**bit for bit in reversed(range(at_most_more.bit_length()))):
+        rows = rows.withColumn(name, F.expr(f"{name} + if(get({bounds}, {name} + {step - 1}) <= _sought, {step}, 0)"))
     return rows
 
 
-def _same_order(other: Column, row: Column, order: Sequence[str]) -> Column:
-    """Whether there is an ``other`` struct, and it equals ``row`` in the order columns."""
-    same = other.isNotNull()
-    for name in order:
-        same &= other[name].eqNullSafe(row[name])
-    return same
+def _same_order(other: str, row: str, order: Sequence[str]) -> str:
+    """SQL for whether there is an ``other`` struct, and it equals ``row`` in the order columns."""
+    return " AND ".join([f"{other} IS NOT NULL", *(f"{other}.`{name}` <=> {row}.`{name}`" for name in order)])
