@@ -152,6 +152,10 @@ def _snapshots(random: Random) -> list[tuple]:
         minute = number // 2 * 2.5 - _sometimes(random, 0, [5, 150], 0.2)
         row = (number, random.choice([1, 1, 2]), number // 3, number % 3 + 1, at(minute), asked, "usd", status, body)
         rows += [row] * _sometimes(random, 1, [2, 7], 0.1)
+    for number in range(300, 400):
+        currency = ("usd", "usd", "eur", "USD")[number % 4]
+        prices = {"zorvane": {currency: number % 7 / 4}, f"{currency}-only": {currency: 1}}
+        rows.append((number, 3 + number % 3, number, 1, at(number - 300), [*prices], currency, 200, json.dumps(prices)))
     return rows
 
 

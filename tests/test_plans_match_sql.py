@@ -12,6 +12,7 @@ from tests.compare import assert_same_rows, run_sql
 from tickloom.plans.catalog import ready_made_runs
 
 RUNS = ready_made_runs()
+PLACEHOLDER_ROWS = {"daily_report_pages": 1}  # a page that says there is nothing to show
 
 
 def statement_of(name: str) -> str | None:
@@ -46,4 +47,4 @@ def test_run_matches_its_statement(request, results, name, dataset):
 @pytest.mark.parametrize("name", [name for name in RUNS if not statement_of(name)])
 @pytest.mark.parametrize("dataset", ["empty_dataset"])
 def test_run_without_a_statement_gives_nothing_for_empty_tables(results, name, dataset):
-    assert len(results[name, dataset].result()) == 0
+    assert len(results[name, dataset].result()) == PLACEHOLDER_ROWS.get(name, 0)

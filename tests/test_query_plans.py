@@ -69,6 +69,10 @@ def test_no_plan_pairs_every_row_with_every_other(plan_of, name):
     assert "CartesianProduct" not in plan and "NestedLoopJoin" not in plan
 
 
+def test_numbering_a_whole_table_shuffles_its_rows_once(plan_of):
+    assert re.search(r"Window .*\n.*Sort .*\n.*Exchange shufflepartitionidpassthrough", plan_of("price_history"))
+
+
 def test_a_body_is_parsed_in_one_place_only(plan_of):
     assert sum("from_json" in operator for operator in plan_of("quote_flatten").splitlines()) == 1
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import html
+import re
 from pathlib import Path
 
 import pytest
@@ -9,7 +11,10 @@ import pytest
 from tests.builders import DAY_MINUTES, at, log_of, rows_of, snapshots_of, ticks_of, trends_of, values_of
 from tickloom.jobs import daily_run, publish
 from tickloom.operators import views
+from tickloom.operators.report_pages import report_pages
 from tickloom.operators.selection import select_assets
+from tickloom.plans import reporting
+from tickloom.sources.datasets import Dataset
 from tickloom.sources.landing import land_snapshots
 from tickloom.sources.tables import Table
 
@@ -57,6 +62,42 @@ def test_a_rerun_replaces_its_date_and_keeps_the_others(spark, warehouse, tables
     assert rows_of(stored) == [(at(0).date(), at(0), None, 2), (second_day.date(), second_day, "No data available.", 2)]
 
 
+def cells_of(page: str) -> list[tuple[str, ...]]:
+    rows = (re.findall("<td>([^<>]*)</td>", row) for row in page.split("<tr"))
+    return [tuple(map(html.unescape, cells)) for cells in rows if cells]
+
+
+def test_pages_hold_every_row_of_the_report_once_and_in_order(spark, odd_dataset, tmp_path):
+    report = publish.publish_report(Dataset(spark, odd_dataset).as_warehouse, str(tmp_path), at(0))
+    checks = rows_of(report.where("report_section = 'checks'"), "check_name", "source_id", "status", "details")
+    trends = rows_of(report.where("report_section = 'trends'"), "asset", "source_id", "trend_label", "window_end")
+    pages = rows_of(report_pages(report, rows_per_page=4), "page_no", "page_count", "html")
+
+    assert [page[:2] for page in pages] == [(number + 1, len(pages)) for number in range(len(pages))]
+    assert {len(cells_of(page)) for *_, page in pages[:-1]} == {4}
+    shown = [cells for *_, page in pages for cells in cells_of(page)]
+    assert [cells[:3] for cells in shown[: len(checks)]] == [(n, status, text or "") for n, _, status, text in checks]
+    expected = [(asset, label or "", time.isoformat(timespec="microseconds")) for asset, _, label, time in trends]
+    assert [(cells[0], *cells[4:]) for cells in shown[len(checks) :]] == expected
+
+
+def test_pages_escape_markup_mark_statuses_and_say_when_a_section_is_empty(spark, warehouse, tmp_path):
+    # The check's name is made up to look like an attack.
+    log = log_of(spark, [("<script>&amp;%s", "pass", 0), ("other", "PASS", 0)])
+    report = publish.publish_report({**warehouse.read_all(), "dq_check_results": log}, str(tmp_path), at(0))
+    for _ in range(2):
+        (page,) = values_of(publish.publish_pages(report, str(tmp_path)), "html")
+    assert [cells[0] for cells in cells_of(page)] == ["<script>&amp;%s", "other", "No data available."]
+    assert re.findall('<tr class="(.*?)"', page) == ["pass", "fail"]
+    assert "Daily report 2024-01-24" in page and "<script>" not in page
+
+
+@pytest.mark.parametrize("run", [reporting.price_history, reporting.trend_history, reporting.distinct_assets])
+def test_numbered_lists_come_in_the_order_of_their_numbers(spark, odd_dataset, run):
+    numbers = [row["seq_no"] for row in run(spark, odd_dataset).select("seq_no").collect()]
+    assert numbers == list(range(1, len(numbers) + 1))
+
+
 def test_a_dashboard_refresh_replaces_every_dataset(warehouse, tables, tmp_path):
     def sizes(tables, selection):
         return [rows.count() for rows in publish.refresh_dashboard(tables, str(tmp_path), selection).values()]

@@ -122,3 +122,14 @@ def test_scratch_space_is_shared_and_working_copies_are_removed(spark, two_days)
         file = Path(copy.inputFiles()[0].removeprefix("file://"))
         assert file.exists()
     assert not file.exists()
+
+
+def test_registered_tables_can_be_read_by_name_and_follow_new_days(spark, warehouse, two_days, tmp_path):
+    spark.sql("CREATE SCHEMA prices LOCATION :folder", {"folder": str(tmp_path / "schema")})
+    warehouse.register("prices")
+    assert spark.table("prices.trend_metrics").isEmpty()
+    warehouse.ticks.append(two_days)
+    warehouse.register("prices")
+    assert rows_of(spark.table("prices.raw_prices"), "day", "id") == [(FIRST_DAY, 1), (SECOND_DAY, 2)]
+    with pytest.raises(ValueError):
+        warehouse.register("prices.raw_prices --")

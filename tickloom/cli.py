@@ -9,11 +9,13 @@ import logging
 import sys
 from collections.abc import Callable, Sequence
 from datetime import UTC, date, datetime
+from pathlib import Path
 
 from pyspark.sql import DataFrame
 
 from tickloom import schemas
 from tickloom.functions.indicators import WINDOW_SIZE
+from tickloom.functions.times import days_between
 from tickloom.jobs import ingest, load, publish, trends, upkeep, validate
 from tickloom.jobs.daily_run import run_daily
 from tickloom.operators.coverage import coverage_between
@@ -60,6 +62,10 @@ OPTIONS = {
     "--dataset": {"help": "dataset folder whose ticks, trends and check log are loaded"},
     "--url": {"required": True, "help": "JDBC URL"},
     "--table": {"default": "raw_prices", "help": "table name (default: %(default)s)"},
+    "--trend-table": {"default": "trend_metrics", "help": "table name (default: %(default)s)"},
+    "--schema": {"default": "default", "help": "existing schema of the catalog (default: %(default)s)"},
+    "--html": {"type": Path, "help": "also publish the report as HTML pages, and save one of them to this file"},
+    "--page": {"type": positive, "default": 1, "help": "page to save, or else the last (default: %(default)s)"},
     "--properties": {"type": json.loads, "default": {}, "help": "connection settings, as a JSON object"},
     "--connections": {"type": positive, "default": 8, "help": "parallel connections (default: %(default)s)"},
     "--statement": {"required": True, "help": "SQL query over the warehouse tables"},
@@ -91,10 +97,21 @@ def _init(warehouse: Warehouse, args: Arguments) -> None:
 
 def _import_database(warehouse: Warehouse, args: Arguments) -> None:
     """Load the ticks of a relational table."""
-    ticks = jdbc.read_ticks(warehouse.spark, jdbc.Database(args.url, args.properties, args.connections), args.table)
+    ticks = jdbc.read_ticks(warehouse.spark, _database(args), args.table)
     _report_load(warehouse, load.load_tables(warehouse, {"raw_prices": ticks}, args.load_id))
 
 
+def _export_trends(warehouse: Warehouse, args: Arguments) -> None:
+    """Append the stored trends of a range of dates to a relational table."""
+    stored = warehouse.trends.read(days_between(args.first_day, args.last_day))
+    jdbc.write_trends(stored, _database(args), args.trend_table)
+
+
+def _register(warehouse: Warehouse, args: Arguments) -> None:
+    """List the warehouse tables and their days in the catalog, for SQL tools."""
+    warehouse.register(args.schema)
+
+
 def _ingest(warehouse: Warehouse, args: Arguments) -> None:
     """Turn landed quote snapshots into stored ticks."""
     written = ingest.ingest_folder(
@@ -156,7 +173,11 @@ def _gate(warehouse: Warehouse, args: Arguments) -> None:
 
 def _report(warehouse: Warehouse, args: Arguments) -> None:
     """Publish the dated report."""
-    _shown(publish.publish_report(warehouse.read_all(), args.output, _run_at(args)))
+    report = _shown(publish.publish_report(warehouse.read_all(), args.output, _run_at(args)))
+    if args.html:
+        page = publish.publish_pages(report, args.output).where(f"page_no = least({args.page}, page_count)").first()
+        args.html.write_text(page["html"], encoding="utf-8")
+        print(f"saved page {page['page_no']} of {page['page_count']} to {args.html}")
 
 
 def _backfill_reports(warehouse: Warehouse, args: Arguments) -> None:
@@ -233,6 +254,8 @@ def _stream(warehouse: Warehouse, args: Arguments) -> None:
 COMMANDS: dict[str, tuple[Command, str]] = {
     "init": (_init, "--dataset --load-id"),
     "import-database": (_import_database, "--url --table --properties --connections --load-id"),
+    "export-trends": (_export_trends, "--url --trend-table --properties --connections --first-day --last-day"),
+    "register": (_register, "--schema"),
     "ingest": (_ingest, "--landing --assets --currency --load-id"),
     "append-exports": (_append_exports, "--exports --load-id"),
     "merge-exports": (_merge_exports, "--exports"),
@@ -244,7 +267,7 @@ COMMANDS: dict[str, tuple[Command, str]] = {
     "recheck": (_recheck, ""),
     "compare-suites": (_compare_suites, ""),
     "gate": (_gate, ""),
-    "report": (_report, "--output --run-at"),
+    "report": (_report, "--output --run-at --html --page"),
     "backfill-reports": (_backfill_reports, "--output --first-day --last-day --run-at"),
     "dashboard": (_dashboard, "--output --assets"),
     "daily-run": (_daily_run, "--landing --output --run-at --window --freshness-minutes"),
@@ -292,6 +315,10 @@ def _run_at(args: Arguments) -> datetime:
     return args.run_at or datetime.now(UTC)
 
 
+def _database(args: Arguments) -> jdbc.Database:
+    return jdbc.Database(args.url, args.properties, args.connections)
+
+
 def _exports(warehouse: Warehouse, args: Arguments) -> DataFrame:
     return warehouse.spark.read.schema(schemas.EXPORTS).parquet(args.exports)
 

@@ -5,15 +5,16 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tickloom.functions.indicators import log_return
-from tickloom.functions.times import HOUR, interval_number, utc_date
+from tickloom.functions.indicators import clipped, log_return
+from tickloom.functions.times import HOUR, interval_number, interval_start, utc_date
 from tickloom.functions.validity import is_valid_tick
 from tickloom.operators.graphs import connected_components
-from tickloom.operators.series import Series
+from tickloom.operators.series import SUM, Running, Series
 from tickloom.operators.ticks import clean_series, closing_tick
 from tickloom.operators.tuning import skew_joinable
 from tickloom.session import materialize
 
+INDEX_BASE = 100
 MIN_SHARED_HOURS = 24
 HOURS_PER_BLOCK = 168
 NEGLIGIBLE = 1e-9
@@ -62,6 +63,21 @@ def realized_volatility(ticks: DataFrame) -> DataFrame:
     )
 
 
+def market_index(ticks: DataFrame, largest_move: float = 0.1) -> DataFrame:
+    """An equally weighted index of all assets, which stands at 100 before the first hour with a return.
+
+    ``market_return`` and ``dispersion`` are the mean and the standard deviation of an hour's returns. Each return
+    is clipped to ``largest_move`` first, so that one slipped decimal point does not move the whole market.
+    """
+    move = clipped(F.col("log_return"), -largest_move, largest_move)
+    hours = hourly_returns(ticks).groupBy(interval_start(F.col("hour"), HOUR).alias("hour_start")).agg(
+        F.count("*").alias("assets"), F.avg(move).alias("market_return"), F.stddev_pop(move).alias("dispersion")
+    )
+    timeline = Series(materialize(hours, "market-hours"), [], ["hour_start"])
+    so_far = timeline.running(growth=Running(SUM, F.col("market_return"))).rows
+    return so_far.select(*hours.columns, (INDEX_BASE * F.exp("growth")).alias("index_level"))
+
+
 def benchmark_beta(ticks: DataFrame, benchmark: str, min_hours: int = MIN_SHARED_HOURS) -> DataFrame:
     """Each other asset's regression slope on, and correlation with, the benchmark's hourly returns."""
     own = hourly_returns(ticks.where(F.col("asset") != benchmark))

@@ -14,7 +14,7 @@ MAX_BROADCAST_HASHES = 100_000
 
 
 def distinct_assets(ticks: DataFrame) -> DataFrame:
-    """Every named asset once, numbered by ``seq_no`` in code point order."""
+    """Every named asset once, sorted by code point and numbered by ``seq_no``."""
     assets = materialize(ticks.select("asset").dropna().distinct(), "assets")
     return Series(assets, [], ["asset"]).numbered("seq_no").rows.select("asset", "seq_no")
 

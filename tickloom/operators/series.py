@@ -93,7 +93,7 @@ class Series:
     ) -> None:
         self.keys, self.order = tuple(keys), tuple(order)
         self._ordering = Ordering(self.keys, self.order, version)
-        self._source, self._where = rows, where
+        self._source, self._where, self._is_derived = rows, where, False
 
     @property
     def is_cut(self) -> bool:
@@ -103,7 +103,7 @@ class Series:
     @property
     def rows(self) -> DataFrame:
         """The rows that count, each with its slice."""
-        return self._newest_versions(self._sliced.rows)
+        return self._sliced.rows if self._is_derived else self._newest_versions(self._partitioned(self._sliced))
 
     @property
     def window(self) -> WindowSpec:
@@ -121,11 +121,11 @@ class Series:
         window expression as often as it is mentioned, so give one that is needed twice a step of its own.
         This cuts the series afresh, so it is cheapest as the first operation.
         """
-        rows, slices = self._cut(count)
-        rows = self._newest_versions(rows)
+        sliced = self._cut(count)
+        rows = self._newest_versions(self._partitioned(sliced))
         for step in filter(None, (*steps, columns)):
             rows = rows.withColumns(step)
-        return self._derived(Sliced(rows.where(~F.col(LENT)).drop(LENT), slices))
+        return self._derived(sliced._replace(rows=rows.where(~F.col(LENT)).drop(LENT)))
 
     def running(self, **totals: Running) -> Series:
         """Add cumulative aggregates, each including its own row."""
@@ -136,7 +136,7 @@ class Series:
         rows = self.rows.withColumns(within)
         if not self.is_cut:
             return self._holding(rows)
-        return self._holding(self._merge_other_slices(rows, self.rows, totals))
+        return self._holding(self._merge_other_slices(rows, self._newest_versions(self._sliced.rows), totals))
 
     def numbered(self, name: str) -> Series:
         """Add each row's place in its series, from 1 and without gaps."""
@@ -192,8 +192,8 @@ class Series:
 
     @cached_property
     def _sliced(self) -> Sliced:
-        rows, slices = self._cut(0)
-        return Sliced(rows.drop(LENT), slices)
+        sliced = self._cut(0)
+        return sliced._replace(rows=sliced.rows.drop(LENT))
 
     def _cut(self, reach: int) -> Sliced:
         return cut_into_slices(self._source.drop(SLICE), self._ordering, where=self._where, reach=reach)
@@ -201,11 +201,15 @@ class Series:
     def _derived(self, sliced: Sliced) -> Series:
         """A series of rows that have their slices already, and no superseded versions."""
         series = Series(sliced.rows, self.keys, self.order)
-        series._sliced = sliced
+        series._sliced, series._is_derived = sliced, True
         return series
 
     def _holding(self, rows: DataFrame) -> Series:
-        return self._derived(Sliced(rows, self._sliced.slices))
+        return self._derived(self._sliced._replace(rows=rows))
+
+    def _partitioned(self, sliced: Sliced) -> DataFrame:
+        """Without keys, give each slice a partition of its own. The rows then leave a window fully sorted."""
+        return sliced.rows if self.keys else sliced.rows.repartitionById(sliced.most_slices, SLICE)
 
     def _newest_versions(self, rows: DataFrame) -> DataFrame:
         """Drop superseded rows, with the same shuffle and sort that :attr:`window` needs anyway."""

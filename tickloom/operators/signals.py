@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tickloom.functions.indicators import TREND_LABELS, WINDOW_SIZE, pct_change, trend_label
+from tickloom.functions.indicators import TREND_LABELS, WINDOW_SIZE, log_return, pct_change, trend_label
 from tickloom.functions.times import HOUR, floor_time
 from tickloom.functions.validity import is_valid_tick
 from tickloom.operators.asof import asof_join
@@ -19,6 +19,7 @@ from tickloom.schemas import TICK_COLUMNS
 from tickloom.session import materialize
 
 CROSSING_TOLERANCE = 1e-9  # relative; keeps floating-point noise from counting as a crossing
+BAND_TOLERANCE = 1e-6  # in volatilities; prices that take only two values often lie exactly on the band
 QUANTILE_ACCURACY = 10_000  # ranks are off by at most one part in this many
 
 
@@ -91,6 +92,46 @@ def moving_average_crossovers(ticks: DataFrame, fast_ticks: int = 5, slow_ticks:
     return spells.where(F.col("next").isNotNull()).select("asset", "next.*")
 
 
+def band_breakouts(ticks: DataFrame, window_size: int = 20, deviations: float = 3.0) -> DataFrame:
+    """Ticks that lie more than so many volatilities from the moving average of the window just before them.
+
+    ``distance`` is signed, and measured in volatilities. A window of equal prices has no band to leave.
+    """
+    series, window = clean_series(ticks), F.col(window_column(window_size))
+    previous = {name: F.lag(window[name]).over(series.window) for name in ("moving_avg_usd", "volatility")}
+    rows = series.look_back(window_size, *window_steps(series.window, [window_size]), **previous).rows
+    distance = F.try_divide(F.col("price_usd") - F.col("moving_avg_usd"), F.col("volatility"))
+    breakouts = rows.where(F.abs(distance) > deviations + BAND_TOLERANCE)
+    return breakouts.select(*TICK_COLUMNS, *previous, distance.alias("distance"))
+
+
+def trend_backtest(ticks: DataFrame, cost_bp: float = 5.0, window_size: int = WINDOW_SIZE) -> DataFrame:
+    """Per asset, what following its label would have earned: long while up, short while down, out while flat.
+
+    A position is taken at a tick and held for the step to the next, so nothing is known in advance. ``turnover``
+    counts the units bought and sold, each at ``cost_bp`` basis points, and ``exposure`` is the share of steps with
+    a position. ``net_return`` is the log return after costs, and ``hold_return`` that of simply holding.
+    """
+    series, label = clean_series(ticks), trend_label(pct_change(F.col("first_usd"), F.col("price_usd")))
+    steps = series.look_back(
+        window_size + 1,
+        {"first_usd": F.lag("price_usd", window_size - 1).over(series.window)},
+        {"wanted": (label == "up").cast("int") - (label == "down").cast("int")},
+        held=F.lag("wanted").over(series.window),
+        held_before=F.lag("wanted", 2).over(series.window),
+        entry_usd=F.lag("price_usd").over(series.window),
+    ).rows.where(F.col("held").isNotNull())
+    turnover = F.sum(F.abs(F.col("held") - F.coalesce("held_before", F.lit(0))))
+    earned = F.sum(F.col("held") * log_return(F.col("entry_usd"), F.col("price_usd")))
+    return steps.groupBy("asset").agg(
+        F.count("*").alias("steps"),
+        turnover.alias("turnover"),
+        F.avg(F.abs("held")).alias("exposure"),
+        (earned - turnover * (cost_bp / 10_000)).alias("net_return"),
+        log_return(F.min_by("entry_usd", "observed_at"), F.max_by("price_usd", "observed_at")).alias("hold_return"),
+    )
+
+
 def market_breadth(ticks: DataFrame, window_size: int = WINDOW_SIZE) -> DataFrame:
     """Per UTC hour, how many assets ended it up, down and flat, and the exact median of their momentum.
 

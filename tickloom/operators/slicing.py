@@ -54,10 +54,11 @@ class Ordering:
 
 
 class Sliced(NamedTuple):
-    """Rows with their slice, and the keys, slice and ``_slice_count`` of every slice of a cut series, if any."""
+    """Rows with their slice. ``slices`` lists the keys, slice and ``_slice_count`` of all cut series, if any."""
 
     rows: DataFrame
-    slices: DataFrame | None
+    slices: DataFrame | None = None
+    most_slices: int = 1
 
 
 class _Cuts(NamedTuple):
@@ -92,11 +93,11 @@ def cut_into_slices(rows: DataFrame, ordering: Ordering, *, where: Column | None
         F.expr("size(_openers) + 1 AS _slice_count"),
         F.expr(f"explode(sequence({LAST} - size(_openers), {LAST})) AS {SLICE}"),
     )
-    return Sliced(_assign_slices(rows, ordering, cuts), slices)
+    return Sliced(_assign_slices(rows, ordering, cuts), slices, cuts.most + 1)
 
 
 def _uncut(rows: DataFrame) -> Sliced:
-    return Sliced(rows.selectExpr("*", f"{UNCUT} AS {SLICE}", f"false AS {LENT}"), None)
+    return Sliced(rows.selectExpr("*", f"{UNCUT} AS {SLICE}", f"false AS {LENT}"))
 
 
 def _wanted_slices(spark: SparkSession, total_rows: int) -> int:

@@ -18,12 +18,12 @@ RECENT_RESULTS = 20
 
 
 def price_history(ticks: DataFrame) -> DataFrame:
-    """All ticks, each with its place ``seq_no`` in time order. Null times come first, and ids break ties."""
+    """All ticks, oldest first, each with its place ``seq_no``. Null times come first, and ids break ties."""
     return for_display(_numbered_by_time(ticks.select(*TICK_COLUMNS), "observed_at"))
 
 
 def trend_history(trends: DataFrame) -> DataFrame:
-    """All trend rows, numbered like :func:`price_history`."""
+    """All trend rows, sorted and numbered like :func:`price_history`."""
     return _numbered_by_time(trends.select("id", "asset", "window_end", *INDICATOR_COLUMNS), "window_end")
 
 

@@ -27,6 +27,21 @@ def moving_avg_crossovers(spark: SparkSession, sf_dir: str) -> DataFrame:
     return signals.moving_average_crossovers(Dataset(spark, sf_dir).ticks)
 
 
+def band_breakouts(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Ticks that leave the band of three volatilities around the twenty-tick average before them."""
+    return signals.band_breakouts(Dataset(spark, sf_dir).ticks)
+
+
+def trend_backtest(spark: SparkSession, sf_dir: str, cost_bp: float = 5.0) -> DataFrame:
+    """What following each asset's trend label would have earned, against holding it."""
+    return signals.trend_backtest(Dataset(spark, sf_dir).ticks, cost_bp)
+
+
+def market_index(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """An equally weighted hourly index of all assets."""
+    return returns.market_index(Dataset(spark, sf_dir).ticks)
+
+
 def market_breadth(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Hour by hour, how many assets trend up, down and flat."""
     return signals.market_breadth(Dataset(spark, sf_dir).ticks)

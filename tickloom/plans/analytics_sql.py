@@ -147,3 +147,30 @@ reached (asset, origin) AS (
 SELECT asset, min(origin) AS group_asset, count(*) OVER (PARTITION BY min(origin)) AS group_size
 FROM reached GROUP BY asset
 """
+
+BAND_BREAKOUTS = f"""
+SELECT *, (price_usd - moving_avg_usd) / volatility AS distance FROM (
+    SELECT id, asset, price_usd, observed_at, avg(price_usd) OVER w AS moving_avg_usd,
+        stddev_pop(price_usd) OVER w AS volatility
+    FROM {CLEAN_TICKS} WINDOW w AS (PARTITION BY asset ORDER BY observed_at ROWS BETWEEN 20 PRECEDING AND 1 PRECEDING)
+    QUALIFY count(*) OVER w = 20 AND min(price_usd) OVER w < max(price_usd) OVER w)
+WHERE abs(distance) > 3.000001
+"""
+
+TREND_BACKTEST = f"""
+WITH positions AS (
+    SELECT *, CASE trend_label WHEN 'up' THEN 1 WHEN 'down' THEN -1 ELSE 0 END AS held FROM {LABELLED_TICKS}),
+steps AS (
+    SELECT *, abs(held - lag(held, 1, 0) OVER {BY_TIME}) AS traded, lead(price_usd) OVER {BY_TIME} AS exit_usd
+    FROM positions QUALIFY exit_usd IS NOT NULL)
+SELECT asset, count(*) AS steps, sum(traded)::BIGINT AS turnover, avg(abs(held)) AS exposure,
+    sum(held * ln(exit_usd / price_usd) - traded * 5e-4) AS net_return,
+    ln(arg_max(exit_usd, observed_at) / arg_min(price_usd, observed_at)) AS hold_return
+FROM steps GROUP BY asset
+"""
+
+MARKET_INDEX = f"""
+SELECT hour_start, count(*) AS assets, avg(clipped) AS market_return, stddev_pop(clipped) AS dispersion,
+    100 * exp(sum(market_return) OVER (ORDER BY hour_start)) AS index_level
+FROM (SELECT *, greatest(least(move, 1e-1), -1e-1) AS clipped FROM {HOURLY_RETURNS}) GROUP BY hour_start
+"""

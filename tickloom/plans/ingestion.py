@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from tickloom.jobs.ingest import ingest_folder
 from tickloom.jobs.load import append_exports, load_tables
 from tickloom.operators import exports, quotes
+from tickloom.operators.quality import collectors
 from tickloom.operators.ticks import for_display
 from tickloom.plans.support import INGESTED_COLUMNS, landed, new_warehouse
 from tickloom.schemas import TICK_COLUMNS, TREND_COLUMNS
@@ -55,7 +56,17 @@ def missing_assets(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def feed_health(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each collector's retries, throttling and lost polls."""
-    return quotes.feed_health(quotes.read_quotes(Dataset(spark, sf_dir).snapshots))
+    return collectors.feed_health(quotes.read_quotes(Dataset(spark, sf_dir).snapshots))
+
+
+def feed_price_deviation(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How far each collector's prices lie from the median of all collectors."""
+    return collectors.feed_price_deviation(quotes.read_quotes(Dataset(spark, sf_dir).snapshots))
+
+
+def currency_mixups(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Assets with quotes in other currencies, which ingestion would store as dollar prices."""
+    return collectors.currency_mixups(quotes.read_quotes(Dataset(spark, sf_dir).snapshots))
 
 
 def tick_scan(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -1,6 +1,6 @@
 """What the runs in :mod:`tickloom.plans.ingestion` return, in plain DuckDB SQL."""
 
-from tickloom.plans.common_sql import EXPORTED_TICKS, QUOTES, SHOWN_PRICE, utc_date
+from tickloom.plans.common_sql import EXPORTED_TICKS, QUOTES, SHOWN_PRICE, floored, utc_date
 
 SNAPSHOT_SCAN = "SELECT * FROM quote_snapshots"
 
@@ -56,3 +56,28 @@ SELECT export_id, count(*) AS offered_rows,
     faulty_rows = 0 AS accepted, if(accepted, offered_rows, 0) AS stored_rows
 FROM {EXPORTED_TICKS} GROUP BY export_id
 """
+
+_PRICED_QUOTES = "(SELECT * FROM judged JOIN quotes USING (snapshot_id) WHERE rejection IS NULL AND gap IS NULL)"
+
+FEED_PRICE_DEVIATION = f"""
+WITH {QUOTES},
+last_quotes AS (
+    SELECT {floored("observed_at", 15)} AS period, asset, vs_currency, feed_id, arg_max(price_usd, snapshot_id) AS price
+    FROM {_PRICED_QUOTES} WHERE price_usd > 0 GROUP BY ALL),
+deviations AS (
+    SELECT feed_id, quantile_disc(price, 0.5) OVER market AS middle, abs((price - middle) / middle * 100) AS deviation
+    FROM last_quotes WINDOW market AS (PARTITION BY period, asset, vs_currency) QUALIFY count(*) OVER market >= 3)
+SELECT feed_id, count(*) AS compared, count(*) FILTER (deviation > 2) AS outliers,
+    avg(deviation) AS mean_deviation_pct, max(deviation) AS worst_deviation_pct
+FROM deviations GROUP BY feed_id
+"""
+
+CURRENCY_MIXUPS = f"""
+WITH {QUOTES},
+counted AS (
+    SELECT *, count(*) FILTER (lower(vs_currency) = 'usd') OVER (PARTITION BY asset) AS dollar_ticks
+    FROM {_PRICED_QUOTES})
+SELECT asset, vs_currency, count(*) AS ticks, count(DISTINCT feed_id) AS feeds, min(observed_at) AS first_at,
+    max(observed_at) AS last_at, dollar_ticks
+FROM counted WHERE lower(vs_currency) <> 'usd' GROUP BY ALL
+"""

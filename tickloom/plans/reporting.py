@@ -13,7 +13,7 @@ from tickloom.functions import verdicts
 from tickloom.functions.times import DAY
 from tickloom.jobs import publish
 from tickloom.jobs.daily_run import run_daily
-from tickloom.operators import selection, views
+from tickloom.operators import selection, views, watchlists
 from tickloom.operators.reports import CHECK_FIELDS, TREND_FIELDS
 from tickloom.operators.ticks import for_display
 from tickloom.plans.settings import AS_OF, CHART_ASSETS, WEEK
@@ -35,6 +35,12 @@ def select_assets(spark: SparkSession, sf_dir: str) -> DataFrame:
     return for_display(selection.select_assets(data.ticks, selection.watched_assets(data.watchlists)))
 
 
+def watchlist_digest(spark: SparkSession, sf_dir: str, as_of: datetime = AS_OF) -> DataFrame:
+    """For each watchlist, how many of its assets are unknown, stale, up, down and flat."""
+    data = Dataset(spark, sf_dir)
+    return watchlists.watchlist_digest(data.watchlists, data.ticks, data.trends, as_of)
+
+
 def price_history(spark: SparkSession, sf_dir: str) -> DataFrame:
     """All ticks, numbered from the oldest."""
     return views.price_history(Dataset(spark, sf_dir).ticks)
@@ -87,6 +93,12 @@ def daily_report(spark: SparkSession, sf_dir: str, as_of: datetime = AS_OF) -> D
     return publish.publish_report(tables, scratch_folder(spark, "reports"), as_of).drop("generated_at")
 
 
+def daily_report_pages(spark: SparkSession, sf_dir: str, as_of: datetime = AS_OF) -> DataFrame:
+    """Publish the dated report, and return it as pages of HTML."""
+    tables, output = Dataset(spark, sf_dir).as_warehouse, scratch_folder(spark, "reports")
+    return publish.publish_pages(publish.publish_report(tables, output, as_of), output)
+
+
 def daily_report_backfill(spark: SparkSession, sf_dir: str, as_of: datetime = AS_OF) -> DataFrame:
     """Publish the reports of the last seven days, and return the subject and outcome of each of their rows."""
     tables, output, last_day = Dataset(spark, sf_dir).as_warehouse, scratch_folder(spark, "reports"), as_of.date()

@@ -88,3 +88,19 @@ UNION ALL BY NAME
 SELECT 'checks' AS report_section, check_name, if(passed, 'pass', 'fail') AS status, details, {AS_OF} AS run_at
 FROM ({check_results("quoted_ticks", "trends")})
 """
+
+WATCHLIST_DIGEST = f"""
+WITH members AS (SELECT DISTINCT watchlist_id, unnest(assets) AS asset FROM watchlists),
+ages AS (SELECT asset, max(observed_at) >= {AS_OF} - INTERVAL 60 MINUTE AS is_fresh FROM raw_prices GROUP BY asset),
+newest_labels AS (
+    SELECT asset, trend_label FROM stored_trends WHERE window_end IS NOT NULL
+    QUALIFY row_number() OVER (PARTITION BY asset ORDER BY window_end DESC, id DESC) = 1)
+SELECT watchlist_id, count(asset) AS assets, count(asset) FILTER (is_fresh IS NULL) AS unknown_assets,
+    count(*) FILTER (NOT is_fresh) AS stale_assets,
+    count(*) FILTER (is_fresh AND trend_label = 'up') AS up_assets,
+    count(*) FILTER (is_fresh AND trend_label = 'down') AS down_assets,
+    count(*) FILTER (is_fresh AND trend_label = 'flat') AS flat_assets
+FROM watchlists LEFT JOIN members USING (watchlist_id) LEFT JOIN ages USING (asset)
+    LEFT JOIN newest_labels USING (asset)
+GROUP BY watchlist_id
+"""

@@ -17,6 +17,8 @@ CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 SESSION_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
+    # Scheduled jobs serve no web page. Turn on Spark's event log to look into a run.
+    "spark.ui.enabled": "false",
     # Unlike the default INT96, this type has min/max statistics, so time filters skip row groups.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # Recording the Python line behind every column expression makes building a plan several times slower.

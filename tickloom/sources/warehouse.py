@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tickloom import schemas
 from tickloom.session import side_by_side
-from tickloom.sources.tables import Table, TableSpec
+from tickloom.sources.tables import DAY_COLUMN, Table, TableSpec
 
 # Beyond the tick itself: the snapshot or export that delivered it, how many stored rows it stood for
 # when it was compacted, and what the last merge that touched it did.
@@ -66,6 +66,21 @@ class Warehouse:
         """Create whichever main tables are absent. Existing tables keep their rows."""
         side_by_side(self.spark, *(table.create for table in self.main_tables.values()))
 
+    def register(self, schema: str) -> None:
+        """List the main tables in a schema of the session's catalog, for SQL tools. Repeat it to add new days.
+
+        The tables are external, so dropping them from the catalog leaves their files alone.
+        """
+        require_identifier(schema)
+        self.set_up()
+        for name, table in self.main_tables.items():
+            self.spark.sql(
+                f"CREATE TABLE IF NOT EXISTS {schema}.{name} ({table.spec.columns}) "
+                f"USING parquet PARTITIONED BY ({DAY_COLUMN} date) LOCATION :folder",
+                {"folder": str(table.path)},
+            )
+            self.spark.catalog.recoverPartitions(f"{schema}.{name}")
+
     def read_all(self) -> dict[str, DataFrame]:
         """The rows of the main tables, by table name."""
         return {name: table.read() for name, table in self.main_tables.items()}
