@@ -69,6 +69,21 @@ def set_slices(spark: SparkSession) -> Iterator[Callable[[int | None], None]]:
     spark.conf.set(SLICES_SETTING, USUAL_SLICES)
 
 
+@pytest.fixture
+def configure(spark: SparkSession) -> Iterator[Callable[[dict[str, str]], None]]:
+    """Change settings from their defaults during one test."""
+    changed = []
+
+    def change(settings: dict[str, str]) -> None:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
+            changed.append(name)
+
+    yield change
+    for name in changed:
+        spark.conf.unset(name)
+
+
 @pytest.fixture
 def many_slices(set_slices: Callable[[int | None], None]) -> None:
     """Cut series into slices of only a few rows."""

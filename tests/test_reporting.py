@@ -8,11 +8,14 @@ from pathlib import Path
 
 import pytest
 
-from tests.builders import DAY_MINUTES, at, log_of, rows_of, snapshots_of, ticks_of, trends_of, values_of
+from tests.builders import DAY_MINUTES, at, frame, log_of, rows_of, snapshots_of, ticks_of, trends_of, values_of
+from tests.compare import assert_same_rows
+from tickloom import schemas
 from tickloom.jobs import daily_run, publish
 from tickloom.operators import views
 from tickloom.operators.report_pages import report_pages
 from tickloom.operators.selection import select_assets
+from tickloom.operators.trends import compute_trends
 from tickloom.plans import reporting
 from tickloom.sources.datasets import Dataset
 from tickloom.sources.landing import land_snapshots
@@ -124,3 +127,18 @@ def test_a_stopped_daily_run_resumes_without_repeating_a_write(spark, warehouse,
     assert [rows.count() for rows in warehouse.read_all().values()] == [6, 2, 5]
     assert outcome.failed_checks == ["freshness_check"]
     assert values_of(outcome.report, "report_section") == ["checks"] * 5 + ["trends"]
+
+
+def test_a_later_daily_run_recomputes_only_the_days_that_its_ticks_can_change(spark, warehouse, tmp_path):
+    def run_with(run_day, tick_days):
+        minutes = [int(day * DAY_MINUTES) for day in tick_days]
+        rows = [(n, 1, n, 1, at(n), ["alpha"], "usd", 200, f'{{"alpha": {{"usd": {n % 7 + 1}}}}}') for n in minutes]
+        land_snapshots(frame(spark, rows, schemas.SNAPSHOTS), str(tmp_path / f"landing-{run_day}"))
+        daily_run.run_daily(warehouse, str(tmp_path / f"landing-{run_day}"), str(tmp_path), at(run_day * DAY_MINUTES))
+
+    run_with(4, [quarter / 4 for quarter in range(16)])
+    untouched = Path(f"{warehouse.trends.path}/day={at(DAY_MINUTES).date()}")
+    files = sorted(untouched.iterdir())
+    run_with(5, [2.1, 4.0, 4.5])
+    assert sorted(untouched.iterdir()) == files
+    assert_same_rows(warehouse.trends.read().drop("merge_action"), compute_trends(warehouse.ticks.read()))

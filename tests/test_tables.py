@@ -5,13 +5,14 @@ from __future__ import annotations
 import math
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from tests.builders import DAY_MINUTES, at, rows_of, ticks_of, values_of
 from tickloom.jobs.load import load_tables, rejected_table
 from tickloom.session import CHECKPOINT_SETTING, scratch_folder, working_copy
-from tickloom.sources.tables import Table
+from tickloom.sources.tables import CLUSTER_SETTING, Table
 
 FIRST_DAY, SECOND_DAY = at(0).date(), at(DAY_MINUTES).date()
 
@@ -133,3 +134,11 @@ def test_registered_tables_can_be_read_by_name_and_follow_new_days(spark, wareho
     assert rows_of(spark.table("prices.raw_prices"), "day", "id") == [(FIRST_DAY, 1), (SECOND_DAY, 2)]
     with pytest.raises(ValueError):
         warehouse.register("prices.raw_prices --")
+
+
+def test_a_clustered_write_gives_each_day_one_file_sorted_by_asset_and_time(spark, warehouse, configure):
+    configure({CLUSTER_SETTING: "true"})
+    ticks = [(asset, 1.0, minute) for minute in (9, DAY_MINUTES, 3, 6) for asset in "cab"]
+    warehouse.ticks.append(ticks_of(spark, ticks).repartition(4))
+    (file,) = Path(f"{warehouse.ticks.path}/day={FIRST_DAY}").glob("*.parquet")
+    assert pq.read_table(file)["id"].to_pylist() == [8, 11, 2, 9, 12, 3, 7, 10, 1]

@@ -18,6 +18,7 @@ from tickloom.functions.indicators import WINDOW_SIZE
 from tickloom.functions.times import days_between
 from tickloom.jobs import ingest, load, publish, trends, upkeep, validate
 from tickloom.jobs.daily_run import run_daily
+from tickloom.models.scoring import SCORERS, score_ticks
 from tickloom.operators.coverage import coverage_between
 from tickloom.operators.quality.agreement import compare_suites
 from tickloom.operators.quality.findings import FRESHNESS_MINUTES
@@ -29,10 +30,10 @@ from tickloom.sources import jdbc
 from tickloom.sources.datasets import Dataset
 from tickloom.sources.warehouse import Warehouse
 from tickloom.streaming.ingest import deduplication, ingestion
-from tickloom.streaming.monitors import outage_monitor, tick_monitor
-from tickloom.streaming.prices import latest_prices, sliding_stats
+from tickloom.streaming.monitors import FEED_OUTAGES, HOURLY_FAULTS, outage_monitor, tick_monitor
+from tickloom.streaming.prices import latest_prices, read_latest_prices, read_sliding_stats, sliding_stats
 from tickloom.streaming.runner import POLL_SECONDS
-from tickloom.streaming.trends import trend_alerts, trend_board, trend_refresh
+from tickloom.streaming.trends import TREND_ALERTS, read_board, trend_alerts, trend_board, trend_refresh
 
 Arguments = argparse.Namespace
 Command = Callable[[Warehouse, Arguments], None]
@@ -70,6 +71,7 @@ OPTIONS = {
     "--connections": {"type": positive, "default": 8, "help": "parallel connections (default: %(default)s)"},
     "--statement": {"required": True, "help": "SQL query over the warehouse tables"},
     "--parameters": {"type": json.loads, "default": {}, "help": "named values, as a JSON object"},
+    "--model": {"required": True, "help": "folder of a model that a run saved under its model_path"},
     "--save-to": {"help": "new Parquet folder for the result (default: show its first rows)"},
     "--poll-seconds": {"type": positive, "default": POLL_SECONDS, "help": "default: %(default)s"},
     "--files-per-batch": {"type": positive, "help": "most files to take per batch (default: all)"},
@@ -88,6 +90,15 @@ STREAMS = {
     "outages": lambda args: outage_monitor(),
 }
 
+LIVE_TABLES = {
+    "board": lambda warehouse, args: read_board(warehouse),
+    "alerts": lambda warehouse, args: warehouse.table(TREND_ALERTS).read(),
+    "latest-prices": lambda warehouse, args: read_latest_prices(warehouse, _run_at(args), args.freshness_minutes),
+    "sliding-stats": lambda warehouse, args: read_sliding_stats(warehouse),
+    "tick-monitor": lambda warehouse, args: warehouse.table(HOURLY_FAULTS).read(),
+    "outages": lambda warehouse, args: warehouse.table(FEED_OUTAGES).read(),
+}
+
 
 def _init(warehouse: Warehouse, args: Arguments) -> None:
     """Create the warehouse tables if they are absent, and optionally load a dataset."""
@@ -243,6 +254,17 @@ def _query(warehouse: Warehouse, args: Arguments) -> None:
     _deliver(run(warehouse.spark, warehouse.location, **settings), args)
 
 
+def _score(warehouse: Warehouse, args: Arguments) -> None:
+    """Apply a saved model to the ticks of a range of dates. Begin early enough to give it some history."""
+    ticks = warehouse.ticks.read(days_between(args.first_day, args.last_day))
+    _deliver(score_ticks(args.name, ticks, args.model), args)
+
+
+def _live(warehouse: Warehouse, args: Arguments) -> None:
+    """Read the table that a streaming job keeps current."""
+    _deliver(LIVE_TABLES[args.name](warehouse, args), args)
+
+
 def _stream(warehouse: Warehouse, args: Arguments) -> None:
     """Run a streaming job, continuously or until it has caught up."""
     every_seconds = None if args.once else args.poll_seconds
@@ -278,6 +300,8 @@ COMMANDS: dict[str, tuple[Command, str]] = {
     "count": (_count, "--table"),
     "sql": (_sql, "--statement --parameters --save-to"),
     "query": (_query, "--parameters --save-to"),
+    "score": (_score, "--model --first-day --last-day --save-to"),
+    "live": (_live, "--run-at --freshness-minutes --save-to"),
     "stream": (_stream, "--landing --once --poll-seconds --files-per-batch --window --assets --currency"),
 }
 
@@ -286,7 +310,7 @@ def build_parser() -> argparse.ArgumentParser:
     """The parser of all subcommands."""
     parser = argparse.ArgumentParser(prog="tickloom", description=__doc__)
     subcommands = parser.add_subparsers(required=True, metavar="command")
-    names = {"query": sorted(ready_made_runs()), "stream": list(STREAMS)}
+    names = {"query": sorted(ready_made_runs()), "score": SCORERS, "live": LIVE_TABLES, "stream": STREAMS}
     for name, (command, options) in COMMANDS.items():
         subcommand = subcommands.add_parser(name, help=command.__doc__, description=command.__doc__)
         subcommand.set_defaults(command=command)

@@ -25,6 +25,12 @@ def clipped(value: Column, low: float, high: float) -> Column:
     return F.greatest(F.least(value, F.lit(high)), F.lit(low))
 
 
+def median_of_three(first: Column, second: Column, third: Column) -> Column:
+    """The middle one of three numbers, or null if any is null."""
+    middle = F.greatest(F.least(first, second), F.least(F.greatest(first, second), third))
+    return F.when((first + second + third).isNotNull(), middle)
+
+
 def trend_label(momentum: Column, flat_threshold: Column | float = FLAT_THRESHOLD) -> Column:
     """``up`` strictly above the threshold, ``down`` strictly below its negative, otherwise ``flat``.
 

@@ -16,7 +16,7 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tickloom.functions.indicators import clipped, log_return
+from tickloom.functions.indicators import clipped, log_return, median_of_three
 from tickloom.functions.times import HOUR, instant, interval_start, shifted
 from tickloom.models.storage import load_model, save_model
 from tickloom.operators.returns import hourly_closes
@@ -89,9 +89,9 @@ def hourly_examples(ticks: DataFrame) -> DataFrame:
     """Each hourly return, as ``actual_return``, with features from the hours before it."""
     by_hour = Window.partitionBy("asset").orderBy("hour")
     recent = by_hour.rowsBetween(-RECENT_HOURS, -1)
-    last, second, third = (F.lag("close_usd", back).over(by_hour) for back in (1, 2, 3))
-    usual = F.when(third.isNotNull(), F.sort_array(F.array(last, second, third))[1])
-    examples = hourly_closes(ticks).select(
+    before = {f"before_{back}": F.lag("close_usd", back).over(by_hour) for back in (1, 2, 3)}
+    usual, last = median_of_three(*map(F.col, before)), F.col("before_1")
+    examples = hourly_closes(ticks).withColumns(before).select(
         "asset",
         interval_start(F.col("hour"), HOUR).alias("hour_start"),
         F.col("log_return").alias("actual_return"),

@@ -50,7 +50,7 @@ def volatility_regimes(ticks: DataFrame, model_path: str) -> DataFrame:
     """Learn the regimes, save the model, and split every asset's hours into :func:`spells` with it."""
     sequences = materialize(move_sequences(ticks), "move-sequences")
     save_model(ticks.sparkSession, fit(sequences), model_path)
-    return spells(sequences, load_model(ticks.sparkSession, RegimeModel, model_path))
+    return spells(sequences, model_path)
 
 
 def move_sequences(ticks: DataFrame) -> DataFrame:
@@ -86,12 +86,13 @@ def fit(sequences: DataFrame) -> RegimeModel:
     return model
 
 
-def spells(sequences: DataFrame, model: RegimeModel) -> DataFrame:
-    """One row per asset and longest possible stretch in which one ``regime`` is the more likely.
+def spells(sequences: DataFrame, model_path: str) -> DataFrame:
+    """One row per asset and longest possible stretch in which a saved model finds one ``regime`` the more likely.
 
     A spell runs from ``started_at`` up to ``ended_at`` and has returns in so many ``hours``. It comes with
     their root mean square, ``hourly_vol``, and their mean probability of being turbulent, ``p_turbulent``.
     """
+    model = load_model(sequences.sparkSession, RegimeModel, model_path)
     hours = _infer(sequences, model).select("asset", F.inline(F.arrays_zip("returns", "chances")))
     by_hour = Window.partitionBy("asset").orderBy("returns.hour")
     changes = F.col("regime") != F.lag("regime").over(by_hour)

@@ -14,12 +14,13 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tickloom.functions.indicators import log_return
+from tickloom.functions.indicators import log_return, median_of_three
 from tickloom.functions.times import seconds_between
 from tickloom.functions.validity import is_valid_tick
+from tickloom.operators.lookup import look_up
 from tickloom.operators.series import Series
 from tickloom.schemas import TICK_COLUMNS
 from tickloom.session import materialize
@@ -40,7 +41,7 @@ def tick_anomaly_scores(ticks: DataFrame, model_path: str) -> DataFrame:
     """
     behaviour = materialize(tick_behaviour(ticks), "tick-behaviour")
     learn_norms(behaviour).write.parquet(model_path)
-    scored = score(behaviour, ticks.sparkSession.read.schema(NORMS_SCHEMA).parquet(model_path))
+    scored = score(behaviour, model_path)
     invalid = ticks.where(~is_valid_tick()).select(
         *TICK_COLUMNS, F.lit(True).alias("is_anomaly"), F.lit("invalid").alias("reason")
     )
@@ -51,18 +52,18 @@ def tick_behaviour(ticks: DataFrame) -> DataFrame:
     """Each valid tick with its ``move`` per root second, the ``pause`` before it and its price's ``repeats``."""
     series = Series(ticks.select(*TICK_COLUMNS), ["asset"], ["observed_at", "id"], where=is_valid_tick())
     window, price = series.window, F.col("price_usd")
-    before = [F.lag("price_usd", back).over(window) for back in (1, 2, 3)]
-    number = F.row_number().over(window)
-    changed_at = F.max(F.when(~price.eqNullSafe(before[0]), number)).over(window.rowsBetween(-LONGEST_FREEZE, 0))
+    before = {f"before_{back}": F.lag("price_usd", back).over(window) for back in (1, 2, 3)}
+    changed_at = F.max(F.when(~price.eqNullSafe(F.col("before_1")), F.col("number")))
+    repeats = F.col("number") - changed_at.over(window.rowsBetween(Window.unboundedPreceding, 0))
     rows = series.look_back(
-        LONGEST_FREEZE + 1,
-        # A median, so that the tick after a spike is not blamed for coming back.
-        usual_usd=F.when(before[2].isNotNull(), F.sort_array(F.array(*before))[1]),
+        LONGEST_FREEZE,
+        {**before, "number": F.row_number().over(window)},
         elapsed=seconds_between(F.lag("observed_at", 3).over(window), "observed_at"),
         pause=seconds_between(F.lag("observed_at").over(window), "observed_at"),
-        repeats=F.coalesce(number - changed_at, F.lit(LONGEST_FREEZE)),
+        repeats=F.least(repeats, F.lit(LONGEST_FREEZE)),
     ).rows
-    move = F.abs(log_return(F.col("usual_usd"), price)) / F.sqrt(F.col("elapsed") + 1)
+    # A median, so that the tick after a spike is not blamed for coming back.
+    move = F.abs(log_return(median_of_three(*map(F.col, before)), price)) / F.sqrt(F.col("elapsed") + 1)
     return rows.select(*TICK_COLUMNS, move.alias("move"), "pause", "repeats")
 
 
@@ -75,10 +76,11 @@ def learn_norms(behaviour: DataFrame) -> DataFrame:
     return groups.where(F.col("asset").isNull() | (F.col("ticks") >= MIN_HISTORY)).select("asset", "norms")
 
 
-def score(behaviour: DataFrame, norms: DataFrame) -> DataFrame:
-    """Judge behaviour against norms, which may have been learned from an earlier period."""
+def score(behaviour: DataFrame, model_path: str) -> DataFrame:
+    """Judge behaviour against saved norms, which may have been learned from an earlier period."""
+    norms = behaviour.sparkSession.read.schema(NORMS_SCHEMA).parquet(model_path)
     pooled = norms.where(F.col("asset").isNull()).select("norms").scalar()
-    rows = behaviour.join(norms, "asset", "left").withColumn("norms", F.coalesce("norms", pooled))
+    rows = look_up(behaviour, norms, "asset", "left").withColumn("norms", F.coalesce("norms", pooled))
     surprises = {
         "jump": _tail_surprise(F.col("move"), F.col("norms.move"), F.lit(SMALLEST_MOVE)),
         "silence": _tail_surprise(F.col("pause"), F.col("norms.pause"), F.col("norms.pause")[0] + 1),

@@ -9,10 +9,10 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickloom.functions.indicators import pct_change
-from tickloom.functions.times import DAY, HOUR, MINUTE, ceil_time, floor_time, micros, shifted, utc_date
+from tickloom.functions.times import DAY, HOUR, MINUTE, ceil_time, micros, shifted, utc_date
 from tickloom.functions.validity import is_valid_tick
 from tickloom.operators.series import MAX, Running, Series
-from tickloom.operators.ticks import clean_series, clean_ticks, closing_tick, opening_tick
+from tickloom.operators.ticks import clean_series, closing_tick, opening_tick
 from tickloom.schemas import TICK_COLUMNS
 
 BAR_GRAINS = {"5min": 5 * MINUTE, "hour": HOUR, "day": DAY}

@@ -9,6 +9,7 @@ from tickloom.functions.indicators import clipped, log_return
 from tickloom.functions.times import HOUR, interval_number, interval_start, utc_date
 from tickloom.functions.validity import is_valid_tick
 from tickloom.operators.graphs import connected_components
+from tickloom.operators.lookup import look_up
 from tickloom.operators.series import SUM, Running, Series
 from tickloom.operators.ticks import clean_series, closing_tick
 from tickloom.operators.tuning import skew_joinable
@@ -80,12 +81,10 @@ def market_index(ticks: DataFrame, largest_move: float = 0.1) -> DataFrame:
 
 def benchmark_beta(ticks: DataFrame, benchmark: str, min_hours: int = MIN_SHARED_HOURS) -> DataFrame:
     """Each other asset's regression slope on, and correlation with, the benchmark's hourly returns."""
-    own = hourly_returns(ticks.where(F.col("asset") != benchmark))
-    # One row per hour, however many ticks there are: under a million rows for a century.
-    leader = hourly_returns(ticks.where(F.col("asset") == benchmark)).select("hour", F.col("log_return").alias("x"))
-    x, y = F.col("x"), F.col("log_return")
+    moves, x, y = materialize(hourly_returns(ticks), "hourly-returns"), F.col("x"), F.col("log_return")
+    leader = moves.where(F.col("asset") == benchmark).select("hour", y.alias("x"))
     fits = (
-        own.join(F.broadcast(leader), "hour")
+        look_up(moves.where(F.col("asset") != benchmark), leader, "hour", "inner", salt="asset")
         .groupBy("asset")
         .agg(
             F.count("*").alias("shared_hours"),

@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tickloom.operators.lookup import look_up
 from tickloom.operators.series import Series
 from tickloom.session import materialize
 
@@ -27,15 +28,14 @@ def watched_assets(watchlists: DataFrame) -> DataFrame:
 def select_assets(rows: DataFrame, selection: Sequence[str] | DataFrame | None = None) -> DataFrame:
     """Keep the ticks or trend rows of the chosen assets. No selection keeps all, and an empty one none.
 
-    A list is pushed down into the scan. A DataFrame with a column ``asset`` can be of any length: it is
-    stored first, so that Spark knows its size and broadcasts it only if it is small.
+    A list is pushed down into the scan. A DataFrame with a column ``asset`` can be of any length.
     """
     if selection is None:
         return rows
     if not isinstance(selection, DataFrame):
         return rows.where(F.col("asset").isin(list(selection)))
     chosen = materialize(selection.select("asset").distinct(), "selection")
-    return rows.join(chosen, "asset", "left_semi").select(*rows.columns)
+    return look_up(rows, chosen, "asset", "left_semi").select(*rows.columns)
 
 
 def narrow_to(rows: DataFrame, wanted: DataFrame) -> DataFrame:

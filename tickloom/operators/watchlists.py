@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickloom.functions.indicators import TREND_LABELS
+from tickloom.operators.lookup import look_up
 from tickloom.operators.quality.findings import FRESHNESS_MINUTES, is_stale
 from tickloom.operators.views import latest_trend_panel
 from tickloom.session import materialize
@@ -32,7 +33,7 @@ def watchlist_digest(
     members = watchlists.select("watchlist_id", F.explode_outer(F.array_distinct("assets")).alias("asset"))
     stale = F.col("is_stale")
     return (
-        members.join(materialize(states, "asset-states"), "asset", "left")
+        look_up(members, materialize(states, "asset-states"), "asset", "left", salt="watchlist_id")
         .groupBy("watchlist_id")
         .agg(
             F.count("asset").alias("assets"),

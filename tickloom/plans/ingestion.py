@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
 from contextlib import nullcontext
 from functools import reduce
 
@@ -90,15 +91,19 @@ def trend_append(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def jdbc_scan(
-    spark: SparkSession, sf_dir: str, database: jdbc.Database | None = None, table: str = "raw_prices"
+    spark: SparkSession,
+    sf_dir: str,
+    url: str | None = None,
+    table: str = "raw_prices",
+    properties: Mapping[str, str] | None = None,
 ) -> DataFrame:
     """Load the ticks into a relational table and read them back in parallel.
 
-    Without a database, a local session uses an embedded one.
+    Without the ``url`` of a database, a local session uses an embedded one. On a cluster it must be given.
     """
-    with nullcontext(database) if database else jdbc.embedded_database(spark) as connected:
-        jdbc.write_ticks(Dataset(spark, sf_dir).ticks, connected, table)
-        return materialize(jdbc.read_ticks(spark, connected, table), "database-ticks")
+    with nullcontext(jdbc.Database(url, properties or {})) if url else jdbc.embedded_database(spark) as database:
+        jdbc.write_ticks(Dataset(spark, sf_dir).ticks, database, table)
+        return materialize(jdbc.read_ticks(spark, database, table), "database-ticks")
 
 
 def iso_timestamps(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -70,6 +70,15 @@ def working_copy(rows: DataFrame, purpose: str) -> Iterator[DataFrame]:
         folder.discard()
 
 
+@contextmanager
+def cached(rows: DataFrame) -> Iterator[DataFrame]:
+    """Keep rows on the executors while several actions use them. Those of a lost executor are computed again."""
+    try:
+        yield rows.persist()
+    finally:
+        rows.unpersist()
+
+
 def settled(rows: DataFrame) -> DataFrame:
     """Compute a handful of rows now and hold them in the session. Only for results of a fixed small size."""
     return rows.sparkSession.createDataFrame(rows.toArrow(), rows.schema).coalesce(1)

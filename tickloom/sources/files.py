@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import uuid
+from functools import cached_property
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
 
@@ -28,25 +30,25 @@ class SharedPath:
 
     def exists(self) -> bool:
         """Tell whether anything is stored at this path."""
-        system, path = self._resolve()
-        return system.exists(path)
+        return self._system.exists(self._path)
 
     def names(self) -> list[str]:
         """The names in this folder, or none if it does not exist."""
-        system, path = self._resolve()
-        if not system.exists(path):
+        if not self.exists():
             return []
-        return sorted(status.getPath().getName() for status in system.listStatus(path))
+        return sorted(status.getPath().getName() for status in self._system.listStatus(self._path))
 
     def touch(self) -> None:
         """Create an empty file, and its parent folders, unless it exists."""
-        system, path = self._resolve()
-        system.createNewFile(path)
+        self._system.createNewFile(self._path)
 
-    def _resolve(self):
-        context = self._spark.sparkContext
-        path = getattr(context._jvm, "org.apache.hadoop.fs.Path")(self._location)
-        return path.getFileSystem(context._jsc.hadoopConfiguration()), path
+    @cached_property
+    def _path(self) -> JavaObject:
+        return getattr(self._spark.sparkContext._jvm, "org.apache.hadoop.fs.Path")(self._location)
+
+    @cached_property
+    def _system(self) -> JavaObject:
+        return self._path.getFileSystem(self._spark.sparkContext._jsc.hadoopConfiguration())
 
 
 class WorkFolder(SharedPath):
@@ -62,12 +64,9 @@ class WorkFolder(SharedPath):
 
     def move_into(self, parent: SharedPath) -> None:
         """Move the folder under another one, where all of its files appear at once."""
-        system, path = self._resolve()
-        _, target = parent._resolve()
-        if not (system.mkdirs(target) and system.rename(path, target)):
+        if not (self._system.mkdirs(parent._path) and self._system.rename(self._path, parent._path)):
             raise OSError(f"could not move {self} into {parent}")
 
     def discard(self) -> None:
         """Remove the folder with all that was written to it."""
-        system, path = self._resolve()
-        system.delete(path, True)
+        self._system.delete(self._path, True)

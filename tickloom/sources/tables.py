@@ -27,7 +27,8 @@ LOAD_COLUMN = "load_id"
 NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 # Each task writes one file per day that it holds. For writes that span very many days, this setting spends a
-# shuffle on gathering each day into files of a good size.
+# shuffle on gathering each day into files of a good size. It also sorts them by asset and time, so that a
+# reader of a few assets skips most of each file.
 CLUSTER_SETTING = "spark.tickloom.clusterWritesByDay"
 
 Days = Collection[date | None]
@@ -80,6 +81,10 @@ class Table:
         """The stored rows without those that an earlier attempt at this load appended."""
         return self._scan(days).where(~F.col(LOAD_COLUMN).eqNullSafe(load_id)).drop(LOAD_COLUMN, DAY_COLUMN)
 
+    def read_load(self, load_id: str) -> DataFrame:
+        """The rows that one load appended. File statistics let the scan skip those of all others."""
+        return self._scan(None).where(F.col(LOAD_COLUMN) == load_id).drop(LOAD_COLUMN, DAY_COLUMN)
+
     def days(self) -> set[date | None]:
         """The partitions that exist, found without reading any."""
         return _days_in(self.path)
@@ -103,8 +108,7 @@ class Table:
         if load_id is not None:
             started = self._marker(load_id, "started")
             if started.exists():
-                written_before = self._scan(None).where(F.col(LOAD_COLUMN) == load_id)
-                rows = rows.exceptAll(written_before.select(*self.schema.names))
+                rows = rows.exceptAll(self.read_load(load_id))
             started.touch()
         count, _ = self._write(rows, "append", load_id=load_id)
         self._finish(load_id)
@@ -221,7 +225,8 @@ class Table:
         if self.spec.dated_by:
             rows = rows.withColumn(DAY_COLUMN, self._day())
             if self.spark.conf.get(CLUSTER_SETTING, "false") == "true":
-                rows = rows.hint("rebalance", DAY_COLUMN)
+                order = [name for name in (DAY_COLUMN, "asset", self.spec.dated_by) if name in rows.columns]
+                rows = rows.hint("rebalance", DAY_COLUMN).sortWithinPartitions(*order)
         metrics = [F.count("*").alias("rows")]
         if track_days:
             metrics += [F.collect_set(DAY_COLUMN).alias("days"), F.count(DAY_COLUMN).alias("dated_rows")]

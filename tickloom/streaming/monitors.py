@@ -13,8 +13,8 @@ from tickloom.functions.validity import has_bad_asset, has_bad_price
 from tickloom.operators.quality.outages import OUTAGE_GAP, failed_requests, feed_outages
 from tickloom.operators.tuning import skew_joinable
 from tickloom.schemas import TICK_KEY
-from tickloom.session import side_by_side, working_copy
-from tickloom.sources.tables import TableSpec
+from tickloom.session import cached, side_by_side, working_copy
+from tickloom.sources.tables import Table, TableSpec
 from tickloom.sources.warehouse import Warehouse
 from tickloom.streaming.ingest import keys_seen_before
 from tickloom.streaming.runner import SNAPSHOT_FEED, TICK_FEED, StreamingJob
@@ -47,7 +47,7 @@ def tick_monitor() -> StreamingJob:
 
 def outage_monitor(gap: timedelta = OUTAGE_GAP) -> StreamingJob:
     """Group each collector's failed requests into outages. A late failure extends or joins earlier ones."""
-    return StreamingJob("outages", SNAPSHOT_FEED, partial(_update_outages, gap=gap))
+    return StreamingJob("outages", SNAPSHOT_FEED, partial(_update_outages, gap=gap), failed_requests)
 
 
 def _count_faults(warehouse: Warehouse, batch: DataFrame, load_id: str) -> None:
@@ -87,16 +87,19 @@ def _fault_counts(batch: DataFrame, earlier: DataFrame) -> DataFrame:
 
 
 def _update_outages(warehouse: Warehouse, batch: DataFrame, load_id: str, gap: timedelta) -> None:
-    """Regroup the failures of each affected collector, from the first outage that the batch can touch."""
     failures, outages = warehouse.table(FAILED_REQUESTS), warehouse.table(FEED_OUTAGES)
-    if outages.has_finished(load_id):
-        return
+    if not outages.has_finished(load_id):
+        with cached(batch) as arrived:
+            failures.append(arrived.distinct(), load_id)
+            _regroup(outages, failures, arrived, load_id, gap)
+
+
+def _regroup(outages: Table, failures: Table, arrived: DataFrame, load_id: str, gap: timedelta) -> None:
+    """Regroup the failures of each affected collector, from the first outage that the arrived ones can touch."""
 
     def is_reopened(time: str) -> Column:
         return (F.col("feed_id") == F.col("reopened_feed")) & (F.col(time) >= F.col("since"))
 
-    arrived = failed_requests(batch)
-    failures.append(arrived.distinct(), load_id)
     with working_copy(_reopened_since(outages.read(), arrived, gap), "outage-feeds") as feeds:
         first_day = feeds.agg(utc_date(F.min("since"))).first()[0]
         if first_day is None:

@@ -47,7 +47,8 @@ def trend_refresh(window_size: int = WINDOW_SIZE) -> StreamingJob:
 
 def trend_board(window_size: int = WINDOW_SIZE) -> StreamingJob:
     """Keep each asset's current trend, straight from arriving snapshots. Read it with :func:`read_board`."""
-    return StreamingJob("board", SNAPSHOT_FEED, partial(_update_board, window_size=require_window_size(window_size)))
+    update = partial(_update_board, window_size=require_window_size(window_size))
+    return StreamingJob("board", SNAPSHOT_FEED, update, lambda stream: quoted_ticks(read_quotes(stream)).drop("id"))
 
 
 def trend_alerts(window_size: int = WINDOW_SIZE) -> StreamingJob:
@@ -95,11 +96,10 @@ def _days_in_reach(arrived: DataFrame, ends: DataFrame, reach: int) -> list[date
 
 def _update_board(warehouse: Warehouse, batch: DataFrame, load_id: str, window_size: int) -> None:
     """Merge the batch into each asset's latest ticks. Of two at one time, the later snapshot's counts."""
-    arrived = quoted_ticks(read_quotes(batch)).drop("id")
     momentum = pct_change(F.min_by("price_usd", "observed_at"), F.max_by("price_usd", "observed_at"))
 
     def merge(board: DataFrame) -> DataFrame:
-        candidates = arrived.unionByName(board.select("asset", F.inline("latest_ticks")))
+        candidates = batch.unionByName(board.select("asset", F.inline("latest_ticks")))
         distinct = candidates.groupBy(*TICK_KEY).agg(
             F.max("snapshot_id").alias("snapshot_id"), F.max_by("price_usd", "snapshot_id").alias("price_usd")
         )
