@@ -110,6 +110,12 @@ def test_a_dashboard_refresh_replaces_every_dataset(warehouse, tables, tmp_path)
     assert sizes(warehouse.read_all(), ["a.b"]) == [0] * 5
 
 
+def test_a_chart_of_too_many_assets_has_a_row_per_cell(tables, tmp_path, monkeypatch):
+    monkeypatch.setattr(publish, "MAX_CHART_COLUMNS", 1)
+    chart = publish.refresh_dashboard(tables, str(tmp_path))["prices"]
+    assert rows_of(chart) == [(at(0), "a.b", 2.0), (at(1), "A.B", 4.0), (at(1), "c-d", 3.0)]
+
+
 def test_a_stopped_daily_run_resumes_without_repeating_a_write(spark, warehouse, tmp_path, monkeypatch):
     landing, output = str(tmp_path / "landing"), str(tmp_path / "reports")
     land_snapshots(snapshots_of(spark, [f'{{"alpha": {{"usd": {price}}}}}' for price in range(1, 7)]), landing)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+import shutil
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -142,3 +143,14 @@ def test_a_clustered_write_gives_each_day_one_file_sorted_by_asset_and_time(spar
     warehouse.ticks.append(ticks_of(spark, ticks).repartition(4))
     (file,) = Path(f"{warehouse.ticks.path}/day={FIRST_DAY}").glob("*.parquet")
     assert pq.read_table(file)["id"].to_pylist() == [8, 11, 2, 9, 12, 3, 7, 10, 1]
+
+
+def test_files_that_a_killed_job_left_uncommitted_never_become_rows(warehouse, two_days):
+    table = warehouse.ticks
+    table.append(two_days)
+    # Where a finished task's files wait until their whole job commits.
+    waiting = Path(f"{table.path}/_temporary/0/task_202401240000_0001_m_000000/day={FIRST_DAY}")
+    waiting.mkdir(parents=True)
+    shutil.copy(next(Path(f"{table.path}/day={FIRST_DAY}").glob("*.parquet")), waiting / "part-orphan.parquet")
+    table.append(two_days, "next")
+    assert values_of(table.read(), "id") == [1, 1, 2, 2]

@@ -26,6 +26,12 @@ def test_compaction_puts_every_row_in_exactly_one_place_however_often_it_runs(sp
         assert quarantined == [(3, "bad_price"), (4, "bad_asset"), (5, "bad_time")]
 
 
+def test_compacting_one_day_leaves_the_copies_of_others(spark, warehouse):
+    warehouse.ticks.append(ticks_of(spark, [("alpha", 1.0, minute) for minute in (0, 0, DAY_MINUTES, DAY_MINUTES)]))
+    assert upkeep.compact_ticks(warehouse, [at(0).date()]) == 1
+    assert values_of(warehouse.ticks.read(), "id") == [2, 3, 4]
+
+
 def test_archiving_loses_no_row_and_changes_no_later_trend(spark, warehouse, odd_dataset):
     ticks = Dataset(spark, odd_dataset).ticks
     warehouse.ticks.adopt(ticks)

@@ -58,6 +58,7 @@ OPTIONS = {
     "--freshness-minutes": {"type": positive, "default": FRESHNESS_MINUTES, "help": "default: %(default)s"},
     "--first-day": {"type": date.fromisoformat, "required": True, "help": "first UTC date"},
     "--last-day": {"type": date.fromisoformat, "required": True, "help": "last UTC date"},
+    "--days": {"type": date.fromisoformat, "nargs": "+", "help": "UTC dates (default: all)"},
     "--cutoff": {"type": datetime.fromisoformat, "required": True, "help": "ticks before this time are old"},
     "--load-id": {"help": "name of this load; a load that has finished is not repeated"},
     "--dataset": {"help": "dataset folder whose ticks, trends and check log are loaded"},
@@ -215,7 +216,7 @@ def _daily_run(warehouse: Warehouse, args: Arguments) -> None:
 
 def _compact(warehouse: Warehouse, args: Arguments) -> None:
     """Move invalid rows and older copies out of the tick table."""
-    print(f"{upkeep.compact_ticks(warehouse)} tick(s) kept")
+    print(f"{upkeep.compact_ticks(warehouse, args.days)} tick(s) kept")
 
 
 def _archive(warehouse: Warehouse, args: Arguments) -> None:
@@ -293,7 +294,7 @@ COMMANDS: dict[str, tuple[Command, str]] = {
     "backfill-reports": (_backfill_reports, "--output --first-day --last-day --run-at"),
     "dashboard": (_dashboard, "--output --assets"),
     "daily-run": (_daily_run, "--landing --output --run-at --window --freshness-minutes"),
-    "compact": (_compact, ""),
+    "compact": (_compact, "--days"),
     "archive": (_archive, "--cutoff --window"),
     "summarise": (_summarise, "--first-day --last-day"),
     "coverage": (_coverage, "--first-day --last-day"),

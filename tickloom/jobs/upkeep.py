@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Collection
 from datetime import date, datetime
 
 from pyspark.sql import DataFrame
@@ -30,8 +31,10 @@ DAILY_COVERAGE = TableSpec(
 )
 
 
-def compact_ticks(warehouse: Warehouse, *, ticks: DataFrame | None = None) -> int:
-    """Leave one valid row per asset and time in the tick table, and return how many that is.
+def compact_ticks(
+    warehouse: Warehouse, days: Collection[date] | None = None, *, ticks: DataFrame | None = None
+) -> int:
+    """Leave one valid row per asset and time in the tick table, or on some days, and return how many that is.
 
     Invalid rows go to ``quarantined_ticks`` and older copies to ``superseded_ticks``. Given ``ticks``, the
     table is built from those instead of from its own rows.
@@ -47,7 +50,7 @@ def compact_ticks(warehouse: Warehouse, *, ticks: DataFrame | None = None) -> in
         warehouse.table(SUPERSEDED_TICKS).append_missing(valid.where(~F.col("is_kept")))
         return valid.where(F.col("is_kept"))
 
-    return warehouse.ticks.rewrite(compact) if ticks is None else warehouse.ticks.replace(compact(ticks))
+    return warehouse.ticks.rewrite(compact, days) if ticks is None else warehouse.ticks.replace(compact(ticks), days)
 
 
 def archive_ticks(

@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from itertools import chain, count
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickloom.functions.validity import nan_to_null
@@ -39,13 +39,19 @@ def chart_table(
     chosen = select_assets(rows, assets).where(F.col(time).isNotNull())
     if not assets:
         return chosen.select(time)
-    cell = F.max_by(nan_to_null(F.col(value)), "id")
+    cell = _newest_value(value)
     if strict:
         problem = F.concat(F.lit(f"several rows share one {time} for asset "), F.max("asset"))
         cell = F.when(F.count("asset") > 1, F.raise_error(problem)).otherwise(cell)
     return chosen.groupBy(time).pivot("asset", assets).agg(cell).toDF(*_column_names([time, *assets]))
 
 
+def chart_cells(rows: DataFrame, time: str, value: str, assets: Sequence[str] | None = None) -> DataFrame:
+    """The cells of a :func:`chart_table` as rows of time, asset and value, which suits any number of assets."""
+    chosen = select_assets(rows, assets).dropna(subset=[time, "asset"])
+    return chosen.groupBy(time, "asset").agg(_newest_value(value).alias(value))
+
+
 def price_chart(ticks: DataFrame, assets: Sequence[str], *, strict: bool = False) -> DataFrame:
     """The :func:`chart_table` of prices."""
     return chart_table(ticks, "observed_at", "price_usd", assets, strict=strict)
@@ -95,6 +101,10 @@ def recent_check_results(log: DataFrame, limit: int = RECENT_RESULTS) -> DataFra
     return numbered.select("seq_no", "id", "check_name", "status", "details", "run_at")
 
 
+def _newest_value(value: str) -> Column:
+    return F.max_by(nan_to_null(F.col(value)), "id")
+
+
 def _column_names(headings: Sequence[str]) -> list[str]:
     names: dict[str, str] = {}
     for heading in headings:

@@ -2,17 +2,29 @@
 
 from __future__ import annotations
 
+import secrets
 import uuid
 from functools import cached_property
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
+ATTEMPT_SETTING = "mapreduce.job.application.attempt.id"
+
+
+def file_writer(rows: DataFrame) -> DataFrameWriter:
+    """A writer that commits only its own files.
+
+    Hadoop keeps finished tasks' files under the job's attempt number, which in Spark is always 0. So without a
+    number of its own, an append would also commit whatever a killed job had left in the same folder.
+    """
+    return rows.write.option(ATTEMPT_SETTING, 1 + secrets.randbits(30))
+
 
 def parquet_writer(rows: DataFrame) -> DataFrameWriter:
-    """A writer that tries no dictionary for ids and measurements, whose values hardly ever repeat."""
+    """A :func:`file_writer` that tries no dictionary for ids and measurements, whose values hardly ever repeat."""
     plain = [name for name, kind in rows.dtypes if kind == "double" or name == "id"]
-    return rows.write.options(**{f"parquet.enable.dictionary#{name}": "false" for name in plain})
+    return file_writer(rows).options(**{f"parquet.enable.dictionary#{name}": "false" for name in plain})
 
 
 class SharedPath:

@@ -187,10 +187,12 @@ class Table:
         fields = [*self.schema, StructField(LOAD_COLUMN, StringType())]
         if self.spec.dated_by:
             fields.append(StructField(DAY_COLUMN, DateType()))
-        if not self.path.exists():
+        # Naming the days' folders spares listing the files of all the others, which every batch of a stream would.
+        folders = [self.path] if days is None else [self.path / _folder_of(day) for day in set(days)]
+        found = sorted(str(folder) for folder in folders if folder.exists())
+        if not found:
             return _cast_to(self.spark.range(0).limit(0).select(), fields)
-        rows = self.spark.read.schema(StructType(fields)).parquet(str(self.path))
-        return rows if days is None else rows.where(_is_among(F.col(DAY_COLUMN), days))
+        return self.spark.read.schema(StructType(fields)).option("basePath", str(self.path)).parquet(*found)
 
     def _day(self) -> Column:
         name = self.spec.dated_by
