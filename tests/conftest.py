@@ -17,6 +17,9 @@ from tickloom.sources.warehouse import Warehouse
 # Test inputs are too small to be cut of their own accord, and cutting is where mistakes would hide.
 USUAL_SLICES = 6
 
+# Thousands of tiny jobs never repay the time that the JVM's optimising compiler would spend on them.
+QUICK_START = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
+
 
 @pytest.fixture(scope="session")
 def spark() -> Iterator[SparkSession]:
@@ -27,6 +30,7 @@ def spark() -> Iterator[SparkSession]:
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.sql.session.timeZone", "Asia/Kolkata")
         .config("spark.driver.memory", "4g")
+        .config("spark.driver.extraJavaOptions", QUICK_START)
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .getOrCreate()

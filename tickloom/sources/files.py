@@ -40,6 +40,10 @@ class SharedPath:
     def __str__(self) -> str:
         return self._location
 
+    def qualified(self) -> str:
+        """The location with its file system and from its root, which means the same wherever it is used."""
+        return self._system.makeQualified(self._path).toString()
+
     def exists(self) -> bool:
         """Tell whether anything is stored at this path."""
         return self._system.exists(self._path)

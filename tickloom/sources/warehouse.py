@@ -77,7 +77,7 @@ class Warehouse:
             self.spark.sql(
                 f"CREATE TABLE IF NOT EXISTS {schema}.{name} ({table.spec.columns}) "
                 f"USING parquet PARTITIONED BY ({DAY_COLUMN} date) LOCATION :folder",
-                {"folder": str(table.path)},
+                {"folder": table.path.qualified()},
             )
             self.spark.catalog.recoverPartitions(f"{schema}.{name}")
 
