@@ -99,7 +99,7 @@ def test_a_key_with_a_third_of_the_rows_is_cut_and_short_ones_are_not(spark, set
 
 @pytest.mark.parametrize("reach", [4, 119])
 def test_a_sparse_sample_still_lends_every_row_that_is_needed(spark, set_slices, reach):
-    set_slices(8)
+    set_slices(2)
     # Times have one, two or three versions, and those before 5,000 all fall on one instant.
     time = "greatest(id - id % 5 % 3, 5000) AS time"
     rows = spark.range(80_000).selectExpr("if(id % 7 = 0, id % 100, -1) AS key", time, "id AS version")

@@ -11,10 +11,11 @@ from __future__ import annotations
 import logging
 from dataclasses import dataclass
 from datetime import datetime
+from operator import mul
 
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
-from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.sql import Column, DataFrame
+from pyspark.ml.functions import array_to_vector
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickloom.functions.indicators import FLAT_THRESHOLD, WINDOW_SIZE, clipped, pct_change, trend_label
@@ -28,6 +29,8 @@ LABELS = ("up", "flat", "down")
 FEATURES = ("to_upper", "to_lower", "drift", "is_still")
 RECENT_STEPS = 16
 SMALLEST_STEP = 1e-4  # in percent; keeps unchanged prices from making the typical step zero
+LARGEST_STEP = 1e6
+LOG_UNIT = 1e-3
 GRID, FEATURE_LIMIT = 0.125, 5.0
 LEAST_PROBABILITY = 1e-4
 
@@ -63,19 +66,29 @@ def labelled_examples(ticks: DataFrame, window_size: int = WINDOW_SIZE) -> DataF
     def price(ticks_ago: int) -> Column:
         return F.lag("price_usd", ticks_ago).over(series.window)
 
-    step = pct_change(F.col("latest_usd"), F.col("price_usd"))
-    recent = series.window.rowsBetween(-RECENT_STEPS, -1)
+    def recent(total: str) -> Column:
+        return F.col(total) - F.coalesce(F.lag(total, RECENT_STEPS).over(series.window), F.lit(0))
+
+    # Differences of running totals are much cheaper than sliding sums and, in whole numbers, just as exact.
+    step = pct_change(F.col("previous_usd"), F.col("latest_usd"))
+    size = F.when(F.abs(step) > LARGEST_STEP, LARGEST_STEP).otherwise(F.abs(step) + SMALLEST_STEP)
+    so_far = series.window.rowsBetween(Window.unboundedPreceding, 0)
+    totals = {
+        "steps": F.count("previous_usd").over(so_far),
+        "sizes": F.sum(F.floor(F.log(size) / LOG_UNIT)).over(so_far),
+        "signs": F.sum(F.signum(step)).over(so_far),
+    }
     rows = series.look_back(
         max(window_size, RECENT_STEPS + 1),
-        {"latest_usd": price(1)},
+        {"latest_usd": price(1), "previous_usd": price(2)},
+        totals,
         at=F.lag("observed_at").over(series.window),
-        previous_usd=price(2),
         next_first_usd=price(window_size - 1),
         first_usd=price(window_size),
-        typical_step=F.exp(F.avg(F.log(F.abs(step) + SMALLEST_STEP)).over(recent)),
-        drift=F.avg(F.signum(step)).over(recent),
+        **{total: recent(total) for total in totals},
     ).rows.where(F.col("first_usd").isNotNull())
 
+    typical_step = F.exp(F.col("sizes") * LOG_UNIT / F.col("steps"))
     known = pct_change(F.col("next_first_usd"), F.col("latest_usd"))
     return rows.select(
         "asset",
@@ -83,9 +96,9 @@ def labelled_examples(ticks: DataFrame, window_size: int = WINDOW_SIZE) -> DataF
         F.col("observed_at").alias("next_at"),
         trend_label(pct_change(F.col("first_usd"), F.col("latest_usd"))).alias("trend_label"),
         trend_label(pct_change(F.col("next_first_usd"), F.col("price_usd"))).alias("next_label"),
-        _on_grid(F.asinh((known - FLAT_THRESHOLD) / F.col("typical_step"))).alias("to_upper"),
-        _on_grid(F.asinh((known + FLAT_THRESHOLD) / F.col("typical_step"))).alias("to_lower"),
-        _on_grid(F.col("drift") / 2).alias("drift"),
+        _on_grid(F.asinh((known - FLAT_THRESHOLD) / typical_step)).alias("to_upper"),
+        _on_grid(F.asinh((known + FLAT_THRESHOLD) / typical_step)).alias("to_lower"),
+        _on_grid(F.col("signs") / F.col("steps") / 2).alias("drift"),
         (F.col("latest_usd") == F.col("previous_usd")).cast("double").alias("is_still"),
     )
 
@@ -97,16 +110,23 @@ def fit(training: DataFrame) -> LogisticRegressionModel:
     )
     examples = training.select(*FEATURES, _label_number("next_label").alias("label")).unionByName(neutral)
     cells = materialize(examples.groupBy(*FEATURES, "label").count(), "trend-cells")
-    return LogisticRegression(family="multinomial", weightCol="count", maxIter=30, tol=1e-4).fit(_with_vector(cells))
+    regression = LogisticRegression(family="multinomial", weightCol="count", maxIter=30, tol=1e-4)
+    return regression.fit(cells.withColumn("features", array_to_vector(F.array(*_inputs()))))
 
 
 def score(examples: DataFrame, model_path: str) -> DataFrame:
-    """Add ``p_up``, ``p_flat`` and ``p_down`` from a saved model. They are positive and add up to 1."""
-    model = LogisticRegressionModel.load(model_path)
-    scored = model.transform(_with_vector(examples)).withColumn("p", vector_to_array(F.col("probability")))
-    spare = 1 - len(LABELS) * LEAST_PROBABILITY
-    chances = {f"p_{label}": LEAST_PROBABILITY + spare * F.col("p")[i] for i, label in enumerate(LABELS)}
-    return scored.withColumns(chances).select(*examples.columns, *chances)
+    """Add ``p_up``, ``p_flat`` and ``p_down`` from a saved model. They are positive and add up to 1.
+
+    The coefficients are applied as column arithmetic, which spares building three vectors for every tick.
+    """
+    model, inputs = LogisticRegressionModel.load(model_path), _inputs()
+    lines = zip(model.coefficientMatrix.toArray().tolist(), model.interceptVector.toArray().tolist(), strict=True)
+    odds = {
+        f"p_{label}": F.exp(sum(map(mul, inputs, slopes)) + intercept)
+        for label, (slopes, intercept) in zip(LABELS, lines, strict=True)
+    }
+    spare = (1 - len(LABELS) * LEAST_PROBABILITY) / sum(map(F.col, odds))
+    return examples.withColumns(odds).withColumns({name: LEAST_PROBABILITY + spare * F.col(name) for name in odds})
 
 
 def _frequency_baseline(training: DataFrame) -> Column:
@@ -126,7 +146,7 @@ def _on_grid(value: Column) -> Column:
     return F.rint(clipped(value, -FEATURE_LIMIT, FEATURE_LIMIT) / GRID) * GRID
 
 
-def _with_vector(rows: DataFrame) -> DataFrame:
+def _inputs() -> list[Column]:
     # A price that has just stood still tends to stay put, which makes its side of each threshold decisive.
     sides = (F.col("is_still") * F.signum(name) for name in ("to_upper", "to_lower"))
-    return rows.withColumn("features", array_to_vector(F.array(*FEATURES, *sides)))
+    return [*map(F.col, FEATURES), *sides]

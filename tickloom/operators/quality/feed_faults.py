@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tickloom.functions.indicators import WINDOW_SIZE
 from tickloom.functions.times import HOUR, MINUTE, as_utc, instant, micros, seconds_between, shifted, utc_date
 from tickloom.operators.quality.findings import FRESHNESS_MINUTES
-from tickloom.operators.series import MAX, Running, Series
+from tickloom.operators.series import MAX, Running, Scope, Series
 from tickloom.operators.ticks import clean_series
 from tickloom.operators.tuning import computed_once
 from tickloom.schemas import TICK_COLUMNS, TICK_KEY
@@ -61,7 +61,7 @@ def late_ticks(ticks: DataFrame, later_than: timedelta = POLL_INTERVAL) -> DataF
     """Ticks that arrived, going by id, after a tick of their asset that is newer by more than the limit."""
     is_placed = F.col("asset").isNotNull() & F.col("observed_at").isNotNull()
     arrivals = Series(ticks.select("id", *TICK_KEY), ["asset"], ["id"], where=is_placed)
-    rows = arrivals.running(newest_before=Running(MAX, F.col("observed_at"))).rows
+    rows = arrivals.running(newest_before=Running(MAX, F.col("observed_at"), Scope.BEFORE)).rows
     return rows.where(shifted("observed_at", later_than) < F.col("newest_before")).select(
         "id", *TICK_KEY, "newest_before", seconds_between("observed_at", "newest_before").alias("late_seconds")
     )

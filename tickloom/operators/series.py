@@ -54,8 +54,9 @@ SUM = Fold.simple(F.sum, lambda others, own: others + own)
 
 
 class Scope(Enum):
-    """Which rows of its series a row's aggregate covers."""
+    """Which rows of its series a row's aggregate covers. All but the first include the row itself."""
 
+    BEFORE = auto()
     SO_FAR = auto()
     TO_END = auto()
     WHOLE = auto()
@@ -71,7 +72,7 @@ class Running(NamedTuple):
     def over(self, groups: Sequence[str], order: Sequence[str], last_row: int) -> Over:
         """Apply aggregates to the frame of this scope. A one-sided frame stops at ``last_row``."""
         window = Window.partitionBy(*groups).orderBy(*map(F.desc if self.scope is Scope.TO_END else F.asc, order))
-        return _so_far(window, Window.unboundedFollowing if self.scope is Scope.WHOLE else last_row)
+        return _so_far(window, {Scope.BEFORE: -1, Scope.WHOLE: Window.unboundedFollowing}.get(self.scope, last_row))
 
 
 class Series:
@@ -128,7 +129,7 @@ class Series:
         return self._derived(sliced._replace(rows=rows.where(~F.col(LENT)).drop(LENT)))
 
     def running(self, **totals: Running) -> Series:
-        """Add cumulative aggregates, each including its own row."""
+        """Add cumulative aggregates."""
         within = {
             name: total.fold.of_rows(total.value, total.over([*self.keys, SLICE], self.order, 0))
             for name, total in totals.items()

@@ -26,11 +26,14 @@ LENT = "_lent"
 UNCUT = 0  # the only slice of a short series
 LAST = -1  # the slices of a long series count up to this one
 
+# A series is long if it holds more than one share of the rows. The setting overrides the number of shares.
 SLICES_SETTING = "spark.tickloom.slices"
 SMALL_INPUT_ROWS = 20_000  # with fewer, no series is worth cutting
-MIN_SLICES = 6
-MIN_SLICE_ROWS = 100_000
-SLICES_PER_TASK = 4
+MIN_SHARES = 6
+MIN_SHARE_ROWS = 100_000
+SHARES_PER_TASK = 4
+
+SLICES_PER_SHARE = 8  # keys and slices are hashed to tasks, and many small slices even out better than a few
 MAX_SAMPLES = 2**22
 MIN_SAMPLES_PER_SLICE = 64
 MARGINS_PER_SLICE = 8  # the sample is dense enough for a margin to be at most this fraction of a slice
@@ -77,15 +80,19 @@ def cut_into_slices(rows: DataFrame, ordering: Ordering, *, where: Column | None
     keys, total = ordering.keys, rows.count()
     if where is not None:
         rows = rows.where(where)
-    samples_per_slice = max(MIN_SAMPLES_PER_SLICE, MARGINS_PER_SLICE * reach)
-    slice_count = max(1, min(_wanted_slices(rows.sparkSession, total), MAX_SAMPLES // samples_per_slice))
-    if keys and slice_count == 1:
+    shares = _share_count(rows.sparkSession, total)
+    if keys and shares == 1:
         return _uncut(rows)
 
+    samples_per_slice = max(MIN_SAMPLES_PER_SLICE, MARGINS_PER_SLICE * reach)
+    slice_count = min(shares * SLICES_PER_SHARE if keys else shares, math.ceil(MAX_SAMPLES / samples_per_slice))
     slice_rows = max(1, math.ceil(total / slice_count))
-    sample_one_in = max(1, slice_rows // samples_per_slice)
-    sample = rows.select(*keys, *ordering.place).sample(1 / sample_one_in, seed=0)
-    cuts = _fetched(_cuts_in_sample(sample, ordering, slice_rows // sample_one_in, reach), reach)
+    one_in = max(1, slice_rows // samples_per_slice)
+    in_order = F.sort_array(F.collect_list(F.struct(*ordering.place))).alias("_sample")
+    samples = rows.select(*keys, *ordering.place).sample(1 / one_in, seed=0).groupBy(*keys).agg(in_order)
+    if keys:
+        samples = samples.where(F.size("_sample") > max(1, total // (shares * one_in)))
+    cuts = _fetched(_cuts_in_samples(samples, ordering, slice_rows // one_in, reach), reach)
     if keys and not cuts.most:
         return _uncut(rows)
     slices = cuts.rows.select(
@@ -100,18 +107,18 @@ def _uncut(rows: DataFrame) -> Sliced:
     return Sliced(rows.selectExpr("*", f"{UNCUT} AS {SLICE}", f"false AS {LENT}"))
 
 
-def _wanted_slices(spark: SparkSession, total_rows: int) -> int:
-    """Into how many slices the input would be cut if it were all one series."""
+def _share_count(spark: SparkSession, total_rows: int) -> int:
+    """Into how many shares the input is divided, so that a task can sort several of them."""
     configured = spark.conf.get(SLICES_SETTING, None)
     if configured:
-        return int(configured)
+        return max(1, int(configured))
     if total_rows < SMALL_INPUT_ROWS:
         return 1
     tasks = max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
-    return max(MIN_SLICES, min(total_rows // MIN_SLICE_ROWS, SLICES_PER_TASK * tasks))
+    return max(MIN_SHARES, min(total_rows // MIN_SHARE_ROWS, SHARES_PER_TASK * tasks))
 
 
-def _cuts_in_sample(sample: DataFrame, ordering: Ordering, samples_per_slice: int, reach: int) -> DataFrame:
+def _cuts_in_samples(samples: DataFrame, ordering: Ordering, samples_per_slice: int, reach: int) -> DataFrame:
     """Per long series, the sampled rows that open a new slice, and those at which their margins begin.
 
     The first cuts may have too few samples before them. Their margins begin with the series, and are not listed.
@@ -119,17 +126,12 @@ def _cuts_in_sample(sample: DataFrame, ordering: Ordering, samples_per_slice: in
     """
     is_superseded = _same_order("get(_sample, n + 1)", "sampled", ordering.order)
     newest = f"""array_compact(transform(_sample, (sampled, n) ->
-        if({is_superseded}, NULL, named_struct('row', sampled, 'share', n div {samples_per_slice}))))"""
+        if({is_superseded}, NULL, named_struct('row', sampled, 'slice', n div {samples_per_slice}))))"""
     cuts = f"""array_compact(transform(_newest, (newest, n) ->
-        if(newest.share = nvl(get(_newest, n - 1).share, 0), NULL,
+        if(newest.slice = nvl(get(_newest, n - 1).slice, 0), NULL,
             named_struct('opener', newest.row, 'margin', get(_newest, n - {reach}).row, 'rank', n))))"""
-
-    in_order = F.sort_array(F.collect_list(F.struct(*ordering.place)))
-    sampled = sample.groupBy(*ordering.keys).agg(in_order.alias("_sample"))
-    if ordering.keys:
-        sampled = sampled.where(f"size(_sample) > {samples_per_slice}")
     return (
-        sampled.withColumn("_newest", F.expr(newest))
+        samples.withColumn("_newest", F.expr(newest))
         .withColumn("_cuts", F.expr(cuts))
         .select(
             *ordering.keys,

@@ -14,7 +14,7 @@ from tickloom.functions.times import utc_date
 from tickloom.functions.validity import is_complete_tick, is_valid_tick
 from tickloom.jobs.trends import replace_trends
 from tickloom.operators.quotes import quoted_ticks, read_quotes
-from tickloom.operators.series import MAX, Running, Series
+from tickloom.operators.series import MAX, Running, Scope, Series
 from tickloom.operators.ticks import last_ticks
 from tickloom.operators.trends import compute_trends, require_window_size
 from tickloom.schemas import TICK_COLUMNS, TICK_KEY
@@ -153,8 +153,7 @@ def _with_label_changes(ticks: DataFrame, window: WindowSpec, window_size: int)
 def _advancing_ticks(earlier: DataFrame, batch: DataFrame) -> Series:
     """The valid rows that are strictly newer than every valid row of their asset that arrived before them."""
     rows = earlier.withColumn("is_new", F.lit(False)).unionByName(batch.withColumn("is_new", F.lit(True)))
-    # Of equal times, the one that arrived first is the greatest.
-    claim = F.struct("observed_at", (~F.col("is_new")).alias("is_old"), F.bitwise_not("id").alias("earliness"))
     arrivals = Series(rows, ["asset"], ["is_new", "id"], where=is_valid_tick())
-    led = arrivals.running(leader=Running(MAX, claim))
-    return led.transform(lambda rows: rows.where(F.col("leader") == claim).drop("leader"))
+    compared = arrivals.running(newest_before=Running(MAX, F.col("observed_at"), Scope.BEFORE))
+    advances = F.col("newest_before").isNull() | (F.col("observed_at") > F.col("newest_before"))
+    return compared.transform(lambda rows: rows.where(advances).drop("newest_before"))
