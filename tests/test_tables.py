@@ -4,14 +4,18 @@ from __future__ import annotations
 
 import math
 import shutil
+from datetime import date
 from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from tests.builders import DAY_MINUTES, at, rows_of, ticks_of, values_of
+from tests.builders import DAY_MINUTES, at, frame, rows_of, ticks_of, values_of
+from tickloom import schemas
+from tickloom.functions.times import midnight
 from tickloom.jobs.load import load_tables, rejected_table
+from tickloom.operators.ticks import ticks_between
 from tickloom.session import CHECKPOINT_SETTING, scratch_folder, working_copy
 from tickloom.sources.tables import CLUSTER_SETTING, Table
 
@@ -154,3 +158,12 @@ def test_files_that_a_killed_job_left_uncommitted_never_become_rows(warehouse, t
     shutil.copy(next(Path(f"{table.path}/day={FIRST_DAY}").glob("*.parquet")), waiting / "part-orphan.parquet")
     table.append(two_days, "next")
     assert values_of(table.read(), "id") == [1, 1, 2, 2]
+
+
+def test_days_at_the_ends_of_the_calendar_and_in_its_reform_survive_a_rewrite(spark, warehouse):
+    days = [date.min, date(1582, 10, 10), date.max]
+    warehouse.ticks.append(frame(spark, [(1, "alpha", 1.0, midnight(day)) for day in days], schemas.TICKS))
+    warehouse.ticks.rewrite(doubled, days)
+    warehouse.ticks.rewrite(doubled)
+    stored = ticks_between(warehouse.ticks.read_dated(), date.min, date.max)
+    assert rows_of(stored, "observed_at", "price_usd") == [(midnight(day), 4.0) for day in days]

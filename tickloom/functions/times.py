@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Collection
 from datetime import UTC, date, datetime, time, timedelta
 
 from pyspark.sql import Column
@@ -11,6 +12,7 @@ SECOND = timedelta(seconds=1)
 MINUTE = timedelta(minutes=1)
 HOUR = timedelta(hours=1)
 DAY = timedelta(days=1)
+EPOCH = date(1970, 1, 1)
 
 # ISO-8601 as collectors write it: a date, "T" or a space, a time, and optionally a fraction and a zone.
 ISO_TIME = (
@@ -43,7 +45,17 @@ def days_between(first: date, last: date) -> list[date]:
 
 def instant(moment: datetime) -> Column:
     """A timestamp literal."""
-    return F.lit(as_utc(moment))
+    return F.timestamp_micros(F.lit(micros(as_utc(moment) - midnight(EPOCH))))
+
+
+def is_among_days(day: Column, days: Collection[date | None]) -> Column:
+    """Whether a date is one of those listed, where None stands for null. The answer itself is never null.
+
+    The dates travel as numbers. As objects they would pass through Java's old calendar, which shifts early ones
+    such as the year 1 of an unset clock.
+    """
+    listed = day.isNotNull() & F.unix_date(day).isin([(value - EPOCH).days for value in days if value is not None])
+    return listed | day.isNull() if None in days else listed
 
 
 def shifted(at: Column | str, span: timedelta) -> Column:

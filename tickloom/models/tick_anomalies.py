@@ -69,10 +69,16 @@ def tick_behaviour(ticks: DataFrame) -> DataFrame:
 
 def learn_norms(behaviour: DataFrame) -> DataFrame:
     """The norms of each asset with enough history and, under a null asset, of all assets together."""
-    # Counted per chance to begin a run, so that one long freeze does not make freezing look normal.
-    repeat_rate = (F.count_if(F.col("repeats") == 1) + 1) / (F.count_if(F.col("repeats") == 0) + 1)
-    norms = F.struct(_quantiles("move"), _quantiles("pause"), repeat_rate.alias("repeat_rate"))
-    groups = behaviour.rollup("asset").agg(F.count("*").alias("ticks"), norms.alias("norms"))
+    cells = behaviour.groupBy(
+        "asset", _on_grid("move"), _on_grid("pause"), F.least("repeats", F.lit(2)).alias("repeats")
+    ).agg(F.count("*").alias("ticks"))
+    changes, first_repeats = (F.sum(F.when(F.col("repeats") == n, F.col("ticks")).otherwise(0)) for n in (0, 1))
+    norms = F.struct(
+        *(F.percentile(name, [MIDDLE, UPPER], F.col("ticks")).alias(name) for name in ("move", "pause")),
+        # Counted per chance to begin a run, so that one long freeze does not make freezing look normal.
+        ((first_repeats + 1) / (changes + 1)).alias("repeat_rate"),
+    )
+    groups = cells.rollup("asset").agg(F.sum("ticks").alias("ticks"), norms.alias("norms"))
     return groups.where(F.col("asset").isNull() | (F.col("ticks") >= MIN_HISTORY)).select("asset", "norms")
 
 
@@ -93,10 +99,9 @@ def score(behaviour: DataFrame, model_path: str) -> DataFrame:
     return judged.select(*TICK_COLUMNS, "score", "is_anomaly", "reason")
 
 
-def _quantiles(name: str) -> Column:
-    """Aggregate: two quantiles on a logarithmic grid, which need only a few hundred counts per asset."""
-    on_grid = F.when(F.col(name) == 0, 0.0).otherwise(F.exp(F.rint(F.log(name) / GRID) * GRID))
-    return F.percentile(on_grid, [MIDDLE, UPPER]).alias(name)
+def _on_grid(name: str) -> Column:
+    """A column rounded to a logarithmic grid, on which quantiles need only a few hundred counts per asset."""
+    return F.when(F.col(name) == 0, 0.0).otherwise(F.exp(F.rint(F.log(name) / GRID) * GRID)).alias(name)
 
 
 def _tail_surprise(value: Column, quantiles: Column, least_spread: Column) -> Column:

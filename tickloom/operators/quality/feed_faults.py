@@ -84,8 +84,7 @@ def price_spikes(
 
 def frozen_prices(ticks: DataFrame, min_ticks: int = WINDOW_SIZE) -> DataFrame:
     """Stretches of at least ``min_ticks`` consecutive clean ticks with exactly the same price."""
-    runs = clean_series(ticks).runs("price_usd")
-    return runs.where(F.col("length") >= min_ticks).select(
+    return clean_series(ticks).runs("price_usd", min_length=min_ticks).select(
         "asset",
         F.col("first.observed_at").alias("started_at"),
         F.col("last.observed_at").alias("ended_at"),

@@ -8,7 +8,7 @@ from operator import or_
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickloom.functions.indicators import WINDOW_SIZE, trend_label
+from tickloom.functions.indicators import TREND_LABELS, WINDOW_SIZE, trend_label
 from tickloom.functions.validity import is_missing, nan_to_null
 from tickloom.operators.quality.findings import has_unknown_label
 from tickloom.operators.series import MAX, Running, Scope, Series
@@ -46,21 +46,20 @@ def reconcile_trends(
     A window end is ``missing`` from the store, an ``orphan`` that only the store has, or in both. Then its
     ``label_differs``, its ``average_differs`` by more than the relative tolerance, or it ``agrees``.
     """
-    row = F.struct("id", "moving_avg_usd", "trend_label")
-    fresh = compute_trends(ticks, window_size).select("asset", "window_end", row.alias("fresh"))
     comparable = trends.where(F.col("window_size") == window_size).dropna(subset=["asset", "window_end"])
-    stored = comparable.select("asset", "window_end", row.alias("stored"))
-    sides = (
-        fresh.unionByName(stored, allowMissingColumns=True)
-        .groupBy("asset", "window_end")
-        .agg(F.max("fresh").alias("fresh"), F.max("stored").alias("stored"))
-    )
-    average = F.col("fresh.moving_avg_usd")
+    # With labels as numbers, and 0 for any unknown one, Spark aggregates by hashing instead of sorting.
+    label = F.array_position(F.lit(list(TREND_LABELS)), F.coalesce("trend_label", F.lit(""))).alias("label")
+    rows, newest = [], []
+    for side, table in {"fresh": compute_trends(ticks, window_size), "stored": comparable}.items():
+        rows.append(table.select("asset", "window_end", "moving_avg_usd", label, F.col("id").alias(side)))
+        newest += [F.max_by(name, side).alias(f"{side}_{name}") for name in ("label", "moving_avg_usd")]
+    sides = rows[0].unionByName(rows[1], allowMissingColumns=True).groupBy("asset", "window_end").agg(*newest)
+    average = F.col("fresh_moving_avg_usd")
     finding = (
-        F.when(F.col("stored").isNull(), "missing")
-        .when(F.col("fresh").isNull(), "orphan")
-        .when(~F.col("stored.trend_label").eqNullSafe(F.col("fresh.trend_label")), "label_differs")
-        .when(F.abs(F.col("stored.moving_avg_usd") - average) <= tolerance * F.abs(average), "agrees")
+        F.when(F.col("stored_label").isNull(), "missing")
+        .when(F.col("fresh_label").isNull(), "orphan")
+        .when(F.col("stored_label") != F.col("fresh_label"), "label_differs")
+        .when(F.abs(F.col("stored_moving_avg_usd") - average) <= tolerance * F.abs(average), "agrees")
         .otherwise("average_differs")
     )
     return sides.groupBy("asset", finding.alias("finding")).agg(F.count("*").alias("n"))

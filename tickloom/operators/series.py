@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 
 from tickloom.functions.moments import Over
 from tickloom.operators.slicing import LENT, SLICE, UNCUT, Ordering, Sliced, cut_into_slices
+from tickloom.session import materialize
 
 
 class Fold(NamedTuple):
@@ -160,20 +161,21 @@ class Series:
         filled = self._sliced.rows.where(F.col(name).isNotNull())
         return self._holding(self._merge_other_slices(rows, filled, {name: Running(fold, F.col(name))}))
 
-    def runs(self, value: str, *, describe: Sequence[str] = ()) -> DataFrame:
+    def runs(self, value: str, *, describe: Sequence[str] = (), min_length: int = 1) -> DataFrame:
         """Condense each series into its longest possible runs of one non-null ``value``.
 
         Returns the keys, the value, the run's ``length``, and three structs: its ``first`` and ``last``
         rows and the ``next`` row after it, which is null at the end of the series. The structs hold the
-        order columns, the value and the ``describe`` columns.
+        order columns, the value and the ``describe`` columns. Runs shorter than ``min_length`` are left out.
         """
         pieces = self._runs_within_slices(value, F.struct(*self.order, value, *describe))
-        columns = (*self.keys, value, "length", "first", "last", "next")
+        columns, is_long = (*self.keys, value, "length", "first", "last", "next"), F.col("length") >= min_length
         if not self.is_cut:
-            return pieces.select(*columns)
+            return pieces.where(is_long).select(*columns)
 
-        # At most two pieces of a slice touch its edges, so these windows stay small.
         at_edge = (F.col(SLICE) != UNCUT) & (F.col("_opens_slice") | F.col("next").isNull())
+        pieces = materialize(pieces.where(is_long | at_edge).select(*columns, SLICE, "_opens_slice"), "runs")
+        # At most two pieces of a slice touch its edges, so these windows stay small.
         in_order = Window.partitionBy(*self.keys).orderBy(SLICE, F.desc("_opens_slice"))
         continues = F.col("_opens_slice") & F.lag(value).over(in_order).eqNullSafe(F.col(value))
         joined = (
@@ -189,7 +191,7 @@ class Series:
                 F.max_by("next", SLICE).alias("next"),
             )
         )
-        return pieces.where(~at_edge).select(*columns).unionByName(joined.select(*columns))
+        return pieces.where(~at_edge).select(*columns).unionByName(joined.select(*columns)).where(is_long)
 
     @cached_property
     def _sliced(self) -> Sliced:

@@ -13,7 +13,7 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tickloom.functions.times import DAY, instant, midnight
+from tickloom.functions.times import DAY, instant, midnight, shifted, utc_date
 from tickloom.functions.validity import is_complete_tick, is_valid_tick, nan_to_null
 from tickloom.operators.series import Series
 from tickloom.schemas import ROW_ADDRESS, TICK_COLUMNS, TICK_KEY
@@ -64,11 +64,12 @@ def last_ticks(ticks: DataFrame, count: int, per: Sequence[Column | str] = ("ass
 
 def ticks_between(ticks: DataFrame, first_day: date | None, last_day: date) -> DataFrame:
     """The ticks of a range of UTC dates. If they carry their ``day``, other partitions are not read."""
-    keep = F.col("observed_at") < instant(midnight(last_day + DAY))
+    day = F.col("day") if "day" in ticks.columns else utc_date("observed_at")
+    end = shifted(instant(midnight(last_day)), DAY)
+    keep = (F.col("observed_at") < end) & (day < utc_date(end))
     if first_day is not None:
-        keep &= F.col("observed_at") >= instant(midnight(first_day))
-    if "day" in ticks.columns:
-        keep &= F.col("day") <= last_day if first_day is None else F.col("day").between(first_day, last_day)
+        start = instant(midnight(first_day))
+        keep &= (F.col("observed_at") >= start) & (day >= utc_date(start))
     return ticks.where(keep)
 
 

@@ -80,7 +80,8 @@ class WorkFolder(SharedPath):
 
     def move_into(self, parent: SharedPath) -> None:
         """Move the folder under another one, where all of its files appear at once."""
-        if not (self._system.mkdirs(parent._path) and self._system.rename(self._path, parent._path)):
+        target = parent / self._path.getName()
+        if not (self._system.mkdirs(parent._path) and self._system.rename(self._path, target._path)):
             raise OSError(f"could not move {self} into {parent}")
 
     def discard(self) -> None:

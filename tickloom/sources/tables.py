@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, DoubleType, StringType, StructField, StructType
 
-from tickloom.functions.times import utc_date
+from tickloom.functions.times import DAY, EPOCH, is_among_days, utc_date
 from tickloom.schemas import ROW_ADDRESS
 from tickloom.sources.files import SharedPath, WorkFolder, parquet_writer
 
@@ -217,7 +217,7 @@ class Table:
             return rows
         name = self.spec.dated_by
         refusal = F.raise_error(f"a row of {self.spec.name} lies outside the days being replaced")
-        return rows.withColumn(name, F.when(_is_among(self._day(), days), F.col(name)).otherwise(refusal))
+        return rows.withColumn(name, F.when(is_among_days(self._day(), days), F.col(name)).otherwise(refusal))
 
     def _write(
         self, rows: DataFrame, mode: str, *, load_id: str | None = None, track_days: bool = False
@@ -231,7 +231,7 @@ class Table:
                 rows = rows.hint("rebalance", DAY_COLUMN).sortWithinPartitions(*order)
         metrics = [F.count("*").alias("rows")]
         if track_days:
-            metrics += [F.collect_set(DAY_COLUMN).alias("days"), F.count(DAY_COLUMN).alias("dated_rows")]
+            metrics += [F.collect_set(F.unix_date(DAY_COLUMN)).alias("days"), F.count(DAY_COLUMN).alias("dated_rows")]
         observation = Observation()
         writer = parquet_writer(rows.observe(observation, *metrics)).mode(mode)
         if self.spec.dated_by:
@@ -240,7 +240,8 @@ class Table:
         seen = observation.get
         if not track_days:
             return seen["rows"], set()
-        return seen["rows"], {*seen["days"], *([None] if seen["dated_rows"] < seen["rows"] else [])}
+        days = {EPOCH + number * DAY for number in seen["days"]}
+        return seen["rows"], (days | {None} if seen["dated_rows"] < seen["rows"] else days)
 
     def _overwrite(self, rows: DataFrame, days: Days | None) -> int:
         """Overwrite partitions, also emptying those for which there is no new row."""
@@ -278,11 +279,6 @@ def _cast_to(rows: DataFrame, fields: Sequence[StructField]) -> DataFrame:
     )
 
 
-def _is_among(day: Column, days: Days) -> Column:
-    listed = day.isNotNull() & day.isin([value for value in days if value is not None])
-    return listed | day.isNull() if None in days else listed
-
-
 def _folder_of(day: date | None) -> str:
     return f"{DAY_COLUMN}={NULL_PARTITION if day is None else day.isoformat()}"
 

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tickloom import schemas
 from tickloom.functions.indicators import WINDOW_SIZE, pct_change, trend_label
-from tickloom.functions.times import utc_date
+from tickloom.functions.times import is_among_days, utc_date
 from tickloom.functions.validity import is_complete_tick, is_valid_tick
 from tickloom.jobs.trends import replace_trends
 from tickloom.operators.quotes import quoted_ticks, read_quotes
@@ -77,12 +77,12 @@ def _refresh_trends(warehouse: Warehouse, batch: DataFrame, load_id: str, window
         lambda: day_ends.rewrite(lambda ends: last_ticks(ends.unionByName(arrived), reach, per_day), touched, load_id),
     )
 
-    ends, days = day_ends.read_dated(), sorted(touched)
+    days = sorted(touched)
     if any(day > days[0] for day in day_ends.days() - {*touched}):
-        days = sorted({*touched, *_days_in_reach(arrived, ends, reach)})
-    lead_in = ends.where((F.col(DAY_COLUMN) < days[-1]) & ~F.col(DAY_COLUMN).isin(days)).select(*TICK_COLUMNS)
+        days = sorted({*touched, *_days_in_reach(arrived, day_ends.read_dated(), reach)})
+    lead_in = day_ends.read([day for day in day_ends.days() - {*days} if day < days[-1]])
     trends = compute_trends(warehouse.ticks.read(days).select(*TICK_COLUMNS).unionByName(lead_in), window_size)
-    replace_trends(warehouse, trends.where(utc_date("window_end").isin(days)), window_size, days, load_id)
+    replace_trends(warehouse, trends.where(is_among_days(utc_date("window_end"), days)), window_size, days, load_id)
 
 
 def _days_in_reach(arrived: DataFrame, ends: DataFrame, reach: int) -> list[date]:
