@@ -57,6 +57,12 @@ def test_running_totals_in_both_directions(series, newest):
     assert_same_rows(actual.rows.drop(SLICE), newest.withColumns({"peak": F.max("value").over(plain()), "rest": rest}))
 
 
+def test_totals_that_leave_out_their_own_row(series, newest):
+    actual = series.running(earlier=Running(SUM, F.col("value"), Scope.BEFORE)).rows.drop(SLICE)
+    earlier = F.sum("value").over(plain().rowsBetween(Window.unboundedPreceding, -1))
+    assert_same_rows(actual, newest.withColumn("earlier", earlier))
+
+
 def test_totals_over_the_whole_series(series, newest):
     actual = series.running(total=Running(SUM, F.col("value"), Scope.WHOLE)).rows.drop(SLICE)
     assert_same_rows(actual, newest.withColumn("total", F.sum("value").over(Window.partitionBy("key"))))
