@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from pathlib import Path
 
 import duckdb
@@ -13,11 +14,11 @@ from pyspark.sql import DataFrame
 TABLES = ("raw_prices", "quote_snapshots", "tick_exports", "stored_trends", "dq_check_results", "watchlists")
 
 
-def run_sql(statement: str, folder: str | Path) -> pa.Table:
+def run_sql(statement: str, folder: str | Path, tables: Sequence[str] = TABLES) -> pa.Table:
     """Run DuckDB SQL over the tables of a dataset folder."""
     with duckdb.connect() as connection:
         connection.execute("SET TimeZone = 'UTC'")
-        for name in TABLES:
+        for name in tables:
             connection.execute(f"CREATE VIEW {name} AS SELECT * FROM '{folder}/{name}.parquet'")
         return pa.table(connection.sql(statement))
 

@@ -2,12 +2,38 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickloom.operators.slicing import LENT, SLICE, UNCUT, Ordering, cut_into_slices
+from tickloom.operators.tuning import task_count
 
 MAX_BROADCAST_KEYS = 200_000
+SALTS_PER_TASK = 4
+MIN_ROWS_PER_SALT = 64
+
+
+def broadcast_if_few(keys: DataFrame) -> DataFrame:
+    """Count stored rows of a small fixed width, and mark them for a broadcast if there are few."""
+    return F.broadcast(keys) if keys.count() <= MAX_BROADCAST_KEYS else keys
+
+
+def join_salted(
+    rows: DataFrame, per_key: DataFrame, key: str, *, uses: str, spread_by: str | Column, how: str = "inner"
+) -> DataFrame:
+    """An inner or left join to a stored table whose ``uses`` column tells how many of the rows have each key.
+
+    The rows of the most used keys are dealt out by a hash of ``spread_by``, and their partner is copied to every
+    share. Only the list of those keys is broadcast. It has four for each task, so no key outside it has more than
+    a quarter of a task's rows.
+    """
+    most = SALTS_PER_TASK * task_count(rows.sparkSession)
+    hot = per_key.where(F.col(uses) > MIN_ROWS_PER_SALT).orderBy(F.desc(uses), key).limit(most)
+    hot = hot.select(key, F.least(F.ceil(F.col(uses) / MIN_ROWS_PER_SALT), F.lit(most)).cast("int").alias("_salt"))
+    salts = F.coalesce("_salt", F.lit(1))
+    dealt = rows.join(F.broadcast(hot), key, "left").withColumn("_salt", F.pmod(F.hash(spread_by), salts))
+    copied = per_key.join(F.broadcast(hot), key, "left").withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
+    return dealt.join(copied, [key, "_salt"], how).drop("_salt")
 
 
 def look_up(rows: DataFrame, per_key: DataFrame, key: str, how: str, *, salt: str = "id") -> DataFrame:

@@ -21,6 +21,8 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tickloom.operators.tuning import task_count
+
 SLICE = "_slice"
 LENT = "_lent"
 UNCUT = 0  # the only slice of a short series
@@ -114,8 +116,7 @@ def _share_count(spark: SparkSession, total_rows: int) -> int:
         return max(1, int(configured))
     if total_rows < SMALL_INPUT_ROWS:
         return 1
-    tasks = max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
-    return max(MIN_SHARES, min(total_rows // MIN_SHARE_ROWS, SHARES_PER_TASK * tasks))
+    return max(MIN_SHARES, min(total_rows // MIN_SHARE_ROWS, SHARES_PER_TASK * task_count(spark)))
 
 
 def _cuts_in_samples(samples: DataFrame, ordering: Ordering, samples_per_slice: int, reach: int) -> DataFrame:

@@ -2,10 +2,15 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
+def task_count(spark: SparkSession) -> int:
+    """How many tasks share the work after a shuffle."""
+    return max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
+
+
 def spread(rows: DataFrame) -> DataFrame:
     """Share freshly scanned rows among all cores, before costly work on each. Large inputs are left as they are."""
     cores = rows.sparkSession.sparkContext.defaultParallelism

@@ -54,6 +54,10 @@ class SharedPath:
             return []
         return sorted(status.getPath().getName() for status in self._system.listStatus(self._path))
 
+    def size(self) -> int:
+        """The bytes in this file, or in all files under this folder."""
+        return self._system.getContentSummary(self._path).getLength()
+
     def touch(self) -> None:
         """Create an empty file, and its parent folders, unless it exists."""
         self._system.createNewFile(self._path)
