@@ -6,12 +6,14 @@ hash with a chance of about 3 in 100 million.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 SLICE_BYTES = 2**19  # the working arrays of a slice take some tens of times as much
 GOLDEN = np.uint64(0x9E3779B97F4A7C15)
@@ -24,6 +26,29 @@ def slices_by_bytes(texts: pa.Array, limit: int = SLICE_BYTES) -> Iterator[slice
     return map(slice, starts, [*starts[1:], len(texts)])
 
 
+def small_batches(batches: Iterator[pa.RecordBatch], text: str = "text") -> Iterator[pa.RecordBatch]:
+    """A task's rows in batches whose ``text`` column is small enough to work on at once."""
+    for batch in batches:
+        for rows in slices_by_bytes(batch[text]):
+            yield batch[rows]
+
+
+def count_buckets(rows: DataFrame, buckets_of: Callable[[pa.RecordBatch], np.ndarray], size: int) -> np.ndarray:
+    """How often ``buckets_of`` names each of ``size`` buckets, over all rows. Each task sends one table of counts."""
+
+    def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counts = np.zeros(size, np.int64)
+        for batch in small_batches(batches):
+            counts += np.bincount(buckets_of(batch), minlength=size)
+        used = np.flatnonzero(counts)
+        yield pa.record_batch({"bucket": used.astype(np.int32), "n": counts[used]})
+
+    totals = rows.mapInArrow(tally, "bucket int, n long").groupBy("bucket").agg(F.sum("n").alias("n")).toArrow()
+    counts = np.zeros(size, np.int64)
+    counts[totals["bucket"].to_numpy()] = totals["n"].to_numpy()
+    return counts
+
+
 def offsets_of(counts: np.ndarray) -> np.ndarray:
     """Where each of several runs of the given lengths starts, and where the last one ends."""
     return np.concatenate([[0], np.cumsum(counts, dtype=np.int64)])
@@ -55,11 +80,6 @@ def bucket_of(hashes: np.ndarray, bits: int) -> np.ndarray:
     return (hashes >> (64 - bits)).view(np.int64)
 
 
-def as_lists(values: np.ndarray, counts: np.ndarray) -> pa.Array:
-    """Runs of 64-bit values as an Arrow array that Spark reads as ``array<long>``."""
-    return pa.ListArray.from_arrays(offsets_of(counts).astype(np.int32), values.view(np.int64))
-
-
 class Texts:
     """The bytes of several texts, end to end. A null text is empty, and ASCII white space separates words."""
 
