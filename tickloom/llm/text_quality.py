@@ -7,6 +7,7 @@ divided by its number of n-grams and held against a fixed threshold, so length a
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 import numpy as np
@@ -20,9 +21,11 @@ from tickloom.llm.columns import carry, with_carried
 BUCKET_BITS = 17
 FAMILIES = 3  # words, word pairs and byte trigrams, each with buckets of its own
 BUCKETS = FAMILIES << BUCKET_BITS
-SMOOTHING = 2.0  # added to a bucket's trusted count, and to the count that the raw corpus leads one to expect there
+SMOOTHING = 1.0  # added to a bucket's trusted count, and to the count that the raw corpus leads one to expect there
 
-MIN_SCORE = -0.2
+# A document's typical n-gram must be at least half as likely in trusted text. A stricter bar would also drop sound
+# documents of a language that happens to have few labels.
+MIN_SCORE = math.log(0.5)
 MIN_WORDS = 10
 REPEAT_WIDTH, MAX_REPEAT_PERCENT = 5, 20
 SYMBOLS = b"#*$%&|<>"
