@@ -11,10 +11,11 @@ import pandas as pd
 import pytest
 
 from tests import brute_force
-from tests.builders import frame, rows_of
+from tests.builders import frame, rows_of, series_of
 from tickloom.jobs.upkeep import summarise_coverage
 from tickloom.operators.coverage import coverage_between
 from tickloom.operators.graphs import connected_components
+from tickloom.operators.quality import return_bands
 from tickloom.plans import analytics, upkeep
 from tickloom.sources.datasets import Dataset
 
@@ -56,6 +57,15 @@ def test_return_bands_match_repeated_clipping(spark, odd_dataset):
     assert {asset: tuple(band) for asset, *band in bands} == expected
 
 
+def test_return_bands_stay_exact_with_more_outliers_than_a_task_is_given(spark, monkeypatch):
+    monkeypatch.setattr(return_bands, "EXTREMES", 8)
+    prices = np.exp(np.cumsum(np.random.default_rng(1).standard_t(2, 3000) / 1000))
+    kept = brute_force.clipped(np.log(prices[1:] / prices[:-1]))
+    ((_, *band),) = rows_of(return_bands.return_bands(series_of(spark, prices)))
+    assert band == pytest.approx([len(kept), 2999 - len(kept), *(kept.mean() + n * kept.std() for n in (-4, 4))])
+    assert 2999 - len(kept) > 2 * 8
+
+
 @pytest.mark.parametrize("dataset", ["odd_dataset", "medium_dataset"])
 def test_momentum_quantiles_are_close_in_rank(request, spark, dataset):
     folder = request.getfixturevalue(dataset)

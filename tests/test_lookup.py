@@ -36,3 +36,13 @@ def test_no_task_of_a_salted_lookup_gets_a_whole_hot_key(rows, per_key, monkeypa
     set_slices(96)
     tasks = lookup.look_up(rows, per_key, "key", "left").select(F.spark_partition_id().alias("task"), "value")
     assert max(values_of(tasks.groupBy("task").count(), "count")) < ROWS / 4
+
+
+def test_a_salted_join_equals_a_plain_one_and_divides_its_hot_key(rows, per_key, configure):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"})
+    rows = rows.dropna()
+    per_key = per_key.join(rows.groupBy("key").count(), "key")
+    joined = lookup.join_salted(rows, per_key, "key", uses="count", spread_by="id", how="left")
+    assert_same_rows(joined, rows.join(per_key, "key", "left"))
+    tasks = joined.select(F.spark_partition_id().alias("task"), "value").groupBy("task").agg(F.count("value").alias("n"))
+    assert max(values_of(tasks, "n")) < ROWS / 6

@@ -4,11 +4,12 @@ from __future__ import annotations
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from tests import brute_force
-from tests.builders import at, rows_of, ticks_of
+from tests.builders import at, rows_of, series_of, ticks_of
 from tests.compare import assert_same_rows
 from tickloom.models import market_factors, price_forecast, regimes, similarity, tick_anomalies, trend_classifier
 from tickloom.models.asset_clusters import SHARES, cluster_assets
@@ -124,6 +125,34 @@ def test_neighbours_have_true_similarities_and_are_nearly_the_best(spark, folder
     assert np.mean(listed) >= np.sort(cosines)[:, -5:].mean() - 0.05
 
 
+def vectors_of(spark, matrix):
+    hours = [np.flatnonzero(row) for row in matrix]
+    values = [row[present] for row, present in zip(matrix, hours, strict=True)]
+    table = pa.table({"asset": [f"{n:05}" for n in range(len(matrix))], "hours": hours, "values": values})
+    return materialize(spark.createDataFrame(table), "vectors")
+
+
+def test_neighbours_are_nearly_the_best_among_many_blocks(spark):
+    random = np.random.default_rng(1)
+    matrix = random.normal(size=(100, 48)).repeat(30, axis=0) + random.normal(size=(3000, 48))
+    matrix /= np.linalg.norm(matrix, axis=1, keepdims=True)
+    found = rows_of(similarity.nearest_neighbours(vectors_of(spark, matrix), 5), "similarity")
+    assert len(found) == 15_000
+    assert np.mean(found) >= np.sort(matrix @ matrix.T)[:, -6:-1].mean() - 0.05
+
+
+def test_factors_and_neighbours_over_seven_years_of_hours(spark):
+    random = np.random.default_rng(2)
+    matrix = random.normal(size=(8, 3)) @ random.normal(size=(3, 61_000)) * (random.random((8, 61_000)) < 0.6)
+    matrix /= np.linalg.norm(matrix, axis=1, keepdims=True)
+    vectors = vectors_of(spark, matrix)
+    axis = hour_axis(vectors)
+    explained = np.square(matrix[:, axis] @ market_factors.leading_factors(vectors, axis, 3)).sum()
+    assert explained == pytest.approx(np.linalg.eigvalsh(matrix @ matrix.T)[-3:].sum())
+    best = rows_of(similarity.nearest_neighbours(vectors, 1), "asset", "similarity")
+    assert [cosine for _, cosine in best] == pytest.approx(np.sort(matrix @ matrix.T)[:, -2])
+
+
 def test_a_planted_storm_is_found_in_quiet_and_wild_assets_alike(spark, model_path):
     is_storm = (np.arange(200) >= 80) & (np.arange(200) < 130)
     sizes = np.where(is_storm, 6e-4, 1e-4)
@@ -161,3 +190,11 @@ def test_planted_faults_get_the_highest_scores(spark, model_path):
     flagged = dict(rows_of(scores.where("is_anomaly"), "id", "reason"))
     assert {100: "jump", 204: "freeze", 300: "silence", 501: "invalid"}.items() <= flagged.items()
     assert set(flagged) <= {100, 202, 203, 204, 300, 501}
+
+
+def test_a_long_freeze_is_flagged_in_an_asset_that_often_repeats_its_price(spark, model_path):
+    moves = np.where(np.random.default_rng(3).random(4000) < 0.4, 0, 1e-3)
+    moves[2000:3000] = 0
+    scores = tick_anomalies.tick_anomaly_scores(series_of(spark, random_walk(moves, seed=4)), model_path)
+    frozen = {tick for (tick,) in rows_of(scores.where("reason = 'freeze'"), "id")}
+    assert set(range(2020, 3001)) <= frozen <= set(range(2000, 3010))

@@ -16,6 +16,7 @@ from tickloom.session import materialize
 SHARES = tuple(f"{label}_share" for label in TREND_LABELS)
 MIN_LABELLED_TICKS = 20
 MAX_STARTS = 8
+MAX_STEPS = 10_000
 TIGHT = 0.2  # a clustering that leaves no more than this share of the spread needs no further start
 
 
@@ -50,7 +51,9 @@ def _k_means(shares: DataFrame, clusters: int) -> DataFrame:
     points = shares.withColumn("features", array_to_vector(F.array(*SHARES)))
     models = []
     for seed in range(MAX_STARTS):
-        models.append(KMeans(k=clusters, seed=seed, maxIter=200, tol=1e-5).fit(points))
+        models.append(KMeans(k=clusters, seed=seed, maxIter=MAX_STEPS, tol=1e-5).fit(points))
+        if models[-1].summary.numIter >= MAX_STEPS:
+            raise RuntimeError(f"the clusters did not settle in {MAX_STEPS} steps")
         if models[-1].summary.trainingCost <= TIGHT * spread:
             break
     best = min(models, key=lambda model: model.summary.trainingCost)

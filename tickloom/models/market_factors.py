@@ -7,23 +7,23 @@ to ``BASIS_SIZE`` hours the basis is complete, and the first pass is exact.
 
 from __future__ import annotations
 
-import logging
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickloom.functions.times import HOUR, interval_start
-from tickloom.models.return_vectors import as_matrix, hour_axis, return_vectors
+from tickloom.models.return_vectors import hour_axis, hour_blocks, return_vectors
 from tickloom.session import materialize
 
-log = logging.getLogger(__name__)
-
 BASIS_SIZE = 192
-MAX_PASSES = 200
+BASIS_NUMBERS = 2**22  # over a long period the basis is narrower, so that it stays small enough to send to tasks
 TOLERANCE = 1e-9
+LEAST_GAIN = 1e-14
 
 
 def explain_assets(ticks: DataFrame, output: str, factor_count: int = 3) -> DataFrame:
@@ -50,41 +50,52 @@ def explain_assets(ticks: DataFrame, output: str, factor_count: int = 3) -> Data
 def leading_factors(
     vectors: DataFrame, axis: np.ndarray, count: int, basis_size: int = BASIS_SIZE
 ) -> np.ndarray:
-    """Orthonormal series over the hours of ``axis``, one per column, that explain the most in total."""
+    """Orthonormal series over the hours of ``axis``, one per column, that explain the most in total.
+
+    Passes go on until the factors stop changing or, where they are tied with the next ones, until that total does.
+    """
     if not len(axis):
         return np.zeros((0, count))
-    width = min(len(axis), max(basis_size, count))
+    width = min(len(axis), max(min(basis_size, BASIS_NUMBERS // len(axis)), 2 * count))
     product = np.random.default_rng(0).standard_normal((len(axis), width))
-    for _ in range(MAX_PASSES):
+    explained = 0.0
+    while True:
         basis = np.linalg.qr(product).Q
         product = _times_gram(vectors, axis, basis)
         strengths, rotation = np.linalg.eigh(basis.T @ product)
         strengths, rotation = strengths[::-1][:count], rotation[:, ::-1][:, :count]
         factors = basis @ rotation
-        if np.linalg.norm(product @ rotation - factors * strengths) <= TOLERANCE * strengths[0]:
-            break
-    else:
-        log.warning("the factors are nearly tied with the next ones and did not settle in %d passes", MAX_PASSES)
-    return factors
+        is_steady = np.linalg.norm(product @ rotation - factors * strengths) <= TOLERANCE * strengths[0]
+        if is_steady or strengths.sum() <= explained * (1 + LEAST_GAIN):
+            return factors
+        explained = strengths.sum()
 
 
 def _times_gram(vectors: DataFrame, axis: np.ndarray, basis: np.ndarray) -> np.ndarray:
     def multiply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros_like(basis)
         for batch in batches:
-            matrix = as_matrix(batch, axis)
-            total += matrix.T @ (matrix @ basis)
-        yield pa.record_batch({"cell": np.arange(total.size), "value": total.ravel()})
+            projected = _projected(batch, axis, basis)
+            for hours, matrix in hour_blocks(batch):
+                total[np.searchsorted(axis, hours)] += matrix.T @ projected
+        used = np.flatnonzero(total.any(axis=1))
+        yield pa.record_batch({"row": used, "values": pa.array(list(total[used]), pa.list_(pa.float64()))})
+
+    parts = vectors.select("hours", "values").mapInArrow(multiply, "row bigint, values array<double>")
+    rows = parts.groupBy("row").agg(vector_to_array(Summarizer.sum(array_to_vector("values"))).alias("values")).toArrow()
+    product = np.zeros_like(basis)
+    product[rows["row"].to_numpy()] = np.stack(rows["values"].to_numpy())
+    return product
+
 
-    parts = vectors.select("hours", "values").mapInArrow(multiply, "cell bigint, value double")
-    cells = parts.groupBy("cell").agg(F.sum("value").alias("value")).toArrow().sort_by("cell")
-    return cells["value"].to_numpy().reshape(basis.shape)
+def _projected(vectors: pa.RecordBatch, axis: np.ndarray, basis: np.ndarray) -> np.ndarray:
+    return sum(matrix @ basis[np.searchsorted(axis, hours)] for hours, matrix in hour_blocks(vectors))
 
 
 def _loadings(vectors: DataFrame, axis: np.ndarray, factors: np.ndarray) -> DataFrame:
     def project(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            loadings = pa.array((as_matrix(batch, axis) @ factors).tolist(), pa.list_(pa.float64()))
+            loadings = pa.array(_projected(batch, axis, factors).tolist(), pa.list_(pa.float64()))
             yield batch.select(["asset", "n_returns"]).append_column("loadings", loadings)
 
     return vectors.mapInArrow(project, "asset string, n_returns bigint, loadings array<double>")

@@ -29,7 +29,6 @@ CALM, TURBULENT = "calm", "turbulent"
 LARGEST_MOVE = 6.0  # in median moves; keeps one bad quote from becoming a regime of its own
 LEAST_VARIANCE = 0.01
 ASSETS_PER_CHUNK = 512
-MAX_PASSES = 30
 TOLERANCE = 1e-3  # the gain in log likelihood per hour below which learning stops
 
 INFERRED_SCHEMA = (
@@ -65,11 +64,11 @@ def move_sequences(ticks: DataFrame) -> DataFrame:
 
 
 def fit(sequences: DataFrame) -> RegimeModel:
-    """Improve the model, one pass over the assets at a time, until its likelihood hardly rises."""
+    """Improve the model, one pass over the assets at a time, until its likelihood, which is bounded, hardly rises."""
     model, likelihood = RegimeModel(), -math.inf
     names = ("hours_in", "squares_in", "stays", "switches")
     sums = [F.array(F.sum(F.col(name)[0]), F.sum(F.col(name)[1])) for name in names]
-    for _ in range(MAX_PASSES):
+    while True:
         total, *counts = _infer(sequences.select("sizes"), model).agg(F.sum("log_likelihood"), *sums).first()
         if total is None:
             break

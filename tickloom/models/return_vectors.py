@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -11,7 +13,7 @@ from pyspark.sql import functions as F
 from tickloom.operators.returns import hourly_returns
 
 MIN_RETURNS = 24
-MAX_HOURS = 50_000  # nearly six years; bounds the dense matrices that tasks hold
+HOURS_PER_BLOCK = 256  # tasks hold dense matrices of this many hours at most, however long the period is
 
 
 def return_vectors(ticks: DataFrame, min_returns: int = MIN_RETURNS) -> DataFrame:
@@ -32,16 +34,17 @@ def return_vectors(ticks: DataFrame, min_returns: int = MIN_RETURNS) -> DataFram
 
 def hour_axis(vectors: DataFrame) -> np.ndarray:
     """The sorted hours in which any asset has a return. They grow with the calendar, not with the data."""
-    hours = vectors.select(F.explode("hours").alias("hour")).distinct().limit(MAX_HOURS + 1).toArrow()
-    if len(hours) > MAX_HOURS:
-        raise ValueError(f"the returns span over {MAX_HOURS} hours; compare assets over a shorter period")
-    return np.sort(hours["hour"].to_numpy())
+    return np.sort(vectors.select(F.explode("hours").alias("hour")).distinct().toArrow()["hour"].to_numpy())
 
 
-def as_matrix(vectors: pa.RecordBatch | pa.Table, axis: np.ndarray) -> np.ndarray:
-    """One row per vector and one column per hour of the axis, with 0 where a return is missing."""
-    matrix = np.zeros((len(vectors), len(axis)))
+def hour_blocks(vectors: pa.RecordBatch | pa.Table) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """For each block of the calendar, its hours with a return, and a matrix of vector by hour with 0 in the gaps."""
     rows = np.repeat(np.arange(len(vectors)), pc.list_value_length(vectors["hours"]).to_numpy())
-    columns = np.searchsorted(axis, pc.list_flatten(vectors["hours"]).to_numpy())
-    matrix[rows, columns] = pc.list_flatten(vectors["values"]).to_numpy()
-    return matrix
+    hours, values = (pc.list_flatten(vectors[name]).to_numpy() for name in ("hours", "values"))
+    in_order = np.argsort(hours)
+    cuts = 1 + np.flatnonzero(np.diff(hours[in_order] // HOURS_PER_BLOCK))
+    for entries in filter(len, np.split(in_order, cuts)):
+        present, columns = np.unique(hours[entries], return_inverse=True)
+        matrix = np.zeros((len(vectors), len(present)))
+        matrix[rows[entries], columns] = values[entries]
+        yield present, matrix

@@ -17,14 +17,16 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tickloom.models.return_vectors import as_matrix, hour_axis, return_vectors
+from tickloom.models.return_vectors import HOURS_PER_BLOCK, hour_blocks, return_vectors
 from tickloom.operators.series import Series
-from tickloom.session import materialize
+from tickloom.session import LoopState, materialize, working_copy
 
 log = logging.getLogger(__name__)
 
 MATCH_SCHEMA = "asset string, neighbour string, similarity double"
-MIN_BLOCK, MAX_BLOCK = 32, 2_048
+MIN_BLOCK, MAX_BLOCK = 32, 1_024
+RETURNS_PER_BLOCK = 2**22  # blocks of long histories have fewer assets
+FEWEST_BLOCKS = 32  # unless blocks would get too small, a pass costs at most a quarter of comparing all pairs
 MAX_DIRECTIONS = 128
 ORDERS_PER_PASS = 8
 AUDITED_ASSETS = 128
@@ -39,68 +41,77 @@ def similar_assets(ticks: DataFrame, neighbours: int = 5) -> DataFrame:
 def nearest_neighbours(vectors: DataFrame, neighbours: int, tolerance: float = TOLERANCE) -> DataFrame:
     """The search itself, over unit vectors that are cheap to read again."""
     vectors = vectors.select("asset", "hours", "values")
-    axis, assets = hour_axis(vectors), vectors.count()
-    block_size = max(min(assets // 4, MAX_BLOCK), MIN_BLOCK, neighbours + 1)
+    assets, longest = vectors.agg(F.count("*"), F.max(F.size("hours"))).first()
+    block_size = min(assets // FEWEST_BLOCKS, MAX_BLOCK, RETURNS_PER_BLOCK // (longest or 1))
+    block_size = max(block_size, MIN_BLOCK, neighbours + 1)
     blocks = max(1, assets // block_size)
 
     audited = vectors.orderBy(F.xxhash64("asset")).limit(AUDITED_ASSETS).toArrow()
     is_audited = F.col("asset").isin(audited["asset"].to_pylist())
-    best_possible = _mean_similarity(_best(_exact_matches(vectors, audited, axis, neighbours), neighbours))
+    best_possible = _mean_similarity(_best(_exact_matches(vectors, audited, neighbours), neighbours))
 
-    found = None
+    found, state = None, LoopState("neighbours")
     for first_order in count(step=ORDERS_PER_PASS):
         orders = range(first_order, first_order + (ORDERS_PER_PASS if blocks > 1 else 1))
-        matches = _matches_in_blocks(_in_blocks(vectors, axis, orders, assets, blocks), axis, neighbours)
-        if found is not None:
-            matches = matches.unionByName(found.drop("place"))
-        found = materialize(_best(matches, neighbours), "neighbours")
+        with working_copy(_signed(vectors, orders, blocks), "signatures") as signed:
+            matches = _matches_in_blocks(_in_blocks(signed, assets, blocks), neighbours)
+            if found is not None:
+                matches = matches.unionByName(found.drop("place"))
+            found = state.advance(_best(matches, neighbours))
         shortfall = best_possible - _mean_similarity(found.where(is_audited))
         log.info("after %d orders, audited matches fall short by %.4f", orders.stop, shortfall)
         if shortfall <= tolerance:
             return found
 
 
-def _in_blocks(vectors: DataFrame, axis: np.ndarray, orders: range, assets: int, blocks: int) -> DataFrame:
-    """Each vector once per order, with its ``block`` in that order."""
+def _signed(vectors: DataFrame, orders: range, blocks: int) -> DataFrame:
+    """Each vector once per order, with its ``signature``: the random directions that it is closest to."""
     directions = min(max(blocks, 2), MAX_DIRECTIONS)
 
+    def directions_at(hours: np.ndarray, order: int) -> np.ndarray:
+        random = np.random.default_rng([order, hours[0] // HOURS_PER_BLOCK % 2**32])
+        return random.standard_normal((HOURS_PER_BLOCK, directions))[hours % HOURS_PER_BLOCK]
+
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """The signature is which random directions a vector is closest to, the closest first."""
         for batch in batches:
-            matrix = as_matrix(batch, axis)
             for order in orders:
-                closeness = matrix @ np.random.default_rng(order).standard_normal((len(axis), directions))
+                closeness = sum(matrix @ directions_at(hours, order) for hours, matrix in hour_blocks(batch))
                 closest = np.argsort(-closeness, axis=1)[:, :4]
                 signature = np.ravel_multi_index(closest.T, (directions,) * closest.shape[1])
                 signed = batch.append_column("order", pa.array(np.full(len(batch), order)))
                 yield signed.append_column("signature", pa.array(signature))
 
     schema = "asset string, hours array<bigint>, values array<double>, order bigint, signature bigint"
-    signed = materialize(vectors.mapInArrow(sign, schema), "signatures")
+    return vectors.mapInArrow(sign, schema)
+
+
+def _in_blocks(signed: DataFrame, assets: int, blocks: int) -> DataFrame:
+    """Cut each order into blocks of equal size."""
     shuffled = signed.withColumn("lot", F.xxhash64("order", "asset"))
     ranked = Series(shuffled, ["order"], ["signature", "lot"]).numbered("rank").rows
     block = F.call_function("div", (F.col("rank") - 1) * blocks, F.lit(max(assets, 1)))
-    return ranked.select(*vectors.columns, "order", block.alias("block"))
+    return ranked.select("asset", "hours", "values", "order", block.alias("block"))
 
 
-def _matches_in_blocks(blocked: DataFrame, axis: np.ndarray, neighbours: int) -> DataFrame:
+def _matches_in_blocks(blocked: DataFrame, neighbours: int) -> DataFrame:
     def search(block: pa.Table) -> pa.Table:
-        return _closest(block, block, axis, neighbours)
+        return _closest(block, block, sum(matrix @ matrix.T for _, matrix in hour_blocks(block)), neighbours)
 
     return blocked.groupBy("order", "block").applyInArrow(search, MATCH_SCHEMA)
 
 
-def _exact_matches(vectors: DataFrame, audited: pa.Table, axis: np.ndarray, neighbours: int) -> DataFrame:
+def _exact_matches(vectors: DataFrame, audited: pa.Table, neighbours: int) -> DataFrame:
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            yield from _closest(audited, pa.table(batch), axis, neighbours).to_batches()
+        for candidates in map(pa.table, batches):
+            blocks = hour_blocks(pa.concat_tables([audited, candidates.cast(audited.schema)]))
+            similarity = sum(matrix[: len(audited)] @ matrix[len(audited) :].T for _, matrix in blocks)
+            yield from _closest(audited, candidates, similarity, neighbours).to_batches()
 
     return vectors.mapInArrow(search, MATCH_SCHEMA)
 
 
-def _closest(askers: pa.Table, candidates: pa.Table, axis: np.ndarray, neighbours: int) -> pa.Table:
+def _closest(askers: pa.Table, candidates: pa.Table, similarity: np.ndarray, neighbours: int) -> pa.Table:
     """Each asker's best candidates, and one more, because it may be among them itself."""
-    similarity = as_matrix(askers, axis) @ as_matrix(candidates, axis).T
     kept = min(neighbours + 1, len(candidates))
     rows = np.repeat(np.arange(len(askers)), kept)
     columns = np.argpartition(similarity, -kept, axis=1)[:, -kept:].ravel()

@@ -21,13 +21,12 @@ from tickloom.functions.indicators import log_return, median_of_three
 from tickloom.functions.times import seconds_between
 from tickloom.functions.validity import is_valid_tick
 from tickloom.operators.lookup import look_up
-from tickloom.operators.series import Series
+from tickloom.operators.series import MAX, Running, Series
 from tickloom.schemas import TICK_COLUMNS
 from tickloom.session import materialize
 
 NORMS_SCHEMA = "asset string, norms struct<move: array<double>, pause: array<double>, repeat_rate: double>"
 MIN_HISTORY = 30  # an asset with fewer ticks is judged by the norms of all assets together
-LONGEST_FREEZE = 12  # longer runs of equal prices score like one of this length
 MIDDLE, UPPER = 0.5, 0.95
 SMALLEST_MOVE = 1e-7
 GRID = 0.1
@@ -53,18 +52,17 @@ def tick_behaviour(ticks: DataFrame) -> DataFrame:
     series = Series(ticks.select(*TICK_COLUMNS), ["asset"], ["observed_at", "id"], where=is_valid_tick())
     window, price = series.window, F.col("price_usd")
     before = {f"before_{back}": F.lag("price_usd", back).over(window) for back in (1, 2, 3)}
-    changed_at = F.max(F.when(~price.eqNullSafe(F.col("before_1")), F.col("number")))
-    repeats = F.col("number") - changed_at.over(window.rowsBetween(Window.unboundedPreceding, 0))
-    rows = series.look_back(
-        LONGEST_FREEZE,
-        {**before, "number": F.row_number().over(window)},
+    steps = series.look_back(
+        len(before),
+        before,
         elapsed=seconds_between(F.lag("observed_at", 3).over(window), "observed_at"),
         pause=seconds_between(F.lag("observed_at").over(window), "observed_at"),
-        repeats=F.least(repeats, F.lit(LONGEST_FREEZE)),
-    ).rows
+    )
+    changed_at = Running(MAX, F.when(~price.eqNullSafe(F.col("before_1")), F.col("number")))
+    rows = steps.numbered("number").running(changed_at=changed_at).rows
     # A median, so that the tick after a spike is not blamed for coming back.
     move = F.abs(log_return(median_of_three(*map(F.col, before)), price)) / F.sqrt(F.col("elapsed") + 1)
-    return rows.select(*TICK_COLUMNS, move.alias("move"), "pause", "repeats")
+    return rows.select(*TICK_COLUMNS, move.alias("move"), "pause", F.expr("number - changed_at AS repeats"))
 
 
 def learn_norms(behaviour: DataFrame) -> DataFrame:

@@ -27,6 +27,7 @@ log = logging.getLogger(__name__)
 
 LABELS = ("up", "flat", "down")
 FEATURES = ("to_upper", "to_lower", "drift", "is_still")
+MAX_STEPS = 1_000  # of the optimiser
 RECENT_STEPS = 16
 SMALLEST_STEP = 1e-4  # in percent; keeps unchanged prices from making the typical step zero
 LARGEST_STEP = 1e6
@@ -110,8 +111,11 @@ def fit(training: DataFrame) -> LogisticRegressionModel:
     )
     examples = training.select(*FEATURES, _label_number("next_label").alias("label")).unionByName(neutral)
     cells = materialize(examples.groupBy(*FEATURES, "label").count(), "trend-cells")
-    regression = LogisticRegression(family="multinomial", weightCol="count", maxIter=30, tol=1e-4)
-    return regression.fit(cells.withColumn("features", array_to_vector(F.array(*_inputs()))))
+    regression = LogisticRegression(family="multinomial", weightCol="count", maxIter=MAX_STEPS, tol=1e-4)
+    model = regression.fit(cells.withColumn("features", array_to_vector(F.array(*_inputs()))))
+    if model.summary.totalIterations >= MAX_STEPS:
+        raise RuntimeError(f"the regression did not settle in {MAX_STEPS} steps")
+    return model
 
 
 def score(examples: DataFrame, model_path: str) -> DataFrame:

@@ -9,33 +9,37 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickloom.operators.tuning import skew_joinable
-from tickloom.session import materialize
+from tickloom.operators.lookup import join_salted
+from tickloom.session import LoopState
 
 
 def connected_components(links: DataFrame) -> DataFrame:
     """For links given as two columns, each ``node`` linked to another, and the least node of its ``component``."""
     ends = links.columns
     edges = links.select(F.greatest(*ends).alias("high"), F.least(*ends).alias("low"))
-    edges = materialize(edges.where(F.col("high") != F.col("low")), "edges")
+    state = LoopState("edges")
+    edges = state.advance(edges.where(F.col("high") != F.col("low")))
     while not _forms_stars(edges):
-        edges = materialize(_small_star(_large_star(edges)), "edges")
+        edges = state.advance(_small_star(state.advance(_large_star(edges))))
     return edges.union(edges.select("low", "low").distinct()).toDF("node", "component")
 
 
 def _large_star(edges: DataFrame) -> DataFrame:
     """Link each node's greater neighbours to the least node among it and its neighbours."""
-    least = edges.groupBy(F.col("high").alias("node")).agg(F.min("low").alias("least"))
-    moved = edges.join(skew_joinable(least).withColumnRenamed("node", "low"), "low", "left")
-    return moved.select("high", F.coalesce("least", "low").alias("low")).distinct()
+    return _with_least(edges, "low").select("high", F.col("least").alias("low")).distinct()
 
 
 def _small_star(edges: DataFrame) -> DataFrame:
     """Link each node and its lesser neighbours to the least of those neighbours."""
-    least = edges.groupBy("high").agg(F.min("low").alias("least"))
     node = F.when(F.col("low") == F.col("least"), F.col("high")).otherwise(F.col("low"))
-    joined = edges.join(skew_joinable(least), "high")
-    return joined.select(node.alias("high"), F.col("least").alias("low")).distinct()
+    return _with_least(edges, "high").select(node.alias("high"), F.col("least").alias("low")).distinct()
+
+
+def _with_least(edges: DataFrame, end: str) -> DataFrame:
+    """Add the ``least`` node among one end of each edge and that end's neighbours. The edges of hubs are salted."""
+    nodes = edges.select(F.explode(F.array("high", "low")).alias("node"), "low").groupBy("node")
+    nodes = nodes.agg(F.min("low").alias("least"), F.count("*").alias("edges")).withColumnRenamed("node", end)
+    return join_salted(edges, nodes, end, uses="edges", spread_by=F.struct("high", "low"))
 
 
 def _forms_stars(edges: DataFrame) -> bool:

@@ -2,79 +2,78 @@
 
 from __future__ import annotations
 
-import math
-
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tickloom.operators.lookup import look_up
 from tickloom.operators.returns import tick_returns
-from tickloom.operators.slicing import SLICE, UNCUT
+from tickloom.operators.series import SUM, Running, Scope, Series
 from tickloom.operators.ticks import clean_series
-from tickloom.session import materialize
+from tickloom.session import LoopState, materialize
 
-BAND_SCHEMA = "asset string, kept bigint, removed bigint, band_low double, band_high double"
+BAND_COLUMNS = ("asset", "kept", "removed", "band_low", "band_high")
+PROGRESS_SCHEMA = (
+    "asset string, kept bigint, removed bigint, band_low double, band_high double, "
+    "total bigint, low double, high double, is_settled boolean"
+)
 SLACK = 1e-12  # keeps floating-point noise from making outliers of equal returns
+EXTREMES = 1024
 
 
 def return_bands(ticks: DataFrame, deviations: float = 4.0) -> DataFrame:
     """Per asset, the mean log return minus and plus so many standard deviations, without outliers.
 
-    Returns outside the band are removed for good and the band is computed again, until it holds all that
-    remain. A short series is clipped in memory, in the task that already holds it. Long series are clipped
-    together by repeated aggregation.
+    Returns outside the band are removed for good and the band is computed again, until it holds all that remain.
+    Only extremes are ever removed. So a task gets, however long the series, just its ``EXTREMES`` least and greatest
+    returns and one summary of the rest. If the band cuts into that rest, the asset goes through another pass.
     """
     if deviations < 1:
         raise ValueError("a band of less than one deviation can lose every return")
-    series = clean_series(ticks)
-    returns = tick_returns(series).select("asset", SLICE, "log_return")
-    bands = _clip_in_memory(returns.where(F.col(SLICE) >= UNCUT), deviations)
-    if not series.is_cut:
-        return bands
-    long_series = materialize(returns.where(F.col(SLICE) < UNCUT).drop(SLICE), "returns")
-    return bands.unionByName(_clip_by_aggregation(long_series, deviations))
-
+    remaining = tick_returns(clean_series(ticks)).select("asset", "id", "log_return", F.expr("0L AS total"))
+    state, bands = LoopState("returns"), None
+    while True:
+        remaining = state.advance(remaining)
+        progress = _parts(remaining).groupBy("asset").applyInArrow(lambda t: _clipped(t, deviations), PROGRESS_SCHEMA)
+        progress = materialize(progress, "bands")
+        settled = progress.where(F.col("is_settled")).select(*BAND_COLUMNS)
+        bands = settled if bands is None else bands.union(settled)
+        limits = progress.where(~F.col("is_settled")).select("asset", "total", "low", "high")
+        if limits.isEmpty():
+            return bands
+        remaining = look_up(remaining.drop("total"), limits, "asset", "inner")
+        remaining = remaining.where(F.col("log_return").between(F.col("low"), F.col("high"))).drop("low", "high")
 
-def _clip_in_memory(returns: DataFrame, deviations: float) -> DataFrame:
-    def clip(rows: pa.Table) -> pa.Table:
-        kept = rows["log_return"].to_numpy()
-        while True:
-            mean, reach = kept.mean(), deviations * kept.std()
-            inside = np.abs(kept - mean) <= reach + SLACK
-            if inside.all():
-                break
-            kept = kept[inside]
-        counts = {"asset": rows["asset"][:1], "kept": [len(kept)], "removed": [len(rows) - len(kept)]}
-        return pa.table({**counts, "band_low": [mean - reach], "band_high": [mean + reach]})
 
-    return returns.groupBy("asset", SLICE).applyInArrow(clip, BAND_SCHEMA)
+def _parts(returns: DataFrame) -> DataFrame:
+    """Each asset's extreme returns one by one, and all others together."""
+    one, move, rank = F.lit(1), F.col("log_return"), F.col("rank")
+    ranked = Series(returns, ["asset"], ["log_return", "id"])
+    ranked = ranked.running(rank=Running(SUM, one), size=Running(SUM, one, Scope.WHOLE)).rows
+    part = F.when((rank <= EXTREMES) | (rank > F.col("size") - EXTREMES), rank)
+    return ranked.groupBy("asset", F.greatest("total", "size").alias("total"), part.alias("part")).agg(
+        F.count("*").alias("n"),
+        F.avg(move).alias("mean"),
+        F.var_pop(move).alias("variance"),
+        F.min(move).alias("least"),
+        F.max(move).alias("greatest"),
+    )
 
 
-def _clip_by_aggregation(returns: DataFrame, deviations: float) -> DataFrame:
-    """Narrow an interval per asset, one scan at a time. There are fewer long series than slices, so the
-    intervals are small enough to fetch and broadcast."""
-    spark, move = returns.sparkSession, F.col("log_return")
-    mean, reach = F.avg(move), deviations * F.stddev_pop(move)
-    remaining = returns.withColumns({"low": F.lit(-math.inf), "high": F.lit(math.inf), "total": F.lit(0)})
-    finished = []
+def _clipped(parts: pa.Table, deviations: float) -> pa.Table:
+    """Remove whole parts until the band holds all that remain, or until it would have to split one."""
+    kept = np.array([parts[name].to_numpy() for name in ("n", "mean", "variance", "least", "greatest")])
+    low, high, total = -np.inf, np.inf, parts["total"][0].as_py()
     while True:
-        progress = remaining.groupBy("asset").agg(
-            F.count("*").alias("kept"),
-            F.greatest(F.max("total"), F.count("*")).alias("total"),
-            (mean - reach).alias("band_low"),
-            (mean + reach).alias("band_high"),
-            F.greatest(F.max("low"), mean - reach - SLACK).alias("low"),
-            F.least(F.min("high"), mean + reach + SLACK).alias("high"),
-            ((F.min(move) < mean - reach - SLACK) | (F.max(move) > mean + reach + SLACK)).alias("has_outliers"),
-        ).toArrow()
-        finished.append(progress.filter(~pc.field("has_outliers")))
-        intervals = progress.filter(pc.field("has_outliers")).select(["asset", "low", "high", "total"])
-        if not len(intervals):
+        n, means, variances, least, greatest = kept
+        mean = np.average(means, weights=n)
+        reach = deviations * np.sqrt(np.average(variances + (means - mean) ** 2, weights=n))
+        low, high = max(low, mean - reach - SLACK), min(high, mean + reach + SLACK)
+        sticks_out = (least < low) | (greatest > high)
+        if not sticks_out.any() or (least < greatest)[sticks_out].any():
             break
-        remaining = returns.join(F.broadcast(spark.createDataFrame(intervals)), "asset")
-        remaining = remaining.where(move.between(F.col("low"), F.col("high")))
-    removed = (F.col("total") - F.col("kept")).alias("removed")
-    bands = spark.createDataFrame(pa.concat_tables(finished).combine_chunks())
-    return bands.select("asset", "kept", removed, "band_low", "band_high")
+        kept = kept[:, ~sticks_out]
+    band = {"kept": int(n.sum()), "removed": total - int(n.sum()), "band_low": mean - reach, "band_high": mean + reach}
+    rest = {"total": total, "low": low, "high": high, "is_settled": not sticks_out.any()}
+    return pa.Table.from_pylist([{"asset": parts["asset"][0].as_py(), **band, **rest}])

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tickloom.sources.files import SharedPath, WorkFolder, parquet_writer
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+ACTIONS_AT_ONCE = 16
 
 SESSION_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
@@ -70,6 +71,21 @@ def working_copy(rows: DataFrame, purpose: str) -> Iterator[DataFrame]:
         folder.discard()
 
 
+class LoopState:
+    """Stores what each pass of a loop computes from the one before, and then removes the earlier copy."""
+
+    def __init__(self, purpose: str) -> None:
+        self._purpose, self._folder = purpose, None
+
+    def advance(self, rows: DataFrame) -> DataFrame:
+        """Like :func:`materialize`. What an earlier call returned can no longer be read."""
+        earlier, self._folder = self._folder, work_folder(rows.sparkSession, self._purpose)
+        stored = _stored_at(rows, str(self._folder))
+        if earlier:
+            earlier.discard()
+        return stored
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep rows on the executors while several actions use them. Those of a lost executor are computed again."""
@@ -89,7 +105,7 @@ def side_by_side(spark: SparkSession, *actions: Callable[[], object]) -> list:
 
     Returns their results in order. If one fails, the others still finish before its error is raised.
     """
-    with ThreadPoolExecutor(max(1, len(actions))) as pool:
+    with ThreadPoolExecutor(ACTIONS_AT_ONCE) as pool:
         running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
         return [action.result() for action in running]
 
