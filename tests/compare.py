@@ -11,7 +11,11 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
-TABLES = ("raw_prices", "quote_snapshots", "tick_exports", "stored_trends", "dq_check_results", "watchlists")
+from tickloom.operators.trends import compute_trends, for_storage
+from tickloom.plans.support import by_tick
+from tickloom.sources.warehouse import Warehouse
+
+TABLES = "raw_prices quote_snapshots peer_snapshots tick_exports stored_trends dq_check_results watchlists".split()
 
 
 def run_sql(statement: str, folder: str | Path, tables: Sequence[str] = TABLES) -> pa.Table:
@@ -40,6 +44,13 @@ def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Tabl
             raise AssertionError(f"{name} differs: {first_got} is not {first_wanted}")
 
 
+def assert_trends_match_ticks(warehouse: Warehouse, window_size: int = 5) -> None:
+    """The trend table holds what a recomputation from the tick table gives, under ids that all differ."""
+    stored = warehouse.trends.read()
+    assert_same_rows(by_tick(stored), for_storage(compute_trends(warehouse.ticks.read(), window_size)))
+    assert stored.select("id").distinct().count() == stored.count()
+
+
 def _types(rows: pa.Table) -> list[tuple[str, str]]:
     return [(field.name, "list" if pa.types.is_list(field.type) else str(field.type)) for field in rows.schema]
 

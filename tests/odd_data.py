@@ -97,6 +97,7 @@ ODD_TIMES = [
 def write_odd_dataset(folder: Path, *, empty: bool = False) -> str:
     random = Random(7)
     ticks = _ticks(random)
+    peers = [(1000 + number, 10 + feed, *rest) for number, feed, *rest in _snapshots(Random(8))]
     tables = {
         "raw_prices": (ticks, schemas.TICKS),
         "quote_snapshots": (_snapshots(random), schemas.SNAPSHOTS),
@@ -104,6 +105,7 @@ def write_odd_dataset(folder: Path, *, empty: bool = False) -> str:
         "stored_trends": (_trends(random, ticks), schemas.TRENDS),
         "dq_check_results": (_check_log(random), schemas.CHECK_LOG),
         "watchlists": (_watchlists(random), schemas.WATCHLISTS),
+        "peer_snapshots": (peers, schemas.SNAPSHOTS),
     }
     for name, (rows, schema) in tables.items():
         pq.write_table(arrow_table([] if empty else random.sample(rows, len(rows)), schema), folder / f"{name}.parquet")

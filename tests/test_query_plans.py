@@ -88,8 +88,8 @@ def test_a_range_of_days_prunes_partitions(spark, warehouse, explained):
     assert "PartitionFilters: [isnotnull(day" in plan
 
 
-def test_too_many_assets_are_not_broadcast(spark, explained, monkeypatch):
-    ticks = ticks_of(spark, [(name, 1.0, 0) for name in "abc"])
-    assert selection.narrow_to(ticks, ticks.select("asset").limit(2)).count() == 2
-    monkeypatch.setattr(selection, "MAX_BROADCAST_HASHES", 1)
-    assert "Broadcast" not in explained(selection.narrow_to(ticks, ticks.select("asset").limit(2)))
+def test_narrowing_keeps_every_wanted_row_even_when_its_filter_is_full(spark, monkeypatch):
+    rows, wanted = spark.range(4000), spark.range(1000)
+    assert selection.narrow_to(rows, wanted).count() == 1000
+    monkeypatch.setattr(selection, "FILTER_WORD_BITS", 1)
+    assert selection.narrow_to(rows, wanted).count() == 4000

@@ -6,17 +6,18 @@ import html
 import re
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 
 from tests.builders import DAY_MINUTES, at, frame, log_of, rows_of, snapshots_of, ticks_of, trends_of, values_of
-from tests.compare import assert_same_rows
+from tests.compare import assert_trends_match_ticks
 from tickloom import schemas
 from tickloom.jobs import daily_run, publish
+from tickloom.jobs.scheduled_run import RUN_LEDGER, run_scheduled
 from tickloom.operators import views
 from tickloom.operators.report_pages import report_pages
 from tickloom.operators.selection import select_assets
-from tickloom.operators.trends import compute_trends
-from tickloom.plans import reporting
+from tickloom.plans import ingestion, reporting
 from tickloom.sources.datasets import Dataset
 from tickloom.sources.landing import land_snapshots
 from tickloom.sources.tables import Table
@@ -105,15 +106,37 @@ def test_a_dashboard_refresh_replaces_every_dataset(warehouse, tables, tmp_path)
     def sizes(tables, selection):
         return [rows.count() for rows in publish.refresh_dashboard(tables, str(tmp_path), selection).values()]
 
-    assert sizes(tables, None) == [3, 2, 2, 1, 3]
+    assert sizes(tables, None) == [3, 3, 2, 1, 3]
     assert sizes(tables, []) == [3, 0, 0, 1, 3]
     assert sizes(warehouse.read_all(), ["a.b"]) == [0] * 5
 
 
-def test_a_chart_of_too_many_assets_has_a_row_per_cell(tables, tmp_path, monkeypatch):
-    monkeypatch.setattr(publish, "MAX_CHART_COLUMNS", 1)
-    chart = publish.refresh_dashboard(tables, str(tmp_path))["prices"]
-    assert rows_of(chart) == [(at(0), "a.b", 2.0), (at(1), "A.B", 4.0), (at(1), "c-d", 3.0)]
+@pytest.mark.parametrize("assets", [3, 2001])
+def test_charts_have_one_layout_for_any_number_of_assets_and_are_in_time_order(spark, tables, tmp_path, assets):
+    ticks = ticks_of(spark, [(f"asset {n}", 1.0, -n) for n in range(assets)]).repartition(5)
+    publish.refresh_dashboard({**tables, "raw_prices": ticks}, str(tmp_path))
+    chart = pq.read_table(tmp_path / "dashboard_prices")
+    assert chart.column_names == ["observed_at", "asset", "price_usd"]
+    assert chart["observed_at"].to_pylist() == [at(minute) for minute in range(1 - assets, 1)]
+
+
+@pytest.mark.parametrize(
+    ("run", "order"), [(ingestion.tick_scan, ["asset", "observed_at"]), (reporting.latest_trend_with_ties, ["asset"])]
+)
+def test_sorted_results_come_in_order(spark, small_dataset, run, order):
+    keys = [[(row[name] is not None, row[name]) for name in order] for row in run(spark, small_dataset).collect()]
+    assert keys == sorted(keys)
+
+
+def test_later_runs_over_one_landing_folder_take_only_new_files(spark, warehouse, tmp_path):
+    landing, output = str(tmp_path / "landing"), str(tmp_path / "reports")
+    land_snapshots(snapshots_of(spark, [f'{{"alpha": {{"usd": {price}}}}}' for price in (1, 2, 1e200, 3, 4)]), landing)
+    assert daily_run.run_daily(warehouse, landing, output, at(10)).failed_checks == []
+    for _ in range(2):
+        assert run_scheduled(warehouse, landing, output, at(20)).failed_checks == []
+    assert rows_of(warehouse.table(RUN_LEDGER).read()) == [(at(20), 0, 1, 5, 2, 10, 17, 1, 0, 0, 2)]
+    assert values_of(warehouse.trends.read(), "volatility") == pytest.approx([4e199] * 2)
+    assert [time for _, time in rows_of(warehouse.check_log.read(), "id", "run_at")] == [at(10)] * 5 + [at(20)] * 5
 
 
 def test_a_stopped_daily_run_resumes_without_repeating_a_write(spark, warehouse, tmp_path, monkeypatch):
@@ -147,4 +170,4 @@ def test_a_later_daily_run_recomputes_only_the_days_that_its_ticks_can_change(sp
     files = sorted(untouched.iterdir())
     run_with(5, [2.1, 4.0, 4.5])
     assert sorted(untouched.iterdir()) == files
-    assert_same_rows(warehouse.trends.read().drop("merge_action"), compute_trends(warehouse.ticks.read()))
+    assert_trends_match_ticks(warehouse)

@@ -3,14 +3,15 @@
 from __future__ import annotations
 
 from dataclasses import replace
+from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from tests.builders import DAY_MINUTES, at, frame, rows_of, series_of, snapshots_of, ticks_of, values_of
-from tests.compare import assert_same_rows
+from tests.compare import assert_same_rows, assert_trends_match_ticks
 from tickloom import schemas
-from tickloom.operators.trends import compute_trends
+from tickloom.jobs.trends import append_trends, rebuild_trends
 from tickloom.sources.tables import Table
 from tickloom.sources.warehouse import RAW_PRICES, TREND_METRICS, Warehouse
 from tickloom.streaming import ingest, monitors, prices, trends
@@ -23,7 +24,7 @@ JOBS = [
     (trends.trend_board(2), trends.TREND_BOARD),
     (trends.trend_alerts(2), trends.TREND_ALERTS),
     (prices.latest_prices(), prices.LATEST_PRICES),
-    (prices.sliding_stats(batches_per_fold=2), prices.SLIDING_STATS),
+    (prices.sliding_stats(), prices.SLIDING_STATS),
     (monitors.tick_monitor(), monitors.HOURLY_FAULTS),
     (monitors.outage_monitor(), monitors.FEED_OUTAGES),
 ]
@@ -54,9 +55,9 @@ def test_a_crash_after_every_single_write_changes_nothing(spark, warehouse, tmp_
 
     finish, crashed = Table._finish, set()
 
-    def crash_once_per_table(table, load_id):
-        if table.spec.name not in crashed:
-            crashed.add(table.spec.name)
+    def crash_once_per_write(table, load_id):
+        if (table.spec.name, load_id) not in crashed:
+            crashed.add((table.spec.name, load_id))
             raise InterruptedError
         finish(table, load_id)
 
@@ -67,13 +68,16 @@ def test_a_crash_after_every_single_write_changes_nothing(spark, warehouse, tmp_
             apply_until_done(*arguments)
         raise RuntimeError("stopped before the batch was committed")
 
-    monkeypatch.setattr(Table, "_finish", crash_once_per_table)
+    monkeypatch.setattr(Table, "_finish", crash_once_per_write)
     with pytest.raises(StreamingQueryException, match="stopped before"):
         deliver(replace(job, apply=apply_until_done), warehouse, second)
     job.drain(warehouse, f"{warehouse.location}-landing")
 
-    actual, expected = (each.table(result).read().drop("latest_ticks") for each in (warehouse, undisturbed))
-    assert result.name in crashed and not expected.isEmpty()
+    # Ids that the warehouse itself gives out depend on how the rows were batched.
+    if numbered := ["id"] * (job.name in ("ingest", "trends")):
+        assert max(values_of(warehouse.table(result).read().groupBy("id").count(), "count")) == 1
+    actual, expected = (each.table(result).read().drop("latest_ticks", *numbered) for each in (warehouse, undisturbed))
+    assert result.name in dict(crashed) and not expected.isEmpty()
     assert_same_rows(actual, expected)
 
 
@@ -82,18 +86,50 @@ def test_a_late_tick_corrects_windows_several_days_later(spark, warehouse):
     deliver(job, warehouse, ticks_of(spark, [("alpha", 1.0 + day, day * DAY_MINUTES) for day in range(12)]))
     deliver(job, warehouse, ticks_of(spark, [("alpha", 100.0, 4.5 * DAY_MINUTES)], first_id=20))
     assert warehouse.ticks.read().count() == 13
-    assert_same_rows(warehouse.trends.read().drop("merge_action"), compute_trends(warehouse.ticks.read()))
+    assert_trends_match_ticks(warehouse)
 
 
-def test_sliding_windows_are_current_after_every_batch_and_a_fold_leaves_one_row_each(spark, warehouse):
-    job, stored = prices.sliding_stats(batches_per_fold=3), []
+def files_of(table):
+    return {str(file.relative_to(str(table.path))) for file in Path(str(table.path)).rglob("*.parquet")}
+
+
+def test_one_late_tick_rewrites_one_hour_and_a_timely_tick_nothing(spark, warehouse):
+    job = trends.trend_refresh()
+    deliver(job, warehouse, ticks_of(spark, [(name, 1.0 + n % 7, 5 * n) for n in range(100) for name in "ab"]))
+    files = files_of(warehouse.trends)
+    deliver(job, warehouse, ticks_of(spark, [("a", 1e200, 496), ("b", 9.0, 131)], first_id=500))
+    assert {file.rpartition("/")[0] for file in files - files_of(warehouse.trends)} == {"day=2024-01-24/hour=2"}
+    assert_trends_match_ticks(warehouse)
+
+
+def test_the_trend_stream_and_the_batch_jobs_take_turns_on_one_table(spark, warehouse):
+    warehouse.ticks.append(ticks_of(spark, [("alpha", 1.0 + n % 7, 100 * n) for n in range(40)]))
+    append_trends(warehouse)
+    deliver(trends.trend_refresh(), warehouse, ticks_of(spark, [("alpha", 9.0, 1450), ("alpha", 8.0, 4000)], 50))
+    assert_trends_match_ticks(warehouse)
+    rebuild_trends(warehouse, at(DAY_MINUTES).date(), at(2 * DAY_MINUTES).date())
+    assert_trends_match_ticks(warehouse)
+
+
+def test_the_stored_keys_that_a_batch_shuffles_do_not_grow_with_the_day(spark, warehouse):
+    def ticks(first, end, step):
+        times = f"timestamp_micros({int(at(0).timestamp()) * 10**6} + id * 1000) observed_at"
+        return spark.range(first, end, step).selectExpr("id", "'alpha' asset", "1d price_usd", times)
+
+    warehouse.ticks.append(ticks(0, 600_000, 2))
+    repeats, large_batch = ticks(0, 20, 2), ticks(1, 300_000, 2)
+    assert 10 <= ingest.keys_seen_before(warehouse.ticks, large_batch.union(repeats), "next").count() < 30
+
+
+def test_sliding_windows_are_current_after_every_batch_and_other_hours_stay(spark, warehouse):
+    job, table = prices.sliding_stats(), warehouse.table(prices.SLIDING_STATS)
     twice = replace(job, apply=lambda *arguments: [job.apply(*arguments) for _ in range(2)])
     for price, expected in ((1.0, (1, 1.0, 1.0, 1.0)), (5.0, (2, 3.0, 1.0, 5.0)), (6.0, (3, 4.0, 1.0, 6.0))):
         deliver(twice, warehouse, ticks_of(spark, [("alpha", price, 1), ("alpha", -1.0, 1)]))
-        stats = prices.read_sliding_stats(warehouse)
-        assert rows_of(stats) == [("alpha", at(minute), *expected) for minute in (-45, -30, -15, 0)]
-        stored.append(warehouse.table(prices.SLIDING_STATS).read().count())
-    assert stored == [4, 8, 4]
+        assert rows_of(table.read()) == [("alpha", at(minute), *expected) for minute in (-45, -30, -15, 0)]
+    files = files_of(table)
+    deliver(job, warehouse, ticks_of(spark, [("alpha", 1.0, 300)]))
+    assert files < files_of(table)
 
 
 @pytest.mark.usefixtures("many_slices")
@@ -113,6 +149,15 @@ def test_a_late_failure_joins_two_outages_across_midnight(spark, warehouse):
     assert spells == [(at(-60), at(-60), 1), (at(-9), at(5), 4)]
 
 
+def test_a_late_failure_rewrites_only_the_day_of_its_outage(spark, warehouse):
+    job, outages = monitors.outage_monitor(), warehouse.table(monitors.FEED_OUTAGES)
+    deliver(job, warehouse, requests_of(spark, [day * DAY_MINUTES + 60 for day in range(4)], 503))
+    files = files_of(outages)
+    deliver(job, warehouse, requests_of(spark, [63, 4 * DAY_MINUTES], 503, first_id=9))
+    assert [file.partition("/")[0] for file in files - files_of(outages)] == ["day=2024-01-24"]
+    assert values_of(outages.read(), "failures") == [1, 1, 1, 1, 2]
+
+
 def test_a_running_stream_picks_up_new_files_and_reports_each_batch(spark, warehouse, tmp_path, caplog):
     job, landing = ingest.ingestion(), tmp_path / "landing"
     landing.mkdir()
@@ -120,10 +165,11 @@ def test_a_running_stream_picks_up_new_files_and_reports_each_batch(spark, wareh
     query = job.start(warehouse, str(landing), every_seconds=1)
     try:
         # The first body is made up to be malformed.
-        for body in ("{oops", '{"alpha": {"usd": 2}}'):
+        for body in ("{oops", '{"alpha": {"usd": 2}}', '{"alpha": {"usd": 3}}'):
             job.feed.land(snapshots_of(spark, [body]).coalesce(1), str(landing))
             query.processAllAvailable()
     finally:
         query.stop()
-    assert values_of(warehouse.ticks.read(), "price_usd") == [2.0]
-    assert [record.args for record in caplog.records if record.name.startswith("tickloom")] == [(0, 1), (1, 0)]
+    assert rows_of(warehouse.ticks.read(), "id", "price_usd") == [(1, 2.0), (2, 3.0)]
+    reported = [record.args for record in caplog.records if record.name.startswith("tickloom")]
+    assert reported == [(0, 1), (1, 0), (1, 0)]

@@ -17,7 +17,7 @@ from tickloom.functions.times import midnight
 from tickloom.jobs.load import load_tables, rejected_table
 from tickloom.operators.ticks import ticks_between
 from tickloom.session import CHECKPOINT_SETTING, scratch_folder, working_copy
-from tickloom.sources.tables import CLUSTER_SETTING, Table
+from tickloom.sources.tables import Table
 
 FIRST_DAY, SECOND_DAY = at(0).date(), at(DAY_MINUTES).date()
 
@@ -141,8 +141,16 @@ def test_registered_tables_can_be_read_by_name_and_follow_new_days(spark, wareho
         warehouse.register("prices.raw_prices --")
 
 
-def test_a_clustered_write_gives_each_day_one_file_sorted_by_asset_and_time(spark, warehouse, configure):
-    configure({CLUSTER_SETTING: "true"})
+def test_a_rewrite_refuses_incomplete_new_rows_but_keeps_incomplete_stored_ones(spark, warehouse, two_days):
+    incomplete = ticks_of(spark, [("alpha", None, 0)], first_id=7)
+    warehouse.ticks.adopt(incomplete)
+    with pytest.raises(Exception, match="requires a value"):
+        warehouse.ticks.rewrite(doubled, adding=incomplete)
+    warehouse.ticks.rewrite(doubled, adding=two_days.drop("id").coalesce(1))
+    assert rows_of(warehouse.ticks.read(), "id", "price_usd") == [(7, None), (8, 1.0), (9, 10.0)]
+
+
+def test_a_write_gives_each_day_one_file_sorted_by_asset_and_time(spark, warehouse):
     ticks = [(asset, 1.0, minute) for minute in (9, DAY_MINUTES, 3, 6) for asset in "cab"]
     warehouse.ticks.append(ticks_of(spark, ticks).repartition(4))
     (file,) = Path(f"{warehouse.ticks.path}/day={FIRST_DAY}").glob("*.parquet")

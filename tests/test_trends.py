@@ -3,7 +3,10 @@
 from __future__ import annotations
 
 import math
+import statistics
+from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -12,6 +15,7 @@ from tests.compare import assert_same_rows, run_sql
 from tickloom import schemas
 from tickloom.jobs import trends as jobs
 from tickloom.jobs.upkeep import merge_exports
+from tickloom.operators.quality.trend_audit import faulty_trend_rows
 from tickloom.operators.timed_trends import trends_over_time
 from tickloom.operators.trends import compute_trends
 from tickloom.plans import trends_sql
@@ -51,6 +55,36 @@ def test_long_windows_are_exact_and_equal_prices_have_no_volatility(spark, size)
     assert set(values_of(trends.where(F.col("id") > 150 + size), "volatility")) == {0.0}
 
 
+@pytest.mark.parametrize(("size", "partial"), [(5, False), (5, True), (12, False), (12, True), (None, True)])
+def test_extreme_prices_neither_overflow_nor_vanish(spark, size, partial):
+    prices = [1.0, 2.0, 1e200, 3.0, 4.0] + [1.7e308] * 13 + [3.0, 4.0] * 7 + [1e-200, 3e-200] * 7
+    ticks = series_of(spark, prices)
+    trends = compute_trends(ticks, size, partial=partial) if size else trends_over_time(ticks, at(5) - at(0))
+    size = size or 5
+    windows = [prices[max(0, end - size) : end] for end in range(1 if partial else size, len(prices) + 1)]
+    found = rows_of(trends, "window_end", "moving_avg_usd", "volatility")
+    for (_, *indicators), window in zip(found, windows, strict=True):
+        assert indicators == pytest.approx([statistics.mean(window), statistics.pstdev(window)], rel=1e-9, abs=0)
+
+
+def test_a_second_trend_run_supersedes_the_first_under_new_ids(spark, warehouse):
+    warehouse.ticks.append(series_of(spark, [*RISING, 111.0]))
+    jobs.append_trends(warehouse)
+    first_ids = values_of(warehouse.trends.read(), "id")
+    jobs.append_trends(warehouse)
+    assert [tick_id for _, tick_id in rows_of(warehouse.trends.read(), "id", "tick_id")] == [5, 6, 5, 6]
+    assert rows_of(faulty_trend_rows(warehouse.trends.read()), "id", "fault") == [(n, "superseded") for n in first_ids]
+
+
+def test_many_tasks_write_one_sorted_file_a_day(spark, warehouse, configure):
+    configure({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    ticks = ticks_of(spark, [(f"asset {n % 64}", 1.0 + n, 2 * n) for n in range(DAY_MINUTES)]).repartition(64)
+    jobs.append_trends(warehouse, ticks=ticks)
+    files = [pq.read_table(file) for file in Path(str(warehouse.trends.path)).rglob("*.parquet")]
+    assert len(files) == 2
+    assert all(rows == rows.sort_by([("asset", "ascending"), ("window_end", "ascending")]) for rows in files)
+
+
 def test_faulty_ticks_stay_in_windows_but_incomplete_ones_do_not(spark):
     rows = [(" ", 0.0, 0), (" ", math.nan, 1), (" ", 9.0, None), (None, 9.0, 2), (" ", -10.0, 3), (" ", -5.0, 3)]
     trends = compute_trends(ticks_of(spark, rows), 2)
@@ -101,4 +135,5 @@ def test_repairing_equals_recomputing_after_the_backfill(spark, warehouse):
     exports = frame(spark, [(99, 1, "alpha", 50.0, "2024-01-24 00:07:30")], schemas.EXPORTS)
     assert values_of(jobs.repair_trends(warehouse, exports), "late_ticks") == [1] * 5
     merge_exports(warehouse, exports)
-    assert_same_rows(warehouse.trends.read().drop("merge_action"), compute_trends(warehouse.ticks.read()))
+    recomputed = compute_trends(warehouse.ticks.read()).drop("id")
+    assert_same_rows(warehouse.trends.read().select(*recomputed.columns), recomputed)

@@ -3,13 +3,14 @@
 from __future__ import annotations
 
 import math
+from pathlib import Path
 
 from pyspark.sql import functions as F
 
-from tests.builders import DAY_MINUTES, at, frame, rows_of, ticks_of, values_of
+from tests.builders import DAY_MINUTES, at, frame, rows_of, ticks_of, trends_of, values_of
 from tests.compare import assert_same_rows
 from tickloom import schemas
-from tickloom.jobs import upkeep
+from tickloom.jobs import asset_names, upkeep
 from tickloom.operators.trends import compute_trends
 from tickloom.sources.datasets import Dataset
 
@@ -58,3 +59,29 @@ def test_merging_the_same_exports_again_changes_no_price_and_adds_no_row(spark,
         expected = list(zip([1.5, 2.0, 3.0, 4.0], actions, strict=True))
         assert rows_of(warehouse.ticks.read(), "price_usd", "merge_action") == expected
         assert values_of(warehouse.table(upkeep.UNUSABLE_EXPORT_LINES).read(), "line_id") == [13]
+
+
+def test_backfilled_ticks_get_ids_above_the_stored_ones(spark, warehouse):
+    warehouse.ticks.append(ticks_of(spark, [("alpha", 1.0, 0), ("alpha", 2.0, DAY_MINUTES)]))
+    lines = [(n, 1, "beta", 4.0, f"2024-01-24 00:0{n}:00") for n in (2, 1)]
+    upkeep.merge_exports(warehouse, frame(spark, lines, schemas.EXPORTS))
+    assert rows_of(warehouse.ticks.read(), "id", "line_id") == [(1, None), (2, None), (3, 1), (4, 2)]
+
+
+def test_repairing_names_changes_only_names_and_a_second_repair_nothing(spark, warehouse):
+    names = ["Été", "été ", "\tÉTÉ", "été ", "ete", " ", None, "b", "B"]
+    repaired = ["été "] * 4 + ["ete", " ", None, "B", "B"]
+    lists = warehouse.table(asset_names.WATCHLISTS)
+    warehouse.ticks.adopt(ticks_of(spark, [(name, 1.0, n * 500 or None) for n, name in enumerate(names)]))
+    warehouse.trends.adopt(trends_of(spark, [(name, 0, "up") for name in names]))
+    lists.adopt(frame(spark, [(1, at(0), names), (2, at(0), None), (3, at(0), [])], schemas.WATCHLISTS))
+
+    mapping = rows_of(asset_names.repair_asset_names(warehouse))
+    assert len(mapping) == 6 and ("Été", "été ", 1, 1, 1, 4) in mapping
+    for table in (warehouse.ticks, warehouse.trends):
+        assert rows_of(table.read(), "id", "asset") == list(enumerate(repaired, 1))
+    assert rows_of(lists.read(), "watchlist_id", "assets") == [(1, repaired), (2, None), (3, [])]
+    assert rows_of(warehouse.table(asset_names.ASSET_SPELLINGS).read()) == [row[:-1] for row in mapping]
+    files = set(Path(warehouse.location).rglob("*"))
+    assert asset_names.repair_asset_names(warehouse).count() == 3
+    assert set(Path(warehouse.location).rglob("*")) == files

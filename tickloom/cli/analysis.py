@@ -4,11 +4,12 @@ from __future__ import annotations
 
 import inspect
 from argparse import Namespace
-from datetime import date
+from datetime import UTC, date, datetime
 
 from tickloom.cli.registry import CommandGroup, deliver, shown
 from tickloom.functions.times import days_between
 from tickloom.models.scoring import SCORERS, score_ticks
+from tickloom.operators.range_lookup import look_up_ranges
 from tickloom.operators.statements import run_statement
 from tickloom.plans.catalog import ready_made_runs
 from tickloom.sources.warehouse import Warehouse
@@ -39,9 +40,18 @@ def _query(warehouse: Warehouse, args: Namespace) -> None:
         name: type(defaults[name]).fromisoformat(value) if isinstance(defaults[name], date) else value
         for name, value in args.parameters.items()
     }
+    if "as_of" in defaults:
+        settings.setdefault("as_of", datetime.now(UTC))
     deliver(run(warehouse.spark, warehouse.location, **settings), args)
 
 
+@command("look-up", "--requests", "--save-to")
+def _look_up(warehouse: Warehouse, args: Namespace) -> None:
+    """Summarise the stored ticks and trends for each request of an asset and a range of time."""
+    requests = warehouse.spark.read.parquet(args.requests)
+    deliver(look_up_ranges(requests, warehouse.ticks.read_dated(), warehouse.trends.read_dated()), args)
+
+
 @command("score", "--model", "--first-day", "--last-day", "--save-to", choices=SCORERS)
 def _score(warehouse: Warehouse, args: Namespace) -> None:
     """Apply a saved model to the ticks of a range of dates. Begin early enough to give it some history."""

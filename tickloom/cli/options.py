@@ -23,6 +23,8 @@ OPTIONS = {
     "--warehouse": {"required": True, "help": "location of the warehouse"},
     "--landing": {"required": True, "help": "folder in which the input files land"},
     "--exports": {"required": True, "help": "Parquet file or folder of collector exports"},
+    "--requests": {"required": True, "help": "Parquet file or folder with the columns asset, start and end"},
+    "--wide": {"action": "store_true", "help": "give the charts a column for each of --assets, not a row per cell"},
     "--output": {"required": True, "help": "folder under which the results are written"},
     "--assets": {"nargs": "*", "help": "asset names (default: all)"},
     "--currency": {"help": "currency to take (default: the one that each snapshot asked for)"},

@@ -11,6 +11,7 @@ from tickloom.jobs import publish, validate
 from tickloom.jobs.daily_run import run_daily
 from tickloom.jobs.ingest import ingest_folder
 from tickloom.jobs.load import load_tables
+from tickloom.jobs.scheduled_run import run_scheduled
 from tickloom.jobs.trends import append_trends
 from tickloom.operators.quality.agreement import compare_suites
 from tickloom.operators.quality.recheck import run_recheck
@@ -98,10 +99,10 @@ def _report(warehouse: Warehouse, args: Namespace) -> None:
         print(f"saved page {page['page_no']} of {page['page_count']} to {args.html}")
 
 
-@command("dashboard", "--output", "--assets")
+@command("dashboard", "--output", "--assets", "--wide")
 def _dashboard(warehouse: Warehouse, args: Namespace) -> None:
     """Refresh the datasets behind the dashboard."""
-    publish.refresh_dashboard(warehouse.read_all(), args.output, args.assets)
+    publish.refresh_dashboard(warehouse.read_all(), args.output, args.assets, wide=args.wide)
 
 
 @command("daily-run", "--landing", "--output", "--run-at", "--window", "--freshness-minutes")
@@ -117,6 +118,15 @@ def _daily_run(warehouse: Warehouse, args: Namespace) -> None:
     print("every check passed")
 
 
+@command("scheduled-run", "--landing", "--output", "--run-at")
+def _scheduled_run(warehouse: Warehouse, args: Namespace) -> None:
+    """Do a daily run that only appends, refresh the dashboard, and account for the run in the run ledger."""
+    run_at = run_time(args)
+    print(f"run at {run_at.isoformat()}")
+    if failed := run_scheduled(warehouse, args.landing, args.output, run_at).failed_checks:
+        raise validate.ChecksFailed(failed)
+
+
 def _database(args: Namespace) -> jdbc.Database:
     return jdbc.Database(args.url, args.properties, args.connections)
 

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from tickloom import schemas
 from tickloom.cli.registry import CommandGroup, run_time, shown
 from tickloom.jobs import load, publish, trends, upkeep
+from tickloom.jobs.asset_names import repair_asset_names
 from tickloom.operators.coverage import coverage_between
 from tickloom.sources.warehouse import Warehouse
 
@@ -58,6 +59,12 @@ def _compact(warehouse: Warehouse, args: Namespace) -> None:
     print(f"{upkeep.compact_ticks(warehouse, args.days)} tick(s) kept")
 
 
+@command("repair-names")
+def _repair_names(warehouse: Warehouse, args: Namespace) -> None:
+    """Merge the spellings of each asset that differ only in case or padding."""
+    shown(repair_asset_names(warehouse).where("spelling != canonical_asset"))
+
+
 @command("archive", "--cutoff", "--window")
 def _archive(warehouse: Warehouse, args: Namespace) -> None:
     """Move old ticks to the archive, keeping those that later trend windows need."""

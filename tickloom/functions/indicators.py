@@ -9,6 +9,15 @@ TREND_LABELS = ("up", "down", "flat")
 FLAT_THRESHOLD = 0.05  # in percent
 WINDOW_SIZE = 5  # in ticks
 
+# Squares overflow beyond 1e154 and vanish below 1e-162. Scaling by a power of two avoids both and loses no digit.
+HUGE, TINY = 1e140, 1e-140
+SHRINK, GROW = 2.0**-600, 2.0**600
+
+
+def safe_scale(largest: Column) -> Column:
+    """The factor after which numbers of up to this size can be squared and added: 1 for any ordinary price."""
+    return F.when(largest > HUGE, SHRINK).when(largest < TINY, GROW).otherwise(1.0)
+
 
 def pct_change(first: Column, last: Column) -> Column:
     """Percent change from ``first`` to ``last``: 0 if ``first`` is 0, and null if it is null."""

@@ -13,7 +13,7 @@ from tickloom.functions.indicators import WINDOW_SIZE
 from tickloom.functions.times import days_between, instant
 from tickloom.functions.validity import is_complete_tick, is_valid_tick, tick_fault
 from tickloom.operators.coverage import daily_summaries
-from tickloom.operators.exports import exported_ticks, merge_ticks, unusable_lines
+from tickloom.operators.exports import exported_ticks, merge_ticks, unusable_lines, with_own_ids
 from tickloom.operators.ticks import clean_ticks, last_ticks, ticks_between
 from tickloom.operators.upkeep import with_copies, without
 from tickloom.session import materialize, side_by_side
@@ -87,7 +87,8 @@ def merge_exports(warehouse: Warehouse, exports: DataFrame) -> None:
         lambda: materialize(clean_ticks(exported_ticks(exports)), "exported-ticks"),
         lambda: warehouse.table(UNUSABLE_EXPORT_LINES).append_missing(unusable_lines(exports)),
     )
-    warehouse.ticks.rewrite(lambda stored: merge_ticks(stored, offered), warehouse.ticks.days_of(offered))
+    numbered = with_own_ids(offered, warehouse.ticks.first_free_id())
+    warehouse.ticks.rewrite(lambda stored: merge_ticks(stored, numbered), warehouse.ticks.days_of(offered))
 
 
 def summarise_coverage(

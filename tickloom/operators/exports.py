@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tickloom.functions.times import format_iso, parse_iso, utc_date
 from tickloom.functions.validity import tick_fault
+from tickloom.operators.series import Series
 from tickloom.operators.tuning import computed_once
 from tickloom.schemas import TICK_COLUMNS, TICK_KEY
 
@@ -26,6 +27,12 @@ def exported_ticks(exports: DataFrame) -> DataFrame:
     return _with_instants(exports).withColumnRenamed("line_id", "id").select(*TICK_COLUMNS, "export_id")
 
 
+def with_own_ids(exported: DataFrame, first_id: int) -> DataFrame:
+    """Number exported ticks from ``first_id`` on, in the order of their lines, and keep each ``line_id``."""
+    lines = Series(exported.withColumnRenamed("id", "line_id"), [], ["line_id"]).numbered("id").rows
+    return lines.withColumn("id", F.col("id") + (first_id - 1)).select(*exported.columns, "line_id")
+
+
 def unusable_lines(exports: DataFrame) -> DataFrame:
     """The lines that make no valid tick, as they came, with the ``reason``."""
     judged = _with_instants(exports).withColumn("reason", tick_fault()).where(F.col("reason").isNotNull())

@@ -7,11 +7,11 @@ from __future__ import annotations
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickloom.functions.indicators import pct_change
-from tickloom.functions.times import MINUTE, interval_number
+from tickloom.functions.times import MINUTE, interval_number, seconds_between, utc_date
 from tickloom.operators.quotes import quoted_ticks
 from tickloom.operators.series import MAX, SUM, Running, Scope, Series
 from tickloom.session import materialize
@@ -41,11 +41,43 @@ def feed_health(read: DataFrame) -> DataFrame:
     )
 
 
+def poll_completeness(read: DataFrame) -> DataFrame:
+    """Per collector, requested asset and UTC date, the share of the expected polls that gave a positive price.
+
+    This finds collectors that drop polls without any asset ever going stale. Each is measured against its own pace,
+    so it does not matter how many others poll the asset. ``usual_seconds`` is the day's most common pause between
+    polls, and the shorter among ties. A pause of three times that has two ``missed_polls``. A pause belongs to the day
+    on which it ends, so the very first poll is not counted.
+    """
+    quotes = read.select("feed_id", "poll_id", "observed_at", "rejection", F.inline("quotes")).dropna(subset=["asset"])
+    is_priced = (F.col("rejection").isNull() & (F.col("price") > 0)).eqNullSafe(True)
+    polls = quotes.groupBy("feed_id", "asset", "poll_id")
+    polls = polls.agg(F.min("observed_at").alias("polled_at"), F.bool_or(is_priced).alias("is_priced"))
+    series = Series(materialize(polls, "polls"), ["feed_id", "asset"], ["polled_at", "poll_id"])
+    steps = series.look_back(1, previous_at=F.lag("polled_at").over(series.window)).rows
+    pause = F.greatest(F.floor(seconds_between("previous_at", "polled_at") + 0.5), F.lit(1))
+    pauses = (
+        steps.where(F.col("previous_at").isNotNull())
+        .groupBy("feed_id", "asset", utc_date("polled_at").alias("observed_date"), pause.alias("pause"))
+        .agg(F.count("*").alias("polls"), F.count_if("is_priced").alias("priced"))
+    )
+    # Only a few hundred different pauses fit into a day, however fast the collector is.
+    commonest_first = Window.partitionBy("feed_id", "asset", "observed_date").orderBy(F.desc("polls"), "pause")
+    missed = F.col("polls") * F.greatest(F.floor(F.col("pause") / F.col("usual_seconds") - 0.5), F.lit(0))
+    return (
+        pauses.withColumn("usual_seconds", F.first("pause").over(commonest_first))
+        .groupBy("feed_id", "asset", "observed_date", "usual_seconds")
+        .agg(F.sum("polls").alias("polls"), F.sum("priced").alias("priced_polls"), F.sum(missed).alias("missed_polls"))
+        .withColumn("completeness", F.col("priced_polls") / (F.col("polls") + F.col("missed_polls")))
+    )
+
+
 def feed_price_deviation(read: DataFrame, period: timedelta = 15 * MINUTE, tolerance_pct: float = 2.0) -> DataFrame:
     """Per collector, how far its prices lie from those that all collectors saw, in percent.
 
     For each asset, currency and period, a collector's last positive quote is ``compared`` with the median of
     all collectors' last quotes, the lower one of an even number. ``outliers`` are those beyond the tolerance.
+    Every collector has a row. One that never had two others to be compared with has no deviations.
     """
     market = ["period", "asset", "vs_currency"]
     last_quotes = (
@@ -61,8 +93,8 @@ def feed_price_deviation(read: DataFrame, period: timedelta = 15 * MINUTE, toler
     middle = F.when(F.col("rank") == F.ceil(F.col("witnesses") / 2), F.col("price"))
     quotes = ranked.running(median=Running(MAX, middle, Scope.WHOLE)).rows.where(F.col("witnesses") >= MIN_WITNESSES)
     deviation = F.abs(pct_change(F.col("median"), F.col("price")))
-    return quotes.groupBy("feed_id").agg(
-        F.count("*").alias("compared"),
+    return quotes.unionByName(read.select("feed_id"), allowMissingColumns=True).groupBy("feed_id").agg(
+        F.count("price").alias("compared"),
         F.count_if(deviation > tolerance_pct).alias("outliers"),
         F.avg(deviation).alias("mean_deviation_pct"),
         F.max(deviation).alias("worst_deviation_pct"),

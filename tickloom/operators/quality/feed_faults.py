@@ -31,32 +31,6 @@ def tick_gaps(ticks: DataFrame, longer_than: timedelta = FRESHNESS) -> DataFrame
     )
 
 
-def poll_completeness(ticks: DataFrame) -> DataFrame:
-    """Per asset and UTC date, the share of expected polls that gave a clean tick.
-
-    This finds feeds that drop polls without ever going stale. The ``usual_seconds`` between polls is the day's
-    most common pause, in whole seconds, and the longer among ties. A pause of three times that has missed two
-    polls. A pause belongs to the day on which it ends, and an asset's first tick has none.
-    """
-    series = clean_series(ticks)
-    steps = series.look_back(1, previous_at=F.lag("observed_at").over(series.window)).rows
-    pause = F.greatest(F.floor(seconds_between("previous_at", "observed_at") + 0.5), F.lit(1))
-    pauses = (
-        steps.where(F.col("previous_at").isNotNull())
-        .groupBy("asset", utc_date("observed_at").alias("observed_date"), pause.alias("pause"))
-        .agg(F.count("*").alias("ticks"))
-    )
-    # Only a few hundred different pauses fit into a day, however busy the asset is.
-    commonest_first = Window.partitionBy("asset", "observed_date").orderBy(F.desc("ticks"), F.desc("pause"))
-    missed = F.col("ticks") * F.greatest(F.floor(F.col("pause") / F.col("usual_seconds") - 0.5), F.lit(0))
-    return (
-        pauses.withColumn("usual_seconds", F.first("pause").over(commonest_first))
-        .groupBy("asset", "observed_date", "usual_seconds")
-        .agg(F.sum("ticks").alias("ticks"), F.sum(missed).alias("missed_polls"))
-        .withColumn("completeness", F.col("ticks") / (F.col("ticks") + F.col("missed_polls")))
-    )
-
-
 def late_ticks(ticks: DataFrame, later_than: timedelta = POLL_INTERVAL) -> DataFrame:
     """Ticks that arrived, going by id, after a tick of their asset that is newer by more than the limit."""
     is_placed = F.col("asset").isNotNull() & F.col("observed_at").isNotNull()

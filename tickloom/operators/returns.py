@@ -5,14 +5,13 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tickloom.functions.indicators import clipped, log_return
+from tickloom.functions.indicators import log_return
 from tickloom.functions.times import HOUR, interval_number, interval_start, utc_date
 from tickloom.functions.validity import is_valid_tick
 from tickloom.operators.graphs import connected_components
-from tickloom.operators.lookup import look_up
-from tickloom.operators.series import SUM, Running, Series
+from tickloom.operators.lookup import join_salted, look_up
+from tickloom.operators.series import SUM, Running, Scope, Series
 from tickloom.operators.ticks import clean_series, closing_tick
-from tickloom.operators.tuning import skew_joinable
 from tickloom.session import materialize
 
 INDEX_BASE = 100
@@ -64,15 +63,22 @@ def realized_volatility(ticks: DataFrame) -> DataFrame:
     )
 
 
-def market_index(ticks: DataFrame, largest_move: float = 0.1) -> DataFrame:
-    """An equally weighted index of all assets, which stands at 100 before the first hour with a return.
+def market_index(ticks: DataFrame) -> DataFrame:
+    """An index that follows the typical asset, and stands at 100 before the first hour with a return.
 
-    ``market_return`` and ``dispersion`` are the mean and the standard deviation of an hour's returns. Each return
-    is clipped to ``largest_move`` first, so that one slipped decimal point does not move the whole market.
+    ``market_return`` is the median of an hour's returns, and ``dispersion`` the distance between their quartiles. So
+    a slipped decimal point in a few assets moves neither, while a crash of the whole market counts in full.
     """
-    move = clipped(F.col("log_return"), -largest_move, largest_move)
-    hours = hourly_returns(ticks).groupBy(interval_start(F.col("hour"), HOUR).alias("hour_start")).agg(
-        F.count("*").alias("assets"), F.avg(move).alias("market_return"), F.stddev_pop(move).alias("dispersion")
+    one, move = F.lit(1), F.col("log_return")
+    ranked = Series(materialize(hourly_returns(ticks), "hourly-returns"), ["hour"], ["log_return", "asset"])
+    ranked = ranked.running(rank=Running(SUM, one), assets=Running(SUM, one, Scope.WHOLE)).rows
+
+    def at_rank(rank: str) -> Column:
+        return F.max(F.when(F.col("rank") == F.expr(rank), move))
+
+    hours = ranked.groupBy(interval_start(F.col("hour"), HOUR).alias("hour_start"), "assets").agg(
+        ((at_rank("(assets + 1) div 2") + at_rank("assets div 2 + 1")) / 2).alias("market_return"),
+        (at_rank("(3 * assets + 3) div 4") - at_rank("(assets + 3) div 4")).alias("dispersion"),
     )
     timeline = Series(materialize(hours, "market-hours"), [], ["hour_start"])
     so_far = timeline.running(growth=Running(SUM, F.col("market_return"))).rows
@@ -100,16 +106,19 @@ def watchlist_correlations(
 ) -> DataFrame:
     """The correlation of hourly returns for every two assets that some watchlist names together.
 
-    Returns travel in weekly arrays, so a pair costs one joined row per week, not one per hour.
+    Returns travel in weekly arrays, so a pair costs one joined row. The pairs of much-watched assets are salted.
     """
-    weeks = materialize(_weekly_blocks(hourly_returns(ticks)), "weekly-returns")
-    eligible = weeks.groupBy("asset").agg(F.sum("hours").alias("hours")).where(F.col("hours") >= min_hours)
-    pairs = _pairs_named_together(watchlists, skew_joinable(eligible))
-
-    def side(name: str) -> DataFrame:
-        return weeks.select(F.col("asset").alias(f"asset_{name}"), "week", F.col("returns").alias(name))
-
-    aligned = pairs.join(side("a"), "asset_a").join(side("b"), ["asset_b", "week"])
+    weeks = _weekly_blocks(hourly_returns(ticks))
+    returns = F.map_from_entries(F.collect_list(F.struct("week", "returns"))).alias("returns")
+    eligible = weeks.groupBy("asset").agg(F.sum("hours").alias("hours"), returns).where(F.col("hours") >= min_hours)
+    eligible = materialize(eligible, "weekly-returns")
+    aligned = pairs = materialize(_pairs_named_together(watchlists, eligible.select("asset")), "watched-pairs")
+    for side, other in ("ab", "ba"):
+        key = f"asset_{side}"
+        partners = eligible.select(F.col("asset").alias(key), F.col("returns").alias(f"weeks_{side}"))
+        partners = partners.join(pairs.groupBy(key).count(), key)
+        aligned = join_salted(aligned, partners, key, uses="count", spread_by=f"asset_{other}").drop("count")
+    aligned = aligned.select("*", F.explode("weeks_a").alias("week", "a")).withColumn("b", F.expr("weeks_b[week]"))
     hours = aligned.select(*pairs.columns, F.inline(F.arrays_zip("a", "b"))).dropna(subset=["a", "b"])
     correlations = hours.groupBy(*pairs.columns).agg(
         F.count("*").alias("shared_hours"), _correlation(F.col("a"), F.col("b")).alias("correlation")
@@ -124,7 +133,9 @@ def comovement_groups(
     links = watchlist_correlations(ticks, watchlists).where(F.col("correlation") >= min_correlation)
     members = connected_components(links.select("asset_a", "asset_b")).toDF("asset", "group_asset")
     sizes = members.groupBy("group_asset").agg(F.count("*").alias("group_size"))
-    return members.join(skew_joinable(sizes), "group_asset").select("asset", "group_asset", "group_size")
+    return join_salted(members, sizes, "group_asset", uses="group_size", spread_by="asset").select(
+        "asset", "group_asset", "group_size"
+    )
 
 
 def _weekly_blocks(returns: DataFrame) -> DataFrame:
@@ -149,14 +160,14 @@ def _pairs_named_together(watchlists: DataFrame, eligible: DataFrame) -> DataFra
     """
     names = F.array_sort(F.array_distinct(F.array_compact("assets"))).alias("names")
     lists = watchlists.groupBy(names).agg(F.min("watchlist_id").alias("list_id"), F.count("*").alias("lists"))
-    members = lists.select("list_id", "lists", F.explode("names").alias("asset")).join(eligible, "asset", "left_semi")
-    usable = members.groupBy("list_id", "lists").agg(F.sort_array(F.collect_list("asset")).alias("names"))
-    firsts = usable.select("lists", "names", F.posexplode("names").alias("place", "asset_a"))
-    partners = F.slice("names", F.col("place") + 2, F.size("names")).alias("partners")
+    members = lists.select("list_id", "lists", F.explode("names").alias("asset"))
+    members = look_up(members, eligible, "asset", "left_semi", salt="list_id").groupBy("list_id", "lists")
+    usable = members.agg(F.sort_array(F.collect_list("asset")).alias("names"), F.count("*").alias("size"))
+    usable = materialize(usable, "usable-lists")
+    firsts = usable.select("list_id", F.posexplode("names").alias("place", "asset_a")).hint("rebalance")
     return (
-        firsts.select("lists", "asset_a", partners)
-        .hint("rebalance")
-        .select("lists", "asset_a", F.explode("partners").alias("asset_b"))
+        join_salted(firsts, usable, "list_id", uses="size", spread_by="place")
+        .select("lists", "asset_a", F.explode(F.slice("names", F.col("place") + 2, F.size("names"))).alias("asset_b"))
         .groupBy("asset_a", "asset_b")
         .agg(F.sum("lists").alias("n_watchlists"))
     )

@@ -7,12 +7,14 @@ rows, and those from shorter ones still, so the cost grows with the logarithm of
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import Column, WindowSpec
 from pyspark.sql import functions as F
 
+from tickloom.functions.indicators import GROW, SHRINK, safe_scale
+
 SHORTEST_PART, PART_RATIO = 5, 4
 LONGEST_SHORT_WINDOW = 2 * SHORTEST_PART - 1
 
@@ -24,7 +26,7 @@ class _Stretch(NamedTuple):
 
     count: str
     mean: str
-    variance: str
+    deviation: str
 
 
 def window_column(size: int) -> str:
@@ -44,7 +46,7 @@ def window_steps(window: WindowSpec, sizes: Iterable[int], *, partial: bool = Fa
         stretch, first = windows.up_to(size) if partial else windows.full(size)
         structs[window_column(size)] = F.expr(
             f"struct({size} AS window_size, {stretch.mean} AS moving_avg_usd, "
-            f"sqrt({stretch.variance}) AS volatility, {first} AS first_usd)"
+            f"{stretch.deviation} AS volatility, {first} AS first_usd)"
         )
     return [*windows.steps, structs]
 
@@ -64,31 +66,53 @@ class _Windows:
             wanted += [(name, sum(sizes[:at])) for name in self._stored(part)]
         first, *found = self._earlier(wanted)
         parts = map(_Stretch, map(str, sizes), found[::2], found[1::2])
-        return _pooled([*parts][::-1]), first
+        return self._pooled([*parts][::-1], size), first
 
     def up_to(self, size: int) -> tuple[_Stretch, str]:
         """As many of the last ``size`` prices as there are, and the first of them."""
         if size <= LONGEST_SHORT_WINDOW:
             prices = self._earlier([("price_usd", back) for back in reversed(range(size))])
             parts = [_Stretch(f"nvl2({price}, 1, 0)", f"nvl({price}, price_usd)", "0") for price in prices]
-            return _pooled(parts), f"coalesce({', '.join(prices)})"
+            return self._pooled(parts, size), f"coalesce({', '.join(prices)})"
         frame = self.window.rowsBetween(1 - size, 0)
-        aggregates = {f"_avg_{size}": F.avg, f"_var_pop_{size}": F.var_pop, f"_first_{size}": F.first}
-        self.steps.append({name: aggregate("price_usd").over(frame) for name, aggregate in aggregates.items()})
-        mean, variance, first = aggregates
-        return _Stretch(str(size), mean, variance), first
+        scale, mean, deviation, first = (f"_{name}_{size}" for name in ("scale", "avg", "stddev_pop", "first"))
+        largest = F.max(F.abs("price_usd")).over(frame)
+        self.steps.append({scale: safe_scale(largest), first: F.first("price_usd").over(frame)})
+
+        def at_scale(aggregate: Callable[[Column], Column]) -> Column:
+            scaled = {by: aggregate(F.col("price_usd") * by).over(frame) / by for by in (1.0, SHRINK, GROW)}
+            return F.coalesce(*(F.when(F.col(scale) == by, value) for by, value in scaled.items()))
+
+        self.steps.append({mean: at_scale(F.avg), deviation: at_scale(F.stddev_pop)})
+        return _Stretch(str(size), mean, deviation), first
 
     def _stored(self, size: int) -> tuple[str, str | None]:
-        """The columns that hold the mean and the variance of the last ``size`` prices. One price has no variance."""
+        """The columns that hold the mean and the deviation of the last ``size`` prices. One price has no deviation."""
         if size == 1:
             return "price_usd", None
-        mean, variance = f"_mean_{size}", f"_variance_{size}"
+        mean, deviation = f"_mean_{size}", f"_deviation_{size}"
         if not self._has(mean):
             stretch, _ = self.full(size)
-            self.steps.append({variance: F.expr(stretch.variance)})
+            self.steps.append({deviation: F.expr(stretch.deviation)})
             # The mean of equal prices must be exactly that price, or pooling would find a spread between parts.
-            self.steps.append({mean: F.expr(f"if({variance} = 0, price_usd, {stretch.mean})")})
-        return mean, variance
+            self.steps.append({mean: F.expr(f"if({deviation} = 0, price_usd, {stretch.mean})")})
+        return mean, deviation
+
+    def _pooled(self, parts: Sequence[_Stretch], size: int) -> _Stretch:
+        """Join stretches. The deviation uses distances from the row's own price, so equal prices give exactly 0."""
+        count, scale = " + ".join(part.count for part in parts), f"_scale_{size}"
+        largest = ", ".join(f"abs({part.mean}), {part.deviation}" for part in parts)
+        if not self._has(scale):
+            self.steps.append({scale: safe_scale(F.expr(f"greatest({largest})"))})
+
+        def average(term: str) -> str:
+            weighted = (f"{part.count} * ({term.format(**part._asdict())})" for part in parts)
+            return f"(({' + '.join(weighted)}) / ({count}))"
+
+        distance, spread = f"({{mean}} * {scale} - price_usd * {scale})", f"({{deviation}} * {scale})"
+        shift, square = average(distance), average(f"{spread} * {spread} + {distance} * {distance}")
+        mean = average(f"{{mean}} * {scale}")
+        return _Stretch(count, f"({mean} / {scale})", f"(sqrt(abs({square} - {shift} * {shift})) / {scale})")
 
     def _earlier(self, wanted: Sequence[tuple[str | None, int]]) -> list[str]:
         """The values that columns had so many rows back, all fetched in one step. No column stands for 0."""
@@ -104,19 +128,6 @@ class _Windows:
         return any(column in step for step in self.steps)
 
 
-def _pooled(parts: Sequence[_Stretch]) -> _Stretch:
-    """Join stretches. The variance uses distances from the row's own price, so equal prices give exactly 0."""
-    count = " + ".join(part.count for part in parts)
-
-    def average(term: str) -> str:
-        weighted = (f"{part.count} * ({term.format(**part._asdict())})" for part in parts)
-        return f"(({' + '.join(weighted)}) / ({count}))"
-
-    shift = average("{mean} - price_usd")
-    square = average("{variance} + ({mean} - price_usd) * ({mean} - price_usd)")
-    return _Stretch(count, average("{mean}"), f"abs({square} - {shift} * {shift})")
-
-
 def _part_sizes(size: int) -> list[int]:
     """Split a size into at least two parts of 1, 5, 20, 80 and so on ticks, the longest first."""
     ladder, rung = [1], SHORTEST_PART

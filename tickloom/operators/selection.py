@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -11,7 +12,7 @@ from tickloom.operators.lookup import look_up
 from tickloom.operators.series import Series
 from tickloom.session import materialize
 
-MAX_BROADCAST_HASHES = 100_000
+FILTER_WORD_BITS = 20  # a million words let about one in a hundred other rows through when 5 million are wanted
 
 
 def distinct_assets(ticks: DataFrame) -> DataFrame:
@@ -39,11 +40,15 @@ def select_assets(rows: DataFrame, selection: Sequence[str] | DataFrame | None =
 
 
 def narrow_to(rows: DataFrame, wanted: DataFrame) -> DataFrame:
-    """Drop rows that equal no ``wanted`` row in its columns, as far as that is possible without a shuffle.
+    """Drop, without a shuffle, nearly all rows that equal no ``wanted`` row in its columns. Nulls match each other.
 
-    This only saves work: other rows may remain, and all do if too many are wanted. Nulls match each other.
+    This only saves work, and a few other rows may remain. It is a Bloom filter in which each key sets four bits of
+    one word, so what is broadcast has a fixed bound however many rows are wanted.
     """
-    if wanted.count() > MAX_BROADCAST_HASHES:
-        return rows
     key = F.xxhash64(*wanted.columns)
-    return rows.join(F.broadcast(wanted.select(key.alias("_wanted"))), key == F.col("_wanted"), "left_semi")
+    word = F.shiftrightunsigned(key, 64 - FILTER_WORD_BITS)
+    places = (F.shiftright(key, shift).bitwiseAND(63).cast("int") for shift in (0, 6, 12, 18))
+    bits = reduce(lambda a, b: a.bitwiseOR(b), (F.call_function("shiftleft", F.expr("1L"), n) for n in places))
+    words = wanted.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits"))
+    is_set = (word == F.col("_word")) & (F.col("_bits").bitwiseAND(bits) == bits)
+    return rows.join(F.broadcast(words), is_set, "left_semi")

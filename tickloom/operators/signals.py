@@ -111,6 +111,9 @@ def trend_backtest(ticks: DataFrame, cost_bp: float = 5.0, window_size: int = WI
     A position is taken at a tick and held for the step to the next, so nothing is known in advance. ``turnover``
     counts the units bought and sold, each at ``cost_bp`` basis points, and ``exposure`` is the share of steps with
     a position. ``net_return`` is the log return after costs, and ``hold_return`` that of simply holding.
+
+    All capital is at stake in every step, so a short can at most double it, and loses it all if the price doubles.
+    ``ruined_at`` is the first time that this happened. From then on there is nothing to trade, so ``net_return`` is null.
     """
     series, label = clean_series(ticks), trend_label(pct_change(F.col("first_usd"), F.col("price_usd")))
     steps = series.look_back(
@@ -122,13 +125,17 @@ def trend_backtest(ticks: DataFrame, cost_bp: float = 5.0, window_size: int = WI
         entry_usd=F.lag("price_usd").over(series.window),
     ).rows.where(F.col("held").isNotNull())
     turnover = F.sum(F.abs(F.col("held") - F.coalesce("held_before", F.lit(0))))
-    earned = F.sum(F.col("held") * log_return(F.col("entry_usd"), F.col("price_usd")))
+    held, ratio = F.col("held"), F.col("price_usd") / F.col("entry_usd")
+    growth = F.when(held > 0, ratio).when(held < 0, 2 - ratio).otherwise(1.0)
+    ruined_at = F.min(F.when(growth <= 0, F.col("observed_at")))
+    earned = F.when(ruined_at.isNull(), F.sum(F.log(growth)))
     return steps.groupBy("asset").agg(
         F.count("*").alias("steps"),
         turnover.alias("turnover"),
         F.avg(F.abs("held")).alias("exposure"),
         (earned - turnover * (cost_bp / 10_000)).alias("net_return"),
         log_return(F.min_by("entry_usd", "observed_at"), F.max_by("price_usd", "observed_at")).alias("hold_return"),
+        ruined_at.alias("ruined_at"),
     )
 
 

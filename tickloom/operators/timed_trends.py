@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickloom.functions import moments
-from tickloom.functions.indicators import pct_change, trend_label
+from tickloom.functions.indicators import GROW, HUGE, SHRINK, TINY, pct_change, safe_scale, trend_label
 from tickloom.functions.times import HOUR, interval_number, micros, offset_within
 from tickloom.functions.validity import is_valid_tick
 from tickloom.operators.series import MAX, MIN, Fold, Running, Scope, Series
@@ -35,17 +35,21 @@ def trends_over_time(ticks: DataFrame, span: timedelta = HOUR) -> DataFrame:
         offset_within("observed_at", span).alias("offset"),
     )
     in_head, price = F.col("in_head"), F.col("price_usd")
-    totals = {}
+    # Moments at the other scales are only ever used for extreme prices, so they are skipped if there are none.
+    is_ordinary = ticks.where(is_valid_tick() & ~price.between(TINY, HUGE)).isEmpty()
+    scales, totals = dict(enumerate([1.0] if is_ordinary else [1.0, SHRINK, GROW])), {}
     for half, is_member, scope in (("head", in_head, Scope.SO_FAR), ("tail", ~in_head, Scope.TO_END)):
-        totals[half] = Running(MOMENTS, F.when(is_member, price), scope)
+        totals |= {f"{half}_{n}": Running(MOMENTS, F.when(is_member, price * by), scope) for n, by in scales.items()}
         totals[f"{half}_low"] = Running(MIN, F.when(is_member, price), scope)
         totals[f"{half}_high"] = Running(MAX, F.when(is_member, price), scope)
         totals[f"{half}_start"] = Running(MIN, F.when(is_member, F.struct("offset", "price_usd")), scope)
     halves = Series(placed, ["block", "asset"], ["offset", "in_head"], version="id").running(**totals)
     is_constant = F.least("head_low", "tail_low") == F.greatest("head_high", "tail_high")
+    scale = safe_scale(F.greatest("head_high", "tail_high"))
+    wholes = (F.when(scale == by, moments.merge(F.col(f"tail_{n}"), F.col(f"head_{n}"))) for n, by in scales.items())
     windows = halves.rows.where(in_head).withColumns(
         {
-            "whole": moments.merge(F.col("tail"), F.col("head")),
+            "whole": F.coalesce(*wholes),
             "momentum": pct_change(F.coalesce("tail_start", "head_start")["price_usd"], price),
         }
     )
@@ -53,8 +57,8 @@ def trends_over_time(ticks: DataFrame, span: timedelta = HOUR) -> DataFrame:
         "asset",
         F.timestamp_micros(F.col("block") * micros(span) + F.col("offset")).alias("window_end"),
         F.col("whole.n").alias("ticks"),
-        F.col("whole.mean").alias("moving_avg_usd"),
-        F.when(is_constant, 0.0).otherwise(F.sqrt("whole.variance")).alias("volatility"),
+        (F.col("whole.mean") / scale).alias("moving_avg_usd"),
+        F.when(is_constant, 0.0).otherwise(F.sqrt("whole.variance") / scale).alias("volatility"),
         "momentum",
         trend_label(F.col("momentum")).alias("trend_label"),
     )

@@ -58,6 +58,11 @@ def as_trend_rows(windows: DataFrame, *extra: str, flat_threshold: float = FLAT_
     )
 
 
+def for_storage(trends: DataFrame) -> DataFrame:
+    """Computed trend rows with their tick's id as ``tick_id``. The trend table gives them ids of their own."""
+    return trends.withColumnRenamed("id", "tick_id")
+
+
 def compute_trends(
     ticks: DataFrame,
     window_size: int = WINDOW_SIZE,
@@ -96,7 +101,7 @@ def compute_trends_between(
 def trends_with_late_ticks(ticks: DataFrame, offered: DataFrame, window_size: int = WINDOW_SIZE) -> DataFrame:
     """The trend rows that a backfill adds or changes, with the number of ``late_ticks`` in each window.
 
-    An offered tick is late if it is valid and no clean tick has its asset and time.
+    An offered tick is late if it is valid and no clean tick has its asset and time. It has no id yet.
     """
 
     def ranked(rows: DataFrame, is_stored: bool) -> DataFrame:
@@ -110,7 +115,7 @@ def trends_with_late_ticks(ticks: DataFrame, offered: DataFrame, window_size: in
     )
     windows = rolling_windows(series, window_size, late_ticks=F.count_if(~F.col("precedence.is_stored")))
     changed = windows.where(F.col("late_ticks") > 0).withColumns(
-        {"id": F.col("precedence.id"), "late_ticks": F.col("late_ticks").cast("int")}
+        {"id": F.expr("if(precedence.is_stored, precedence.id, NULL)"), "late_ticks": F.col("late_ticks").cast("int")}
     )
     return as_trend_rows(changed, "late_ticks")
 

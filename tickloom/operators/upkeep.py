@@ -39,16 +39,17 @@ def merge_trends(stored: DataFrame, fresh: DataFrame) -> DataFrame:
     """One row per asset, window end and size: fresh before stored, and then the greatest id.
 
     ``merge_action`` is ``inserted`` for a key that is only fresh, ``kept`` for one that is only stored and
-    ``replaced`` for one that is both. Stored rows without a whole key are left out.
+    ``replaced`` for one that is both. Stored rows without a whole key are left out. Fresh rows have a
+    ``tick_id``, by which they are compared, and no ``id``.
     """
 
     def candidates(rows: DataFrame, is_fresh: bool) -> DataFrame:
-        row = F.struct(F.lit(is_fresh).alias("is_fresh"), "id", *INDICATOR_COLUMNS)
+        row = F.struct(F.lit(is_fresh).alias("is_fresh"), "id", "tick_id", *INDICATOR_COLUMNS)
         return rows.select(*TREND_KEY, row.alias("row"))
 
     winners = (
         candidates(stored.where(has_trend_key()), False)
-        .unionByName(candidates(fresh, True))
+        .unionByName(candidates(fresh.withColumn("id", F.lit(None).cast("bigint")), True))
         .groupBy("window_end", "asset", "window_size")
         .agg(F.max("row").alias("row"), F.bool_and("row.is_fresh").alias("only_fresh"))
     )

@@ -38,7 +38,7 @@ def trend_backtest(spark: SparkSession, sf_dir: str, cost_bp: float = 5.0) -> Da
 
 
 def market_index(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """An equally weighted hourly index of all assets."""
+    """An hourly index that follows the median return of all assets."""
     return returns.market_index(Dataset(spark, sf_dir).ticks)
 
 

@@ -161,16 +161,19 @@ TREND_BACKTEST = f"""
 WITH positions AS (
     SELECT *, CASE trend_label WHEN 'up' THEN 1 WHEN 'down' THEN -1 ELSE 0 END AS held FROM {LABELLED_TICKS}),
 steps AS (
-    SELECT *, abs(held - lag(held, 1, 0) OVER {BY_TIME}) AS traded, lead(price_usd) OVER {BY_TIME} AS exit_usd
+    SELECT *, abs(held - lag(held, 1, 0) OVER {BY_TIME}) AS traded, lead(price_usd) OVER {BY_TIME} AS exit_usd,
+        lead(observed_at) OVER {BY_TIME} AS exit_at, 1 + held * (exit_usd / price_usd - 1) AS growth
     FROM positions QUALIFY exit_usd IS NOT NULL)
 SELECT asset, count(*) AS steps, sum(traded)::BIGINT AS turnover, avg(abs(held)) AS exposure,
-    sum(held * ln(exit_usd / price_usd) - traded * 5e-4) AS net_return,
-    ln(arg_max(exit_usd, observed_at) / arg_min(price_usd, observed_at)) AS hold_return
+    if(min(growth) > 0, sum(ln(if(growth > 0, growth, 1)) - traded * 5e-4), NULL) AS net_return,
+    ln(arg_max(exit_usd, observed_at) / arg_min(price_usd, observed_at)) AS hold_return,
+    min(exit_at) FILTER (growth <= 0) AS ruined_at
 FROM steps GROUP BY asset
 """
 
 MARKET_INDEX = f"""
-SELECT hour_start, count(*) AS assets, avg(clipped) AS market_return, stddev_pop(clipped) AS dispersion,
+SELECT hour_start, count(*) AS assets, median(move) AS market_return,
+    quantile_disc(move, 0.75) - quantile_disc(move, 0.25) AS dispersion,
     100 * exp(sum(market_return) OVER (ORDER BY hour_start)) AS index_level
-FROM (SELECT *, greatest(least(move, 1e-1), -1e-1) AS clipped FROM {HOURLY_RETURNS}) GROUP BY hour_start
+FROM {HOURLY_RETURNS} GROUP BY hour_start
 """

@@ -60,9 +60,14 @@ def feed_health(spark: SparkSession, sf_dir: str) -> DataFrame:
     return collectors.feed_health(quotes.read_quotes(Dataset(spark, sf_dir).snapshots))
 
 
+def poll_completeness(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The share of expected polls that gave a price, per collector, asset and day."""
+    return collectors.poll_completeness(quotes.read_quotes(Dataset(spark, sf_dir).all_snapshots))
+
+
 def feed_price_deviation(spark: SparkSession, sf_dir: str) -> DataFrame:
     """How far each collector's prices lie from the median of all collectors."""
-    return collectors.feed_price_deviation(quotes.read_quotes(Dataset(spark, sf_dir).snapshots))
+    return collectors.feed_price_deviation(quotes.read_quotes(Dataset(spark, sf_dir).all_snapshots))
 
 
 def currency_mixups(spark: SparkSession, sf_dir: str) -> DataFrame:

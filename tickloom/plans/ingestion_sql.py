@@ -59,17 +59,40 @@ FROM {EXPORTED_TICKS} GROUP BY export_id
 
 _PRICED_QUOTES = "(SELECT * FROM judged JOIN quotes USING (snapshot_id) WHERE rejection IS NULL AND gap IS NULL)"
 
+_ALL_QUOTES = "all_snapshots AS (FROM quote_snapshots UNION ALL FROM peer_snapshots)," + QUOTES.replace(
+    "quote_snapshots", "all_snapshots"
+)
+
+POLL_COMPLETENESS = f"""
+WITH {_ALL_QUOTES},
+asked AS (
+    SELECT feed_id, asset, poll_id, min(observed_at) AS polled_at, bool_or(rejection IS NULL AND price_usd > 0) AS priced
+    FROM judged JOIN quotes USING (snapshot_id) WHERE asset IS NOT NULL GROUP BY ALL),
+pauses AS (
+    SELECT feed_id, asset, priced, {utc_date("polled_at")} AS observed_date,
+        lag(polled_at) OVER (PARTITION BY feed_id, asset ORDER BY polled_at, poll_id) AS previous_at,
+        greatest((epoch_us(polled_at) - epoch_us(previous_at) + 500000) // 1000000, 1) AS pause
+    FROM asked QUALIFY previous_at IS NOT NULL),
+usual AS (
+    SELECT feed_id, asset, observed_date, pause AS usual_seconds FROM pauses GROUP BY 1, 2, 3, 4
+    QUALIFY row_number() OVER (PARTITION BY feed_id, asset, observed_date ORDER BY count(*) DESC, pause) = 1)
+SELECT feed_id, asset, observed_date, usual_seconds, count(*) AS polls, count(*) FILTER (priced) AS priced_polls,
+    sum(greatest(round(pause / usual_seconds) - 1, 0))::BIGINT AS missed_polls,
+    priced_polls / (polls + missed_polls) AS completeness
+FROM pauses JOIN usual USING (feed_id, asset, observed_date) GROUP BY 1, 2, 3, 4
+"""
+
 FEED_PRICE_DEVIATION = f"""
-WITH {QUOTES},
+WITH {_ALL_QUOTES},
 last_quotes AS (
     SELECT {floored("observed_at", 15)} AS period, asset, vs_currency, feed_id, arg_max(price_usd, snapshot_id) AS price
     FROM {_PRICED_QUOTES} WHERE price_usd > 0 GROUP BY ALL),
 deviations AS (
     SELECT feed_id, quantile_disc(price, 0.5) OVER market AS middle, abs((price - middle) / middle * 100) AS deviation
     FROM last_quotes WINDOW market AS (PARTITION BY period, asset, vs_currency) QUALIFY count(*) OVER market >= 3)
-SELECT feed_id, count(*) AS compared, count(*) FILTER (deviation > 2) AS outliers,
+SELECT feed_id, count(deviation) AS compared, count(*) FILTER (deviation > 2) AS outliers,
     avg(deviation) AS mean_deviation_pct, max(deviation) AS worst_deviation_pct
-FROM deviations GROUP BY feed_id
+FROM (SELECT DISTINCT feed_id FROM all_snapshots) LEFT JOIN deviations USING (feed_id) GROUP BY feed_id
 """
 
 CURRENCY_MIXUPS = f"""

@@ -173,11 +173,6 @@ def tick_gaps(spark: SparkSession, sf_dir: str) -> DataFrame:
     return feed_faults.tick_gaps(Dataset(spark, sf_dir).ticks)
 
 
-def poll_completeness(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """The share of expected polls that gave a clean tick, per asset and day."""
-    return feed_faults.poll_completeness(Dataset(spark, sf_dir).ticks)
-
-
 def freshness_history(spark: SparkSession, sf_dir: str, as_of: datetime = AS_OF) -> DataFrame:
     """The freshness check replayed for every hour of the last week."""
     return feed_faults.freshness_history(Dataset(spark, sf_dir).ticks, as_of - WEEK + times.HOUR, as_of)

@@ -204,17 +204,3 @@ FROM (
     FROM {CLEAN_TICKS})
 GROUP BY asset, price_usd, island HAVING ticks >= 5
 """
-
-POLL_COMPLETENESS = f"""
-WITH pauses AS (
-    SELECT asset, {utc_date("observed_at")} AS observed_date, lag(observed_at) OVER {BY_TIME} AS previous_at,
-        greatest((epoch_us(observed_at) - epoch_us(previous_at) + 500000) // 1000000, 1) AS pause
-    FROM {CLEAN_TICKS} QUALIFY previous_at IS NOT NULL),
-usual AS (
-    SELECT asset, observed_date, pause AS usual_seconds FROM pauses GROUP BY asset, observed_date, pause
-    QUALIFY row_number() OVER (PARTITION BY asset, observed_date ORDER BY count(*) DESC, pause DESC) = 1)
-SELECT asset, observed_date, usual_seconds, count(*) AS ticks,
-    sum(greatest(round(pause / usual_seconds) - 1, 0))::BIGINT AS missed_polls,
-    ticks / (ticks + missed_polls) AS completeness
-FROM pauses JOIN usual USING (asset, observed_date) GROUP BY asset, observed_date, usual_seconds
-"""

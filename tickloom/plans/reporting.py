@@ -10,16 +10,20 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickloom.functions import verdicts
-from tickloom.functions.times import DAY
+from tickloom.functions.times import DAY, instant
 from tickloom.jobs import publish
 from tickloom.jobs.daily_run import run_daily
+from tickloom.jobs.load import load_tables
+from tickloom.jobs.scheduled_run import RUN_LEDGER, run_scheduled
 from tickloom.operators import selection, views, watchlists
+from tickloom.operators.range_lookup import look_up_ranges, watchlist_requests
 from tickloom.operators.reports import CHECK_FIELDS, TREND_FIELDS
 from tickloom.operators.ticks import for_display
 from tickloom.plans.settings import AS_OF, CHART_ASSETS, WEEK
 from tickloom.plans.support import landed, new_warehouse
-from tickloom.session import scratch_folder
+from tickloom.session import scratch_folder, side_by_side
 from tickloom.sources.datasets import Dataset
+from tickloom.sources.landing import land_snapshots
 
 log = logging.getLogger(__name__)
 
@@ -41,6 +45,14 @@ def watchlist_digest(spark: SparkSession, sf_dir: str, as_of: datetime = AS_OF)
     return watchlists.watchlist_digest(data.watchlists, data.ticks, data.trends, as_of)
 
 
+def asset_range_lookup(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Store all ticks and trends, and summarise each watched asset over the day before its list was saved."""
+    data, warehouse = Dataset(spark, sf_dir), new_warehouse(spark)
+    side_by_side(spark, lambda: warehouse.ticks.adopt(data.ticks), lambda: warehouse.trends.adopt(data.trends))
+    requests = watchlist_requests(data.watchlists, DAY)
+    return look_up_ranges(requests, warehouse.ticks.read_dated(), warehouse.trends.read_dated()).drop("start", "end")
+
+
 def price_history(spark: SparkSession, sf_dir: str) -> DataFrame:
     """All ticks, numbered from the oldest."""
     return views.price_history(Dataset(spark, sf_dir).ticks)
@@ -115,7 +127,7 @@ def daily_report_backfill(spark: SparkSession, sf_dir: str, as_of: datetime = AS
 def dashboard_refresh(spark: SparkSession, sf_dir: str, assets: Sequence[str] = CHART_ASSETS) -> DataFrame:
     """Write every dataset of the dashboard, and return its panel of newest trends."""
     tables = Dataset(spark, sf_dir).as_warehouse
-    return publish.refresh_dashboard(tables, scratch_folder(spark, "dashboard"), assets)["latest_trends"]
+    return publish.refresh_dashboard(tables, scratch_folder(spark, "dashboard"), assets, wide=True)["latest_trends"]
 
 
 def quotes_to_report(spark: SparkSession, sf_dir: str, as_of: datetime = AS_OF) -> DataFrame:
@@ -124,3 +136,15 @@ def quotes_to_report(spark: SparkSession, sf_dir: str, as_of: datetime = AS_OF)
     outcome = run_daily(new_warehouse(spark), landing, output, as_of)
     log.info("failed checks: %s", ", ".join(outcome.failed_checks) or "none")
     return outcome.report.where(F.col("note").isNull()).select("report_section", *TREND_FIELDS, *CHECK_FIELDS)
+
+
+def scheduled_runs(spark: SparkSession, sf_dir: str, as_of: datetime = AS_OF) -> DataFrame:
+    """Load a warehouse, run it on two days in a row while the snapshots land, and return its ledger of runs."""
+    data, warehouse = Dataset(spark, sf_dir), new_warehouse(spark)
+    landing, output = scratch_folder(spark, "landing"), scratch_folder(spark, "reports")
+    load_tables(warehouse, data.as_warehouse)
+    is_early = F.col("observed_at") < instant(as_of - DAY)
+    for run_at, lands in ((as_of - DAY, is_early), (as_of, ~is_early.eqNullSafe(True))):
+        land_snapshots(data.snapshots.where(lands), landing)
+        run_scheduled(warehouse, landing, output, run_at)
+    return warehouse.table(RUN_LEDGER).read()

@@ -1,6 +1,7 @@
 """What the runs in :mod:`tickloom.plans.reporting` return, in plain DuckDB SQL."""
 
 from tickloom.plans.common_sql import AS_OF, QUOTES, SHOWN_PRICE, check_results, rolling, utc_date, without_nan
+from tickloom.plans.ingestion_sql import TICK_APPEND, TREND_APPEND
 from tickloom.plans.settings import CHART_ASSETS
 
 _TREND_FIELDS = "asset, moving_avg_usd, volatility, momentum, trend_label, window_end"
@@ -104,3 +105,47 @@ FROM watchlists LEFT JOIN members USING (watchlist_id) LEFT JOIN ages USING (ass
     LEFT JOIN newest_labels USING (asset)
 GROUP BY watchlist_id
 """
+
+ASSET_RANGE_LOOKUP = """
+WITH requests AS (SELECT DISTINCT watchlist_id, saved_at, unnest(assets) AS asset FROM watchlists)
+SELECT watchlist_id, asset, ticks, low_usd, high_usd, trend_rows, latest_trend_id FROM requests r,
+LATERAL (
+    SELECT count(*) AS ticks, min(price_usd) FILTER (isfinite(price_usd) AND price_usd > 0) AS low_usd,
+        max(price_usd) FILTER (isfinite(price_usd) AND price_usd > 0) AS high_usd
+    FROM raw_prices WHERE asset = r.asset AND observed_at > saved_at - INTERVAL 24 HOUR AND observed_at <= saved_at),
+LATERAL (
+    SELECT count(*) AS trend_rows, last(id ORDER BY window_end, id) AS latest_trend_id
+    FROM stored_trends WHERE asset = r.asset AND window_end > saved_at - INTERVAL 24 HOUR AND window_end <= saved_at)
+WHERE asset IS NOT NULL
+"""
+
+SCHEDULED_RUNS = f"""
+WITH {QUOTES},
+runs (run, run_at) AS (VALUES (1, {AS_OF} - INTERVAL 24 HOUR), (2, {AS_OF})),
+ticks AS (
+    SELECT 0 AS added, asset, price_usd, observed_at FROM ({TICK_APPEND})
+    UNION ALL SELECT if(observed_at < {AS_OF} - INTERVAL 24 HOUR, 1, 2), asset, price_usd, observed_at FROM quoted_ticks),
+trends AS (
+    SELECT 0 AS added, asset, window_end, window_size FROM ({TREND_APPEND})
+    UNION ALL SELECT run, asset, observed_at, 5 FROM runs JOIN ticks ON added <= run WHERE isfinite(price_usd)
+    QUALIFY row_number() OVER (PARTITION BY run, asset ORDER BY observed_at) >= 5),
+ticks_after AS (FROM runs JOIN ticks ON added <= run),
+trends_after AS (FROM runs JOIN trends ON added <= run)
+SELECT run_at,
+    (SELECT count(*) FROM ticks WHERE added = r.run) AS new_ticks,
+    (SELECT count(*) FROM trends WHERE added = r.run) AS new_trends,
+    tick_rows, trend_rows, log_rows, tick_rows + trend_rows + log_rows AS distinct_ids,
+    (SELECT count(*) - count(DISTINCT (asset, window_end, window_size)) FROM trends_after WHERE run = r.run)
+        AS superseded_trends,
+    (SELECT count(*) FROM (SELECT run FROM ticks_after GROUP BY run, asset, observed_at HAVING count(*) > 1)
+        WHERE run = r.run) AS duplicate_keys,
+    (SELECT count(*) FROM (SELECT run, max(observed_at) AS newest FROM ticks_after GROUP BY run, asset)
+        WHERE run = r.run AND newest < r.run_at - INTERVAL 60 MINUTE) AS stale_assets,
+    (SELECT count(*) FROM (FROM trends_after QUALIFY window_end = max(window_end) OVER (PARTITION BY run, asset))
+        WHERE run = r.run) AS report_trends
+FROM (
+    SELECT *, (SELECT count(*) FROM ticks WHERE added <= run) AS tick_rows,
+        (SELECT count(*) FROM trends WHERE added <= run) AS trend_rows,
+        (SELECT count(*) FROM dq_check_results) + 5 * run AS log_rows
+    FROM runs) r
+"""

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tickloom.schemas import INDICATOR_COLUMNS, TREND_KEY
 from tickloom.session import scratch_folder
@@ -26,5 +25,5 @@ def landed(snapshots: DataFrame) -> str:
 
 
 def by_tick(trends: DataFrame) -> DataFrame:
-    """Computed trend rows, with their id named after the tick that it comes from."""
-    return trends.select(F.col("id").alias("tick_id"), *TREND_KEY, *INDICATOR_COLUMNS)
+    """Trend rows under the id of the tick that they come from."""
+    return trends.select("tick_id", *TREND_KEY, *INDICATOR_COLUMNS)

@@ -14,7 +14,7 @@ from tickloom.functions.validity import nan_to_null
 from tickloom.jobs import trends as jobs
 from tickloom.operators.ticks import complete_series
 from tickloom.operators.timed_trends import trends_over_time
-from tickloom.operators.trends import compute_trends, compute_trends_at_sizes, rolling_windows
+from tickloom.operators.trends import compute_trends, compute_trends_at_sizes, for_storage, rolling_windows
 from tickloom.plans.settings import AS_OF
 from tickloom.plans.support import by_tick, new_warehouse
 from tickloom.sources.datasets import Dataset
@@ -69,20 +69,20 @@ def trend_projection(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def pct_change(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The percent change from each tick to the next; 0 after a price of 0."""
-    steps = by_tick(compute_trends(Dataset(spark, sf_dir).ticks, window_size=2))
+    steps = for_storage(compute_trends(Dataset(spark, sf_dir).ticks, window_size=2))
     return steps.select("tick_id", "asset", F.col("momentum").alias("change_pct"))
 
 
 def trend_label(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """The label that the momentum of each stored trend row calls for."""
+    """The label that the momentum of each stored trend row calls for. Without a momentum, it is ``flat``."""
     momentum = nan_to_null(F.col("momentum"))
-    label = indicators.trend_label(momentum).alias("trend_label")
+    label = F.coalesce(indicators.trend_label(momentum), F.lit("flat")).alias("trend_label")
     return Dataset(spark, sf_dir).trends.select("id", momentum.alias("momentum"), label)
 
 
 def trend_multi_window(spark: SparkSession, sf_dir: str, sizes: Sequence[int] = (5, 20, 120)) -> DataFrame:
     """Short, medium and long trends together."""
-    return by_tick(compute_trends_at_sizes(Dataset(spark, sf_dir).ticks, sizes))
+    return for_storage(compute_trends_at_sizes(Dataset(spark, sf_dir).ticks, sizes))
 
 
 def trend_time_window(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -95,7 +95,7 @@ def trend_upsert(spark: SparkSession, sf_dir: str) -> DataFrame:
     data, warehouse = Dataset(spark, sf_dir), new_warehouse(spark)
     warehouse.trends.adopt(data.trends)
     jobs.upsert_trends(warehouse, ticks=data.ticks)
-    return warehouse.trends.read().drop("id")
+    return warehouse.trends.read().drop("id", "tick_id")
 
 
 def trend_day_rebuild(spark: SparkSession, sf_dir: str, day: date = REBUILT_DAY) -> DataFrame:
@@ -113,4 +113,4 @@ def trend_late_repair(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def _one_indicator(spark: SparkSession, sf_dir: str, name: str) -> DataFrame:
-    return by_tick(compute_trends(Dataset(spark, sf_dir).ticks)).select("tick_id", "asset", "window_end", name)
+    return for_storage(compute_trends(Dataset(spark, sf_dir).ticks)).select("tick_id", "asset", "window_end", name)

@@ -34,7 +34,7 @@ SELECT id AS tick_id, asset, momentum AS change_pct FROM ({rolling(COMPLETE_TICK
 """
 
 TREND_LABEL = f"""
-SELECT *, {label("momentum")} AS trend_label
+SELECT *, coalesce({label("momentum")}, 'flat') AS trend_label
 FROM (SELECT id, if(isnan(momentum), NULL, momentum) AS momentum FROM stored_trends)
 """
 

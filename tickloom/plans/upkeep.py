@@ -9,11 +9,13 @@ from pyspark.sql import functions as F
 
 from tickloom.functions.times import instant
 from tickloom.jobs import upkeep
+from tickloom.jobs.asset_names import WATCHLISTS, repair_asset_names
 from tickloom.operators.coverage import coverage_by_day
 from tickloom.operators.ticks import clean_ticks
 from tickloom.plans.settings import AS_OF, RETENTION
 from tickloom.plans.support import new_warehouse
 from tickloom.schemas import TICK_COLUMNS, TICK_KEY
+from tickloom.session import side_by_side
 from tickloom.sources.datasets import Dataset
 
 
@@ -40,6 +42,18 @@ def tick_retention(spark: SparkSession, sf_dir: str, cutoff: datetime = AS_OF -
     return warehouse.ticks.read().select(*TICK_COLUMNS, carried_over)
 
 
+def asset_name_repair(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Store all ticks, trends and watchlists, merge the spellings of each asset, and return what became of each."""
+    data, warehouse = Dataset(spark, sf_dir), new_warehouse(spark)
+    side_by_side(
+        spark,
+        lambda: warehouse.ticks.adopt(data.ticks),
+        lambda: warehouse.trends.adopt(data.trends),
+        lambda: warehouse.table(WATCHLISTS).adopt(data.watchlists),
+    )
+    return repair_asset_names(warehouse)
+
+
 def approx_daily_coverage(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Store a small summary of each day, and estimate from those alone what the warehouse covers."""
     return coverage_by_day(upkeep.summarise_coverage(new_warehouse(spark), ticks=Dataset(spark, sf_dir).ticks))

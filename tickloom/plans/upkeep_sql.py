@@ -22,3 +22,17 @@ SELECT *, observed_at < {AS_OF} - INTERVAL 72 HOUR AS carried_over FROM {COMPLET
 QUALIFY NOT carried_over
     OR row_number() OVER (PARTITION BY asset, carried_over ORDER BY observed_at DESC, id DESC) <= 4
 """
+
+ASSET_NAME_REPAIR = """
+WITH uses AS (
+    SELECT asset AS spelling, 'tick' AS kind FROM raw_prices
+    UNION ALL SELECT asset, 'trend' FROM stored_trends
+    UNION ALL SELECT unnest(list_distinct(assets)), 'list' FROM watchlists),
+spellings AS (
+    SELECT spelling, lower(trim(spelling, ' ' || chr(9))) AS folded, count(*) FILTER (kind = 'tick') AS ticks,
+        count(*) FILTER (kind = 'trend') AS trend_rows, count(*) FILTER (kind = 'list') AS n_watchlists
+    FROM uses GROUP BY spelling)
+SELECT spelling, first(spelling) OVER (PARTITION BY folded ORDER BY ticks DESC, spelling) AS canonical_asset,
+    ticks, trend_rows, n_watchlists, (sum(ticks) OVER (PARTITION BY folded))::BIGINT AS merged_ticks
+FROM spellings WHERE folded <> ''
+"""

@@ -12,6 +12,7 @@ from pyspark.sql.types import StructType
 
 from tickloom import schemas
 from tickloom.operators.tuning import spread
+from tickloom.sources.files import SharedPath
 from tickloom.sources.tables import Table, TableSpec
 from tickloom.sources.warehouse import DQ_CHECK_RESULTS, RAW_PRICES, TREND_METRICS
 
@@ -43,6 +44,14 @@ class Dataset:
         """Quote responses that have not been ingested."""
         return spread(self._read("quote_snapshots", schemas.SNAPSHOTS))
 
+    @property
+    def all_snapshots(self) -> DataFrame:
+        """The same together with the responses of collectors that back each other up, if the folder has any."""
+        if not SharedPath(self.spark, f"{self.folder}/peer_snapshots.parquet").exists():
+            return self.snapshots
+        own, peers = (self._read(name, schemas.SNAPSHOTS) for name in ("quote_snapshots", "peer_snapshots"))
+        return spread(own.union(peers))
+
     @property
     def exports(self) -> DataFrame:
         """Dumps of collectors' own databases."""

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import secrets
 import uuid
+from collections.abc import Iterable
+from contextlib import closing
 from functools import cached_property
 
 from py4j.java_gateway import JavaObject
@@ -62,6 +64,16 @@ class SharedPath:
         """Create an empty file, and its parent folders, unless it exists."""
         self._system.createNewFile(self._path)
 
+    def write_lines(self, lines: Iterable[str]) -> None:
+        """Create a small text file. An existing one is never replaced."""
+        with closing(self._system.create(self._path, False)) as stream:
+            stream.write("".join(f"{line}\n" for line in lines).encode())
+
+    def read_lines(self) -> list[str]:
+        """The lines of a small text file."""
+        with closing(self._system.open(self._path)) as stream:
+            return stream.readAllBytes().decode().splitlines()
+
     @cached_property
     def _path(self) -> JavaObject:
         return getattr(self._spark.sparkContext._jvm, "org.apache.hadoop.fs.Path")(self._location)

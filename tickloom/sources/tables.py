@@ -11,48 +11,66 @@ import re
 import uuid
 from collections.abc import Callable, Collection, Sequence
 from dataclasses import dataclass
-from datetime import date
-from functools import cached_property
+from datetime import date, datetime
+from functools import cached_property, partial
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DateType, DoubleType, StringType, StructField, StructType
+from pyspark.sql.types import DateType, DoubleType, IntegerType, StringType, StructField, StructType
 
-from tickloom.functions.times import DAY, EPOCH, is_among_days, utc_date
+from tickloom.functions.times import DAY, EPOCH, HOUR, interval_number, is_among_days, midnight, utc_date
 from tickloom.schemas import ROW_ADDRESS
+from tickloom.session import side_by_side
 from tickloom.sources.files import SharedPath, WorkFolder, parquet_writer
 
 DAY_COLUMN = "day"
+HOUR_COLUMN = "hour"
+WHOLE_DAY = -1  # the hour under which batch jobs store the rows of a day
 LOAD_COLUMN = "load_id"
+BOOKKEEPING = (LOAD_COLUMN, DAY_COLUMN, HOUR_COLUMN)
 NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
-# Each task writes one file per day that it holds. For writes that span very many days, this setting spends a
-# shuffle on gathering each day into files of a good size. It also sorts them by asset and time, so that a
-# reader of a few assets skips most of each file.
+# A write gathers each day into files of a good size. Set to "false", this spares that shuffle, and each task writes a
+# file for every day that it holds. Either way files are sorted by asset and time, so a reader of a few skips the rest.
 CLUSTER_SETTING = "spark.tickloom.clusterWritesByDay"
 
-Days = Collection[date | None]
+# UTC dates, with None for rows without a time. In a table with hours, a time stands for the hour that it begins.
+Days = Collection[date | datetime | None]
 
 
 @dataclass(frozen=True)
 class TableSpec:
-    """A table's name and columns. With ``dated_by``, it is partitioned by the UTC date of that column."""
+    """A table's name and columns. With ``dated_by``, it is partitioned by the UTC date of that column.
+
+    With ``has_hours``, a stream stores each hour of a day apart, so that a correction need not rewrite the day.
+    """
 
     name: str
     columns: str
     dated_by: str | None = None
     required: tuple[str, ...] = ()
+    has_hours: bool = False
 
 
 class Table:
-    """The table that ``spec`` describes, kept in its own folder under ``location``."""
+    """The table that ``spec`` describes, kept in its own folder under ``location``.
+
+    A running stream opens its tables as ``streamed``. It is their only writer, so they remember their greatest id.
+    """
 
-    def __init__(self, spark: SparkSession, location: str, spec: TableSpec) -> None:
+    def __init__(self, spark: SparkSession, location: str, spec: TableSpec, *, streamed: bool = False) -> None:
         self.spark = spark
         self.spec = spec
         self.path = SharedPath(spark, location) / spec.name
         self._loads = SharedPath(spark, location) / "_loads" / spec.name
         self._stages = SharedPath(spark, location) / "_staged" / spec.name
+        self._streamed, self._greatest_id = streamed, None
+
+    @property
+    def partition_fields(self) -> list[StructField]:
+        """The columns that name the table's folders."""
+        fields = [StructField(DAY_COLUMN, DateType()), StructField(HOUR_COLUMN, IntegerType())]
+        return fields[: bool(self.spec.dated_by) + self.spec.has_hours]
 
     @cached_property
     def schema(self) -> StructType:
@@ -62,28 +80,28 @@ class Table:
     def create(self) -> None:
         """Create the table unless it exists. It starts as one file that holds the schema and no rows."""
         if not self.path.exists():
-            self._write_nothing(self.path / _folder_of(None) if self.spec.dated_by else self.path, "ignore")
+            self._write_nothing(self.path / self._leaf(None) if self.spec.dated_by else self.path, "ignore")
 
     def read(self, days: Days | None = None) -> DataFrame:
         """The stored rows, or only those of some days. A table that does not exist yet has none."""
-        return self._scan(days).drop(LOAD_COLUMN, DAY_COLUMN)
+        return self._scan(days).drop(*BOOKKEEPING)
 
     def read_dated(self) -> DataFrame:
         """The stored rows with their ``day``, on which filters skip whole partitions."""
-        return self._scan(None).drop(LOAD_COLUMN)
+        return self._scan(None).drop(LOAD_COLUMN, HOUR_COLUMN)
 
     def read_addressed(self) -> DataFrame:
         """Like :meth:`read_dated`, with a ``row_address`` that follows from each row's file and place in it."""
         address = F.xxhash64("_metadata.file_name", "_metadata.row_index") if self.path.exists() else F.lit(0)
-        return self._scan(None).withColumn(ROW_ADDRESS, address).drop(LOAD_COLUMN)
+        return self._scan(None).withColumn(ROW_ADDRESS, address).drop(LOAD_COLUMN, HOUR_COLUMN)
 
     def read_before(self, load_id: str, days: Days | None = None) -> DataFrame:
         """The stored rows without those that an earlier attempt at this load appended."""
-        return self._scan(days).where(~F.col(LOAD_COLUMN).eqNullSafe(load_id)).drop(LOAD_COLUMN, DAY_COLUMN)
+        return self._scan(days).where(~F.col(LOAD_COLUMN).eqNullSafe(load_id)).drop(*BOOKKEEPING)
 
     def read_load(self, load_id: str) -> DataFrame:
         """The rows that one load appended. File statistics let the scan skip those of all others."""
-        return self._scan(None).where(F.col(LOAD_COLUMN) == load_id).drop(LOAD_COLUMN, DAY_COLUMN)
+        return self._scan(None).where(F.col(LOAD_COLUMN) == load_id).drop(*BOOKKEEPING)
 
     def days(self) -> set[date | None]:
         """The partitions that exist, found without reading any."""
@@ -95,22 +113,57 @@ class Table:
             return None
         return [row[0] for row in rows.select(self._day()).distinct().collect()]
 
+    def hours_of(self, rows: DataFrame) -> set[date | datetime]:
+        """The hours that rows with a time belong in, but the whole day where a batch job has stored that in one."""
+        numbers = rows.select(interval_number(self.spec.dated_by, HOUR)).distinct().collect()
+        hours = [midnight(EPOCH) + number * HOUR for (number,) in numbers]
+        whole = [day for day in {hour.date() for hour in hours} if (self.path / self._leaf(day)).exists()]
+        if whole:
+            whole = self.days_of(self._scan(whole).where(F.col(HOUR_COLUMN) == WHOLE_DAY))
+        return {hour.date() if hour.date() in whole else hour for hour in hours}
+
+    def first_free_id(self, load_id: str | None = None) -> int:
+        """An id above all that are stored. A load is told the same one at every attempt."""
+        told = self._marker(load_id, "first-id") if load_id else None
+        if told and (earlier := told.names()):
+            return int(earlier[0])
+        if self._greatest_id is None or not self._streamed:
+            self.recover()
+            self._greatest_id = (self.path.exists() and self.read().agg(F.max("id")).first()[0]) or 0
+        if told:
+            (told / str(self._greatest_id + 1)).touch()
+        return self._greatest_id + 1
+
     def has_finished(self, load_id: str | None) -> bool:
         """Tell whether a write with this id has been completed, after finishing any stopped rewrite."""
         self.recover()
         return load_id is not None and self._marker(load_id, "done").exists()
 
+    def checked(self, rows: DataFrame) -> DataFrame:
+        """New rows with the declared columns, raising inside the write if a required one is null or NaN.
+
+        Rows that come without a column ``id`` pass, and the write gives them ids above all that are stored.
+        """
+
+        def guarded(field: StructField) -> str:
+            value = f"nanvl({field.name}, NULL)" if isinstance(field.dataType, DoubleType) else field.name
+            return f"coalesce({value}, raise_error('{self.spec.name}.{field.name} requires a value')) {field.name}"
+
+        required = {name for name in self.spec.required if name != "id" or name in rows.columns}
+        return self._conformed(rows).selectExpr(*(guarded(f) if f.name in required else f.name for f in self.schema))
+
     def append(self, rows: DataFrame, load_id: str | None = None) -> int:
         """Add rows and return how many were written. A missing required value fails the whole write."""
         if self.has_finished(load_id):
             return 0
-        rows = self._checked(rows)
+        first_id, rows = self._first_id_for(rows), self.checked(rows)
         if load_id is not None:
             started = self._marker(load_id, "started")
             if started.exists():
-                rows = rows.exceptAll(self.read_load(load_id))
+                written = self.read_load(load_id)
+                rows = rows.exceptAll(written if first_id is None else self._conformed(written.drop("id")))
             started.touch()
-        count, _ = self._write(rows, "append", load_id=load_id)
+        count, _ = self._write(rows, "append", load_id=load_id, first_id=first_id)
         self._finish(load_id)
         return count
 
@@ -130,43 +183,47 @@ class Table:
         """Replace the table, or only some days, with rows that are not read from it. Returns their number."""
         if self.has_finished(load_id):
             return 0
-        count = self._overwrite(self._within(self._checked(rows), days), days)
+        count = self._overwrite(self._within(self.checked(rows), days), self._leaves(days), self._first_id_for(rows))
         self._finish(load_id)
         return count
 
     def rewrite(
-        self, change: Callable[[DataFrame], DataFrame], days: Days | None = None, load_id: str | None = None
+        self,
+        change: Callable[[DataFrame], DataFrame],
+        days: Days | None = None,
+        load_id: str | None = None,
+        *,
+        adding: DataFrame | None = None,
     ) -> int:
-        """Replace the stored rows, of some days or of all, with ``change`` applied to them.
+        """Replace the stored rows, of some days or of all, with ``change`` applied to them, ``adding`` new ones.
 
-        The new rows are staged in full before any old row goes. If the job stops while they are being
-        published, the next write finishes that first, so no row is lost and no change is made twice.
+        New rows must have all required values, while stored ones may lack them as before. All are staged in full
+        before any old row goes. If the job stops while they are being published, the next write finishes that
+        first, so no row is lost and no change is made twice.
         """
         if self.has_finished(load_id) or (days is not None and not days):
             return 0
         load_id = load_id or uuid.uuid4().hex
         stage = WorkFolder(self._stages, load_id)
         try:
-            changed = self._within(self._conformed(change(self.read(days))), days)
-            parquet_writer(changed).parquet(str(stage / "rows"))
+            changed = self._conformed(change(self.read(days)))
+            if adding is not None:
+                changed = changed.union(self._arranged(self.checked(adding), self._first_id_for(adding)))
+            parquet_writer(self._within(changed, days)).parquet(str(stage / "rows"))
         except Exception:
             stage.discard()
             raise
-        for day in days or ():
-            (stage / "days" / _folder_of(day)).touch()
+        (stage / "outdated").write_lines(self._leaves(days))
         (stage / "ready").touch()
         count = self._publish(stage, load_id)
         stage.discard()
         return count
 
     def upsert(self, changes: DataFrame, key: Sequence[str], load_id: str | None = None) -> None:
-        """Store ``changes`` in place of any rows with their key, rewriting only the days they fall in."""
-        checked = self._checked(changes)
-        self.rewrite(
-            lambda stored: stored.join(changes, list(key), "left_anti").unionByName(checked),
-            self.days_of(changes),
-            load_id,
-        )
+        """Store ``changes`` in place of any rows with their key, rewriting only the partitions they fall in."""
+        self.recover()
+        days = self.hours_of(changes) if self._writes_hours else self.days_of(changes)
+        self.rewrite(lambda stored: stored.join(changes, list(key), "left_anti"), days, load_id, adding=changes)
 
     def recover(self) -> None:
         """Finish a rewrite that was fully staged when its job stopped."""
@@ -184,15 +241,25 @@ class Table:
     def _scan(self, days: Days | None) -> DataFrame:
         if self._unpublished():
             raise RuntimeError(f"{self.path} is half rewritten; if the job that changes it has stopped, run it again")
-        fields = [*self.schema, StructField(LOAD_COLUMN, StringType())]
-        if self.spec.dated_by:
-            fields.append(StructField(DAY_COLUMN, DateType()))
+        fields = [*self.schema, StructField(LOAD_COLUMN, StringType()), *self.partition_fields]
         # Naming the days' folders spares listing the files of all the others, which every batch of a stream would.
-        folders = [self.path] if days is None else [self.path / _folder_of(day) for day in set(days)]
+        dates = {day.date() if isinstance(day, datetime) else day for day in days or ()}
+        folders = [self.path] if days is None else [self.path / _folder_of(day) for day in dates]
         found = sorted(str(folder) for folder in folders if folder.exists())
         if not found:
             return _cast_to(self.spark.range(0).limit(0).select(), fields)
-        return self.spark.read.schema(StructType(fields)).option("basePath", str(self.path)).parquet(*found)
+        rows = self.spark.read.schema(StructType(fields)).option("basePath", str(self.path)).parquet(*found)
+        if dates >= set(days or ()):
+            return rows
+        return rows.where(_is_among(F.col(DAY_COLUMN), F.col(HOUR_COLUMN), days))
+
+    @property
+    def _writes_hours(self) -> bool:
+        return self.spec.has_hours and self._streamed
+
+    def _hour(self) -> Column:
+        hour = F.pmod(interval_number(self.spec.dated_by, HOUR), F.lit(24)) if self._writes_hours else F.lit(None)
+        return F.coalesce(hour.cast("int"), F.lit(WHOLE_DAY))
 
     def _day(self) -> Column:
         name = self.spec.dated_by
@@ -201,15 +268,15 @@ class Table:
     def _conformed(self, rows: DataFrame) -> DataFrame:
         return _cast_to(rows, self.schema.fields)
 
-    def _checked(self, rows: DataFrame) -> DataFrame:
-        """The declared columns, raising inside the write if a required one is null or NaN."""
-
-        def guarded(field: StructField) -> str:
-            value = f"nanvl({field.name}, NULL)" if isinstance(field.dataType, DoubleType) else field.name
-            return f"coalesce({value}, raise_error('{self.spec.name}.{field.name} requires a value')) {field.name}"
+    def _first_id_for(self, rows: DataFrame) -> int | None:
+        return self.first_free_id() if "id" in self.spec.required and "id" not in rows.columns else None
 
-        columns = (guarded(field) if field.name in self.spec.required else field.name for field in self.schema)
-        return self._conformed(rows).selectExpr(*columns)
+    def _arranged(self, rows: DataFrame, first_id: int | None) -> DataFrame:
+        """Sort each task's rows for its files, and number them. No shuffle may follow, or a retry could repeat ids."""
+        order = (DAY_COLUMN, HOUR_COLUMN, "asset", self.spec.dated_by, "tick_id")
+        if self.spec.dated_by:
+            rows = rows.sortWithinPartitions(*(name for name in order if name in rows.columns))
+        return rows if first_id is None else rows.withColumn("id", F.monotonically_increasing_id() + first_id)
 
     def _within(self, rows: DataFrame, days: Days | None) -> DataFrame:
         """Refuse rows of other days, which would overwrite a partition that was meant to stay."""
@@ -217,47 +284,59 @@ class Table:
             return rows
         name = self.spec.dated_by
         refusal = F.raise_error(f"a row of {self.spec.name} lies outside the days being replaced")
-        return rows.withColumn(name, F.when(is_among_days(self._day(), days), F.col(name)).otherwise(refusal))
+        return rows.withColumn(name, F.when(_is_among(self._day(), self._hour(), days), F.col(name)).otherwise(refusal))
 
     def _write(
-        self, rows: DataFrame, mode: str, *, load_id: str | None = None, track_days: bool = False
-    ) -> tuple[int, set[date | None]]:
-        """Write rows, and return their number and, on request, the days they went to."""
+        self, rows: DataFrame, mode: str, *, load_id: str | None = None, first_id: int | None = None
+    ) -> tuple[int, set[str]]:
+        """Write rows, and return their number and the folders that they overwrote."""
         rows = rows.withColumn(LOAD_COLUMN, F.lit(load_id).cast("string"))
-        if self.spec.dated_by:
-            rows = rows.withColumn(DAY_COLUMN, self._day())
-            if self.spark.conf.get(CLUSTER_SETTING, "false") == "true":
-                order = [name for name in (DAY_COLUMN, "asset", self.spec.dated_by) if name in rows.columns]
-                rows = rows.hint("rebalance", DAY_COLUMN).sortWithinPartitions(*order)
-        metrics = [F.count("*").alias("rows")]
-        if track_days:
-            metrics += [F.collect_set(F.unix_date(DAY_COLUMN)).alias("days"), F.count(DAY_COLUMN).alias("dated_rows")]
+        partitions, metrics = [field.name for field in self.partition_fields], [F.count("*").alias("rows")]
+        if partitions:
+            rows = rows.withColumns(dict(zip(partitions, (self._day(), self._hour()), strict=False)))
+            if self.spark.conf.get(CLUSTER_SETTING, "true") == "true":
+                rows = rows.hint("rebalance", *partitions)
+        if partitions and mode == "overwrite":
+            metrics.append(F.collect_set(F.struct(F.unix_date(DAY_COLUMN), *partitions[1:])).alias("partitions"))
+        if self._streamed and self._greatest_id is not None:
+            metrics.append(F.greatest(F.max("id"), F.lit(self._greatest_id)).alias("greatest_id"))
         observation = Observation()
-        writer = parquet_writer(rows.observe(observation, *metrics)).mode(mode)
-        if self.spec.dated_by:
-            writer = writer.partitionBy(DAY_COLUMN).option("partitionOverwriteMode", "dynamic")
+        writer = parquet_writer(self._arranged(rows, first_id).observe(observation, *metrics)).mode(mode)
+        if partitions:
+            writer = writer.partitionBy(*partitions).option("partitionOverwriteMode", "dynamic")
         writer.parquet(str(self.path))
         seen = observation.get
-        if not track_days:
-            return seen["rows"], set()
-        days = {EPOCH + number * DAY for number in seen["days"]}
-        return seen["rows"], (days | {None} if seen["dated_rows"] < seen["rows"] else days)
-
-    def _overwrite(self, rows: DataFrame, days: Days | None) -> int:
-        """Overwrite partitions, also emptying those for which there is no new row."""
-        outdated = {day for day in self.days() if days is None or day in days}
-        count, written = self._write(rows, "overwrite", track_days=bool(outdated))
-        for day in outdated - written:
-            self._write_nothing(self.path / _folder_of(day), "overwrite")
+        self._greatest_id = seen.get("greatest_id")
+        written = seen.get("partitions", ())
+        return seen["rows"], {self._leaf(day if day is None else EPOCH + day * DAY, *hour) for day, *hour in written}
+
+    def _overwrite(self, rows: DataFrame, outdated: Collection[str], first_id: int | None = None) -> int:
+        """Overwrite partitions, also emptying the ``outdated`` ones for which there is no new row."""
+        count, written = self._write(rows, "overwrite", first_id=first_id)
+        emptied = (partial(self._write_nothing, self.path / leaf, "overwrite") for leaf in set(outdated) - written)
+        side_by_side(self.spark, *emptied)
         return count
 
+    def _leaf(self, day: date | None, hour: int = WHOLE_DAY) -> str:
+        return f"{_folder_of(day)}/{HOUR_COLUMN}={hour}" if self.spec.has_hours else _folder_of(day)
+
+    def _leaves(self, days: Days | None) -> set[str]:
+        """The existing folders that hold the files of these days and hours."""
+        hours = {day for day in days or () if isinstance(day, datetime)}
+        leaves, named = set(), {self._leaf(hour.date(), hour.hour) for hour in hours}
+        for day in self.days() if days is None else self.days() & {*days, *(hour.date() for hour in hours)}:
+            folder = _folder_of(day)
+            stored = {f"{folder}/{name}" for name in (self.path / folder).names()} if self.spec.has_hours else {folder}
+            leaves |= stored if days is None or day in days else stored & named
+        return leaves
+
     def _write_nothing(self, folder: SharedPath, mode: str) -> None:
         fields = [*self.schema, StructField(LOAD_COLUMN, StringType())]
         _cast_to(self.spark.range(0).limit(0).select(), fields).write.parquet(str(folder), mode=mode)
 
     def _publish(self, stage: SharedPath, load_id: str) -> int:
         rows = self.spark.read.schema(self.schema).parquet(str(stage / "rows"))
-        count = self._overwrite(rows, _days_in(stage / "days") or None)
+        count = self._overwrite(rows, (stage / "outdated").read_lines())
         self._finish(load_id)
         return count
 
@@ -279,6 +358,12 @@ def _cast_to(rows: DataFrame, fields: Sequence[StructField]) -> DataFrame:
     )
 
 
+def _is_among(day: Column, hour: Column, days: Days) -> Column:
+    in_whole_day = is_among_days(day, [one for one in days if not isinstance(one, datetime)])
+    hours = [(one - midnight(EPOCH)) // HOUR for one in days if isinstance(one, datetime)]
+    return in_whole_day | (F.unix_date(day) * 24 + hour).isin(hours) if hours else in_whole_day
+
+
 def _folder_of(day: date | None) -> str:
     return f"{DAY_COLUMN}={NULL_PARTITION if day is None else day.isoformat()}"
 

@@ -6,26 +6,28 @@ import re
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tickloom import schemas
 from tickloom.session import side_by_side
-from tickloom.sources.tables import DAY_COLUMN, Table, TableSpec
+from tickloom.sources.tables import Table, TableSpec
 
-# Beyond the tick itself: the snapshot or export that delivered it, how many stored rows it stood for
+# Beyond the tick itself: the snapshot, or the export and line, that delivered it, how many stored rows it stood for
 # when it was compacted, and what the last merge that touched it did.
 RAW_PRICES = TableSpec(
     "raw_prices",
-    f"{schemas.TICKS}, snapshot_id bigint, export_id bigint, copies bigint, merge_action string",
+    f"{schemas.TICKS}, snapshot_id bigint, export_id bigint, line_id bigint, copies bigint, merge_action string",
     dated_by="observed_at",
     required=schemas.TICK_COLUMNS,
 )
 
-# A computed trend row takes the id of the tick that ends its window.
+# A computed trend row names the tick that ends its window.
 TREND_METRICS = TableSpec(
     "trend_metrics",
-    f"{schemas.TRENDS}, merge_action string",
+    f"{schemas.TRENDS}, tick_id bigint, merge_action string",
     dated_by="window_end",
     required=schemas.TREND_COLUMNS,
+    has_hours=True,
 )
 
 DQ_CHECK_RESULTS = TableSpec(
@@ -46,9 +48,10 @@ def require_identifier(name: str) -> str:
 class Warehouse:
     """The three main tables under ``location``, and any side tables that jobs keep beside them."""
 
-    def __init__(self, spark: SparkSession, location: str) -> None:
+    def __init__(self, spark: SparkSession, location: str, *, streamed: bool = False) -> None:
         self.spark = spark
         self.location = location
+        self._streamed = streamed
         self.ticks = self.table(RAW_PRICES)
         self.trends = self.table(TREND_METRICS)
         self.check_log = self.table(DQ_CHECK_RESULTS)
@@ -60,7 +63,7 @@ class Warehouse:
 
     def table(self, spec: TableSpec) -> Table:
         """A table in this warehouse."""
-        return Table(self.spark, self.location, spec)
+        return Table(self.spark, self.location, spec, streamed=self._streamed)
 
     def set_up(self) -> None:
         """Create whichever main tables are absent. Existing tables keep their rows."""
@@ -76,7 +79,7 @@ class Warehouse:
         for name, table in self.main_tables.items():
             self.spark.sql(
                 f"CREATE TABLE IF NOT EXISTS {schema}.{name} ({table.spec.columns}) "
-                f"USING parquet PARTITIONED BY ({DAY_COLUMN} date) LOCATION :folder",
+                f"USING parquet PARTITIONED BY ({StructType(table.partition_fields).toDDL()}) LOCATION :folder",
                 {"folder": table.path.qualified()},
             )
             self.spark.catalog.recoverPartitions(f"{schema}.{name}")

@@ -5,11 +5,12 @@ from __future__ import annotations
 from datetime import timedelta
 from functools import partial
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickloom.functions.times import HOUR, floor_time, shifted, utc_date
 from tickloom.functions.validity import has_bad_asset, has_bad_price
+from tickloom.operators.lookup import look_up
 from tickloom.operators.quality.outages import OUTAGE_GAP, failed_requests, feed_outages
 from tickloom.operators.tuning import skew_joinable
 from tickloom.schemas import TICK_KEY
@@ -33,10 +34,11 @@ FAILED_REQUESTS = TableSpec(
     "snapshot_id bigint, feed_id bigint, poll_id bigint, observed_at timestamp",
     dated_by="observed_at",
 )
+# Dated by its end, an outage that is still open lies in a recent partition however long ago it began.
 FEED_OUTAGES = TableSpec(
     "feed_outages",
     "feed_id bigint, started_at timestamp, ended_at timestamp, failures bigint, polls bigint",
-    dated_by="started_at",
+    dated_by="ended_at",
 )
 
 
@@ -95,27 +97,33 @@ def _update_outages(warehouse: Warehouse, batch: DataFrame, load_id: str, gap: t
 
 
 def _regroup(outages: Table, failures: Table, arrived: DataFrame, load_id: str, gap: timedelta) -> None:
-    """Regroup the failures of each affected collector, from the first outage that the arrived ones can touch."""
-
-    def is_reopened(time: str) -> Column:
-        return (F.col("feed_id") == F.col("reopened_feed")) & (F.col(time) >= F.col("since"))
-
-    with working_copy(_reopened_since(outages.read(), arrived, gap), "outage-feeds") as feeds:
-        first_day = feeds.agg(utc_date(F.min("since"))).first()[0]
-        if first_day is None:
-            return
-        days = [day for day in failures.days() if day >= first_day]
-        regrouped = feed_outages(failures.read(days).join(feeds, is_reopened("observed_at"), "left_semi"), gap)
-        outages.rewrite(
-            lambda stored: stored.join(feeds, is_reopened("started_at"), "left_anti").unionByName(regrouped),
-            days,
-            load_id,
-        )
-
-
-def _reopened_since(outages: DataFrame, arrived: DataFrame, gap: timedelta) -> DataFrame:
-    """Per ``reopened_feed``, its earliest new failure, or the start of a stored outage that this extends."""
-    earliest = arrived.groupBy("feed_id").agg(F.min("observed_at").alias("since"))
-    touched = outages.join(skew_joinable(earliest), "feed_id").where(shifted("ended_at", gap) >= F.col("since"))
-    starts = earliest.unionByName(touched.select("feed_id", F.col("started_at").alias("since")))
-    return starts.groupBy(F.col("feed_id").alias("reopened_feed")).agg(F.min("since").alias("since"))
+    """Regroup the failures around the arrived ones, and rewrite only the days of the outages that this changes."""
+    first_day = arrived.agg(utc_date(shifted(F.min("observed_at"), -gap))).first()[0]
+    if first_day is None:
+        return
+    touched = _outages_near(outages.read([day for day in outages.days() if day >= first_day]), arrived, gap)
+    ends = touched.select("feed_id", F.explode(F.array("started_at", "ended_at")))
+    with working_copy(_spans(arrived.select("feed_id", "observed_at").union(ends)), "outage-spans") as spans:
+        since, until = spans.agg(utc_date(F.min("since")), utc_date(F.max("until"))).first()
+        around = failures.read([day for day in failures.days() if since <= day <= until])
+        around = look_up(around, spans, "feed_id", "inner", salt="snapshot_id")
+        regrouped = feed_outages(around.where(F.col("observed_at").between(F.col("since"), F.col("until"))), gap)
+        signed = regrouped.withColumn("sign", F.lit(1)).unionByName(touched.withColumn("sign", F.lit(-1)))
+        differences = signed.groupBy(*touched.columns).agg(F.sum("sign").alias("sign")).where("sign != 0")
+        with working_copy(differences, "outage-changes") as changes:
+            outages.rewrite(
+                lambda stored: stored.join(changes, ["feed_id", "started_at"], "left_anti"),
+                outages.days_of(changes),
+                load_id,
+                adding=changes.where("sign > 0"),
+            )
+
+
+def _spans(failures: DataFrame) -> DataFrame:
+    return failures.groupBy("feed_id").agg(F.min("observed_at").alias("since"), F.max("observed_at").alias("until"))
+
+
+def _outages_near(outages: DataFrame, arrived: DataFrame, gap: timedelta) -> DataFrame:
+    """The outages that come within the gap of the span of their collector's arrived failures."""
+    is_near = (shifted("ended_at", gap) >= F.col("since")) & (shifted("started_at", -gap) <= F.col("until"))
+    return outages.join(skew_joinable(_spans(arrived)), "feed_id").where(is_near).select(*outages.columns)

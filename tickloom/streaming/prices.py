@@ -16,17 +16,15 @@ from tickloom.operators.ticks import closing_tick
 from tickloom.session import working_copy
 from tickloom.sources.tables import TableSpec
 from tickloom.sources.warehouse import Warehouse
-from tickloom.streaming.runner import TICK_FEED, StreamingJob, batch_number_of
+from tickloom.streaming.runner import TICK_FEED, StreamingJob
 
 LATEST_PRICES = TableSpec("latest_prices", f"{schemas.TICKS}, ticks_seen bigint")
 
-BATCHES_PER_FOLD = 120  # an hour, at the usual poll interval
-
-# A window has one row from each batch that changed it since the last fold, and the rows add up.
 SLIDING_STATS = TableSpec(
     "sliding_stats",
-    "asset string, window_start timestamp, ticks bigint, total_usd double, low_usd double, high_usd double",
+    "asset string, window_start timestamp, ticks bigint, mean_usd double, low_usd double, high_usd double",
     dated_by="window_start",
+    has_hours=True,
 )
 
 
@@ -35,18 +33,14 @@ def latest_prices() -> StreamingJob:
     return StreamingJob("latest-prices", TICK_FEED, _store_latest, prepare=_newest_by_asset)
 
 
-def sliding_stats(
-    length: timedelta = HOUR, slide: timedelta = 15 * MINUTE, batches_per_fold: int = BATCHES_PER_FOLD
-) -> StreamingJob:
+def sliding_stats(length: timedelta = HOUR, slide: timedelta = 15 * MINUTE) -> StreamingJob:
     """Keep the count, mean, low and high of each asset's prices in overlapping windows.
 
-    A batch stores what it adds to each window, so it costs the same however late its ticks are. Every
-    ``batches_per_fold`` batches, the days that the batch touches are folded back into one row per window.
+    The table has one current row per window. A batch rewrites only the hours in which its windows start.
     """
     if length % slide:
         raise ValueError("the length of a window must be a multiple of its slide")
-    update = partial(_update_windows, length=length, slide=slide, batches_per_fold=batches_per_fold)
-    return StreamingJob("sliding-stats", TICK_FEED, update)
+    return StreamingJob("sliding-stats", TICK_FEED, partial(_update_windows, length=length, slide=slide))
 
 
 def read_latest_prices(warehouse: Warehouse, as_of: datetime, max_age_minutes: int = FRESHNESS_MINUTES) -> DataFrame:
@@ -57,9 +51,7 @@ def read_latest_prices(warehouse: Warehouse, as_of: datetime, max_age_minutes: i
 
 def read_sliding_stats(warehouse: Warehouse) -> DataFrame:
     """The statistics of every window, open or closed."""
-    mean = (F.col("total_usd") / F.col("ticks")).alias("mean_usd")
-    stats = _add_up_windows(warehouse.table(SLIDING_STATS).read())
-    return stats.select("asset", "window_start", "ticks", mean, "low_usd", "high_usd")
+    return warehouse.table(SLIDING_STATS).read()
 
 
 def _newest_by_asset(stream: DataFrame) -> DataFrame:
@@ -74,20 +66,16 @@ def _store_latest(warehouse: Warehouse, changed: DataFrame, load_id: str) -> Non
         warehouse.table(LATEST_PRICES).upsert(rows, ["asset"], load_id)
 
 
-def _update_windows(
-    warehouse: Warehouse, batch: DataFrame, load_id: str, length: timedelta, slide: timedelta, batches_per_fold: int
-) -> None:
+def _update_windows(warehouse: Warehouse, batch: DataFrame, load_id: str, length: timedelta, slide: timedelta) -> None:
     table, additions = warehouse.table(SLIDING_STATS), _additions_to_windows(batch, length, slide)
-    if (batch_number_of(load_id) + 1) % batches_per_fold:
-        table.append(_add_up_windows(additions), load_id)
-    else:
-        table.rewrite(lambda stored: _add_up_windows(stored.unionByName(additions)), table.days_of(additions), load_id)
+    if not table.has_finished(load_id):
+        table.rewrite(lambda stored: _add_up_windows(stored.unionByName(additions)), table.hours_of(additions), load_id)
 
 
 def _additions_to_windows(ticks: DataFrame, length: timedelta, slide: timedelta) -> DataFrame:
     """Each valid tick as a summary of itself, once for every window that holds it."""
     window = F.window("observed_at", f"{micros(length)} microseconds", f"{micros(slide)} microseconds")
-    prices = (F.col("price_usd").alias(name) for name in ("total_usd", "low_usd", "high_usd"))
+    prices = (F.col("price_usd").alias(name) for name in ("mean_usd", "low_usd", "high_usd"))
     valid = ticks.where(is_valid_tick())
     return valid.select("asset", window["start"].alias("window_start"), F.lit(1).alias("ticks"), *prices)
 
@@ -95,7 +83,7 @@ def _additions_to_windows(ticks: DataFrame, length: timedelta, slide: timedelta)
 def _add_up_windows(summaries: DataFrame) -> DataFrame:
     return summaries.groupBy("asset", "window_start").agg(
         F.sum("ticks").alias("ticks"),
-        F.sum("total_usd").alias("total_usd"),
+        (F.sum(F.col("mean_usd") * F.col("ticks")) / F.sum("ticks")).alias("mean_usd"),
         F.min("low_usd").alias("low_usd"),
         F.max("high_usd").alias("high_usd"),
     )

@@ -2,29 +2,24 @@
 
 from __future__ import annotations
 
-from datetime import date
 from functools import partial
 
 from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tickloom import schemas
-from tickloom.functions.indicators import WINDOW_SIZE, pct_change, trend_label
-from tickloom.functions.times import is_among_days, utc_date
-from tickloom.functions.validity import is_complete_tick, is_valid_tick
-from tickloom.jobs.trends import replace_trends
+from tickloom.functions.indicators import WINDOW_SIZE, pct_change, safe_scale, trend_label
+from tickloom.functions.validity import is_valid_tick
 from tickloom.operators.quotes import quoted_ticks, read_quotes
 from tickloom.operators.series import MAX, Running, Scope, Series
 from tickloom.operators.ticks import last_ticks
-from tickloom.operators.trends import compute_trends, require_window_size
-from tickloom.schemas import TICK_COLUMNS, TICK_KEY
-from tickloom.session import side_by_side, working_copy
-from tickloom.sources.tables import DAY_COLUMN, TableSpec
+from tickloom.operators.trends import require_window_size
+from tickloom.schemas import TICK_KEY
+from tickloom.session import working_copy
+from tickloom.sources.tables import TableSpec
 from tickloom.sources.warehouse import Warehouse
 from tickloom.streaming.runner import SNAPSHOT_FEED, TICK_FEED, StreamingJob
-
-# The last few ticks of each asset on each day: all that a later day's windows need of it.
-DAY_END_TICKS = TableSpec("day_end_ticks", schemas.TICKS, dated_by="observed_at")
+from tickloom.streaming.trend_refresh import refresh_trends
 
 TREND_BOARD = TableSpec(
     "trend_board",
@@ -42,13 +37,13 @@ ALERT_WINDOWS = TableSpec("alert_windows", schemas.TICKS)
 
 def trend_refresh(window_size: int = WINDOW_SIZE) -> StreamingJob:
     """Store arriving ticks, and keep the trend table equal to a recomputation from all of them."""
-    return StreamingJob("trends", TICK_FEED, partial(_refresh_trends, window_size=require_window_size(window_size)))
+    return StreamingJob("trends", TICK_FEED, partial(refresh_trends, window_size=require_window_size(window_size)))
 
 
 def trend_board(window_size: int = WINDOW_SIZE) -> StreamingJob:
     """Keep each asset's current trend, straight from arriving snapshots. Read it with :func:`read_board`."""
     update = partial(_update_board, window_size=require_window_size(window_size))
-    return StreamingJob("board", SNAPSHOT_FEED, update, lambda stream: quoted_ticks(read_quotes(stream)).drop("id"))
+    return StreamingJob("board", SNAPSHOT_FEED, update, lambda stream: quoted_ticks(read_quotes(stream)))
 
 
 def trend_alerts(window_size: int = WINDOW_SIZE) -> StreamingJob:
@@ -62,38 +57,6 @@ def read_board(warehouse: Warehouse) -> DataFrame:
     return board.where(F.size("latest_ticks") == F.col("window_size")).drop("latest_ticks")
 
 
-def _refresh_trends(warehouse: Warehouse, batch: DataFrame, load_id: str, window_size: int) -> None:
-    """Recompute the days on which a window holds a new tick, from those days and the ends of the others."""
-    arrived = batch.where(is_complete_tick())
-    touched = warehouse.ticks.days_of(arrived)
-    if not touched or warehouse.trends.has_finished(load_id):
-        return
-
-    reach, day_ends = window_size - 1, warehouse.table(DAY_END_TICKS)
-    per_day = [utc_date("observed_at"), "asset"]
-    side_by_side(
-        warehouse.spark,
-        lambda: warehouse.ticks.append(arrived, load_id),
-        lambda: day_ends.rewrite(lambda ends: last_ticks(ends.unionByName(arrived), reach, per_day), touched, load_id),
-    )
-
-    days = sorted(touched)
-    if any(day > days[0] for day in day_ends.days() - {*touched}):
-        days = sorted({*touched, *_days_in_reach(arrived, day_ends.read_dated(), reach)})
-    lead_in = day_ends.read([day for day in day_ends.days() - {*days} if day < days[-1]])
-    trends = compute_trends(warehouse.ticks.read(days).select(*TICK_COLUMNS).unionByName(lead_in), window_size)
-    replace_trends(warehouse, trends.where(is_among_days(utc_date("window_end"), days)), window_size, days, load_id)
-
-
-def _days_in_reach(arrived: DataFrame, ends: DataFrame, reach: int) -> list[date]:
-    """The days whose first windows reach back into a day on which their asset got a tick."""
-    cells = arrived.select("asset", utc_date("observed_at").alias(DAY_COLUMN), F.lit(True).alias("is_new"))
-    marked = ends.join(cells.distinct(), ["asset", DAY_COLUMN], "left")
-    frame = Window.partitionBy("asset").orderBy(DAY_COLUMN).rowsBetween(-reach, 0)
-    reached = marked.withColumn("is_reached", F.bool_or("is_new").over(frame)).where(F.col("is_reached"))
-    return [row[DAY_COLUMN] for row in reached.select(DAY_COLUMN).distinct().collect()]
-
-
 def _update_board(warehouse: Warehouse, batch: DataFrame, load_id: str, window_size: int) -> None:
     """Merge the batch into each asset's latest ticks. Of two at one time, the later snapshot's counts."""
     momentum = pct_change(F.min_by("price_usd", "observed_at"), F.max_by("price_usd", "observed_at"))
@@ -103,12 +66,14 @@ def _update_board(warehouse: Warehouse, batch: DataFrame, load_id: str, window_s
         distinct = candidates.groupBy(*TICK_KEY).agg(
             F.max("snapshot_id").alias("snapshot_id"), F.max_by("price_usd", "snapshot_id").alias("price_usd")
         )
-        windows = last_ticks(distinct, window_size).groupBy("asset")
+        scale = safe_scale(F.max(F.abs("price_usd")).over(Window.partitionBy("asset")))
+        scaled = F.col("price_usd") * F.col("scale")
+        windows = last_ticks(distinct, window_size).withColumn("scale", scale).groupBy("asset", "scale")
         return windows.agg(
             F.max("observed_at").alias("window_end"),
             F.lit(window_size).alias("window_size"),
-            F.avg("price_usd").alias("moving_avg_usd"),
-            F.stddev_pop("price_usd").alias("volatility"),
+            (F.avg(scaled) / F.col("scale")).alias("moving_avg_usd"),
+            (F.stddev_pop(scaled) / F.col("scale")).alias("volatility"),
             momentum.alias("momentum"),
             trend_label(momentum).alias("trend_label"),
             F.collect_list(F.struct("observed_at", "snapshot_id", "price_usd")).alias("latest_ticks"),
