@@ -42,18 +42,24 @@ def pairs_with_pivots(postings: DataFrame, parities: DataFrame, percent: int, st
 
 
 def pairs_across_groups(postings: DataFrame, parities: DataFrame, percent: int, store: Store) -> DataFrame:
-    """Every pair that shares a token, may be similar and is not in one ``group`` already.
+    """Every pair that shares a token with a third set, may be similar and is not in one ``group`` already.
 
-    The members of a token's largest group are never set beside each other. What is left of a long list is compared
-    in tiles of bounded size, and only the pairs that pass the filters leave a tile.
+    A token of just two sets is left out, since one of them was its pivot. Of tokens that are held by the very same
+    sets, the earliest speaks for all. The members of a token's largest group are never set beside each other. What
+    is left of a long list is compared in tiles of bounded size, and only the pairs that pass the filters leave a tile.
     """
-    groups = postings.groupBy("token", "group").count()
+    members, rest = F.bit_xor(F.xxhash64("node")).alias("members"), F.max("rest").alias("rest")
+    groups = postings.groupBy("token", "group").agg(F.count("*").alias("count"), members, rest)
     lists = groups.groupBy("token").agg(
         F.sum("count").alias("holders"),
         (F.sum("count") - F.max("count")).alias("outsiders"),
         F.max_by("group", "count").alias("largest"),
+        F.bit_xor("members").alias("members"),
+        rest,
     )
-    lists = store(lists.where("outsiders > 0"), "open-lists")
+    alike = lists.where("holders > 2 AND outsiders > 0").groupBy("members", "holders", "outsiders")
+    lists = alike.agg(F.max_by("token", "rest").alias("token"), F.min("largest").alias("largest"))
+    lists = store(lists.drop("members"), "open-lists")
     members = join_salted(postings, lists, "token", uses="holders", spread_by="node").join(parities, "node")
 
     def tiled(side: DataFrame, own: str, across: str) -> DataFrame:

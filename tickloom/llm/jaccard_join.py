@@ -24,6 +24,7 @@ from tickloom.llm.columns import carry, with_carried
 from tickloom.llm.shingles import Shingling
 from tickloom.operators.graphs import connected_components
 from tickloom.operators.lookup import broadcast_if_few, join_salted
+from tickloom.operators.selection import narrow_to
 from tickloom.session import materialize, working_copy
 
 LINKS_PER_TASK = 1_000_000
@@ -112,7 +113,9 @@ def _verified(
     fetched = texts.join(broadcast_if_few(wanted), "key").dropDuplicates(["key"]).select("node", "pairs", "text")
     nodes = store(shingling.whole_sets(fetched), "whole-sets")
     passing = candidates.with_both(pairs, nodes, "prefixes").where(candidates.passes_further_orders(shingling.percent))
-    compared = candidates.with_both(passing.select(*pairs.columns), nodes, "shingles")
+    passing = store(passing.select(*pairs.columns), "passing")
+    nodes = narrow_to(nodes, passing.select(F.explode(F.array("node", "other_node")).alias("node")))
+    compared = candidates.with_both(passing, nodes, "shingles")
     overlap = F.size(F.array_intersect("shingles", "other_shingles"))
     return compared.where(candidates.is_enough(overlap, shingling.percent)).select("node", "other_node")
 
