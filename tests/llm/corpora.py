@@ -12,6 +12,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from tickloom.llm.corpus import SCHEMAS
+
 # Null, empty, blank, one word, a space that is not ASCII, and characters beyond the basic plane.
 ODD_TEXTS = [None, "", " \t\r\n\x0b\x0c", "One", "no break here", "\U0001f600 smile \U0001f600 İ ß"]
 CLASHING = "row key node size score length offset kept_columns site digest candidates secrets positions _salt".split()
@@ -26,7 +28,7 @@ def frame(spark: SparkSession, rows: Iterable[Sequence], schema: str, partitions
 def documents(spark: SparkSession, rows: Iterable[tuple[int | None, str | None]]) -> DataFrame:
     """Documents from (id, text), with extra columns that are named like the operators' own."""
     full = [(doc_id, text, "en", "web", None if text is None else len(text)) for doc_id, text in rows]
-    return with_clashing_columns(frame(spark, full, "doc_id long, text string, lang string, source string, n_chars long"))
+    return with_clashing_columns(frame(spark, full, SCHEMAS["documents"]))
 
 
 def with_clashing_columns(rows: DataFrame) -> DataFrame:

@@ -57,7 +57,8 @@ def test_the_run_meets_its_targets(spark, medium_dataset):
 def test_odd_rows_give_the_same_mix_however_they_are_partitioned(spark):
     names = [None, "", "Z", "a", "～", "\U0001f600"]
     docs = [(n, names[n % 9 % 6], "w " * (n % 17)) for n in range(300)] + [(None, "a", "no id"), (5, "a", "x")] * 2
-    docs += [(400 + n, "odd", text) for n, text in enumerate(ODD_TEXTS)] + [(500, "blank", ""), (501, "Z", "w " * 10**5)]
+    docs += [(400 + n, "odd", text) for n, text in enumerate(ODD_TEXTS)]
+    docs += [(500, "blank", ""), (501, "Z", "w " * 10**5)]
     results = []
     for partitions in (1, 5):
         rows = with_clashing_columns(frame(spark, docs, DOCS, partitions))

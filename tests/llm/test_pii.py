@@ -90,6 +90,7 @@ def test_the_classifier_adds_what_the_votes_support(spark):
 def test_reliabilities_are_recovered_without_labels():
     random_numbers, true = np.random.default_rng(1), np.array([0.95, 0.85, 0.75, 0.6])
     truth = random_numbers.choice([-1, 1], (60_000, 1))
-    votes = np.where(random_numbers.random((60_000, 4)) < true, truth, -truth) * (random_numbers.random((60_000, 4)) < 0.7)
+    votes = np.where(random_numbers.random((60_000, 4)) < true, truth, -truth)
+    votes *= random_numbers.random(votes.shape) < 0.7
     estimated, _ = estimate_reliabilities(*np.unique(votes, axis=0, return_counts=True))
     np.testing.assert_allclose(estimated, true, atol=0.015)

@@ -7,11 +7,9 @@ import random
 import re
 from collections import Counter
 
-from pyspark.sql import functions as F
-
 from tests.llm.corpora import ODD_TEXTS, documents, frame, numbered, plan_of, stored
 from tickloom.llm import runs
-from tickloom.llm.secret_scan import scan_secrets, without_secrets
+from tickloom.llm.secret_scan import mask_secrets, scan_secrets
 
 KINDS = {
     "assign": (r"""(?ai)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", 2, 6),
@@ -40,12 +38,13 @@ def test_the_run_finds_the_base_spans(spark, medium_dataset):
 
 
 def test_odd_and_random_texts(spark):
-    parts = ["ToKen", "api_key", "passwd", "=", ":", " ", '"', "'", "AKIA", "QRSTUVWX", "0a1b2c3d4e5f", "\U0001f600", "\n"]
+    parts = ["ToKen", "api_key", "passwd", "=", ":", " ", '"', "'", "\U0001f600", "\n"]
+    parts += ["AKIA", "QRSTUVWX", "0a1b2c3d4e5f"]
     chooser = random.Random(1)
     texts = ["".join(chooser.choices(parts, k=30)) for _ in range(500)]
     rows = numbered([*ODD_TEXTS, "f" * 500_000, "é token=qwerty " * 5000, *texts, "secret: made-up-value"])
     scanned = scan_secrets(documents(spark, rows))
-    found = [(doc_id, ",".join(f"{s.kind}:{s.start}:{s.end}" for s in secrets)) for doc_id, secrets in scanned.collect()]
+    found = [(n, ",".join(f"{s.kind}:{s.start}:{s.end}" for s in secrets)) for n, secrets in scanned.collect()]
     assert Counter(found) == Counter((doc_id, base_spans(text)) for doc_id, text in rows)
     assert not re.search("Python|Arrow|Pandas", plan_of(scanned))
     assert scan_secrets(documents(spark, [])).isEmpty()
@@ -71,5 +70,7 @@ def test_ownership_separates_examples_from_leaks(spark):
 def test_masking_leaves_the_rest_of_the_text(spark):
     texts = {None: None, "": "", "plain": "plain", "a" * 24: "[SECRET]"}
     texts[f'\U0001f600 token = "x{"a" * 24}y{"b" * 24}z" AKIA{"Q" * 16}.'] = '\U0001f600 token = "[SECRET]" [SECRET].'
-    scanned = scan_secrets(documents(spark, enumerate(texts)), keep=["text"])
-    assert dict(scanned.select("text", without_secrets(F.col("text"), F.col("secrets"))).collect()) == texts
+    texts["é token=qwerty " * 600] = "é token=[SECRET] " * 600
+    rows = numbered(list(texts))
+    found = mask_secrets(documents(spark, rows)).collect()
+    assert Counter(row[:2] for row in found) == Counter((doc_id, texts[text]) for doc_id, text in rows)

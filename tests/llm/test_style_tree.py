@@ -39,7 +39,7 @@ def test_a_template_is_found_without_any_help_from_the_markup(spark, monkeypatch
         return f"<div>Home and About</div><div><div>{body}</div><div><p>Offer {n % 3}</div></div><p class=z>Imprint"
 
     rows = [(n, f"https://{'BIG' if n % 2 else 'big'}.test:{n}/{n}", page(n)) for n in range(100)]
-    rows += [(100, "http://lone.test/", page(0)), (101, "http://twin.test/", page(0)), (102, "http://twin.test/", page(0))]
+    rows += [(n, f"http://{host}.test/", page(0)) for n, host in enumerate(["lone", "twin", "twin"], 100)]
     found = {row.page_id: row.text.split("\n\n") for row in extract_main_text(pages(spark, rows)).collect()}
     assert [found[n] for n in range(100)] == articles
     assert found[100] == found[101] == ["Home and About", *articles[0], "Offer 0", "Imprint"]
@@ -59,7 +59,8 @@ def test_odd_pages(spark):
         "bare &amp; 1 < 2 &#x1F600;&nbsp;x": "bare & 1 < 2 \U0001f600 x",
         "<title>t</title><style>p{}</style><script>a='</p>'</script><!-- <p>no --><p>yes": "yes",
         "<P title='a>b'>in<b>li</b>ne<br>\n text<p><i>open<p>&lt;b&gt;": "inline text\n\nopen\n\n<b>",
-        "<header>top</header><article><header><h1>Head</h1></header><p>a <span class=ad>buy</span>b</article>c": "Head\n\na b",
+        "<header>top</header><article><header><h1>Head</h1></header><p>a</article>b": "Head\n\na",
+        "<p>a <span class=ad>buy</span>b": "a b",
         "<main><p>kept<section id=comments><article>rude</article></section></main><aside>side</aside>": "kept",
         "<div class='has-sidebar'>kept<form>find</form><div class=cookieBar>ok?</div><p hidden>no</div>": "kept",
         "<div><a href=/>one</a> | <a href=/>two</a></div><ul><li class=ad>buy<li>see <a>this</a></ul>": "see this",

@@ -109,7 +109,8 @@ def with_both(pairs: DataFrame, nodes: DataFrame, column: str) -> DataFrame:
     """Look up a column for both ends of each pair. One node may be in a great many of them."""
     ours = nodes.select("node", "pairs", column)
     pairs = join_salted(pairs, ours, "node", uses="pairs", spread_by="other_node").drop("pairs")
-    return join_salted(pairs, _as_other(ours, "node", column), "other_node", uses="pairs", spread_by="node").drop("pairs")
+    theirs = _as_other(ours, "node", column)
+    return join_salted(pairs, theirs, "other_node", uses="pairs", spread_by="node").drop("pairs")
 
 
 def _passes_by_position(percent: int) -> Column:

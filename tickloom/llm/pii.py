@@ -41,7 +41,9 @@ class SpanClassifier:
         return 1 / (1 + F.exp(-F.aggregate(terms, F.lit(0.0), lambda total, term: total + term)))
 
 
-def find_personal_data(docs: DataFrame, *, min_probability: float = 0.5, keep: Sequence[str] = ("doc_id",)) -> DataFrame:
+def find_personal_data(
+    docs: DataFrame, *, min_probability: float = 0.5, keep: Sequence[str] = ("doc_id",)
+) -> DataFrame:
     """One row per input row, with the ``personal_data`` in its ``text`` in reading order.
 
     Each span has ``kind``, ``start``, ``end``, its ``probability``, and ``is_base``. Base spans are well-formed
@@ -101,14 +103,16 @@ def estimate_reliabilities(patterns: np.ndarray, counts: np.ndarray) -> tuple[np
 
 
 def _fit_logistic(features: np.ndarray, labels: np.ndarray, shares: np.ndarray) -> np.ndarray:
-    """Ridge logistic regression on soft labels. Steps use an upper bound of the curvature, so none overshoots."""
-    inverse = np.linalg.inv((features.T * shares) @ features / 4 + RIDGE * np.eye(features.shape[1]))
+    """Ridge logistic regression on soft labels, by Newton steps that change no log odds by more than 1."""
     weights = np.zeros(features.shape[1])
     while True:
-        gradient = features.T @ (shares * (_sigmoid(features @ weights) - labels)) + RIDGE * weights
+        chances = _sigmoid(features @ weights)
+        gradient = features.T @ (shares * (chances - labels)) + RIDGE * weights
         if np.abs(gradient).max() < TOLERANCE:
             return weights
-        weights -= inverse @ gradient
+        curvature = (features.T * shares * chances * (1 - chances)) @ features + RIDGE * np.eye(len(weights))
+        step = np.linalg.solve(curvature, gradient)
+        weights -= step / max(1, np.abs(features @ step).max())
 
 
 def _sigmoid(log_odds: np.ndarray) -> np.ndarray:

@@ -47,9 +47,8 @@ def secret_findings(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's secrets, and how many of them look live or are widely copied examples."""
     secrets = F.col("secrets")
     base = F.filter(secrets, lambda secret: secret["kind"].isin(*secret_scan.BASE_KINDS))
-    return secret_scan.scan_secrets(read_table(spark, folder, "documents")).select(
-        "doc_id", *_span_summary(secrets, base, secret_scan.BASE_KINDS), *_counts(secrets, "verdict", ("live", "example"))
-    )
+    summary = _span_summary(secrets, base, secret_scan.BASE_KINDS) + _counts(secrets, "verdict", ("live", "example"))
+    return secret_scan.scan_secrets(read_table(spark, folder, "documents")).select("doc_id", *summary)
 
 
 def personal_data_findings(spark: SparkSession, folder: str) -> DataFrame:

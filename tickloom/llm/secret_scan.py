@@ -95,10 +95,19 @@ def scan_secrets(
     return with_carried(suspect.union(clean), "secrets")
 
 
-def without_secrets(text: Column, secrets: Column, marker: str = "[SECRET]") -> Column:
-    """The text with a marker for each of its ``secrets``. The name that a secret is assigned to stays."""
-    values = F.transform(secrets, lambda secret: secret.withField("start", secret["secret_start"]))
-    return masked(text, values, marker)
+def mask_secrets(docs: DataFrame, marker: str = "[SECRET]") -> DataFrame:
+    """All rows and columns, with a marker in the ``text`` for each secret that :func:`scan_secrets` reports.
+
+    The name that a secret is assigned to stays, and ``n_secrets`` counts the findings. Documents without a candidate,
+    null and empty ones among them, are read twice so that they need be neither stored nor shuffled.
+    """
+    is_suspect = F.size(_candidates(F.col("text"))) > 0
+    rows = docs.select(carry(docs.columns), "text", "source")
+    scanned = scan_secrets(rows.where(is_suspect), keep=[KEPT, "text"])
+    values = F.transform("secrets", lambda secret: secret.withField("start", secret["secret_start"]))
+    cleaned = F.col(KEPT).withField("text", masked(F.col("text"), values, marker))
+    untouched = rows.where(~is_suspect).select(KEPT, F.lit(0).alias("n_secrets"))
+    return with_carried(untouched.union(scanned.select(cleaned, F.size("secrets"))), "n_secrets")
 
 
 def _candidates(text: Column) -> Column:

@@ -72,7 +72,8 @@ def extract_main_text(
         parts = (map(_main_text, *(column[some].to_pylist() for column in columns)) for some in slices_by_bytes(htmls))
         return pa.concat_arrays([pa.array(texts, pa.string()) for texts in parts])
 
-    templates = materialize(_templates(materialize(site_style_trees(pages), "style-trees"), min_importance), "templates")
+    trees = materialize(site_style_trees(pages), "style-trees")
+    templates = materialize(_templates(trees, min_importance), "templates")
     rows = pages.select(carry(keep), _site(), "html")
     if (templates.agg(F.sum(F.size("template") + 1)).first()[0] or 0) <= MAX_BROADCAST_KEYS:
         rows = rows.join(F.broadcast(templates), "site", "left")
