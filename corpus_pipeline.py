@@ -15,7 +15,7 @@ from tickloom.llm.jaccard_join import drop_near_duplicates
 from tickloom.llm.language_id import identify_languages, train_language_model
 from tickloom.llm.mixing import plan_mix, ramped_schedules, training_order
 from tickloom.llm.runs import packing_manifest
-from tickloom.llm.secret_scan import scan_secrets, without_secrets
+from tickloom.llm.secret_scan import mask_secrets
 from tickloom.session import materialize
 
 # Short pages often carry a header and a footer in other languages, so the main one need not have a majority.
@@ -38,11 +38,10 @@ def keep_one_of_each_class(spark: SparkSession, docs: DataFrame, folder: str) ->
     return drop_near_duplicates(_documents(docs), width=5, percent=80)
 
 
-def mask_secrets(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
+def remove_secrets(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Replace every reported secret by a marker, and correct ``n_chars``. Other documents stay exactly as they are."""
-    scanned = scan_secrets(_documents(docs), keep=DOCUMENT_COLUMNS)
-    cleaned = scanned.withColumn("text", without_secrets(F.col("text"), F.col("secrets")))
-    n_chars = F.when(F.size("secrets") > 0, F.length("text")).otherwise(F.col("n_chars"))
+    cleaned = mask_secrets(_documents(docs))
+    n_chars = F.when(F.col("n_secrets") > 0, F.length("text")).otherwise(F.col("n_chars"))
     return cleaned.withColumn("n_chars", n_chars).select(*DOCUMENT_COLUMNS)
 
 
@@ -68,7 +67,7 @@ def pack_sequences(spark: SparkSession, docs: DataFrame, folder: str) -> DataFra
 STAGES = [
     ("language_id", keep_identified_languages),
     ("jaccard_join", keep_one_of_each_class),
-    ("secret_scan", mask_secrets),
+    ("secret_scan", remove_secrets),
     ("source_mixing", mix_sources),
     ("packing", pack_sequences),
 ]
