@@ -44,5 +44,5 @@ def test_a_salted_join_equals_a_plain_one_and_divides_its_hot_key(rows, per_key,
     per_key = per_key.join(rows.groupBy("key").count(), "key")
     joined = lookup.join_salted(rows, per_key, "key", uses="count", spread_by="id", how="left")
     assert_same_rows(joined, rows.join(per_key, "key", "left"))
-    tasks = joined.select(F.spark_partition_id().alias("task"), "value").groupBy("task").agg(F.count("value").alias("n"))
-    assert max(values_of(tasks, "n")) < ROWS / 6
+    tasks = joined.select(F.spark_partition_id().alias("task"), "value").groupBy("task")
+    assert max(values_of(tasks.agg(F.count("value").alias("n")), "n")) < ROWS / 6

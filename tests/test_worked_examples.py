@@ -29,7 +29,8 @@ def responses(spark, rows):
 
 
 def hourly(spark, **series):
-    return ticks_of(spark, [(name, float(price), 60 * n) for name, own in series.items() for n, price in enumerate(own)])
+    rows = [(name, float(price), 60 * n) for name, own in series.items() for n, price in enumerate(own)]
+    return ticks_of(spark, rows)
 
 
 def watchlists_of(spark, *lists):

@@ -82,7 +82,8 @@ def _times_gram(vectors: DataFrame, axis: np.ndarray, basis: np.ndarray) -> np.n
         yield pa.record_batch({"row": used, "values": pa.array(list(total[used]), pa.list_(pa.float64()))})
 
     parts = vectors.select("hours", "values").mapInArrow(multiply, "row bigint, values array<double>")
-    rows = parts.groupBy("row").agg(vector_to_array(Summarizer.sum(array_to_vector("values"))).alias("values")).toArrow()
+    added_up = vector_to_array(Summarizer.sum(array_to_vector("values")))
+    rows = parts.groupBy("row").agg(added_up.alias("values")).toArrow()
     product = np.zeros_like(basis)
     product[rows["row"].to_numpy()] = np.stack(rows["values"].to_numpy())
     return product

@@ -17,13 +17,15 @@ from tickloom.functions.validity import is_finite
 from tickloom.operators.lookup import join_salted
 from tickloom.operators.selection import narrow_to
 from tickloom.operators.series import SUM, Running, Series
+from tickloom.operators.tuning import skew_joinable
 from tickloom.session import materialize
 
 
 def watchlist_requests(watchlists: DataFrame, span: timedelta) -> DataFrame:
     """A request for each distinct name of each list, over the span up to when the list was saved."""
     names = F.explode(F.array_distinct(F.array_compact("assets"))).alias("asset")
-    return watchlists.select("watchlist_id", names, shifted("saved_at", -span).alias("start"), F.expr("saved_at AS end"))
+    start, end = shifted("saved_at", -span).alias("start"), F.col("saved_at").alias("end")
+    return watchlists.select("watchlist_id", names, start, end)
 
 
 def look_up_ranges(requests: DataFrame, ticks: DataFrame, trends: DataFrame) -> DataFrame:
@@ -45,7 +47,8 @@ def look_up_ranges(requests: DataFrame, ticks: DataFrame, trends: DataFrame) ->
         numbers = segments.select("asset", F.col("opens_at").alias(end), F.col("segment").alias(f"{end}_segment"))
         usable = usable.join(numbers, ["asset", end])
     cover = F.array_compact(F.array(*(run for level in levels for run in _covering_runs(level))))
-    parts = usable.select("_range", "asset", F.explode(cover).alias("run")).join(runs.hint("rebalance"), ["asset", "run"])
+    parts = usable.select("_range", "asset", F.explode(cover).alias("run"))
+    parts = parts.join(skew_joinable(runs), ["asset", "run"])
     answers = materialize(ranges.join(parts.groupBy("_range").agg(*_added_up()), "_range", "left"), "answers")
 
     return join_salted(asked, answers, "_range", uses="_requests", spread_by=F.struct(*requests.columns)).select(
@@ -88,6 +91,6 @@ def _run(level: int, number: Column) -> Column:
 
 
 def _covering_runs(level: int) -> list[Column]:
-    """The runs of ``2 ** level`` segments, at either end of a request, that lie inside it while their parent does not."""
+    """The runs of ``2 ** level`` segments that lie inside a request while the longer runs around them do not."""
     low, high = F.shiftright(F.col("start_segment") + (2**level - 1), level), F.shiftright("end_segment", level)
     return [F.when((low < high) & (edge % 2 == 1), _run(level, run)) for edge, run in ((low, low), (high, high - 1))]

@@ -113,7 +113,7 @@ def trend_backtest(ticks: DataFrame, cost_bp: float = 5.0, window_size: int = WI
     a position. ``net_return`` is the log return after costs, and ``hold_return`` that of simply holding.
 
     All capital is at stake in every step, so a short can at most double it, and loses it all if the price doubles.
-    ``ruined_at`` is the first time that this happened. From then on there is nothing to trade, so ``net_return`` is null.
+    ``ruined_at`` is the first time that this happened. Nothing is then left to trade, so ``net_return`` is null.
     """
     series, label = clean_series(ticks), trend_label(pct_change(F.col("first_usd"), F.col("price_usd")))
     steps = series.look_back(

@@ -66,7 +66,8 @@ _ALL_QUOTES = "all_snapshots AS (FROM quote_snapshots UNION ALL FROM peer_snapsh
 POLL_COMPLETENESS = f"""
 WITH {_ALL_QUOTES},
 asked AS (
-    SELECT feed_id, asset, poll_id, min(observed_at) AS polled_at, bool_or(rejection IS NULL AND price_usd > 0) AS priced
+    SELECT feed_id, asset, poll_id, min(observed_at) AS polled_at,
+        bool_or(rejection IS NULL AND price_usd > 0) AS priced
     FROM judged JOIN quotes USING (snapshot_id) WHERE asset IS NOT NULL GROUP BY ALL),
 pauses AS (
     SELECT feed_id, asset, priced, {utc_date("polled_at")} AS observed_date,

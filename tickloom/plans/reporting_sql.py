@@ -124,7 +124,8 @@ WITH {QUOTES},
 runs (run, run_at) AS (VALUES (1, {AS_OF} - INTERVAL 24 HOUR), (2, {AS_OF})),
 ticks AS (
     SELECT 0 AS added, asset, price_usd, observed_at FROM ({TICK_APPEND})
-    UNION ALL SELECT if(observed_at < {AS_OF} - INTERVAL 24 HOUR, 1, 2), asset, price_usd, observed_at FROM quoted_ticks),
+    UNION ALL
+    SELECT if(observed_at < {AS_OF} - INTERVAL 24 HOUR, 1, 2), asset, price_usd, observed_at FROM quoted_ticks),
 trends AS (
     SELECT 0 AS added, asset, window_end, window_size FROM ({TREND_APPEND})
     UNION ALL SELECT run, asset, observed_at, 5 FROM runs JOIN ticks ON added <= run WHERE isfinite(price_usd)
