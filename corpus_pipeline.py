@@ -18,12 +18,11 @@ from tickloom.llm.runs import packing_manifest
 from tickloom.llm.secret_scan import mask_secrets
 from tickloom.session import materialize
 
-# Short pages often carry a header and a footer in other languages, so the main one need not have a majority.
-MIN_LANGUAGE_SCORE = 1 / 3
+MIN_LANGUAGE_SCORE = 0.5
 
 
 def keep_identified_languages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Drop documents without a letter or a leading language, and fill in ``lang`` where it is null.
+    """Drop documents that have no letter or are not mostly in one language, and fill in ``lang`` where it is null.
 
     The languages are learned from the documents' own labels, so with no label at all nothing is kept.
     """
