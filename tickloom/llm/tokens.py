@@ -3,22 +3,22 @@
 from __future__ import annotations
 
 import os
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from functools import cached_property
-from itertools import chain, pairwise
+from itertools import pairwise
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from tokenizers import Tokenizer, pre_tokenizers
+from tokenizers import Tokenizer, models, pre_tokenizers
 
 from tickloom.llm.batches import Texts, expand, offsets_of, small_batches
 
 ID_TYPE = np.dtype("<u4")
 REMEMBERED_WORDS = 500_000
 LONGEST_REMEMBERED_WORD = 64
-WORDS_PER_CALL = 4096
+WORDS_PER_CALL = 1024
 
 
 def cut_into_pieces(docs: DataFrame, tokenizer_file: str, *, capacity: int, end_id: int) -> DataFrame:
@@ -49,8 +49,8 @@ def cut_into_pieces(docs: DataFrame, tokenizer_file: str, *, capacity: int, end_
 class Encoder:
     """Gives the ids that the tokenizer gives, but asks it about each distinct word only once.
 
-    A byte-level tokenizer never merges across the start of a space that has a visible character beside it, so texts
-    can be cut there. Any other tokenizer is given whole texts.
+    A byte-level tokenizer never merges across the start of a space that has a visible character beside it, nor
+    across the end of a run of letters, so texts can be cut there. Any other tokenizer is given whole texts.
     """
 
     def __init__(self, definition: str) -> None:
@@ -60,9 +60,11 @@ class Encoder:
     def encode(self, texts: Texts) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts end to end, and the offsets between the texts."""
         is_cut = np.zeros(len(texts.bytes) + 1, bool)
-        if self._splits_at_spaces:
+        if self._is_byte_level:
             is_visible = (texts.bytes > 0x20) & (texts.bytes < 0x7F)
             is_cut[1:-2] = (texts.bytes[1:-1] == 0x20) & (is_visible[:-2] | is_visible[2:])
+            is_letter = (texts.bytes | 0x20) - ord("a") < 26
+            is_cut[1:-1] |= is_letter[:-1] & self._ends_letters[texts.bytes[1:]]
         is_cut[texts.offsets] = True
         cuts = np.flatnonzero(is_cut)
         words = _cut_bytes(texts.bytes, cuts).dictionary_encode()
@@ -72,31 +74,61 @@ class Encoder:
         return encoded.bytes.view(ID_TYPE), offsets
 
     def _ids_of(self, words: list[bytes]) -> list[bytes]:
-        found = list(map(self._known.get, words))
+        found, spaced = list(map(self._known.get, words)), []
         missing = [place for place, ids in enumerate(found) if ids is None]
-        for first in range(0, len(missing), WORDS_PER_CALL):
-            places = missing[first : first + WORDS_PER_CALL]
-            new = [words[place].decode(errors="replace") for place in places]
-            ids = [encoding.ids for encoding in self._tokenizer.encode_batch_fast(new, add_special_tokens=False)]
-            packed = np.fromiter(chain.from_iterable(ids), ID_TYPE).tobytes()
-            bounds = pairwise((offsets_of(list(map(len, ids))) * ID_TYPE.itemsize).tolist())
-            for place, (start, end) in zip(places, bounds, strict=True):
-                found[place] = packed[start:end]
-            # Frequent words come early, so a memory that is full is simply left as it is.
-            if len(self._known) < REMEMBERED_WORDS:
-                self._known.update((words[n], found[n]) for n in places if len(words[n]) <= LONGEST_REMEMBERED_WORD)
+        for place in missing:
+            word = words[place].decode(errors="replace")
+            if self._is_byte_level and word[0] == " " and not word[-1].isspace():
+                spaced.append((place, word))
+            else:
+                found[place] = self._plain_ids(word).tobytes()
+        for first in range(0, len(spaced), WORDS_PER_CALL):
+            places, some = zip(*spaced[first : first + WORDS_PER_CALL], strict=True)
+            for place, ids in zip(places, self._ids_in_one_call(some), strict=True):
+                found[place] = ids
+        # Frequent words come early, so a memory that is full is simply left as it is.
+        if len(self._known) < REMEMBERED_WORDS:
+            self._known.update((words[n], found[n]) for n in missing if len(words[n]) <= LONGEST_REMEMBERED_WORD)
         return found
 
+    def _ids_in_one_call(self, words: Sequence[str]) -> list[bytes]:
+        """A call costs more than a word. So words that begin with a space go as one text, and its ids are divided."""
+        ids = self._plain_ids("".join(words))
+        bounds = np.searchsorted(offsets_of(self._token_bytes[ids]), offsets_of([len(w.encode()) for w in words]))
+        packed = ids.tobytes()
+        return [packed[start:end] for start, end in pairwise((bounds * ID_TYPE.itemsize).tolist())]
+
+    def _plain_ids(self, text: str) -> np.ndarray:
+        return np.array(self._tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, ID_TYPE)
+
     @cached_property
     def _tokenizer(self) -> Tokenizer:
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # Spark already runs one task per core
         return Tokenizer.from_str(self._definition)
 
     @cached_property
-    def _splits_at_spaces(self) -> bool:
-        splitter, added = self._tokenizer.pre_tokenizer, self._tokenizer.get_added_tokens_decoder().values()
+    def _ends_letters(self) -> np.ndarray:
+        """Whether each byte is sure to be no letter, and no part of a special token."""
+        special = "".join(token.content for token in self._tokenizer.get_added_tokens_decoder().values())
+        return np.array([one.isascii() and not one.isalpha() and one not in special for one in map(chr, range(256))])
+
+    @cached_property
+    def _token_bytes(self) -> np.ndarray:
+        """The bytes of text behind each id. A byte-level vocabulary spells each byte as one character."""
+        lengths = np.array([len(self._tokenizer.id_to_token(n)) for n in range(self._tokenizer.get_vocab_size())])
+        for number, token in self._tokenizer.get_added_tokens_decoder().items():
+            lengths[number] = len(token.content.encode())
+        return lengths
+
+    @cached_property
+    def _is_byte_level(self) -> bool:
+        model, splitter = self._tokenizer.model, self._tokenizer.pre_tokenizer
+        added = self._tokenizer.get_added_tokens_decoder().values()
         return (
             self._tokenizer.normalizer is None
+            and isinstance(model, models.BPE)
+            and not (model.continuing_subword_prefix or model.end_of_word_suffix)
+            and None not in map(model.token_to_id, pre_tokenizers.ByteLevel.alphabet())
             and isinstance(splitter, pre_tokenizers.ByteLevel)
             and splitter.use_regex
             and not splitter.add_prefix_space
