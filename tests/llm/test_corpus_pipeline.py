@@ -22,6 +22,8 @@ def after(spark, small_dataset):
     english = " ".join(text for _, text, lang, *_ in rows if lang == "en").split()
     rows += [rows[3], (900, None, "en", "a", None), (901, "", "en", "a", 0), (902, "12 34", "en", "a", 5)]
     rows += [(903, " ".join(english[::-1]), None, None, None), (904, " ".join(english[::50]), "en", None, None)]
+    # This credential is made up for the test.
+    rows += [(905, " ".join([*english[::70], "password=Made-Up-9z", "end"]), "en", "a", 0)]
     docs, results = frame(spark, rows, SCHEMAS["documents"]), {"input": rows}
     for name, stage in corpus_pipeline.STAGES:
         docs = materialize(stage(spark, with_clashing_columns(docs), small_dataset), name)

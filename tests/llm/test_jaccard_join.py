@@ -10,20 +10,31 @@ import pytest
 
 from tests.llm.corpora import ODD_TEXTS, documents, frame, stored, words
 from tickloom.llm import jaccard_candidates, jaccard_join, runs
-from tickloom.llm.jaccard_join import drop_near_duplicates, similarity_classes
+from tickloom.llm.jaccard_join import drop_near_duplicates, similar_pairs, similarity_classes
 from tickloom.llm.shingles import PARITY_WORDS, Shingling
 
 
-def brute_force(texts, width, percent):
+def sets_of(texts, width):
     sets = {}
     for doc_id, text in texts.items():
         found = (text or "").encode().lower().split()
-        sets[doc_id] = {tuple(found[n : n + width]) for n in range(max(len(found) - width + 1, bool(found)))}
-    classes = {doc_id: {doc_id} for doc_id in sets}
+        starts = range(max(len(found) - width + 1, bool(found)))
+        sets[doc_id] = frozenset(tuple(found[n : n + width]) for n in starts)
+    return sets
+
+
+def links_of(sets, percent):
     for a, b in combinations(sets, 2):
         shared = len(sets[a] & sets[b])
-        if shared and 100 * shared >= percent * (len(sets[a]) + len(sets[b]) - shared):
-            classes.update(dict.fromkeys(merged := classes[a] | classes[b], merged))
+        if shared and 100 * shared >= percent * (union := len(sets[a]) + len(sets[b]) - shared):
+            yield a, b, shared / union
+
+
+def brute_force(texts, width, percent):
+    sets = sets_of(texts, width)
+    classes = {doc_id: {doc_id} for doc_id in sets}
+    for a, b, _ in links_of(sets, percent):
+        classes.update(dict.fromkeys(merged := classes[a] | classes[b], merged))
     return sorted((n, len(sets[n]), min(classes[n]), len(classes[n])) for n in sets)
 
 
@@ -59,6 +70,15 @@ def test_no_link_is_lost_among_near_copies(spark, monkeypatch, width, percent, l
     assert sorted(found.collect()) == brute_force(texts, width, percent)
 
 
+def test_all_pairs_of_representatives_and_their_members(spark):
+    texts = families()
+    sets = {doc_id: shingles for doc_id, shingles in sets_of(texts, 2).items() if shingles}
+    first = {shingles: doc_id for doc_id, shingles in reversed(sets.items())}
+    found = similar_pairs(documents(spark, texts.items()), width=2, percent=85)
+    assert sorted(found.pairs.collect()) == sorted(links_of({n: sets[n] for n in sorted(first.values())}, 85))
+    assert sorted(found.members.collect()) == [(doc_id, first[shingles]) for doc_id, shingles in sets.items()]
+
+
 def test_one_row_of_each_class_stays_whatever_the_ids(spark):
     first, second, third = (" ".join(words(60, seed)) for seed in range(3))
     staying = [(1, first), (1, second), (None, third), (5, None), (6, None), (7, ""), (7, "")]

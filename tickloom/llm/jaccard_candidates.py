@@ -75,6 +75,11 @@ def pairs_across_groups(postings: DataFrame, parities: DataFrame, percent: int,
     pairs = tiled(members, "holders", "outsiders").join(outsiders, ["token", "holders", "outsiders"])
     is_open = F.col("group") < F.col("other_group")
     pairs = pairs.where(is_open & _passes_by_position(percent) & _passes_by_parity(percent))
+    return pairs.select("node", "other_node", "size", "other_size")
+
+
+def each_once(pairs: DataFrame) -> DataFrame:
+    """Pairs without repeats, in whichever direction and through however many tokens they were found."""
     ends = F.sort_array(F.array(F.struct("node", "size"), F.expr("struct(other_node AS node, other_size AS size)")))
     ordered = pairs.select(ends[0]["node"], ends[1]["node"], ends[0]["size"], ends[1]["size"])
     return ordered.toDF("node", "other_node", "size", "other_size").distinct()

@@ -13,6 +13,7 @@ from __future__ import annotations
 import math
 from collections.abc import Iterator
 from contextlib import ExitStack, contextmanager
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -25,11 +26,43 @@ from tickloom.llm.shingles import Shingling
 from tickloom.operators.graphs import connected_components
 from tickloom.operators.lookup import broadcast_if_few, join_salted
 from tickloom.operators.selection import narrow_to
+from tickloom.operators.tuning import computed_once
 from tickloom.session import materialize, working_copy
 
 LINKS_PER_TASK = 1_000_000
 
 
+class SimilarPairs(NamedTuple):
+    """``pairs`` links the representatives of different sets, and ``members`` gives each document's representative."""
+
+    pairs: DataFrame
+    members: DataFrame
+
+
+def similar_pairs(docs: DataFrame, *, width: int = 5, percent: int = 80) -> SimilarPairs:
+    """Every link between two different sets, as ``doc_id``, ``other_doc_id`` and ``similarity``.
+
+    A set goes by the least id of the documents that have it, its ``representative_id``. Sets and odd rows are as in
+    :func:`similarity_classes`, which is far cheaper where near copies are many. Texts without words are no members.
+    """
+    texts, shingling = docs.select(_row_key(), "text"), Shingling(width, percent)
+    with _scratch() as store:
+        profiles, sets, postings = _indexed(texts, shingling, store)
+        parities, ungrouped = profiles.select("node", "parity"), postings.withColumn("group", F.col("node"))
+        with_pivots = candidates.pairs_with_pivots(postings, parities, percent, store)
+        pairs = with_pivots.union(candidates.pairs_across_groups(ungrouped, parities, percent, store))
+        links = store(_verified(pairs, texts, sets, shingling, store), "links")
+        named = store(candidates.pairs_per_node(links).join(sets, "node"), "linked-sets")
+        ends = (F.least("key", "other_key")["doc_id"], F.greatest("key", "other_key")["doc_id"])
+        pairs = candidates.with_both(links, named, "key").select(*ends, "similarity")
+        firsts = sets.select("fingerprint", "copies", F.col("key.doc_id").alias("representative_id"))
+        members = join_salted(profiles.where("size > 0"), firsts, "fingerprint", uses="copies", spread_by="node")
+        return SimilarPairs(
+            materialize(pairs.toDF("doc_id", "other_doc_id", "similarity"), "similar-pairs"),
+            materialize(members.select("key.doc_id", "representative_id"), "set-members"),
+        )
+
+
 def similarity_classes(docs: DataFrame, *, width: int = 5, percent: int = 80) -> DataFrame:
     """One row per input row: ``doc_id``, ``n_shingles``, and the ``component_id`` and ``component_size`` of its class.
 
@@ -66,35 +99,42 @@ def _scratch() -> Iterator[candidates.Store]:
         yield lambda rows, purpose: copies.enter_context(working_copy(rows, purpose))
 
 
+def _indexed(texts: DataFrame, shingling: Shingling, store: candidates.Store) -> tuple[DataFrame, ...]:
+    """The profile of every row, the distinct sets, each under the ``node`` of its first row, and their postings."""
+    # The node numbers are stored at once, so a retried task cannot change them.
+    profiles = store(shingling.profiles(texts).withColumn("node", F.monotonically_increasing_id()), "profiles")
+    first = F.min(F.struct("key", "node")).alias("first")
+    sets = profiles.where("size > 0").groupBy("fingerprint").agg(first, F.count("*").alias("copies"))
+    sets = store(sets.select("fingerprint", "first.*", "copies"), "sets")
+    return profiles, sets, store(candidates.shared_postings(profiles.join(sets, "node", "left_semi")), "postings")
+
+
 def _classes(docs: DataFrame, shingling: Shingling) -> DataFrame:
     """Each row's ``key`` and ``size``, the ``first`` key of its class, and the class's ``component_size``."""
     texts = docs.select(_row_key(), "text")
     with _scratch() as store:
-        # The node numbers are stored at once, so a retried task cannot change them.
-        profiles = store(shingling.profiles(texts).withColumn("node", F.monotonically_increasing_id()), "profiles")
-        worded = profiles.where("size > 0")
-        first = F.min(F.struct("key", "node")).alias("first")
-        sets = worded.groupBy("fingerprint").agg(first, F.count("*").alias("copies"))
-        sets = store(sets.select("fingerprint", "first.*", "copies"), "sets")
-
-        links = _spanning_links(texts, sets, worded, shingling, store)
+        profiles, sets, postings = _indexed(texts, shingling, store)
+        links = _spanning_links(texts, sets, postings, profiles.select("node", "parity"), shingling, store)
         sets = store(_with_groups(sets, links), "grouped-sets")
         totals = F.min("key").alias("first"), F.sum("copies").alias("component_size"), F.count("*").alias("sets")
         groups = store(sets.groupBy("group").agg(*totals), "groups")
         sets = join_salted(sets, groups, "group", uses="sets", spread_by="node")
         sets = store(sets.select("fingerprint", "copies", "first", "component_size"), "classed-sets")
 
-        members = join_salted(worded, sets, "fingerprint", uses="copies", spread_by="node")
+        members = join_salted(profiles.where("size > 0"), sets, "fingerprint", uses="copies", spread_by="node")
         wordless = profiles.where("size = 0").select("key", "size", "key", F.lit(1))
         return materialize(members.select("key", "size", "first", "component_size").union(wordless), "classes")
 
 
 def _spanning_links(
-    texts: DataFrame, sets: DataFrame, profiles: DataFrame, shingling: Shingling, keep: candidates.Store
+    texts: DataFrame,
+    sets: DataFrame,
+    postings: DataFrame,
+    parities: DataFrame,
+    shingling: Shingling,
+    keep: candidates.Store,
 ) -> DataFrame:
     """Enough links between distinct sets to connect all that any link connects."""
-    parities = profiles.select("node", "parity")
-    postings = keep(candidates.shared_postings(profiles.join(sets, "node", "left_semi")), "postings")
     with _scratch() as store:
         pairs = candidates.pairs_with_pivots(postings, parities, shingling.percent, store)
         links = keep(_verified(pairs, texts, sets, shingling, store), "links")
@@ -108,7 +148,7 @@ def _verified(
     pairs: DataFrame, texts: DataFrame, sets: DataFrame, shingling: Shingling, store: candidates.Store
 ) -> DataFrame:
     """The similar ones among candidate pairs. Whole sets are built only for the documents in those pairs."""
-    pairs = store(pairs, "candidates")
+    pairs = store(candidates.each_once(pairs), "candidates")
     wanted = store(candidates.pairs_per_node(pairs).join(sets, "node").select("key", "node", "pairs"), "wanted")
     fetched = texts.join(broadcast_if_few(wanted), "key").dropDuplicates(["key"]).select("node", "pairs", "text")
     nodes = store(shingling.whole_sets(fetched), "whole-sets")
@@ -116,13 +156,14 @@ def _verified(
     passing = store(passing.select(*pairs.columns), "passing")
     nodes = narrow_to(nodes, passing.select(F.explode(F.array("node", "other_node")).alias("node")))
     compared = candidates.with_both(passing, nodes, "shingles")
-    overlap = F.size(F.array_intersect("shingles", "other_shingles"))
-    return compared.where(candidates.is_enough(overlap, shingling.percent)).select("node", "other_node")
+    compared = computed_once(compared, overlap=F.size(F.array_intersect("shingles", "other_shingles")))
+    similar = compared.where(candidates.is_enough(F.col("overlap"), shingling.percent))
+    return similar.selectExpr("node", "other_node", "overlap / (size + other_size - overlap) AS similarity")
 
 
 def _with_groups(rows: DataFrame, links: DataFrame) -> DataFrame:
     """Add to rows with a ``node`` the least node that the links connect it to, as ``group``."""
-    blocks = links.coalesce(max(1, math.ceil(links.count() / LINKS_PER_TASK)))
+    blocks = links.select("node", "other_node").coalesce(max(1, math.ceil(links.count() / LINKS_PER_TASK)))
     groups = connected_components(blocks.mapInArrow(_contracted, "node long, root long"))
     return rows.join(groups, "node", "left").withColumn("group", F.coalesce("component", "node")).drop("component")
 
