@@ -52,6 +52,20 @@ def test_importance_is_entropy(spark):
     assert (node.pages, node.presentation, node.content) == pytest.approx((4, math.log(2, 4), 1 - math.log(2, 4) / 3))
 
 
+def test_the_tree_alone_tells_a_large_sites_article_from_the_rest(spark, medium_dataset):
+    rows = [(page["page_id"], "http://one.test/", page["html"]) for page in stored(medium_dataset, "pages")]
+    nodes = {row.label: row for row in site_style_trees(pages(spark, rows)).collect()}
+    assert nodes["ul[1]"].parent == nodes["nav[1]"].node
+    assert nodes["article[1]"].importance > 0.95
+    assert all(nodes[label].importance < 0.75 for label in ("ul[1]", "div.ad"))
+
+
+def test_bytes_that_are_not_utf_8_are_replaced(spark):
+    # Deliberately corrupted text.
+    damaged = spark.sql("SELECT 1 page_id, 'http://a.test/' url, string(x'61ff62') html")
+    assert extract_main_text(damaged).first().text == "a\ufffdb"
+
+
 def test_odd_pages(spark):
     cases = {
         None: "",

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -30,7 +31,7 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 def shared_out(scanned: DataFrame) -> DataFrame:
     """Deal a single small file among all cores, since one task would scan it alone. Anything else stays as it is."""
     spark, files = scanned.sparkSession, scanned.inputFiles()
-    if len(files) == 1 and SharedPath(spark, files[0]).size() < SMALL_TABLE_BYTES:
+    if len(files) == 1 and SharedPath(spark, unquote(files[0])).size() < SMALL_TABLE_BYTES:
         return scanned.repartition(spark.sparkContext.defaultParallelism)
     return scanned
 

@@ -94,7 +94,8 @@ def identify_languages(docs: DataFrame, model: LanguageModel, *, keep: Sequence[
         names = pa.array([UNDETERMINED, *model.languages]).take(chances.argmax(1))
         return pa.StructArray.from_arrays([names, chances.max(1)], ["lang_pred", "score"])
 
-    return with_carried(docs.select(carry(keep), F.inline(F.array(identify("text")))), "lang_pred", "score")
+    identified = docs.select(carry(keep), F.inline(F.array(identify(F.make_valid_utf8("text")))))
+    return with_carried(identified, "lang_pred", "score")
 
 
 def _training_sample(labelled: DataFrame, sample_docs: int, seed: int) -> pa.Table:
@@ -104,7 +105,7 @@ def _training_sample(labelled: DataFrame, sample_docs: int, seed: int) -> pa.Tab
     draw = F.shiftrightunsigned(F.xxhash64(F.lit(seed), "text"), 1)
     place = draw / 2.0**63 * size_of[F.col("lang")]  # about the row's rank in a shuffle of its language
     start = 1 + draw % F.greatest(F.length("text") - EXCERPT_CHARS + 1, F.lit(1))
-    excerpt = F.substr("text", start.cast("int"), F.lit(EXCERPT_CHARS))
+    excerpt = F.make_valid_utf8(F.substr("text", start.cast("int"), F.lit(EXCERPT_CHARS)))
     drawn = rows.where(place < sample_docs).select(place.alias("place"), "lang", excerpt.alias("excerpt"))
     return drawn.distinct().orderBy("place", "lang", "excerpt").limit(sample_docs).toArrow()
 

@@ -64,12 +64,13 @@ class Outline:
     """A page's ``blocks`` in order, and the ``styles`` of its nodes: the kinds of children that each has, in order.
 
     Containers and named paragraphs are nodes. A node is known by a hash of its path from the site, so the same part
-    of a template is the same node on every page.
+    of a template is the same node on every page. ``edges`` has each node's parent, and its own tag and name.
     """
 
     def __init__(self, html: str | None, site: int) -> None:
         self.blocks: list[Block] = []
         self.styles: dict[int, list[str]] = {site: []}
+        self.edges: dict[int, tuple[int | None, str]] = {site: (None, "body")}
         self._open = [Place("", "", site)]
         self._open_tags, self._unnamed = Counter(), Counter()
         self._pieces: list[tuple[Place, str]] = []
@@ -115,16 +116,17 @@ class Outline:
         self._open_tags[tag] += 1
 
     def _child(self, parent: int, tag: str, name: str) -> int:
-        label, style = f"{tag}.{name}", self.styles[parent]
+        label, style = f"{tag}.{name}" if name else tag, self.styles[parent]
         if label not in style[-1:]:
             style.append(label)
         if not name:
             if tag in PARAGRAPHS:
                 return parent
             self._unnamed[parent, tag] += 1
-            label += str(self._unnamed[parent, tag])
+            label += f"[{self._unnamed[parent, tag]}]"
         node = stable_hash(f"{parent} {label}")
         self.styles.setdefault(node, [])
+        self.edges[node] = parent, label
         return node
 
     def _close(self, tag: str) -> None:

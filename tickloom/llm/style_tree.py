@@ -16,6 +16,7 @@ from collections.abc import Iterator, Sequence
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from tickloom.llm.batches import slices_by_bytes, small_batches
 from tickloom.llm.columns import carry, with_carried
@@ -27,22 +28,24 @@ from tickloom.session import materialize
 MIN_IMPORTANCE = 0.5
 TEMPLATE_SHARE = 0.01  # a template's nodes are on this share of a site's pages or more, which bounds their number
 
+NODE_KEY = {"site": pa.int64(), "node": pa.int64(), "parent": pa.int64(), "label": pa.string()}
+PAGE_NODES = pa.schema({**NODE_KEY, "is_furniture": pa.bool_(), "style": pa.int64(), "texts": pa.list_(pa.int64())})
+
 
 def site_style_trees(pages: DataFrame) -> DataFrame:
-    """Merge rows of ``url`` and ``html`` into one row per ``site`` and ``node``, with the ``pages`` that have it.
+    """Merge rows of ``url`` and ``html`` into one row per ``site`` and ``node``, with its ``parent`` and ``label``.
 
-    ``presentation`` is the entropy of the node's styles. ``content`` is 1 minus the mean entropy with which its blocks
-    of text are spread over those pages, or null if it has none. Entropies are to the base of that number of pages,
-    so they run from 0 to 1, and ``importance`` is the greater of the two. All of this is added up from partial
-    counts, so no task holds a whole site.
+    Among the ``pages`` that have the node, ``presentation`` is the entropy of its styles. ``content`` is 1 minus the
+    mean entropy with which its blocks of text are spread over them, or null if it has none. Entropies are to the base
+    of that number of pages, so they run from 0 to 1, and ``importance`` is the greater of the two. All of this is added
+    up from partial counts, so no task holds a whole site.
     """
-    schema = "site long, node long, is_furniture boolean, style long, texts array<long>"
-    nodes = pages.select(_site(), "html").mapInArrow(_nodes, schema)
+    nodes = pages.select(_site(), _html()).mapInArrow(_nodes, from_arrow_schema(PAGE_NODES))
     features = nodes.select("*", F.posexplode(F.array_prepend("texts", F.col("style"))).alias("n", "feature"))
-    seen = features.groupBy("site", "node", (F.col("n") == 0).alias("is_style"), "feature")
+    seen = features.groupBy(*NODE_KEY, (F.col("n") == 0).alias("is_style"), "feature")
     seen = seen.agg(F.count("*").alias("n"), F.bool_and("is_furniture").alias("is_furniture"))
     is_style, n = F.col("is_style"), F.col("n")
-    trees = seen.groupBy("site", "node").agg(
+    trees = seen.groupBy(*NODE_KEY).agg(
         F.bool_and("is_furniture").alias("is_furniture"),
         F.sum(F.when(is_style, n)).alias("pages"),
         F.sum(F.when(is_style, n * F.log(n))).alias("style_repeats"),
@@ -50,7 +53,9 @@ def site_style_trees(pages: DataFrame) -> DataFrame:
     )
     base = F.log(F.greatest("pages", F.lit(2)))
     return trees.select(
-        *("site", "node", "is_furniture", "pages"),
+        *NODE_KEY,
+        "is_furniture",
+        "pages",
         F.round(1 - F.col("style_repeats") / F.col("pages") / base, 9).alias("presentation"),
         F.round(1 - F.col("text_repeats") / base, 9).alias("content"),
     ).withColumn("importance", F.greatest("presentation", "content"))
@@ -74,7 +79,7 @@ def extract_main_text(
 
     trees = materialize(site_style_trees(pages), "style-trees")
     templates = materialize(_templates(trees, min_importance), "templates")
-    rows = pages.select(carry(keep), _site(), "html")
+    rows = pages.select(carry(keep), _site(), _html())
     if (templates.agg(F.sum(F.size("template") + 1)).first()[0] or 0) <= MAX_BROADCAST_KEYS:
         rows = rows.join(F.broadcast(templates), "site", "left")
     else:
@@ -87,6 +92,10 @@ def _site() -> Column:
     return F.xxhash64(F.coalesce(F.nullif(host, F.lit("")), "html")).alias("site")
 
 
+def _html() -> Column:
+    return F.make_valid_utf8("html").alias("html")
+
+
 def _templates(trees: DataFrame, min_importance: float) -> DataFrame:
     """For each site of several pages, the unimportant nodes with text, as its ``template``."""
     is_important = F.col("importance") >= min_importance
@@ -101,8 +110,6 @@ def _templates(trees: DataFrame, min_importance: float) -> DataFrame:
 
 def _nodes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Each page's nodes, with hashes of their style and of their distinct blocks of text."""
-    types = {"site": pa.int64(), "node": pa.int64(), "is_furniture": pa.bool_(), "style": pa.int64()}
-    schema = pa.schema({**types, "texts": pa.list_(pa.int64())})
     for batch in small_batches(batches, "html"):
         rows = []
         for site, html in zip(batch["site"].to_pylist(), batch["html"].to_pylist(), strict=True):
@@ -111,8 +118,9 @@ def _nodes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 texts[block.place.node].add(stable_hash(block.text))
             furniture = {block.place.node for block in outline.blocks if block.place.is_furniture}
             for node, style in outline.styles.items():
-                rows.append((site, node, node in furniture, stable_hash(" ".join(style)), list(texts[node])))
-        yield pa.record_batch(list(zip(*rows, strict=True)), schema=schema)
+                hashes = stable_hash(" ".join(style)), list(texts[node])
+                rows.append((site, node, *outline.edges[node], node in furniture, *hashes))
+        yield pa.record_batch(list(zip(*rows, strict=True)), schema=PAGE_NODES)
 
 
 def _main_text(html: str | None, site: int, template: list[int] | None) -> str:
