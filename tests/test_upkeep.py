@@ -11,6 +11,7 @@ from tests.builders import DAY_MINUTES, at, frame, rows_of, ticks_of, trends_of,
 from tests.compare import assert_same_rows
 from tickloom import schemas
 from tickloom.jobs import asset_names, upkeep
+from tickloom.operators import lookup
 from tickloom.operators.trends import compute_trends
 from tickloom.sources.datasets import Dataset
 
@@ -61,6 +62,13 @@ def test_merging_the_same_exports_again_changes_no_price_and_adds_no_row(spark,
         assert values_of(warehouse.table(upkeep.UNUSABLE_EXPORT_LINES).read(), "line_id") == [13]
 
 
+def test_a_large_backfill_corrects_every_copy_of_a_hot_key(spark, warehouse, monkeypatch):
+    monkeypatch.setattr(lookup, "MAX_BROADCAST_KEYS", 0)
+    warehouse.ticks.append(ticks_of(spark, [("alpha", 1.0, n % 2 and n) for n in range(1000)]))
+    upkeep.merge_exports(warehouse, frame(spark, [(1, 1, "alpha", 2.0, "2024-01-24 00:00:00")], schemas.EXPORTS))
+    assert rows_of(warehouse.ticks.read().groupBy("price_usd").count()) == [(1.0, 500), (2.0, 500)]
+
+
 def test_backfilled_ticks_get_ids_above_the_stored_ones(spark, warehouse):
     warehouse.ticks.append(ticks_of(spark, [("alpha", 1.0, 0), ("alpha", 2.0, DAY_MINUTES)]))
     lines = [(n, 1, "beta", 4.0, f"2024-01-24 00:0{n}:00") for n in (2, 1)]

@@ -87,7 +87,7 @@ def merge_exports(warehouse: Warehouse, exports: DataFrame) -> None:
         lambda: materialize(clean_ticks(exported_ticks(exports)), "exported-ticks"),
         lambda: warehouse.table(UNUSABLE_EXPORT_LINES).append_missing(unusable_lines(exports)),
     )
-    numbered = with_own_ids(offered, warehouse.ticks.first_free_id())
+    numbered = materialize(with_own_ids(offered, warehouse.ticks.first_free_id()), "exported-ticks")
     warehouse.ticks.rewrite(lambda stored: merge_ticks(stored, numbered), warehouse.ticks.days_of(offered))
 
 

@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 from tickloom.functions.times import format_iso, parse_iso, utc_date
 from tickloom.functions.validity import tick_fault
+from tickloom.operators.lookup import look_up
+from tickloom.operators.selection import narrow_to
 from tickloom.operators.series import Series
 from tickloom.operators.tuning import computed_once
 from tickloom.schemas import TICK_COLUMNS, TICK_KEY
@@ -53,19 +55,20 @@ def merge_ticks(stored: DataFrame, offered: DataFrame) -> DataFrame:
     """The stored ticks with ``offered`` ones, at most one per asset and time, merged in.
 
     An offered tick is ``inserted``, or it has ``updated`` or ``confirmed`` the stored price; ``merge_action``
-    says which. Other stored rows are unchanged. Unlike a full outer join, this lets Spark broadcast a small
-    backfill, and split a key of which many copies are stored.
+    says which. Other stored rows are unchanged. Both sides should be stored: a small backfill is broadcast, and
+    otherwise a key of which many copies are stored is salted.
     """
     key = list(TICK_KEY)
-    offers = offered.select(*key, F.struct("price_usd", "export_id").alias("offer"))
+    offers = offered.select(F.struct(*key).alias("key"), F.struct("price_usd", "export_id").alias("offer"))
     action = F.when(F.col("offer.price_usd") == F.col("price_usd"), "confirmed").otherwise("updated")
     corrections = {
         "price_usd": F.coalesce("offer.price_usd", "price_usd"),
         "export_id": F.coalesce("offer.export_id", "export_id"),
         "merge_action": F.when(F.col("offer").isNull(), F.col("merge_action")).otherwise(action),
     }
-    corrected = stored.join(offers, key, "left").withColumns(corrections).select(*stored.columns)
-    known = stored.select(*key).join(offered, key, "left_semi").distinct()
+    corrected = look_up(stored.withColumn("key", F.struct(*key)), offers, "key", "left")
+    corrected = corrected.withColumns(corrections).select(*stored.columns)
+    known = narrow_to(stored.select(*key), offered.select(*key)).distinct()
     inserted = offered.join(known, key, "left_anti").withColumn("merge_action", F.lit("inserted"))
     return corrected.unionByName(inserted, allowMissingColumns=True)
 

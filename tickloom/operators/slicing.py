@@ -30,9 +30,8 @@ LAST = -1  # the slices of a long series count up to this one
 
 # A series is long if it holds more than one share of the rows. The setting overrides the number of shares.
 SLICES_SETTING = "spark.tickloom.slices"
-SMALL_INPUT_ROWS = 20_000  # with fewer, no series is worth cutting
 MIN_SHARES = 6
-MIN_SHARE_ROWS = 100_000
+MIN_SHARE_ROWS = 100_000  # in an input with fewer, no series is worth cutting
 SHARES_PER_TASK = 4
 
 SLICES_PER_SHARE = 8  # keys and slices are hashed to tasks, and many small slices even out better than a few
@@ -83,8 +82,8 @@ def cut_into_slices(rows: DataFrame, ordering: Ordering, *, where: Column | None
     if where is not None:
         rows = rows.where(where)
     shares = _share_count(rows.sparkSession, total)
-    if keys and shares == 1:
-        return _uncut(rows)
+    if shares == 1:
+        return _uncut(rows, ordering)
 
     samples_per_slice = max(MIN_SAMPLES_PER_SLICE, MARGINS_PER_SLICE * reach)
     slice_count = min(shares * SLICES_PER_SHARE if keys else shares, math.ceil(MAX_SAMPLES / samples_per_slice))
@@ -96,7 +95,7 @@ def cut_into_slices(rows: DataFrame, ordering: Ordering, *, where: Column | None
         samples = samples.where(F.size("_sample") > max(1, total // (shares * one_in)))
     cuts = _fetched(_cuts_in_samples(samples, ordering, slice_rows // one_in, reach), reach)
     if keys and not cuts.most:
-        return _uncut(rows)
+        return _uncut(rows, ordering)
     slices = cuts.rows.select(
         *keys,
         F.expr("size(_openers) + 1 AS _slice_count"),
@@ -105,8 +104,10 @@ def cut_into_slices(rows: DataFrame, ordering: Ordering, *, where: Column | None
     return Sliced(_assign_slices(rows, ordering, cuts), slices, cuts.most + 1)
 
 
-def _uncut(rows: DataFrame) -> Sliced:
-    return Sliced(rows.selectExpr("*", f"{UNCUT} AS {SLICE}", f"false AS {LENT}"))
+def _uncut(rows: DataFrame, ordering: Ordering) -> Sliced:
+    # Without keys the slice must not be a constant, or Spark would warn of a window that has no partition.
+    only_slice = UNCUT if ordering.keys else f"{UNCUT} + hash(`{ordering.order[0]}`) % 1"
+    return Sliced(rows.selectExpr("*", f"{only_slice} AS {SLICE}", f"false AS {LENT}"))
 
 
 def _share_count(spark: SparkSession, total_rows: int) -> int:
@@ -114,7 +115,7 @@ def _share_count(spark: SparkSession, total_rows: int) -> int:
     configured = spark.conf.get(SLICES_SETTING, None)
     if configured:
         return max(1, int(configured))
-    if total_rows < SMALL_INPUT_ROWS:
+    if total_rows < MIN_SHARE_ROWS:
         return 1
     return max(MIN_SHARES, min(total_rows // MIN_SHARE_ROWS, SHARES_PER_TASK * task_count(spark)))
 

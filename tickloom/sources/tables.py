@@ -152,8 +152,11 @@ class Table:
         required = {name for name in self.spec.required if name != "id" or name in rows.columns}
         return self._conformed(rows).selectExpr(*(guarded(f) if f.name in required else f.name for f in self.schema))
 
-    def append(self, rows: DataFrame, load_id: str | None = None) -> int:
-        """Add rows and return how many were written. A missing required value fails the whole write."""
+    def append(self, rows: DataFrame, load_id: str | None = None, *, gather: bool = True) -> int:
+        """Add rows and return how many were written. A missing required value fails the whole write.
+
+        If each task holds only a few days anyway, there is no need to ``gather`` the days in a shuffle first.
+        """
         if self.has_finished(load_id):
             return 0
         first_id, rows = self._first_id_for(rows), self.checked(rows)
@@ -163,7 +166,7 @@ class Table:
                 written = self.read_load(load_id)
                 rows = rows.exceptAll(written if first_id is None else self._conformed(written.drop("id")))
             started.touch()
-        count, _ = self._write(rows, "append", load_id=load_id, first_id=first_id)
+        count, _ = self._write(rows, "append", load_id=load_id, first_id=first_id, gather=gather)
         self._finish(load_id)
         return count
 
@@ -287,14 +290,14 @@ class Table:
         return rows.withColumn(name, F.when(_is_among(self._day(), self._hour(), days), F.col(name)).otherwise(refusal))
 
     def _write(
-        self, rows: DataFrame, mode: str, *, load_id: str | None = None, first_id: int | None = None
+        self, rows: DataFrame, mode: str, load_id: str | None = None, first_id: int | None = None, gather: bool = True
     ) -> tuple[int, set[str]]:
         """Write rows, and return their number and the folders that they overwrote."""
         rows = rows.withColumn(LOAD_COLUMN, F.lit(load_id).cast("string"))
         partitions, metrics = [field.name for field in self.partition_fields], [F.count("*").alias("rows")]
         if partitions:
             rows = rows.withColumns(dict(zip(partitions, (self._day(), self._hour()), strict=False)))
-            if self.spark.conf.get(CLUSTER_SETTING, "true") == "true":
+            if gather and self.spark.conf.get(CLUSTER_SETTING, "true") == "true":
                 rows = rows.hint("rebalance", *partitions)
         if partitions and mode == "overwrite":
             metrics.append(F.collect_set(F.struct(F.unix_date(DAY_COLUMN), *partitions[1:])).alias("partitions"))

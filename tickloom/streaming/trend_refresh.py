@@ -33,8 +33,8 @@ def refresh_trends(warehouse: Warehouse, batch: DataFrame, load_id: str, window_
     ticks, tail_table, reach = warehouse.ticks, warehouse.table(TICK_TAILS), max(window_size - 1, 1)
     if tail_table.has_finished(load_id):
         return
-    if ticks.path.exists() and not tail_table.has_finished("history"):
-        tail_table.replace(_tails(_stored(ticks, load_id), reach), load_id="history")
+    if ticks.path.exists() and not tail_table.path.exists():
+        tail_table.rewrite(lambda _: _tails(_stored(ticks, load_id), reach))
     tails, arrived = tail_table.read(), batch.where(is_complete_tick())
     in_tails = tails.select("asset", F.inline("tail")).select(*TICK_COLUMNS)
 
@@ -45,14 +45,16 @@ def refresh_trends(warehouse: Warehouse, batch: DataFrame, load_id: str, window_
         marked = known.withColumn("is_new", F.lit(False)).union(arrived.select(*TICK_COLUMNS, F.lit(True)))
         windows = rolling_windows(complete_series(marked), window_size, is_changed=F.bool_or("is_new"))
         changed = for_storage(as_trend_rows(windows.where(F.col("is_changed")), "is_new"))
-        changed, _ = side_by_side(
+        moved_on = _tails(in_tails.unionByName(arrived), reach, tails)
+        changed, moved_on, _ = side_by_side(
             warehouse.spark,
             lambda: copies.enter_context(working_copy(changed, "changed-trends")),
+            lambda: copies.enter_context(working_copy(moved_on, "tails")),
             lambda: ticks.append(arrived, load_id),
         )
         warehouse.trends.upsert(changed.where(~F.col("is_new")), [*TREND_KEY, "tick_id"], f"{load_id}-corrections")
         warehouse.trends.append(changed.where(F.col("is_new")), load_id)
-    tail_table.rewrite(lambda _: _tails(in_tails.unionByName(arrived), reach, tails), load_id=load_id)
+        tail_table.rewrite(lambda _: moved_on, load_id=load_id)
 
 
 def _stored(ticks: Table, load_id: str, days: Days | None = None) -> DataFrame:
