@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from dataclasses import replace
+from datetime import date
 from pathlib import Path
 
 import pytest
@@ -11,6 +12,7 @@ from pyspark.errors import StreamingQueryException
 from tests.builders import DAY_MINUTES, at, frame, rows_of, series_of, snapshots_of, ticks_of, values_of
 from tests.compare import assert_same_rows, assert_trends_match_ticks
 from tickloom import schemas
+from tickloom.functions.times import midnight
 from tickloom.jobs.trends import append_trends, rebuild_trends
 from tickloom.sources.tables import Table
 from tickloom.sources.warehouse import RAW_PRICES, TREND_METRICS, Warehouse
@@ -128,8 +130,9 @@ def test_sliding_windows_are_current_after_every_batch_and_other_hours_stay(spar
         deliver(twice, warehouse, ticks_of(spark, [("alpha", price, 1), ("alpha", -1.0, 1)]))
         assert rows_of(table.read()) == [("alpha", at(minute), *expected) for minute in (-45, -30, -15, 0)]
     files = files_of(table)
-    deliver(job, warehouse, ticks_of(spark, [("alpha", 1.0, 300)]))
-    assert files < files_of(table)
+    unset_clock = frame(spark, [(2, "alpha", 1.0, midnight(date.min))], schemas.TICKS)
+    deliver(job, warehouse, ticks_of(spark, [("alpha", 1.0, 300)]).union(unset_clock))
+    assert files < files_of(table) and table.read().count() == 12
 
 
 @pytest.mark.usefixtures("many_slices")

@@ -87,6 +87,14 @@ def test_a_load_that_was_stopped_halfway_is_completed_once(warehouse, two_days,
     assert warehouse.ticks.read_before("load").isEmpty()
 
 
+def test_a_retried_load_keeps_its_ids_only_if_it_stored_rows_under_them(warehouse, two_days):
+    table = warehouse.ticks
+    assert table.first_free_id("stopped") == table.first_free_id("finished") == 1
+    table.append(two_days, "finished")
+    assert (table.first_free_id("stopped"), table.first_free_id("finished")) == (3, 1)
+    assert table.first_id_since("stopped") == 1
+
+
 def test_replacing_days_empties_those_without_new_rows_and_keeps_others(warehouse, two_days):
     warehouse.ticks.append(two_days)
     warehouse.ticks.replace(two_days.limit(0), [FIRST_DAY])

@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, DoubleType, IntegerType, StringType, StructField, StructType
 
-from tickloom.functions.times import DAY, EPOCH, HOUR, interval_number, is_among_days, midnight, utc_date
+from tickloom.functions.times import DAY, EPOCH, HOUR, instant, interval_number, is_among_days, midnight, utc_date
 from tickloom.schemas import ROW_ADDRESS
 from tickloom.session import side_by_side
 from tickloom.sources.files import SharedPath, WorkFolder, parquet_writer
@@ -115,7 +115,7 @@ class Table:
 
     def hours_of(self, rows: DataFrame) -> set[date | datetime]:
         """The hours that rows with a time belong in, but the whole day where a batch job has stored that in one."""
-        numbers = rows.select(interval_number(self.spec.dated_by, HOUR)).distinct().collect()
+        numbers = rows.select(interval_number(self._time(), HOUR)).distinct().collect()
         hours = [midnight(EPOCH) + number * HOUR for (number,) in numbers]
         whole = [day for day in {hour.date() for hour in hours} if (self.path / self._leaf(day)).exists()]
         if whole:
@@ -123,17 +123,21 @@ class Table:
         return {hour.date() if hour.date() in whole else hour for hour in hours}
 
     def first_free_id(self, load_id: str | None = None) -> int:
-        """An id above all that are stored. A load is told the same one at every attempt."""
+        """An id above all that are stored. A load that has stored rows is told the same one as last time."""
         told = self._marker(load_id, "first-id") if load_id else None
-        if told and (earlier := told.names()):
-            return int(earlier[0])
+        self.recover()
+        if told and told.names() and not self.read_load(load_id).isEmpty():
+            return max(map(int, told.names()))
         if self._greatest_id is None or not self._streamed:
-            self.recover()
             self._greatest_id = (self.path.exists() and self.read().agg(F.max("id")).first()[0]) or 0
         if told:
             (told / str(self._greatest_id + 1)).touch()
         return self._greatest_id + 1
 
+    def first_id_since(self, run_id: str) -> int:
+        """The id that was free when a run first asked, so that even after a restart it can tell which rows it added."""
+        return min(map(int, self._marker(run_id, "first-id").names() or [self.first_free_id(run_id)]))
+
     def has_finished(self, load_id: str | None) -> bool:
         """Tell whether a write with this id has been completed, after finishing any stopped rewrite."""
         self.recover()
@@ -260,13 +264,18 @@ class Table:
     def _writes_hours(self) -> bool:
         return self.spec.has_hours and self._streamed
 
+    def _time(self) -> Column:
+        """A window around the year 1 of an unset clock can begin before the calendar, and is filed at its start."""
+        time, earliest = F.col(self.spec.dated_by), instant(datetime.min)
+        return F.when(time < earliest, earliest).otherwise(time)
+
     def _hour(self) -> Column:
-        hour = F.pmod(interval_number(self.spec.dated_by, HOUR), F.lit(24)) if self._writes_hours else F.lit(None)
+        hour = F.pmod(interval_number(self._time(), HOUR), F.lit(24)) if self._writes_hours else F.lit(None)
         return F.coalesce(hour.cast("int"), F.lit(WHOLE_DAY))
 
     def _day(self) -> Column:
         name = self.spec.dated_by
-        return F.col(name) if isinstance(self.schema[name].dataType, DateType) else utc_date(name)
+        return F.col(name) if isinstance(self.schema[name].dataType, DateType) else utc_date(self._time())
 
     def _conformed(self, rows: DataFrame) -> DataFrame:
         return _cast_to(rows, self.schema.fields)
@@ -329,7 +338,9 @@ class Table:
         leaves, named = set(), {self._leaf(hour.date(), hour.hour) for hour in hours}
         for day in self.days() if days is None else self.days() & {*days, *(hour.date() for hour in hours)}:
             folder = _folder_of(day)
-            stored = {f"{folder}/{name}" for name in (self.path / folder).names()} if self.spec.has_hours else {folder}
+            stored = {folder}
+            if self.spec.has_hours:
+                stored = {f"{folder}/{name}" for name in (self.path / folder).names() if name.startswith(HOUR_COLUMN)}
             leaves |= stored if days is None or day in days else stored & named
         return leaves
 

@@ -8,7 +8,7 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickloom.functions.times import HOUR, floor_time, shifted, utc_date
+from tickloom.functions.times import DAY, HOUR, floor_time, shifted, utc_date
 from tickloom.functions.validity import has_bad_asset, has_bad_price
 from tickloom.operators.lookup import look_up
 from tickloom.operators.quality.outages import OUTAGE_GAP, failed_requests, feed_outages
@@ -98,10 +98,10 @@ def _update_outages(warehouse: Warehouse, batch: DataFrame, load_id: str, gap: t
 
 def _regroup(outages: Table, failures: Table, arrived: DataFrame, load_id: str, gap: timedelta) -> None:
     """Regroup the failures around the arrived ones, and rewrite only the days of the outages that this changes."""
-    first_day = arrived.agg(utc_date(shifted(F.min("observed_at"), -gap))).first()[0]
+    first_day = arrived.agg(utc_date(F.min("observed_at"))).first()[0]
     if first_day is None:
         return
-    touched = _outages_near(outages.read([day for day in outages.days() if day >= first_day]), arrived, gap)
+    touched = _outages_near(outages.read([day for day in outages.days() if first_day - day < DAY + gap]), arrived, gap)
     ends = touched.select("feed_id", F.explode(F.array("started_at", "ended_at")))
     with working_copy(_spans(arrived.select("feed_id", "observed_at").union(ends)), "outage-spans") as spans:
         since, until = spans.agg(utc_date(F.min("since")), utc_date(F.max("until"))).first()

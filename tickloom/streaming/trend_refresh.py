@@ -12,7 +12,7 @@ from contextlib import ExitStack
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tickloom.functions.times import DAY, utc_date
+from tickloom.functions.times import DAY, instant, midnight, utc_date
 from tickloom.functions.validity import is_complete_tick
 from tickloom.operators.lookup import look_up
 from tickloom.operators.ticks import complete_series, last_ticks
@@ -102,7 +102,7 @@ def _around_late_ticks(
     if older:
         # The day before nearly always has enough. Older days are read only for an asset that was silent on it.
         served = found.where(F.col("leads")).groupBy("asset").count().where(F.col("count") >= reach)
-        wanting = spans.where(F.datediff(F.lit(first_day), utc_date("first_at")) > 1).join(served, "asset", "left_anti")
+        wanting = spans.where(F.col("first_at") < instant(midnight(first_day - DAY))).join(served, "asset", "left_anti")
         if not wanting.isEmpty():
             old = last_ticks(look_up(_stored(ticks, load_id, older), wanting, "asset", "left_semi"), reach)
             return found.select(*TICK_COLUMNS).unionByName(kept(old))
