@@ -83,6 +83,13 @@ def test_training_follows_the_schedules(spark):
     ]
 
 
+def test_documents_are_shuffled_once_to_be_planned(spark, configure):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    planned = plan_mix(frame(spark, [(1, "a", "w")], DOCS), frame(spark, [("a", [1.0, 1.0])], SCHEDULES), F.lit(1))
+    of_documents_and_of_cells = re.findall(r"Exchange hashpartitioning\((?:cast\()?_cell#\d+[, ]", plan_of(planned))
+    assert len(of_documents_and_of_cells) == 2
+
+
 def test_a_negative_weight_is_refused(spark):
     with pytest.raises(Exception, match="a schedule needs"):
         plan_mix(frame(spark, [(1, "a", "w")], DOCS), frame(spark, [("a", [1.0, -1.0])], SCHEDULES), F.lit(1))

@@ -22,6 +22,8 @@ class ShuffledGroups:
         bits = (CELLS_PER_TASK * task_count(rows.sparkSession)).bit_length()
         # A struct with a null field equals itself, so the null group needs no care in the join.
         cell = F.struct(F.col(group).alias("group"), F.shiftright("_order", 64 - bits).alias("range"))
+        # With the very type that it has once stored, the join and the window after it share one shuffle.
+        cell = cell.cast(f"struct<group: {rows.schema[group].dataType.simpleString()}, range: bigint>")
         self._group = group
         self._rows = rows.withColumns({"_order": order, "_amount": amount.cast("long")}).withColumn("_cell", cell)
         self._cells = materialize(self._rows.groupBy("_cell").agg(F.sum("_amount").alias("_amount")), "cells")
