@@ -11,7 +11,7 @@ import pytest
 from tests.llm.corpora import ODD_TEXTS, documents, frame, stored, words
 from tickloom.llm import jaccard_candidates, jaccard_join, runs
 from tickloom.llm.jaccard_join import drop_near_duplicates, similar_pairs, similarity_classes
-from tickloom.llm.shingles import PARITY_WORDS, Shingling
+from tickloom.llm.shingles import PARITY_WORDS, PREFIXES, Shingling
 
 
 def sets_of(texts, width):
@@ -104,6 +104,6 @@ def test_further_orders_refuse_texts_that_only_share_a_passage(spark):
     texts = [words(400, 1), words(398, 1), words(100, 1) + words(300, 2)]
     sets = Shingling(3, 90).whole_sets(frame(spark, enumerate(map(" ".join, texts)), "node long, text string"))
     sets = {row.node: (len(row.shingles), row.prefixes) for row in sets.collect()}
-    schema = "other long, size int, prefixes array<array<long>>, other_size int, other_prefixes array<array<long>>"
+    schema = f"other long, size int, prefixes {PREFIXES}, other_size int, other_prefixes {PREFIXES}"
     pairs = frame(spark, [(other, *sets[0], *sets[other]) for other in (1, 2)], schema)
     assert [row.other for row in pairs.where(jaccard_candidates.passes_further_orders(90)).collect()] == [1]

@@ -89,13 +89,14 @@ def passes_further_orders(percent: int) -> Column:
     """Whether a pair shares enough of its ``prefixes`` under every further order.
 
     Whatever the prefix that ends first does not share with the other prefix, it does not share with the other set.
+    Tags that are equal by chance only make this more lenient.
     """
     passes = F.lit(True)
     for order in range(FURTHER_ORDERS):
         ours, theirs = F.col("prefixes")[order], F.col("other_prefixes")[order]
-        unseen = F.when(F.element_at(ours, -1) <= F.element_at(theirs, -1), F.col("size") - F.size(ours))
-        unseen = unseen.otherwise(F.col("other_size") - F.size(theirs))
-        passes &= is_enough(F.size(F.array_intersect(ours, theirs)) + unseen, percent)
+        of_ours = F.col("size") - F.size(F.array_except(ours["tags"], theirs["tags"]))
+        of_theirs = F.col("other_size") - F.size(F.array_except(theirs["tags"], ours["tags"]))
+        passes &= is_enough(F.when(ours["last"] <= theirs["last"], of_ours).otherwise(of_theirs), percent)
     return passes
 
 

@@ -21,6 +21,7 @@ from tickloom.llm.batches import Texts, bucket_of, count_buckets, offsets_of, sc
 
 SKETCH_BITS = 18
 FURTHER_ORDERS = 2
+PREFIXES = "array<struct<last: long, tags: array<short>>>"
 PARITY_WORDS = 16
 
 # In the first order a shingle is a token: a rank of one byte, then 56 bits of its hash. Ranks from COMMON_RANK on go
@@ -72,20 +73,25 @@ class Shingling:
         return docs.select("key", "text").mapInArrow(describe, schema)
 
     def whole_sets(self, docs: DataFrame) -> DataFrame:
-        """Replace ``text`` by its ``shingles``, and by their sorted ``prefixes`` under each further order."""
+        """Replace ``text`` by its ``shingles``, and by their ``prefixes`` under each further order.
+
+        A prefix travels with every candidate pair, so it has just its ``last`` shingle in full, and 16-bit ``tags``.
+        """
 
         def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in small_batches(batches):
                 shingles = _lower_case(batch).word_ngrams(self.width, keep_short=True)
                 sets = list(_sets(shingles.hashes, shingles.counts))
                 orders = (np.sort(scramble(one + n).view(np.int64)) for one in sets for n in range(FURTHER_ORDERS))
+                heads = [self._prefix(one) for one in orders]
+                parts = [pa.array(head[-1] for head in heads), _lists(heads, np.int16)]
                 per_set = np.arange(len(sets) + 1, dtype=np.int32) * FURTHER_ORDERS
-                prefixes = pa.ListArray.from_arrays(per_set, _lists([self._prefix(one) for one in orders]))
+                prefixes = pa.ListArray.from_arrays(per_set, pa.StructArray.from_arrays(parts, ["last", "tags"]))
                 described = batch.drop_columns("text").append_column("shingles", _lists(sets))
                 yield described.append_column("prefixes", prefixes)
 
         others = docs.drop("text").schema.toDDL()
-        return docs.mapInArrow(describe, f"{others}, shingles array<long>, prefixes array<array<long>>")
+        return docs.mapInArrow(describe, f"{others}, shingles array<long>, prefixes {PREFIXES}")
 
     def _prefix(self, ordered: np.ndarray) -> np.ndarray:
         return ordered[: len(ordered) * (100 - self.percent) // 100 + 1]
@@ -125,6 +131,6 @@ def _parity(tokens: np.ndarray) -> np.ndarray:
     return np.packbits(np.bincount(tokens.view(np.int64) & (buckets - 1), minlength=buckets) & 1 > 0).view(np.int64)
 
 
-def _lists(arrays: list[np.ndarray]) -> pa.Array:
+def _lists(arrays: list[np.ndarray], dtype: type = np.int64) -> pa.Array:
     offsets = offsets_of([len(array) for array in arrays]).astype(np.int32)
-    return pa.ListArray.from_arrays(offsets, np.concatenate(arrays).view(np.int64))
+    return pa.ListArray.from_arrays(offsets, np.concatenate(arrays).astype(dtype))
