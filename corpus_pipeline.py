@@ -20,6 +20,9 @@ from tickloom.session import materialize
 
 MIN_LANGUAGE_SCORE = 0.5
 
+# The stages' Python workers stay alive side by side, and each keeps the memory of the largest batch that it was sent.
+ARROW_BATCH_SETTING, ARROW_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", "2m"
+
 
 def keep_identified_languages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop documents that have no letter or are not mostly in one language, and fill in ``lang`` where it is null.
@@ -81,4 +84,6 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def _documents(docs: DataFrame) -> DataFrame:
+    settings = docs.sparkSession.conf
+    settings.set(ARROW_BATCH_SETTING, settings.get(ARROW_BATCH_SETTING, ARROW_BATCH_BYTES))
     return corpus.shared_out(docs.select(*DOCUMENT_COLUMNS))
