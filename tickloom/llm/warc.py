@@ -26,6 +26,7 @@ from pyspark.sql.types import StructType
 
 from tickloom.llm.batches import small_batches
 from tickloom.operators.lookup import MAX_BROADCAST_KEYS, join_salted
+from tickloom.operators.tuning import task_count
 from tickloom.session import working_copy
 from tickloom.sources.files import SharedPath, parquet_writer
 
@@ -103,7 +104,9 @@ def read_records(chosen: DataFrame, folder: str) -> DataFrame:
         places = (place for batch in batches for place in zip(*batch.to_pydict().values(), strict=True))
         return _batched(map(_parsed, _fetched(places, location)), schema)
 
-    places = chosen.select("archive", "offset", "length").repartition("archive", F.expr(f"offset div {EXTENT_BYTES}"))
+    # Index rows are tiny beside their records, so adaptive execution would give them all to a few tasks.
+    tasks, extent = task_count(chosen.sparkSession), F.expr(f"offset div {EXTENT_BYTES}")
+    places = chosen.select("archive", "offset", "length").repartition(tasks, "archive", extent)
     return places.sortWithinPartitions("archive", "offset").mapInArrow(read, RECORDS)
 
 
