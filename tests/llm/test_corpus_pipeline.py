@@ -63,6 +63,13 @@ def test_every_draw_is_packed(after):
     assert max(gapless_fills(after["packing"])) == 1024
 
 
+def test_full_sequences_come_in_the_order_of_the_mix(after):
+    assert len({row.position for row in after["packing"]}) == len(after["source_mixing"])
+    in_training = sorted(after["packing"], key=lambda row: row.sequence_position)
+    positions = [row.position for row in in_training if row.length == 1024]
+    assert positions and positions == sorted(positions)
+
+
 def test_no_documents(spark, tmp_path):
     documents(spark, []).write.parquet(str(tmp_path / "documents.parquet"))
     assert corpus_pipeline.run(spark, str(tmp_path)).isEmpty()

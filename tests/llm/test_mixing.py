@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from tests.llm.corpora import ODD_TEXTS, frame, plan_of, stored, with_clashing_columns
 from tickloom.llm import runs
 from tickloom.llm.corpus import word_count
-from tickloom.llm.mixing import plan_mix, ramped_schedules, training_order
+from tickloom.llm.mixing import plan_mix, ramped_schedules, stored_order, training_order
 
 DOCS, SCHEDULES = "doc_id long, source string, text string", "source string, schedule array<double>"
 
@@ -98,3 +98,11 @@ def test_a_negative_weight_is_refused(spark):
 def test_no_documents(spark):
     docs = frame(spark, [], DOCS)
     assert training_order(plan_mix(docs, ramped_schedules(docs, [1]), word_count("text"))).isEmpty()
+
+
+def test_stored_rows_get_their_order_back_whatever_the_sizes_of_their_files(spark, tmp_path):
+    rows = spark.range(0, 100, 1, 5).selectExpr("id AS doc_id", "repeat(sha2(string(id), 512), int(id)) AS file")
+    rows.write.parquet(str(tmp_path / "mix"))
+    ordered = stored_order(with_clashing_columns(spark.read.parquet(str(tmp_path / "mix"))))
+    assert sorted(ordered.collect()) == [(n, n / 100) for n in range(100)]
+    assert sorted(stored_order(rows).collect()) == [(n, None) for n in range(100)]

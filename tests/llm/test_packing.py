@@ -18,7 +18,7 @@ from tests.llm.corpora import ODD_TEXTS, documents, frame, numbered, stored, wit
 from tickloom.llm import runs
 from tickloom.llm.batches import Texts
 from tickloom.llm.corpus import default_tokenizer
-from tickloom.llm.packing import assemble_sequences, pack, plan_layouts
+from tickloom.llm.packing import SEAT, assemble_sequences, pack, plan_layouts
 from tickloom.llm.tokens import Encoder, cut_into_pieces
 
 
@@ -91,6 +91,30 @@ def test_places_do_not_depend_on_partitioning_and_impossible_lengths_get_none(sp
     assert gapless_fills(one[3:]) == plain_packing([length for _, length in rows[3:]], 100)
 
 
+def test_sequences_keep_the_order_of_a_curriculum_and_are_no_more_for_it(spark):
+    lengths = random.Random(3).choices([7, 20, 34, 50, 51, 100], k=12_000)
+    rows = [(n, length, n / len(lengths)) for n, length in enumerate(lengths)]
+    placed = pack(frame(spark, rows, "id long, length int, due double"), 100, position="due").collect()
+    assert gapless_fills(placed) == plain_packing(lengths, 100)
+    assert len({(row.sequence_id, row.sequence_position) for row in placed}) == len(gapless_fills(placed))
+    assert np.quantile([abs(row.due - row.sequence_position) for row in placed], 0.99) < 0.04
+
+
+def test_odd_positions_lose_no_piece(spark):
+    rows = [(1, 100, 9.0), (2, 100, 0.5), (2, 100, 0.5), (3, 100, -math.inf), (4, 60, None), (5, 60, math.nan)]
+    pieces = with_clashing_columns(frame(spark, [*rows, (6, None, 0.1)], "id long, length int, due double"))
+    moments = sorted((row.id, row.sequence_position) for row in pack(pieces, 100, position="due").collect())
+    assert moments == [(1, 0.875), (2, 0.375), (2, 0.625), (3, 0.125), (4, 0.25), (5, 0.75), (6, None)]
+
+
+def test_ranks_are_dealt_exactly_among_a_trillion_pieces(spark):
+    slots = "array(named_struct('among', 1200000000000, 'ranks', 800000000000), "
+    slots += "named_struct('among', 400000000000, 'ranks', 400000000000)) AS slots"
+    last_ranks = spark.range(12 * 10**11 - 3, 12 * 10**11).selectExpr("id AS preceding", slots)
+    seats = [(seat.slot.ranks, seat.slot.ranks - seat.rank) for (seat,) in last_ranks.selectExpr(SEAT).collect()]
+    assert sorted(seats) == [(4 * 10**11, 1), (8 * 10**11, 1), (8 * 10**11, 2)]
+
+
 @settings(database=None, derandomize=True, deadline=None)
 @given(st.lists(st.integers(1, 30), max_size=80))
 def test_planning_on_the_histogram_equals_packing_piece_by_piece(lengths):

@@ -11,11 +11,13 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickloom.llm.columns import KEPT, carry, with_carried
 from tickloom.llm.shuffled import ShuffledGroups
+from tickloom.operators.lookup import broadcast_if_few
 from tickloom.session import materialize
 
 
@@ -57,6 +59,25 @@ def training_order(planned: DataFrame, keep: Sequence[str] = ("doc_id",)) -> Dat
     return with_carried(draws.orderBy("position", F.xxhash64(KEPT)), "epoch", "position")
 
 
+def stored_order(stored: DataFrame, keep: Sequence[str] = ("doc_id",)) -> DataFrame:
+    """Give rows that were written in :func:`training_order` a ``position`` again: the share of rows before them.
+
+    Spark scans Parquet files in no particular order, so this goes by their names and each row's place in its file.
+    Rows that do not come straight from such files have no order, and their position is null.
+    """
+    try:
+        origin = stored.metadataColumn("_metadata")
+        rows = stored.select(carry(keep), origin["file_path"].alias("file"), origin["row_index"].alias("row"))
+    except AnalysisException:
+        return with_carried(stored.select(carry(keep)), F.lit(None).cast("double").alias("position"))
+    by_name = Window.orderBy("file")  # over one row per file
+    total = F.sum("rows").over(by_name.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
+    files = rows.groupBy("file").agg((F.max("row") + 1).alias("rows"))
+    files = files.select("file", (F.sum("rows").over(by_name) - F.col("rows")).alias("earlier"), total.alias("total"))
+    rows = rows.join(broadcast_if_few(materialize(files, "file-order")), "file")
+    return with_carried(rows, ((F.col("earlier") + F.col("row")) / F.col("total")).alias("position"))
+
+
 def ramped_schedules(docs: DataFrame, weights: Sequence[float]) -> DataFrame:
     """Give the sources, sorted by name with null last, the overall ``weights`` in turn.
 

@@ -5,14 +5,16 @@ longest with the longest that fits beside it. The others then go, longest first,
 
 Pieces of one length are interchangeable, so this is planned on the histogram of lengths, which the capacity bounds.
 Every piece then finds its place from its rank among those of its length. The packing is thus that of the whole
-corpus, and does not depend on how it is partitioned.
+corpus, and does not depend on how it is partitioned. Every layout draws on all ranks of its lengths at an even pace,
+so ranking pieces by their place in a curriculum keeps that order among the sequences.
 """
 
 from __future__ import annotations
 
 from bisect import bisect_left, bisect_right, insort
-from collections import Counter
+from collections import Counter, defaultdict
 from collections.abc import Iterator, Mapping
+from itertools import accumulate
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -21,9 +23,20 @@ from pyspark.sql import functions as F
 
 from tickloom.llm.columns import KEPT, carry, with_carried
 from tickloom.llm.shuffled import ShuffledGroups
+from tickloom.operators.tuning import computed_once
 from tickloom.session import materialize
 
-SLOT_COLUMNS = ("length", "first_rank", "ranks", "per_sequence", "first_sequence", "first_offset")
+SLOT_COLUMNS = ("among", "ranks", "per_sequence", "first_sequence", "first_offset")
+
+# A piece's slot, and its rank there. Each slot in turn takes its ranks at even steps among those that are left, and
+# the others close up. The product of two counts of pieces may not fit 64 bits.
+TAKEN_BEFORE = "(cast({rank} AS decimal(18)) * offer.ranks div offer.among)"
+SEAT = """aggregate(slots, named_struct('rank', preceding, 'slot', get(slots, -1)), (seat, offer) -> CASE
+    WHEN seat.slot IS NOT NULL THEN seat
+    WHEN {through} > {before} THEN named_struct('rank', {before}, 'slot', offer)
+    ELSE named_struct('rank', seat.rank - {before}, 'slot', seat.slot) END)""".format(
+    before=TAKEN_BEFORE.format(rank="seat.rank"), through=TAKEN_BEFORE.format(rank="seat.rank + 1")
+)
 
 
 class Layout(NamedTuple):
@@ -34,25 +47,34 @@ class Layout(NamedTuple):
     sequences: int
 
 
-def pack(pieces: DataFrame, capacity: int) -> DataFrame:
+def pack(pieces: DataFrame, capacity: int, *, position: str | None = None) -> DataFrame:
     """Add a ``sequence_id``, and the ``offset`` in that sequence, to rows with a ``length``. No gaps are left.
 
+    ``position`` names a column that says when a piece is to be trained on, spread from 0 to 1. Each sequence then
+    holds pieces of about one moment, its ``sequence_position``, and no more sequences are needed than without it.
+    The more pieces there are of a length, the closer they stay to their moment. Less than 0 counts as 0, more
+    than 1 as 1, and null as a random but repeatable moment.
+
     Rows of equal length, repeated ones too, each get a place of their own, and the same ones on every run. A row
     whose length is null, or not from 1 to ``capacity``, gets nulls. No rows give none.
     """
     length = F.when(F.col("length").between(1, capacity), F.col("length").cast("long"))
     rows = materialize(pieces.select(carry(pieces.columns), length.alias("length")), "pieces")
-    by_length = ShuffledGroups(rows, "length", F.lit(1), F.xxhash64(KEPT))
+    order = _by_position(F.col(KEPT)[position], F.xxhash64(KEPT)) if position else F.xxhash64(KEPT)
+    by_length = ShuffledGroups(rows, "length", F.lit(1), order)
     layouts = plan_layouts(dict(by_length.totals().dropna().collect()), capacity)
-    slots = pa.Table.from_pylist(list(_slots(layouts)), pa.schema((name, pa.int64()) for name in SLOT_COLUMNS))
-    slots = pieces.sparkSession.createDataFrame(slots).withColumnRenamed("length", "slot_length")
+    slots = pieces.sparkSession.createDataFrame(_slots_by_length(layouts))
 
-    rank = F.col("preceding") - F.col("first_rank")
-    is_own_slot = (F.col("length") == F.col("slot_length")) & (rank >= 0) & (rank < F.col("ranks"))
-    placed = by_length.with_preceding().join(F.broadcast(slots), is_own_slot, "left")
-    sequence = F.col("first_sequence") + F.call_function("div", rank, F.col("per_sequence"))
-    offset = F.col("first_offset") + rank % F.col("per_sequence") * F.col("length")
-    return with_carried(placed, sequence.alias("sequence_id"), offset.alias("offset"))
+    ranked = by_length.with_preceding().join(F.broadcast(slots), "length", "left")
+    placed = computed_once(ranked, seat=F.expr(SEAT)).select(KEPT, "length", "seat.rank", "seat.slot.*")
+    number = F.expr("rank div per_sequence")
+    results = [
+        (F.col("first_sequence") + number).alias("sequence_id"),
+        F.expr("first_offset + rank % per_sequence * length AS offset"),
+    ]
+    if position:
+        results.append(((number + 0.5) * F.col("per_sequence") / F.col("ranks")).alias("sequence_position"))
+    return with_carried(placed, *results)
 
 
 def assemble_sequences(packed: DataFrame) -> DataFrame:
@@ -96,14 +118,25 @@ def _matched(left: dict[int, int], capacity: int) -> Iterator[Layout]:
                 del lengths[bisect_left(lengths, length)]
 
 
-def _slots(layouts: list[Layout]) -> Iterator[dict[str, int]]:
-    """Which ranks of each length go to which sequences, and where in them."""
-    ranks_given, first_sequence = Counter(), 0
+def _by_position(position: Column, tie_break: Column) -> Column:
+    """An order that spreads over all 64 bits as a hash would, with the position in the leading 40."""
+    moment = F.least(F.greatest(position.cast("double"), F.lit(0.0)), F.lit(1.0))
+    order = F.shiftleft((moment * (2**40 - 1)).cast("long") - 2**39, 24) + F.pmod(tie_break, F.lit(2**24))
+    return F.when(position.isNull(), tie_break).otherwise(order)
+
+
+def _slots_by_length(layouts: list[Layout]) -> pa.Table:
+    """Each length's slots, largest first: how many ``ranks`` a layout takes, ``among`` those left, and where to."""
+    slots, first_sequence = defaultdict(list), 0
     for layout in layouts:
         offset = 0
         for length, each in layout.contents:
-            slot = (length, ranks_given[length], each * layout.sequences, each, first_sequence, offset)
-            yield dict(zip(SLOT_COLUMNS, slot, strict=True))
-            ranks_given[length] += each * layout.sequences
+            slots[length].append((each * layout.sequences, each, first_sequence, offset))
             offset += each * length
         first_sequence += layout.sequences
+    listed = []
+    for of_length in map(sorted, slots.values()):
+        among = accumulate(ranks for ranks, *_ in of_length)
+        listed.append([(left, *slot) for left, slot in zip(among, of_length, strict=True)][::-1])
+    slot_type = pa.struct((name, pa.int64()) for name in SLOT_COLUMNS)
+    return pa.table({"length": pa.array(list(slots), pa.int64()), "slots": pa.array(listed, pa.list_(slot_type))})

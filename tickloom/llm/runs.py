@@ -36,11 +36,12 @@ def packed_pieces(spark: SparkSession, folder: str, tokenizer_file: str | None =
     return packing_manifest(read_table(spark, folder, "documents"), tokenizer_file)
 
 
-def packing_manifest(docs: DataFrame, tokenizer_file: str | None = None) -> DataFrame:
+def packing_manifest(docs: DataFrame, tokenizer_file: str | None = None, position: str | None = None) -> DataFrame:
     """Pack any documents. Each piece has a checksum in place of its ids, so that no token is shuffled."""
     vocabulary, capacity = tokenizer_file or corpus.default_tokenizer(), corpus.SEQUENCE_TOKENS
-    pieces = cut_into_pieces(docs, vocabulary, capacity=capacity, end_id=corpus.END_OF_DOCUMENT)
-    return pack(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), capacity)
+    keep = ("doc_id", position) if position else ("doc_id",)
+    pieces = cut_into_pieces(docs, vocabulary, capacity=capacity, end_id=corpus.END_OF_DOCUMENT, keep=keep)
+    return pack(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), capacity, position=position)
 
 
 def secret_findings(spark: SparkSession, folder: str) -> DataFrame:

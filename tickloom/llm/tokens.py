@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame
 from tokenizers import Tokenizer, models, pre_tokenizers
 
 from tickloom.llm.batches import Texts, expand, offsets_of, small_batches
+from tickloom.llm.columns import KEPT, carry, with_carried
 
 ID_TYPE = np.dtype("<u4")
 REMEMBERED_WORDS = 500_000
@@ -21,10 +22,12 @@ LONGEST_REMEMBERED_WORD = 64
 WORDS_PER_CALL = 1024
 
 
-def cut_into_pieces(docs: DataFrame, tokenizer_file: str, *, capacity: int, end_id: int) -> DataFrame:
+def cut_into_pieces(
+    docs: DataFrame, tokenizer_file: str, *, capacity: int, end_id: int, keep: Sequence[str] = ("doc_id",)
+) -> DataFrame:
     """Tokenise each ``text``, add ``end_id``, and cut what exceeds ``capacity``. Only a first piece can be shorter.
 
-    Gives ``doc_id``, ``piece`` (from 0), ``start`` (the document's ids before it), ``length``, and the ``ids`` as
+    Gives the kept columns, ``piece`` (from 0), ``start`` (the document's ids before it), ``length``, and the ``ids`` as
     little-endian unsigned 32-bit numbers. A null or empty text is just ``end_id``. Repeated rows, and rows without
     an id, are cut like any other. The tokenizer file is read here and travels with the job.
     """
@@ -40,10 +43,11 @@ def cut_into_pieces(docs: DataFrame, tokenizer_file: str, *, capacity: int, end_
             length = np.minimum(end, capacity)
             columns = {"piece": piece.astype(np.int32), "start": end - length, "length": length}
             pieces = _cut_bytes(ids, offsets_of(length) * ID_TYPE.itemsize).cast(pa.binary())
-            yield pa.record_batch({"doc_id": batch["doc_id"].take(doc), **columns, "ids": pieces})
+            yield pa.record_batch({KEPT: batch[KEPT].take(doc), **columns, "ids": pieces})
 
-    texts = docs.select(docs["doc_id"].cast("long"), "text")
-    return texts.mapInArrow(cut, "doc_id long, piece int, start long, length long, ids binary")
+    texts = docs.select(carry(keep), "text")
+    schema = f"{texts.select(KEPT).schema.toDDL()}, piece int, start long, length long, ids binary"
+    return with_carried(texts.mapInArrow(cut, schema), "piece", "start", "length", "ids")
 
 
 class Encoder:
