@@ -13,7 +13,7 @@ from tickloom.llm import corpus
 from tickloom.llm.corpus import DOCUMENT_COLUMNS
 from tickloom.llm.jaccard_join import drop_near_duplicates
 from tickloom.llm.language_id import identify_languages, train_language_model
-from tickloom.llm.mixing import plan_mix, ramped_schedules, training_order
+from tickloom.llm.mixing import plan_mix, ramped_schedules, stored_order, training_order
 from tickloom.llm.runs import packing_manifest
 from tickloom.llm.secret_scan import mask_secrets
 from tickloom.session import materialize
@@ -62,8 +62,11 @@ def mix_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Place every piece of every row in a sequence. A document that was drawn twice is packed twice."""
-    return packing_manifest(_documents(docs))
+    """Place every piece of every row in a sequence. A document that was drawn twice is packed twice.
+
+    Training on the sequences by rising ``sequence_position`` follows the order in which the rows were stored.
+    """
+    return packing_manifest(stored_order(_documents(docs), ("doc_id", "text")), position="position")
 
 
 STAGES = [
