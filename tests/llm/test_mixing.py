@@ -6,6 +6,8 @@ import re
 from collections import Counter
 from fractions import Fraction
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -106,3 +108,12 @@ def test_stored_rows_get_their_order_back_whatever_the_sizes_of_their_files(spar
     ordered = stored_order(with_clashing_columns(spark.read.parquet(str(tmp_path / "mix"))))
     assert sorted(ordered.collect()) == [(n, n / 100) for n in range(100)]
     assert sorted(stored_order(rows).collect()) == [(n, None) for n in range(100)]
+
+
+def test_stored_order_holds_when_file_numbers_outgrow_their_padding(spark, tmp_path):
+    numbers = [(9, 0), (20_000, 999), (20_000, 1000), (99_999, 0), (100_000, 0), (1_000_000, 0)]
+    for place, (task, file) in enumerate(numbers):
+        rows = pa.table({"doc_id": [2 * place, 2 * place + 1]})
+        pq.write_table(rows, tmp_path / f"part-{task:05d}-job-c{file:03d}.parquet")
+    ordered = stored_order(spark.read.parquet(str(tmp_path)))
+    assert sorted(ordered.collect()) == [(doc_id, doc_id / 12) for doc_id in range(12)]

@@ -62,7 +62,7 @@ def training_order(planned: DataFrame, keep: Sequence[str] = ("doc_id",)) -> Dat
 def stored_order(stored: DataFrame, keep: Sequence[str] = ("doc_id",)) -> DataFrame:
     """Give rows that were written in :func:`training_order` a ``position`` again: the share of rows before them.
 
-    Spark scans Parquet files in no particular order, so this goes by their names and each row's place in its file.
+    Spark scans Parquet files in no particular order, so this goes by the numbers in their names and each row's place.
     Rows that do not come straight from such files have no order, and their position is null.
     """
     try:
@@ -70,7 +70,9 @@ def stored_order(stored: DataFrame, keep: Sequence[str] = ("doc_id",)) -> DataFr
         rows = stored.select(carry(keep), origin["file_path"].alias("file"), origin["row_index"].alias("row"))
     except AnalysisException:
         return with_carried(stored.select(carry(keep)), F.lit(None).cast("double").alias("position"))
-    by_name = Window.orderBy("file")  # over one row per file
+    # Task numbers are padded to only five digits and a task's file numbers to three, so as text they would not sort.
+    task = F.regexp_extract("file", r"/part-(\d+)[^/]*$", 1).try_cast("long")
+    by_name = Window.orderBy(task, F.when(task.isNotNull(), F.length("file")), "file")  # over one row per file
     total = F.sum("rows").over(by_name.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
     files = rows.groupBy("file").agg((F.max("row") + 1).alias("rows"))
     files = files.select("file", (F.sum("rows").over(by_name) - F.col("rows")).alias("earlier"), total.alias("total"))
