@@ -45,6 +45,22 @@ def test_a_template_is_found_without_any_help_from_the_markup(spark, monkeypatch
     assert found[100] == found[101] == ["Home and About", *articles[0], "Offer 0", "Imprint"]
 
 
+@pytest.mark.parametrize("broadcast_limit", [0, 10_000])
+def test_the_template_of_a_small_section_of_a_large_site_is_removed(spark, monkeypatch, broadcast_limit):
+    monkeypatch.setattr(style_tree, "MAX_BROADCAST_KEYS", broadcast_limit)
+
+    def page(n):
+        if n < 4:
+            return f"<article><p>Story {n}<div class=chess>Club nights are on Fridays</div></article>"
+        section = "<div class=garden>Sow in spring</div>" * (n < 13) + "<div class=pond>Mind the ice</div>" * (n < 6)
+        return f"<div>Home and About</div><div><p>Story {n}</div>{section}"
+
+    numbers = [*range(1000), 0, 12]
+    rows = [(n % 3 or None, f"http://big.test/{n}", page(n)) for n in numbers]
+    expected = [(n % 3 or None, f"http://big.test/{n}", f"Story {n}") for n in numbers]
+    assert Counter(map(tuple, extract_main_text(pages(spark, rows)).collect())) == Counter(expected)
+
+
 def test_importance_is_entropy(spark):
     bodies = ["<p>same", "<p>same", "<h1>own</h1>", "<h1>other</h1>"]
     tree = site_style_trees(pages(spark, [(1, "http://a.test/", f"<div>{body}</div>") for body in bodies]))

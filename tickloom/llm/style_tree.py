@@ -20,16 +20,18 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from tickloom.llm.batches import slices_by_bytes, small_batches
 from tickloom.llm.columns import carry, with_carried
-from tickloom.llm.page_outline import IN_ARTICLE, OUTSIDE, Outline, stable_hash
+from tickloom.llm.page_outline import IN_ARTICLE, OUTSIDE, Block, Outline, stable_hash
 from tickloom.operators.lookup import MAX_BROADCAST_KEYS, join_salted
 from tickloom.operators.tuning import skew_joinable
 from tickloom.session import materialize
 
 MIN_IMPORTANCE = 0.5
-TEMPLATE_SHARE = 0.01  # a template's nodes are on this share of a site's pages or more, which bounds their number
 
 NODE_KEY = {"site": pa.int64(), "node": pa.int64(), "parent": pa.int64(), "label": pa.string()}
-PAGE_NODES = pa.schema({**NODE_KEY, "is_furniture": pa.bool_(), "style": pa.int64(), "texts": pa.list_(pa.int64())})
+NODE_FEATURES = {"style": pa.int64(), "texts": pa.list_(pa.int64())}
+PAGE_NODES = pa.schema(
+    {"page": pa.int64(), **NODE_KEY, "is_furniture": pa.bool_(), "is_candidate": pa.bool_(), **NODE_FEATURES}
+)
 
 
 def site_style_trees(pages: DataFrame) -> DataFrame:
@@ -40,25 +42,7 @@ def site_style_trees(pages: DataFrame) -> DataFrame:
     of that number of pages, so they run from 0 to 1, and ``importance`` is the greater of the two. All of this is added
     up from partial counts, so no task holds a whole site.
     """
-    nodes = pages.select(_site(), _html()).mapInArrow(_nodes, from_arrow_schema(PAGE_NODES))
-    features = nodes.select("*", F.posexplode(F.array_prepend("texts", F.col("style"))).alias("n", "feature"))
-    seen = features.groupBy(*NODE_KEY, (F.col("n") == 0).alias("is_style"), "feature")
-    seen = seen.agg(F.count("*").alias("n"), F.bool_and("is_furniture").alias("is_furniture"))
-    is_style, n = F.col("is_style"), F.col("n")
-    trees = seen.groupBy(*NODE_KEY).agg(
-        F.bool_and("is_furniture").alias("is_furniture"),
-        F.sum(F.when(is_style, n)).alias("pages"),
-        F.sum(F.when(is_style, n * F.log(n))).alias("style_repeats"),
-        F.avg(F.when(~is_style, F.log(n))).alias("text_repeats"),
-    )
-    base = F.log(F.greatest("pages", F.lit(2)))
-    return trees.select(
-        *NODE_KEY,
-        "is_furniture",
-        "pages",
-        F.round(1 - F.col("style_repeats") / F.col("pages") / base, 9).alias("presentation"),
-        F.round(1 - F.col("text_repeats") / base, 9).alias("content"),
-    ).withColumn("importance", F.greatest("presentation", "content"))
+    return _merged(_page_nodes(pages))
 
 
 def extract_main_text(
@@ -68,7 +52,8 @@ def extract_main_text(
 
     Character references are decoded and white space is collapsed. Null or empty html gives an empty text. A page
     whose ``url`` is null or has no host is a site of its own. A site whose pages are all alike has no template.
-    Repeated rows each get a result, and no rows give none.
+    Repeated rows each get a result, and no rows give none. An unimportant node is removed however few of its site's
+    pages have it.
     """
 
     @F.arrow_udf("string")
@@ -77,13 +62,15 @@ def extract_main_text(
         parts = (map(_main_text, *(column[some].to_pylist() for column in columns)) for some in slices_by_bytes(htmls))
         return pa.concat_arrays([pa.array(texts, pa.string()) for texts in parts])
 
-    trees = materialize(site_style_trees(pages), "style-trees")
-    templates = materialize(_templates(trees, min_importance), "templates")
-    rows = pages.select(carry(keep), _site(), _html())
+    nodes = materialize(_page_nodes(pages), "page-nodes")
+    trees = materialize(_merged(nodes), "style-trees")
+    noise = materialize(_noise(trees, min_importance), "noise")
+    templates = materialize(_templates(nodes, noise), "templates")
+    rows = pages.select(carry(keep), _site(), _html()).select("*", _page())
     if (templates.agg(F.sum(F.size("template") + 1)).first()[0] or 0) <= MAX_BROADCAST_KEYS:
-        rows = rows.join(F.broadcast(templates), "site", "left")
+        rows = rows.join(F.broadcast(templates), "page", "left")
     else:
-        rows = join_salted(rows, templates, "site", uses="site_pages", spread_by=F.struct(*rows.columns), how="left")
+        rows = join_salted(rows, templates, "page", uses="copies", spread_by=F.struct(*rows.columns), how="left")
     return with_carried(rows, main_text("html", "site", "template").alias("text"))
 
 
@@ -96,37 +83,83 @@ def _html() -> Column:
     return F.make_valid_utf8("html").alias("html")
 
 
-def _templates(trees: DataFrame, min_importance: float) -> DataFrame:
-    """For each site of several pages, the unimportant nodes with text, as its ``template``."""
+def _page() -> Column:
+    """The same for copies of a page. Others that share it by chance only learn of more unimportant nodes."""
+    return F.xxhash64("site", "html").alias("page")
+
+
+def _page_nodes(pages: DataFrame) -> DataFrame:
+    return pages.select(_site(), _html()).select("*", _page()).mapInArrow(_nodes, from_arrow_schema(PAGE_NODES))
+
+
+def _merged(nodes: DataFrame) -> DataFrame:
+    features = nodes.select("*", F.posexplode(F.array_prepend("texts", F.col("style"))).alias("n", "feature"))
+    seen = features.groupBy(*NODE_KEY, (F.col("n") == 0).alias("is_style"), "feature")
+    seen = seen.agg(F.count("*").alias("n"), F.bool_and("is_furniture").alias("is_furniture"))
+    is_style, n = F.col("is_style"), F.col("n")
+    trees = seen.groupBy(*NODE_KEY).agg(
+        F.bool_and("is_furniture").alias("is_furniture"),
+        F.sum(F.when(is_style, n)).alias("pages"),
+        F.sum(F.when(is_style, n * F.log(n))).alias("style_repeats"),
+        F.avg(F.when(~is_style, F.log(n))).alias("text_repeats"),
+    )
+    base = F.log(F.greatest("pages", F.lit(2)))
+    return trees.select(
+        *NODE_KEY,
+        "is_furniture",
+        "pages",
+        F.round(1 - F.col("style_repeats") / F.col("pages") / base, 9).alias("presentation"),
+        F.round(1 - F.col("text_repeats") / base, 9).alias("content"),
+    ).withColumn("importance", F.greatest("presentation", "content"))
+
+
+def _noise(trees: DataFrame, min_importance: float) -> DataFrame:
+    """The ``key`` and ``pages`` of every unimportant node with text, on sites of several pages that differ."""
     is_important = F.col("importance") >= min_importance
     has_article = F.bool_or(is_important & F.col("content").isNotNull() & ~F.col("is_furniture"))
     sites = trees.groupBy("site").agg(F.max("pages").alias("site_pages"), has_article.alias("has_article"))
-    sites = sites.where("site_pages > 1")
+    sites = sites.where("site_pages > 1 AND has_article")
     noise = trees.where(~is_important & F.col("content").isNotNull()).join(skew_joinable(sites), "site")
-    noise = noise.where(F.col("has_article") & (F.col("pages") >= TEMPLATE_SHARE * F.col("site_pages")))
-    templates = noise.groupBy("site").agg(F.collect_list("node").alias("template"))
-    return sites.select("site", "site_pages").join(templates, "site", "left")
+    return noise.select(F.struct("site", "node").alias("key"), "pages")
+
+
+def _templates(nodes: DataFrame, noise: DataFrame) -> DataFrame:
+    """For each ``page`` with noise among its candidates, those nodes as its ``template``, and its ``copies``.
+
+    A list holds only nodes of its own page, so it does not grow with the site.
+    """
+    held = nodes.where("is_candidate").groupBy("page", "site", "node").agg(F.count("*").alias("copies"))
+    held = held.withColumn("key", F.struct("site", "node"))
+    found = join_salted(held, noise, "key", uses="pages", spread_by="page")
+    return found.groupBy("page").agg(F.collect_list("node").alias("template"), F.max("copies").alias("copies"))
 
 
 def _nodes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Each page's nodes, with hashes of their style and of their distinct blocks of text."""
     for batch in small_batches(batches, "html"):
         rows = []
-        for site, html in zip(batch["site"].to_pylist(), batch["html"].to_pylist(), strict=True):
+        for page, site, html in zip(*(batch[name].to_pylist() for name in ("page", "site", "html")), strict=True):
             outline, texts = Outline(html, site), defaultdict(set)
             for block in outline.blocks:
                 texts[block.place.node].add(stable_hash(block.text))
             furniture = {block.place.node for block in outline.blocks if block.place.is_furniture}
+            candidates = {block.place.node for block in _candidates(outline)[1]}
             for node, style in outline.styles.items():
                 hashes = stable_hash(" ".join(style)), list(texts[node])
-                rows.append((site, node, *outline.edges[node], node in furniture, *hashes))
+                rows.append((page, site, node, *outline.edges[node], node in furniture, node in candidates, *hashes))
         yield pa.record_batch(list(zip(*rows, strict=True)), schema=PAGE_NODES)
 
 
-def _main_text(html: str | None, site: int, template: list[int] | None) -> str:
-    blocks = [block for block in Outline(html, site).blocks if not block.place.is_furniture]
+def _candidates(outline: Outline) -> tuple[int, list[Block]]:
+    """Where a page declares its main text to be, and the blocks there that its markup does not rule out."""
+    blocks = [block for block in outline.blocks if not block.place.is_furniture]
     declared = max((block.place.declared for block in blocks), default=OUTSIDE)
     blocks = [one for one in blocks if one.place.declared == declared and (declared == IN_ARTICLE or not one.is_link)]
+    return declared, blocks
+
+
+def _main_text(html: str | None, site: int, template: list[int] | None) -> str:
+    declared, blocks = _candidates(Outline(html, site))
     removed = set(template or ())
     if declared == IN_ARTICLE and removed:
         # The body of a declared article stays, however often the site has published it.
