@@ -14,8 +14,9 @@ from tickloom.llm.corpus import DOCUMENT_COLUMNS
 from tickloom.llm.jaccard_join import drop_near_duplicates
 from tickloom.llm.language_id import identify_languages, train_language_model
 from tickloom.llm.mixing import plan_mix, ramped_schedules, stored_order, training_order
-from tickloom.llm.runs import packing_manifest
+from tickloom.llm.packing import pack
 from tickloom.llm.secret_scan import mask_secrets
+from tickloom.llm.tokens import cut_into_pieces
 from tickloom.session import materialize
 
 MIN_LANGUAGE_SCORE = 0.5
@@ -64,9 +65,15 @@ def mix_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 def pack_sequences(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Place every piece of every row in a sequence. A document that was drawn twice is packed twice.
 
+    Each piece keeps its token ``ids``, which :func:`tickloom.llm.packing.assemble_sequences` lays end to end.
     Training on the sequences by rising ``sequence_position`` follows the order in which the rows were stored.
     """
-    return packing_manifest(stored_order(_documents(docs), ("doc_id", "text")), position="position")
+    drawn, capacity = stored_order(_documents(docs), ("doc_id", "text")), corpus.SEQUENCE_TOKENS
+    pieces = cut_into_pieces(
+        drawn, corpus.default_tokenizer(), capacity=capacity, end_id=corpus.END_OF_DOCUMENT, keep=("doc_id", "position")
+    )
+    # Half of an id's bytes are zero, and Zstandard stores them in about two thirds of the space that Snappy needs.
+    return pack(pieces.withColumn("ids_crc32", F.crc32("ids")), capacity, position="position", codec="zstd")
 
 
 STAGES = [

@@ -5,13 +5,15 @@ from __future__ import annotations
 from collections import Counter
 
 import pytest
+from tokenizers import Tokenizer
 
 import corpus_pipeline
 from tests.llm.corpora import documents, frame, stored, with_clashing_columns
 from tests.llm.test_jaccard_join import brute_force
-from tests.llm.test_packing import gapless_fills
+from tests.llm.test_packing import gapless_fills, plain_pieces
 from tests.llm.test_secret_scan import base_spans
-from tickloom.llm.corpus import DOCUMENT_COLUMNS, SCHEMAS
+from tickloom.llm.corpus import DOCUMENT_COLUMNS, SCHEMAS, default_tokenizer
+from tickloom.llm.packing import assemble_sequences
 from tickloom.session import materialize
 
 
@@ -70,6 +72,19 @@ def test_full_sequences_come_in_the_order_of_the_mix(after):
     assert positions and positions == sorted(positions)
 
 
+def test_the_sequences_hold_the_tokens_of_the_masked_texts(spark, after):
+    tokenizer, drawn, packed = Tokenizer.from_file(default_tokenizer()), after["source_mixing"], after["packing"]
+    expected = [piece for row in drawn for piece in plain_pieces(tokenizer, row.doc_id, row.text, 1024)]
+    assert any("[SECRET]" in row.text for row in drawn)
+    assert Counter((row.doc_id, row.piece, row.start, row.length, row.ids) for row in packed) == Counter(expected)
+
+    sequences = {row.sequence_id: row for row in assemble_sequences(spark.createDataFrame(packed)).collect()}
+    assert sum(len(row.ids) for row in sequences.values()) == sum(len(row.ids) for row in packed)
+    for row in packed:
+        assert sequences[row.sequence_id].ids[4 * row.offset : 4 * (row.offset + row.length)] == row.ids
+        assert sequences[row.sequence_id].sequence_position == row.sequence_position
+
+
 def test_no_documents(spark, tmp_path):
     documents(spark, []).write.parquet(str(tmp_path / "documents.parquet"))
     assert corpus_pipeline.run(spark, str(tmp_path)).isEmpty()

@@ -47,7 +47,7 @@ class Layout(NamedTuple):
     sequences: int
 
 
-def pack(pieces: DataFrame, capacity: int, *, position: str | None = None) -> DataFrame:
+def pack(pieces: DataFrame, capacity: int, *, position: str | None = None, codec: str | None = None) -> DataFrame:
     """Add a ``sequence_id``, and the ``offset`` in that sequence, to rows with a ``length``. No gaps are left.
 
     ``position`` names a column that says when a piece is to be trained on, spread from 0 to 1. Each sequence then
@@ -57,9 +57,11 @@ def pack(pieces: DataFrame, capacity: int, *, position: str | None = None) -> Da
 
     Rows of equal length, repeated ones too, each get a place of their own, and the same ones on every run. A row
     whose length is null, or not from 1 to ``capacity``, gets nulls. No rows give none.
+
+    The pieces are stored in scratch space with all their columns, compressed by ``codec`` if one is given.
     """
     length = F.when(F.col("length").between(1, capacity), F.col("length").cast("long"))
-    rows = materialize(pieces.select(carry(pieces.columns), length.alias("length")), "pieces")
+    rows = materialize(pieces.select(carry(pieces.columns), length.alias("length")), "pieces", codec=codec)
     order = _by_position(F.col(KEPT)[position], F.xxhash64(KEPT)) if position else F.xxhash64(KEPT)
     by_length = ShuffledGroups(rows, "length", F.lit(1), order)
     layouts = plan_layouts(dict(by_length.totals().dropna().collect()), capacity)
@@ -78,11 +80,15 @@ def pack(pieces: DataFrame, capacity: int, *, position: str | None = None) -> Da
 
 
 def assemble_sequences(packed: DataFrame) -> DataFrame:
-    """One row per sequence: its ``ids`` end to end, and the ``doc_ids`` and ``offsets`` of the pieces in it."""
+    """One row per sequence: its ``ids`` end to end, and the ``doc_ids`` and ``offsets`` of the pieces in it.
+
+    Pieces that were packed by position pass on their ``sequence_position``.
+    """
+    keys = [name for name in ("sequence_id", "sequence_position") if name in packed.columns]
     parts = F.sort_array(F.collect_list(F.struct("offset", "doc_id", "ids"))).alias("parts")
     ids = F.aggregate("parts.ids", F.lit(b""), lambda joined, part: F.concat(joined, part)).alias("ids")
-    sequences = packed.groupBy("sequence_id").agg(parts)
-    return sequences.select("sequence_id", ids, F.expr("parts.doc_id AS doc_ids"), F.expr("parts.offset AS offsets"))
+    sequences = packed.groupBy(*keys).agg(parts)
+    return sequences.select(*keys, ids, F.expr("parts.doc_id AS doc_ids"), F.expr("parts.offset AS offsets"))
 
 
 def plan_layouts(histogram: Mapping[int, int], capacity: int) -> list[Layout]:

@@ -52,13 +52,13 @@ def work_folder(spark: SparkSession, purpose: str) -> WorkFolder:
     return WorkFolder(_scratch_root(spark), purpose)
 
 
-def materialize(rows: DataFrame, purpose: str) -> DataFrame:
+def materialize(rows: DataFrame, purpose: str, *, codec: str | None = None) -> DataFrame:
     """Write rows to shared scratch space and read them back.
 
     This cuts the lineage in a way that survives lost executors. It also gives the planner the true size
-    of the rows, so a later join broadcasts them only if they are small.
+    of the rows, so a later join broadcasts them only if they are small. A ``codec`` replaces the session's compression.
     """
-    return _stored_at(rows, scratch_folder(rows.sparkSession, purpose))
+    return _stored_at(rows, scratch_folder(rows.sparkSession, purpose), codec)
 
 
 @contextmanager
@@ -121,6 +121,6 @@ def _scratch_root(spark: SparkSession) -> SharedPath:
     return SharedPath(spark, root) / f"tickloom-{context.applicationId}"
 
 
-def _stored_at(rows: DataFrame, path: str) -> DataFrame:
-    parquet_writer(rows).parquet(path)
+def _stored_at(rows: DataFrame, path: str, codec: str | None = None) -> DataFrame:
+    parquet_writer(rows).parquet(path, compression=codec)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
