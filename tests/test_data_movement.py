@@ -8,10 +8,14 @@ import pytest
 from pyspark.sql import DataFrameWriter
 
 from tests.builders import DAY_MINUTES, at, rows_of, ticks_of, trends_of
+from tests.compare import assert_trends_match_ticks
 from tickloom.jobs.publish import refresh_dashboard
 from tickloom.jobs.scheduled_run import RUN_LEDGER, run_scheduled
 from tickloom.jobs.trends import append_trends
 from tickloom.session import series_settings
+from tickloom.sources import tables
+from tickloom.streaming.replay import replay
+from tickloom.streaming.trends import trend_refresh
 
 
 @pytest.fixture
@@ -68,3 +72,16 @@ def test_series_settings_yield_to_the_users_and_last_until_the_outermost_use_end
             pass
         assert [session.conf.get(name, None) for name in names] == ["1g", "512k"]
     assert [session.conf.get(name, None) for name in names] == ["1g", None]
+
+
+def test_a_stream_copies_only_corrected_trends_and_gathers_no_large_batch(
+    spark, warehouse, written, monkeypatch, capsys
+):
+    monkeypatch.setattr(tables, "MIN_FILE_ROWS", 0)
+    minutes = [*range(0, 200, 10), 15, 95, 95, 190, *range(200, 216)]
+    ticks = ticks_of(spark, [("alpha", 1.0 + n % 7, minute) for n, minute in enumerate(minutes)])
+    replay(trend_refresh(), warehouse, ticks.coalesce(1), deliveries=2)
+    assert_trends_match_ticks(warehouse)
+    copies = [path for path, rows in written if "momentum" in rows.columns and not path.startswith(warehouse.location)]
+    assert [Path(path).name.partition("@")[0] for path in copies] == ["corrected-trends"]
+    assert not any("REBALANCE" in plan_of(rows, capsys) for path, rows in written if path == str(warehouse.trends.path))

@@ -14,7 +14,9 @@ from pyspark.sql import functions as F
 
 from tickloom.functions.times import DAY, instant, midnight, utc_date
 from tickloom.functions.validity import is_complete_tick
+from tickloom.jobs.trends import trends_would_scatter
 from tickloom.operators.lookup import look_up
+from tickloom.operators.series import Series
 from tickloom.operators.ticks import complete_series, last_ticks
 from tickloom.operators.trends import as_trend_rows, for_storage, rolling_windows
 from tickloom.schemas import TICK_COLUMNS, TREND_KEY
@@ -39,24 +41,38 @@ def refresh_trends(warehouse: Warehouse, batch: DataFrame, load_id: str, window_
     in_tails = tails.select("asset", F.inline("tail")).select(*TICK_COLUMNS)
 
     with ExitStack() as copies:
-        known = in_tails
+        known, writes = in_tails, [lambda: ticks.append(arrived, load_id, gather=ticks.would_scatter(arrived))]
         if tail_table.path.exists():
-            known = known.union(_around_late_ticks(ticks, tails, arrived, load_id, reach, copies))
-        marked = known.withColumn("is_new", F.lit(False)).union(arrived.select(*TICK_COLUMNS, F.lit(True)))
-        windows = rolling_windows(complete_series(marked), window_size, is_changed=F.bool_or("is_new"))
-        changed = for_storage(as_trend_rows(windows.where(F.col("is_changed")), "is_new"))
+            late = look_up(arrived, tails, "asset", "inner").where(_place() < F.element_at("tail", -1))
+            if (neighbours := _around_late_ticks(ticks, late, load_id, reach, copies)) is not None:
+                known = known.union(neighbours)
+                writes.append(lambda: _correct_trends(warehouse.trends, _merged(known, late), load_id, window_size))
+        windows = rolling_windows(_merged(known, arrived), window_size).where(F.col("is_new"))
         moved_on = _tails(in_tails.unionByName(arrived), reach, tails)
-        changed, moved_on, _ = side_by_side(
+        moved_on, gather, *_ = side_by_side(
             warehouse.spark,
-            lambda: copies.enter_context(working_copy(changed, "changed-trends")),
             lambda: copies.enter_context(working_copy(moved_on, "tails")),
-            lambda: ticks.append(arrived, load_id),
+            lambda: trends_would_scatter(warehouse, arrived),
+            *writes,
         )
-        warehouse.trends.upsert(changed.where(~F.col("is_new")), [*TREND_KEY, "tick_id"], f"{load_id}-corrections")
-        warehouse.trends.append(changed.where(F.col("is_new")), load_id)
+        warehouse.trends.append(for_storage(as_trend_rows(windows)), load_id, gather=gather)
         tail_table.rewrite(lambda _: moved_on, load_id=load_id)
 
 
+def _merged(known: DataFrame, new: DataFrame) -> Series:
+    """Stored and new ticks in one order, in which a tick that is delivered again follows its stored copy."""
+    marked = known.withColumn("is_new", F.lit(False)).union(new.select(*TICK_COLUMNS, F.lit(True)))
+    return complete_series(marked, "is_new")
+
+
+def _correct_trends(trends: Table, ticks: Series, load_id: str, window_size: int) -> None:
+    """Replace the rows of stored ticks whose windows hold a new one. Only a late tick can be in such a window."""
+    windows = rolling_windows(ticks, window_size, is_changed=F.bool_or("is_new"))
+    corrected = for_storage(as_trend_rows(windows.where(F.col("is_changed") & ~F.col("is_new"))))
+    with working_copy(corrected, "corrected-trends") as rows:
+        trends.upsert(rows, [*TREND_KEY, "tick_id"], f"{load_id}-corrections")
+
+
 def _stored(ticks: Table, load_id: str, days: Days | None = None) -> DataFrame:
     return ticks.read_before(load_id, days).where(is_complete_tick()).select(*TICK_COLUMNS)
 
@@ -74,20 +90,17 @@ def _tails(ticks: DataFrame, reach: int, earlier: DataFrame | None = None) -> Da
     return tails.join(times.groupBy("asset").agg(F.min("observed_at").alias("first_at")), "asset")
 
 
-def _around_late_ticks(
-    ticks: Table, tails: DataFrame, arrived: DataFrame, load_id: str, reach: int, copies: ExitStack
-) -> DataFrame:
+def _around_late_ticks(ticks: Table, late: DataFrame, load_id: str, reach: int, copies: ExitStack) -> DataFrame | None:
     """The stored ticks from ``reach`` before each asset's first late tick to as many after its last, without tails."""
 
     def kept(rows: DataFrame) -> DataFrame:
         return copies.enter_context(working_copy(rows, "late-neighbours"))
 
-    late = look_up(arrived, tails, "asset", "inner").where(_place() < F.element_at("tail", -1))
     spans = late.groupBy("asset", "first_at", F.col("tail")[0].alias("tail_start"))
     spans = kept(spans.agg(F.min(_place()).alias("first_late"), F.max(_place()).alias("last_late")))
     first_day = spans.agg(utc_date(F.min("first_late.observed_at"))).first()[0]
     if first_day is None:
-        return _stored(ticks, load_id, [])
+        return None
 
     days = ticks.days() - {None}
     older = {day for day in days if first_day - day > DAY}
