@@ -11,7 +11,7 @@ from tests.builders import DAY_MINUTES, at, rows_of, ticks_of, trends_of
 from tests.compare import assert_trends_match_ticks
 from tickloom.jobs.publish import refresh_dashboard
 from tickloom.jobs.scheduled_run import RUN_LEDGER, run_scheduled
-from tickloom.jobs.trends import append_trends
+from tickloom.jobs.trends import append_trends, upsert_trends
 from tickloom.session import series_settings
 from tickloom.sources import tables
 from tickloom.streaming.replay import replay
@@ -85,3 +85,16 @@ def test_a_stream_copies_only_corrected_trends_and_gathers_no_large_batch(
     copies = [path for path, rows in written if "momentum" in rows.columns and not path.startswith(warehouse.location)]
     assert [Path(path).name.partition("@")[0] for path in copies] == ["corrected-trends"]
     assert not any("REBALANCE" in plan_of(rows, capsys) for path, rows in written if path == str(warehouse.trends.path))
+
+
+@pytest.mark.parametrize("slices", [1, 1000])
+def test_merging_trends_needs_no_copy_and_keeps_the_newest_of_each_time(spark, warehouse, written, set_slices, slices):
+    set_slices(slices)
+    ticks = ticks_of(spark, [("a", 1.0, minute) for minute in (0, 1, 2, 3, 4, 5, 6, 6, 6, 7, 8, 9, 10, 10)])
+    warehouse.trends.adopt(trends_of(spark, [("a", 8, "up"), ("a", 8, "down"), ("a", 11, "up")]))
+    assert upsert_trends(warehouse, ticks=ticks) == 8
+    inserted = [(at(minute), n, "inserted") for minute, n in ((4, 5), (5, 6), (6, 9), (7, 10), (9, 12), (10, 14))]
+    expected = sorted([*inserted, (at(8), 11, "replaced"), (at(11), None, "kept")])
+    assert rows_of(warehouse.trends.read(), "window_end", "tick_id", "merge_action") == expected
+    assert warehouse.trends.read().select("id").distinct().count() == 8
+    assert all(path.startswith(warehouse.location) for path, _ in written)

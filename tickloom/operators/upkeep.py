@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickloom.functions.validity import is_valid_tick
+from tickloom.operators.selection import split_by_keys
 from tickloom.operators.series import SUM, Running, Scope, Series
 from tickloom.operators.slicing import SLICE
 from tickloom.schemas import INDICATOR_COLUMNS, TREND_KEY
@@ -40,18 +41,23 @@ def merge_trends(stored: DataFrame, fresh: DataFrame) -> DataFrame:
 
     ``merge_action`` is ``inserted`` for a key that is only fresh, ``kept`` for one that is only stored and
     ``replaced`` for one that is both. Stored rows without a whole key are left out. Fresh rows have a
-    ``tick_id``, by which they are compared, and no ``id``.
+    ``tick_id``, by which they are compared, and no ``id``. If they tell which of their keys ``may_repeat``, only
+    those and the ones that may be stored are shuffled.
     """
 
     def candidates(rows: DataFrame, is_fresh: bool) -> DataFrame:
         row = F.struct(F.lit(is_fresh).alias("is_fresh"), "id", "tick_id", *INDICATOR_COLUMNS)
         return rows.select(*TREND_KEY, row.alias("row"))
 
+    may_repeat = F.col("may_repeat") if "may_repeat" in fresh.columns else F.lit(True)
+    fresh = fresh.withColumn("id", F.lit(None).cast("bigint"))
+    contested, alone = split_by_keys(fresh, stored.select(*TREND_KEY), also=may_repeat)
     winners = (
         candidates(stored.where(has_trend_key()), False)
-        .unionByName(candidates(fresh.withColumn("id", F.lit(None).cast("bigint")), True))
+        .unionByName(candidates(contested, True))
         .groupBy("window_end", "asset", "window_size")
         .agg(F.max("row").alias("row"), F.bool_and("row.is_fresh").alias("only_fresh"))
     )
     action = F.when(F.col("only_fresh"), "inserted").when(F.col("row.is_fresh"), "replaced").otherwise("kept")
-    return winners.select(*TREND_KEY, "row.*", action.alias("merge_action")).drop("is_fresh")
+    merged = winners.select(*TREND_KEY, "row.*", action.alias("merge_action")).drop("is_fresh")
+    return merged.union(alone.withColumn("merge_action", F.lit("inserted")).select(*merged.columns))
