@@ -12,6 +12,7 @@ from tests.compare import assert_trends_match_ticks
 from tickloom.jobs.publish import refresh_dashboard
 from tickloom.jobs.scheduled_run import RUN_LEDGER, run_scheduled
 from tickloom.jobs.trends import append_trends, upsert_trends
+from tickloom.operators import exports
 from tickloom.session import series_settings
 from tickloom.sources import tables
 from tickloom.streaming.replay import replay
@@ -98,3 +99,13 @@ def test_merging_trends_needs_no_copy_and_keeps_the_newest_of_each_time(spark, w
     assert rows_of(warehouse.trends.read(), "window_end", "tick_id", "merge_action") == expected
     assert warehouse.trends.read().select("id").distinct().count() == 8
     assert all(path.startswith(warehouse.location) for path, _ in written)
+
+
+def test_a_backfill_joins_only_the_stored_ticks_that_it_may_touch(spark, warehouse, monkeypatch):
+    joined, look_up = [], exports.look_up
+    monkeypatch.setattr(exports, "look_up", lambda rows, *rest: joined.append(rows.count()) or look_up(rows, *rest))
+    warehouse.ticks.append(many_ticks(spark, 1000))
+    offered = many_ticks(spark, 1002).where("id >= 997").selectExpr("*", "1L export_id")
+    actions = exports.merge_ticks(warehouse.ticks.read(), offered).groupBy("merge_action").count()
+    assert rows_of(actions) == [(None, 997), ("confirmed", 3), ("inserted", 2)]
+    assert joined == [3]

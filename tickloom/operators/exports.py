@@ -8,10 +8,11 @@ from pyspark.sql import functions as F
 from tickloom.functions.times import format_iso, parse_iso, utc_date
 from tickloom.functions.validity import tick_fault
 from tickloom.operators.lookup import look_up
-from tickloom.operators.selection import narrow_to
+from tickloom.operators.selection import split_by_keys
 from tickloom.operators.series import Series
 from tickloom.operators.tuning import computed_once
 from tickloom.schemas import TICK_COLUMNS, TICK_KEY
+from tickloom.session import materialize
 
 
 def normalised_times(exports: DataFrame) -> DataFrame:
@@ -55,8 +56,8 @@ def merge_ticks(stored: DataFrame, offered: DataFrame) -> DataFrame:
     """The stored ticks with ``offered`` ones, at most one per asset and time, merged in.
 
     An offered tick is ``inserted``, or it has ``updated`` or ``confirmed`` the stored price; ``merge_action``
-    says which. Other stored rows are unchanged. Both sides should be stored: a small backfill is broadcast, and
-    otherwise a key of which many copies are stored is salted.
+    says which. Other stored rows are unchanged, and hardly any of them is shuffled. Both sides should be stored: a
+    small backfill is broadcast, and otherwise a key of which many copies are stored is salted.
     """
     key = list(TICK_KEY)
     offers = offered.select(F.struct(*key).alias("key"), F.struct("price_usd", "export_id").alias("offer"))
@@ -66,11 +67,13 @@ def merge_ticks(stored: DataFrame, offered: DataFrame) -> DataFrame:
         "export_id": F.coalesce("offer.export_id", "export_id"),
         "merge_action": F.when(F.col("offer").isNull(), F.col("merge_action")).otherwise(action),
     }
-    corrected = look_up(stored.withColumn("key", F.struct(*key)), offers, "key", "left")
+    contested, untouched = split_by_keys(stored, offered.select(*key))
+    contested = materialize(contested, "contested-ticks")
+    corrected = look_up(contested.withColumn("key", F.struct(*key)), offers, "key", "left")
     corrected = corrected.withColumns(corrections).select(*stored.columns)
-    known = narrow_to(stored.select(*key), offered.select(*key)).distinct()
+    known = contested.select(*key).distinct()
     inserted = offered.join(known, key, "left_anti").withColumn("merge_action", F.lit("inserted"))
-    return corrected.unionByName(inserted, allowMissingColumns=True)
+    return untouched.union(corrected).unionByName(inserted, allowMissingColumns=True)
 
 
 def _with_instants(exports: DataFrame) -> DataFrame:

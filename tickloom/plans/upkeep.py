@@ -29,7 +29,7 @@ def tick_compaction(spark: SparkSession, sf_dir: str) -> DataFrame:
 def tick_backfill_merge(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Store the clean ticks, merge the exports into them, and return the merged table."""
     data, warehouse = Dataset(spark, sf_dir), new_warehouse(spark)
-    warehouse.ticks.append(clean_ticks(data.ticks))
+    warehouse.ticks.append(clean_ticks(data.ticks), gather=warehouse.ticks.would_scatter(data.ticks, shuffled=True))
     upkeep.merge_exports(warehouse, data.exports)
     return warehouse.ticks.read().select(*TICK_KEY, "price_usd", "merge_action").fillna({"merge_action": "kept"})
 
