@@ -9,6 +9,7 @@ from random import Random
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.sql import GroupedData
 
 from tests import brute_force
 from tests.builders import frame, rows_of, series_of
@@ -66,6 +67,15 @@ def test_return_bands_stay_exact_with_more_outliers_than_a_task_is_given(spark,
     assert 2999 - len(kept) > 2 * 8
 
 
+def test_return_bands_aggregate_one_group_an_asset_and_not_one_for_each_extreme(spark, monkeypatch):
+    monkeypatch.setattr(return_bands, "EXTREMES", 8)
+    returns = spark.range(100).selectExpr("'alpha' asset", "id", "id / 100 log_return", "0L total")
+    aggregates, aggregate = [], GroupedData.agg
+    monkeypatch.setattr(GroupedData, "agg", lambda *parts: aggregates.append(aggregate(*parts)) or aggregates[-1])
+    assert rows_of(return_bands._parts(returns), "n") == [(1,)] * 16 + [(84,)]
+    assert [groups.count() for groups in aggregates if "variance" in groups.columns] == [1]
+
+
 @pytest.mark.parametrize("dataset", ["odd_dataset", "medium_dataset"])
 def test_momentum_quantiles_are_close_in_rank(request, spark, dataset):
     folder = request.getfixturevalue(dataset)

@@ -51,14 +51,18 @@ def _parts(returns: DataFrame) -> DataFrame:
     one, move, rank = F.lit(1), F.col("log_return"), F.col("rank")
     ranked = Series(returns, ["asset"], ["log_return", "id"])
     ranked = ranked.running(rank=Running(SUM, one), size=Running(SUM, one, Scope.WHOLE)).rows
-    part = F.when((rank <= EXTREMES) | (rank > F.col("size") - EXTREMES), rank)
-    return ranked.groupBy("asset", F.greatest("total", "size").alias("total"), part.alias("part")).agg(
+    ranked = ranked.withColumn("total", F.greatest("total", "size"))
+    is_extreme = (rank <= EXTREMES) | (rank > F.col("size") - EXTREMES)
+    middles = ranked.where(~is_extreme).groupBy("asset", "total")
+    middles = middles.agg(
         F.count("*").alias("n"),
         F.avg(move).alias("mean"),
         F.var_pop(move).alias("variance"),
         F.min(move).alias("least"),
         F.max(move).alias("greatest"),
     )
+    # All returns of a short series are extreme. Aggregating them too would fill a hash table with a group for each.
+    return middles.union(ranked.where(is_extreme).select("asset", "total", one, move, F.lit(0.0), move, move))
 
 
 def _clipped(parts: pa.Table, deviations: float) -> pa.Table:
