@@ -93,3 +93,8 @@ def test_narrowing_keeps_every_wanted_row_even_when_its_filter_is_full(spark, mo
     assert selection.narrow_to(rows, wanted).count() == 1000
     monkeypatch.setattr(selection, "FILTER_WORD_BITS", 1)
     assert selection.narrow_to(rows, wanted).count() == 4000
+
+
+def test_a_time_window_sorts_by_a_key_that_seldom_ties_and_drops_its_copies_before_the_second_sort(plan_of):
+    steps = re.findall(r"Sort \[\w+|Filter NOT in_tail", plan_of("trend_time_window"))
+    assert steps == ["Sort [series", "Filter NOT in_tail", "Sort [series"]

@@ -7,9 +7,10 @@ next, and both are running aggregates. The cost per tick does not depend on how
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from datetime import timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickloom.functions import moments
@@ -17,48 +18,68 @@ from tickloom.functions.indicators import GROW, HUGE, SHRINK, TINY, pct_change,
 from tickloom.functions.times import HOUR, interval_number, micros, offset_within
 from tickloom.functions.validity import is_valid_tick
 from tickloom.operators.series import MAX, MIN, Fold, Running, Scope, Series
+from tickloom.operators.slicing import SLICE
 
 MOMENTS = Fold(moments.of_values, moments.of_parts, moments.merge)
 
 
 def trends_over_time(ticks: DataFrame, span: timedelta = HOUR) -> DataFrame:
     """One row per clean tick, over the asset's clean ticks that are less than ``span`` older than it."""
-    # A tick is in the head of its own block and in the tail of the next. At equal offsets the tail sorts
-    # first, which leaves a tick that is exactly one span old out of the window.
-    placed = ticks.where(is_valid_tick()).withColumn("in_head", F.explode(F.lit([False, True])))
+    # A tick is in the head of its own block and in the tail of the next. Blocks are sorted newest first, and at equal
+    # offsets the tail sorts last, which leaves a tick that is exactly one span old out of the window.
+    in_tail, price = F.col("in_tail"), F.col("price_usd")
+    block = interval_number("observed_at", span) + in_tail.cast("int")
+    placed = ticks.where(is_valid_tick()).withColumn("in_tail", F.explode(F.lit([False, True])))
     placed = placed.select(
         "id",
         "asset",
         "price_usd",
-        "in_head",
-        (interval_number("observed_at", span) + F.when(F.col("in_head"), 0).otherwise(1)).alias("block"),
-        offset_within("observed_at", span).alias("offset"),
+        "in_tail",
+        block.alias("block"),
+        (-offset_within("observed_at", span)).alias("age"),
+        # A sort fetches whole rows only where its first key ties, so that key should tell all series apart.
+        F.hash(block, "asset").alias("series"),
     )
-    in_head, price = F.col("in_head"), F.col("price_usd")
     # Moments at the other scales are only ever used for extreme prices, so they are skipped if there are none.
     is_ordinary = ticks.where(is_valid_tick() & ~price.between(TINY, HUGE)).isEmpty()
-    scales, totals = dict(enumerate([1.0] if is_ordinary else [1.0, SHRINK, GROW])), {}
-    for half, is_member, scope in (("head", in_head, Scope.SO_FAR), ("tail", ~in_head, Scope.TO_END)):
-        totals |= {f"{half}_{n}": Running(MOMENTS, F.when(is_member, price * by), scope) for n, by in scales.items()}
-        totals[f"{half}_low"] = Running(MIN, F.when(is_member, price), scope)
-        totals[f"{half}_high"] = Running(MAX, F.when(is_member, price), scope)
-        totals[f"{half}_start"] = Running(MIN, F.when(is_member, F.struct("offset", "price_usd")), scope)
-    halves = Series(placed, ["block", "asset"], ["offset", "in_head"], version="id").running(**totals)
+    scales = dict(enumerate([1.0] if is_ordinary else [1.0, SHRINK, GROW]))
+
+    def totals(half: str, value: Column, scope: Scope) -> dict[str, Running]:
+        folds = {"low": MIN, "high": MAX, "start": _oldest(scope)}
+        scaled = {f"{half}_{n}": Running(MOMENTS, value * by, scope) for n, by in scales.items()}
+        return scaled | {f"{half}_{name}": Running(fold, value, scope) for name, fold in folds.items()}
+
+    # Tails share the sort that drops superseded ticks. Their copies then go, so heads sort only half as many rows.
+    halves = (
+        Series(placed, ["series", "block", "asset"], ["age", "in_tail"], version="id")
+        .running(**totals("tail", F.when(in_tail, price), Scope.SO_FAR))
+        .transform(lambda rows: rows.where(~in_tail))
+        .running(**totals("head", price, Scope.TO_END))
+    )
     is_constant = F.least("head_low", "tail_low") == F.greatest("head_high", "tail_high")
     scale = safe_scale(F.greatest("head_high", "tail_high"))
     wholes = (F.when(scale == by, moments.merge(F.col(f"tail_{n}"), F.col(f"head_{n}"))) for n, by in scales.items())
-    windows = halves.rows.where(in_head).withColumns(
-        {
-            "whole": F.coalesce(*wholes),
-            "momentum": pct_change(F.coalesce("tail_start", "head_start")["price_usd"], price),
-        }
+    windows = halves.rows.withColumns(
+        {"whole": F.coalesce(*wholes), "momentum": pct_change(F.coalesce("tail_start", "head_start"), price)}
     )
     return windows.select(
         "asset",
-        F.timestamp_micros(F.col("block") * micros(span) + F.col("offset")).alias("window_end"),
+        F.timestamp_micros(F.col("block") * micros(span) - F.col("age")).alias("window_end"),
         F.col("whole.n").alias("ticks"),
         (F.col("whole.mean") / scale).alias("moving_avg_usd"),
         F.when(is_constant, 0.0).otherwise(F.sqrt("whole.variance") / scale).alias("volatility"),
         "momentum",
         trend_label(F.col("momentum")).alias("trend_label"),
     )
+
+
+def _oldest(scope: Scope) -> Fold:
+    """The value of the oldest tick that has one, in a series that is sorted newest first."""
+
+    def at_greatest(place: str) -> Callable[[Column, moments.Over], Column]:
+        return lambda value, over: over(F.max_by(value, F.when(value.isNotNull(), F.col(place))))
+
+    def older(others: Column, own: Column) -> Column:
+        return F.coalesce(others, own) if scope is Scope.TO_END else F.coalesce(own, others)
+
+    return Fold(at_greatest("age"), at_greatest(SLICE), older)
