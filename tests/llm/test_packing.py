@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 import random
+import time
 import zlib
 from collections import Counter, defaultdict
 
@@ -15,7 +16,7 @@ from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
 from tests.llm.corpora import ODD_TEXTS, documents, frame, numbered, stored, with_clashing_columns, words
-from tickloom.llm import runs
+from tickloom.llm import runs, tokens
 from tickloom.llm.batches import Texts
 from tickloom.llm.corpus import default_tokenizer
 from tickloom.llm.packing import SEAT, assemble_sequences, pack, plan_layouts
@@ -131,3 +132,15 @@ def test_encoding_word_by_word_changes_no_id(vocabulary):
     ids, offsets = Encoder(tokenizer.to_str()).encode(Texts(pa.array(texts)))
     expected = [tokenizer.encode(text, add_special_tokens=False).ids for text in texts]
     assert [part.tolist() for part in np.split(ids, offsets[1:-1])] == expected
+
+
+def test_a_worker_hands_its_known_words_to_the_next_task_and_frees_them_when_idle(tokenizer, monkeypatch):
+    definition, texts = tokenizer.to_str(), Texts(pa.array(["words that come again"]))
+    with tokens.reused_encoder(definition) as first:
+        expected, _ = first.encode(texts)
+    monkeypatch.setattr(Encoder, "_plain_ids", lambda *_: pytest.fail("a known word was tokenised again"))
+    with tokens.reused_encoder(definition) as second:
+        assert second.encode(texts)[0].tolist() == expected.tolist()
+    time.sleep(2 * tokens.IDLE_SECONDS)
+    with tokens.reused_encoder(definition) as later:
+        assert later is not first

@@ -4,9 +4,11 @@ from __future__ import annotations
 
 import os
 from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 from functools import cached_property
 from itertools import pairwise
 from pathlib import Path
+from threading import Timer
 
 import numpy as np
 import pyarrow as pa
@@ -20,6 +22,9 @@ ID_TYPE = np.dtype("<u4")
 REMEMBERED_WORDS = 500_000
 LONGEST_REMEMBERED_WORD = 64
 WORDS_PER_CALL = 1024
+IDLE_SECONDS = 2.0
+
+_idle_encoders: dict[str, Encoder] = {}
 
 
 def cut_into_pieces(
@@ -34,22 +39,33 @@ def cut_into_pieces(
     definition = Path(tokenizer_file).read_text(encoding="utf-8")
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = Encoder(definition)
-        for batch in small_batches(batches):
-            ids, offsets = encoder.encode(Texts(batch["text"]))
-            ids, sizes = np.insert(ids, offsets[1:], end_id), np.diff(offsets) + 1
-            doc, piece = expand(-(-sizes // capacity))
-            end = (sizes[doc] - 1) % capacity + 1 + piece * capacity
-            length = np.minimum(end, capacity)
-            columns = {"piece": piece.astype(np.int32), "start": end - length, "length": length}
-            pieces = _cut_bytes(ids, offsets_of(length) * ID_TYPE.itemsize).cast(pa.binary())
-            yield pa.record_batch({KEPT: batch[KEPT].take(doc), **columns, "ids": pieces})
+        with reused_encoder(definition) as encoder:
+            for batch in small_batches(batches):
+                ids, offsets = encoder.encode(Texts(batch["text"]))
+                ids, sizes = np.insert(ids, offsets[1:], end_id), np.diff(offsets) + 1
+                doc, piece = expand(-(-sizes // capacity))
+                end = (sizes[doc] - 1) % capacity + 1 + piece * capacity
+                length = np.minimum(end, capacity)
+                columns = {"piece": piece.astype(np.int32), "start": end - length, "length": length}
+                pieces = _cut_bytes(ids, offsets_of(length) * ID_TYPE.itemsize).cast(pa.binary())
+                yield pa.record_batch({KEPT: batch[KEPT].take(doc), **columns, "ids": pieces})
 
     texts = docs.select(carry(keep), "text")
     schema = f"{texts.select(KEPT).schema.toDDL()}, piece int, start long, length long, ids binary"
     return with_carried(texts.mapInArrow(cut, schema), "piece", "start", "length", "ids")
 
 
+@contextmanager
+def reused_encoder(definition: str) -> Iterator[Encoder]:
+    """An encoder that a worker hands on to its next task, with the words it knows. If none comes soon, it is freed."""
+    encoder = _idle_encoders.pop(definition, None) or Encoder(definition)
+    yield encoder
+    _idle_encoders[definition] = encoder
+    expiry = Timer(IDLE_SECONDS, _idle_encoders.pop, (definition, None))
+    expiry.daemon = True
+    expiry.start()
+
+
 class Encoder:
     """Gives the ids that the tokenizer gives, but asks it about each distinct word only once.
 
